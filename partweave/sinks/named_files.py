@@ -56,11 +56,34 @@ def _output_schema(df: DataFrame, keys: Sequence[str]) -> T.StructType:
                         + [T.StructField(n, t, True) for n, t in _DIGEST_FIELDS])
 
 
+def stored_name_fn(max_name_bytes: int = MAX_NAME_BYTES):
+    """The rule mapping an output name to the file name stored on disk (self-contained).
+
+    Unsafe names raise ValueError; names longer than ``max_name_bytes`` UTF-8
+    bytes keep a prefix and gain ``~`` plus 16 hex digits of their SHA-1.
+    """
+
+    def stored_name(name):
+        import hashlib
+        if not isinstance(name, str) or name in ("", ".", "..") or "/" in name or "\x00" in name:
+            raise ValueError(f"unsafe output file name: {name!r}")
+        raw = name.encode("utf-8")
+        if len(raw) <= max_name_bytes:
+            return name
+        tag = hashlib.sha1(raw).hexdigest()[:16]
+        head = raw[: max_name_bytes - 17].decode("utf-8", errors="ignore")
+        return f"{head}~{tag}"
+
+    return stored_name
+
+
 def _group_writer(n_keys: int, *, skip_repeats: bool, file_terminator: bytes,
                   row_terminator: bytes, staging_root: str | None, target_root: str | None,
                   never_overwrite: bool, name_key: int, max_name_bytes: int,
-                  has_distinct: bool = False, folder_key: int | None = None):
+                  has_distinct: bool = False, folder_key: int | None = None,
+                  prefix_key: int | None = None):
     """Build the per-partition function; it is self-contained so it ships by value."""
+    stored_name = stored_name_fn(max_name_bytes)
 
     def run(batches):
         import hashlib
@@ -79,16 +102,6 @@ def _group_writer(n_keys: int, *, skip_repeats: bool, file_terminator: bytes,
             task_dir = f"{staging_path}/attempt-{attempt}"
             filesystem.create_dir(task_dir, recursive=True)
 
-        def stored_name(name):
-            if not isinstance(name, str) or name in ("", ".", "..") or "/" in name or "\x00" in name:
-                raise ValueError(f"unsafe output file name: {name!r}")
-            raw = name.encode("utf-8")
-            if len(raw) <= max_name_bytes:
-                return name
-            tag = hashlib.sha1(raw).hexdigest()[:16]
-            head = raw[: max_name_bytes - 17].decode("utf-8", errors="ignore")
-            return f"{head}~{tag}"
-
         out_schema = None
         key_cols: list[list] = [[] for _ in range(n_keys)]
         rows_col, size_col, md5_col, stored_col, staged_col = [], [], [], [], []
@@ -109,6 +122,15 @@ def _group_writer(n_keys: int, *, skip_repeats: bool, file_terminator: bytes,
                 staged = f"{task_dir}/{state['seq']}"
                 state.update(stored=name, staged=staged,
                              stream=filesystem.open_output_stream(staged, compression=None))
+                keep = key[prefix_key] if prefix_key is not None else 0
+                if keep:
+                    with filesystem.open_input_stream(f"{target_path}/{name}", compression=None) as src:
+                        while keep > 0:
+                            block = src.read(min(keep, 1 << 20))
+                            if not block:
+                                raise IOError(f"{name} is shorter than its recorded size")
+                            emit(block)
+                            keep -= len(block)
 
         def emit(data):
             if data:
@@ -266,7 +288,7 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
                       partition_by: Column | None = None, num_partitions: int | None = None,
                       clustered: bool = False, presorted: bool = False,
                       distinct_on: Column | str | None = None,
-                      folder: str | None = None) -> DataFrame:
+                      folder: str | None = None, keep_prefix: str | None = None) -> DataFrame:
     """Write one file ``<out_dir>/<name>`` per distinct value of column ``name``.
 
     Each file holds the payloads of its rows in ``order``, with ``row_terminator``
@@ -285,7 +307,9 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
     caller already did so. ``distinct_on`` skips a row whose value of that
     column equals the previous row's in the same file (copies, sorted together).
     ``folder`` names a key column whose value becomes a subfolder: the file is
-    ``<out_dir>/<folder>/<name>``.
+    ``<out_dir>/<folder>/<name>``. ``keep_prefix`` names a key column holding a
+    byte count: the new file starts with that many bytes of the file it
+    replaces, which makes appends repeatable (use with ``file_exists='replace'``).
 
     Returns the manifest: key columns, ``rows``, ``size_bytes``, ``md5`` and
     ``stored_name``, read back from a table under the shared folder.
@@ -308,6 +332,8 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
         keys = [name] + [k for k in keys if k != name]
     if folder is not None and folder not in keys:
         keys.append(folder)
+    if keep_prefix is not None and keep_prefix not in keys:
+        keys.append(keep_prefix)
     data = _prepare(df, keys, order, payload, partition_by, num_partitions, clustered, presorted,
                     distinct_on)
     fn = _group_writer(len(keys), skip_repeats=skip_repeats or distinct_on is not None,
@@ -316,7 +342,8 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
                        target_root=out_dir, never_overwrite=(file_exists == "error"),
                        name_key=0, max_name_bytes=MAX_NAME_BYTES,
                        has_distinct=distinct_on is not None,
-                       folder_key=None if folder is None else keys.index(folder))
+                       folder_key=None if folder is None else keys.index(folder),
+                       prefix_key=None if keep_prefix is None else keys.index(keep_prefix))
     manifest_dir = new_work_dir(spark, "manifest")
     failed = True
     try:
