@@ -38,6 +38,8 @@ WHOLE_FILE_SCHEMA = T.StructType([
 
 
 def _decode_path(c):
+    """Decode a scan URI; ``file:///x`` and ``file:/x`` name the same file and become ``file:/x``."""
+    c = F.regexp_replace(c, r"\Afile:///", "file:/")
     return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
 
 
