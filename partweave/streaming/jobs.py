@@ -149,7 +149,9 @@ def _bucket(c) -> F.Column:
 
 
 def _write_partitioned(df: DataFrame, path: str, *cols: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace only the given partitions of a log; rows are clustered first so each
+    partition folder gets one file per writing task, not one per input partition."""
+    (df.repartition(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
 
 
