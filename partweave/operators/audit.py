@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from partweave.functions.names import MERGED_SUFFIX, folder, is_hidden
-from partweave.operators.files import parsed_files, valid_files, visible_files, with_file_name
+from partweave.functions.names import MERGED_SUFFIX, folder
+from partweave.operators.files import parsed_files, valid_files, visible_files
 
 # One hour in microseconds: default lateness for late_parts.
 HOUR_US = 3_600_000_000
@@ -33,26 +33,33 @@ def part_name_quarantine(files: DataFrame) -> DataFrame:
 
 def duplicate_parts_report(files: DataFrame) -> DataFrame:
     """(chunk, part) held by two or more files: file_count, winner_path, distinct_contents."""
-    data = valid_files(files, ["content"]).select(
-        "chunk", "part", "file_name", "path", _content_digest().alias("digest"))
+    data = valid_files(files.withColumn("digest", _content_digest()), ["digest"]).select(
+        "chunk", "part", "file_name", "path", "digest")
     return (data.groupBy("chunk", "part")
             .agg(F.count("*").alias("file_count"),
                  F.min(F.struct("file_name", "path")).alias("w"),
-                 F.count_distinct("digest").alias("distinct_contents"))
+                 F.size(F.collect_set("digest")).cast("long").alias("distinct_contents"))
             .where(F.col("file_count") >= 2)
             .select("chunk", "part", "file_count", F.col("w.path").alias("winner_path"),
                     "distinct_contents"))
 
 
 def chunk_inventory(files: DataFrame) -> DataFrame:
-    """Per chunk: file_count, part_count, total_bytes, first_modified, last_modified."""
-    return (valid_files(files, ["size_bytes", "modified_at"])
-            .groupBy("chunk")
-            .agg(F.count("*").alias("file_count"),
-                 F.count_distinct("part").alias("part_count"),
-                 F.sum("size_bytes").alias("total_bytes"),
-                 F.min("modified_at").alias("first_modified"),
-                 F.max("modified_at").alias("last_modified")))
+    """Per chunk: file_count, part_count, total_bytes, first_modified, last_modified.
+
+    Two levels of partial aggregation, (chunk, part) then chunk, so the parts of
+    a hot chunk are combined in many tasks before the per-chunk step.
+    """
+    per_part = (valid_files(files, ["size_bytes", "modified_at"])
+                .groupBy("chunk", "part")
+                .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"),
+                     F.min("modified_at").alias("first"), F.max("modified_at").alias("last")))
+    return (per_part.groupBy("chunk")
+            .agg(F.sum("files").cast("long").alias("file_count"),
+                 F.count("*").cast("long").alias("part_count"),
+                 F.sum("bytes").cast("long").alias("total_bytes"),
+                 F.min("first").alias("first_modified"),
+                 F.max("last").alias("last_modified")))
 
 
 def late_parts(files: DataFrame, lag_us: int = HOUR_US) -> DataFrame:
@@ -104,25 +111,26 @@ def numeric_order_risk(files: DataFrame) -> DataFrame:
     falls = ((prev_len > F.length("norm"))
              | ((prev_len == F.length("norm")) & (prev_norm > F.col("norm"))))
     flagged = parts.withColumn("falls", F.coalesce(falls, F.lit(False)))
-    return (flagged.groupBy("chunk")
-            .agg(F.count("*").alias("part_count"),
-                 F.bool_and("digits").alias("all_digits"),
-                 F.bool_or("falls").alias("order_differs"),
-                 F.count_distinct("norm").alias("values"))
-            .where(F.col("all_digits") & (F.col("part_count") >= 2))
-            .withColumn("same_number", F.col("values") < F.col("part_count"))
+    order = (flagged.groupBy("chunk")
+             .agg(F.count("*").alias("part_count"),
+                  F.bool_and("digits").alias("all_digits"),
+                  F.bool_or("falls").alias("order_differs"))
+             .where(F.col("all_digits") & (F.col("part_count") >= 2)))
+    repeats = (parts.groupBy("chunk", "norm").agg(F.count("*").alias("ids"))
+               .groupBy("chunk").agg((F.max("ids") > 1).alias("same_number")))
+    return (order.join(repeats, "chunk")
             .where(F.col("order_differs") | F.col("same_number"))
             .select("chunk", "part_count", "order_differs", "same_number"))
 
 
 def cross_folder_name_clashes(files: DataFrame) -> DataFrame:
     """Base names present in two or more folders: file_name, paths, distinct_contents."""
-    data = visible_files(files, ["content"]).select(
-        "file_name", "path", folder("path").alias("folder"), _content_digest().alias("digest"))
+    data = visible_files(files.withColumn("digest", _content_digest()), ["digest"]).select(
+        "file_name", "path", folder("path").alias("folder"), "digest")
     return (data.groupBy("file_name")
-            .agg(F.count_distinct("folder").alias("folders"),
+            .agg(F.size(F.collect_set("folder")).alias("folders"),
                  F.array_sort(F.collect_list("path")).alias("paths"),
-                 F.count_distinct("digest").alias("distinct_contents"))
+                 F.size(F.collect_set("digest")).cast("long").alias("distinct_contents"))
             .where(F.col("folders") >= 2)
             .select("file_name", "paths", "distinct_contents"))
 
@@ -171,8 +179,3 @@ def resume_plan(planned: DataFrame, listing: DataFrame, prefix: str) -> DataFram
                     F.when(F.col("listed_size") == F.col("size_bytes"), F.lit("keep"))
                     .otherwise(F.lit("write")).alias("action")))
 
-
-def hidden_or_visible(files: DataFrame) -> DataFrame:
-    """All distinct paths with their base name and whether readers skip them."""
-    data = with_file_name(files).select("path", "file_name").dropDuplicates(["path"])
-    return data.withColumn("hidden", is_hidden("file_name"))

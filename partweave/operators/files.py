@@ -9,7 +9,9 @@ rules every merge shares:
 - :func:`valid_files`: only files the strict parse accepts.
 
 Callers choose the columns they need first, so a metadata-only question never
-moves file contents.
+moves file contents. Because rows with equal path are copies of one file,
+removing copies is a plain ``distinct()`` over the chosen columns: a keys-only
+hash aggregation that also drops copies on the map side before the shuffle.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ def distinct_paths(files: DataFrame, columns: Sequence[str] | None = None) -> Da
     if columns is not None:
         keep = ["path", "file_name"] + [c for c in columns if c not in ("path", "file_name")]
         files = files.select(*keep)
-    return files.dropDuplicates(["path"])
+    return files.distinct()
 
 
 def visible_files(files: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -44,7 +46,7 @@ def visible_files(files: DataFrame, columns: Sequence[str] | None = None) -> Dat
     if columns is not None:
         keep = ["path", "file_name"] + [c for c in columns if c not in ("path", "file_name")]
         files = files.select(*keep)
-    return files.where(~is_hidden("file_name")).dropDuplicates(["path"])
+    return files.where(~is_hidden("file_name")).distinct()
 
 
 def with_parse(files: DataFrame) -> DataFrame:
@@ -72,5 +74,6 @@ def valid_files(files: DataFrame, columns: Sequence[str] | None = None,
     if columns is not None:
         keep = ["path", "file_name"] + [c for c in columns if c not in ("path", "file_name")]
         files = files.select(*keep)
-    files = with_parse(files.where(~is_hidden("file_name"))).where("valid")
-    return files.dropDuplicates(["path"]) if distinct else files
+    if distinct:
+        files = files.distinct()
+    return with_parse(files.where(~is_hidden("file_name"))).where("valid")

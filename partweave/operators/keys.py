@@ -17,8 +17,8 @@ from partweave.functions.names import unsafe_name_reason
 
 
 def distinct_records(records: DataFrame, columns=("record_id", "k", "v", "body", "logged_at")) -> DataFrame:
-    """One row per record_id."""
-    return records.select(*columns).dropDuplicates(["record_id"])
+    """One row per record_id (rows with equal record_id are equal)."""
+    return records.select(*columns).distinct()
 
 
 def key_record_counts(records: DataFrame) -> DataFrame:

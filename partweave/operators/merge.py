@@ -11,11 +11,18 @@ Three merge orders exist:
 The winner of a (chunk, part) is the file with the smallest base name, then the
 smallest path ("first to arrive" in name order), so ``5_a.log`` beats ``5_a.txt``.
 
-Plan shape: the files are hash-partitioned by chunk once; copy removal, winner
-selection and the ordered concatenation then run inside those partitions with
-no further shuffle of contents. The concatenation itself is the streaming
-digest of :mod:`partweave.sinks.named_files`, so no chunk is ever held as one
-value.
+Plan shape: the files are hash-partitioned by chunk once and everything else
+runs inside those partitions with no further shuffle of contents.
+
+- ``by_part`` sorts each partition by (chunk, part, file name, path); the
+  streaming pass keeps the first row of every part -- its winner -- and skips
+  the rest, so winners need no aggregation at all: one exchange, one sort.
+- ``all`` sorts by (chunk, file name, path) and skips copies of a path.
+- ``by_content`` first picks winners per (chunk, part) inside the chunk
+  partitions, then sorts them by content and skips repeated contents.
+
+The concatenation itself is the streaming digest of
+:mod:`partweave.sinks.named_files`, so no chunk is ever held as one value.
 """
 
 from __future__ import annotations
@@ -29,25 +36,26 @@ from partweave.sinks.named_files import stream_digest
 MODES = ("by_part", "by_content", "all")
 
 
-def clustered_valid_files(files: DataFrame, with_content: bool = True) -> DataFrame:
-    """Valid visible files, hash-partitioned by chunk, copies of a path removed."""
-    cols = ["content"] if with_content else []
-    cols += [c for c in ("size_bytes", "modified_at") if c in files.columns]
-    data = valid_files(files, cols, distinct=False).repartition("chunk")
-    return data.dropDuplicates(["chunk", "path"])
+def clustered_valid_files(files: DataFrame) -> DataFrame:
+    """Valid visible files hash-partitioned by chunk; copies of a path stay (callers skip them).
+
+    NULL content becomes ''.
+    """
+    data = valid_files(files, ["content"], distinct=False)
+    return data.withColumn("content", F.coalesce("content", F.lit(""))).repartition("chunk")
 
 
 def part_winners(clustered: DataFrame) -> DataFrame:
-    """One row per (chunk, part): the winning file and how many files share the part.
+    """One row per (chunk, part): the winning file and how many distinct files share the part.
 
-    Input must be clustered by chunk (see :func:`clustered_valid_files`); the
-    aggregation then runs without a shuffle. NULL content becomes ''.
+    Input must be clustered by chunk or by (chunk, part); the aggregation then
+    runs without a shuffle. Copies of a path do not change the winner and are
+    counted once.
     """
     return (clustered
             .groupBy("chunk", "part")
-            .agg(F.min(F.struct("file_name", "path",
-                                F.coalesce("content", F.lit("")).alias("content"))).alias("w"),
-                 F.count("*").alias("file_count"))
+            .agg(F.min(F.struct("file_name", "path", "content")).alias("w"),
+                 F.size(F.collect_set("path")).cast("long").alias("file_count"))
             .select("chunk", "part", F.col("w.path").alias("path"),
                     F.col("w.file_name").alias("file_name"),
                     F.col("w.content").alias("content"), "file_count"))
@@ -55,11 +63,16 @@ def part_winners(clustered: DataFrame) -> DataFrame:
 
 def dedup_parts(files: DataFrame) -> DataFrame:
     """Winner per (chunk, part): chunk, part, path, content, file_count."""
-    data = valid_files(files, ["content"], distinct=False).repartition("chunk", "part")
-    data = data.dropDuplicates(["chunk", "part", "path"])
+    data = (valid_files(files, ["content"], distinct=False)
+            .withColumn("content", F.coalesce("content", F.lit(""))))
     return part_winners(data).select("chunk", "part", "path", "content", "file_count")
 
 
+# Sort order and skip rule of each merge mode, for rows clustered by chunk.
+BY_PART_ORDER = ["part", "file_name", "path"]
+ALL_ORDER = ["file_name", "path"]
+
+
 def group_parts(files: DataFrame) -> DataFrame:
     """Per chunk: file_count and the part id of every file, sorted as text.
 
@@ -89,13 +102,12 @@ def merge_digest(files: DataFrame, mode: str = "by_part", *, terminator: bytes =
         raise ValueError(f"mode must be one of {MODES}: {mode!r}")
     clustered = clustered_valid_files(files)
     if mode == "all":
-        data = clustered.withColumn("content", F.coalesce("content", F.lit("")))
-        return stream_digest(data, ["chunk"], ["file_name", "path"], "content",
+        return stream_digest(clustered, ["chunk"], ALL_ORDER, "content", distinct_on="path",
                              file_terminator=terminator, clustered=True)
-    winners = part_winners(clustered)
     if mode == "by_part":
-        return stream_digest(winners, ["chunk"], ["part"], "content",
+        return stream_digest(clustered, ["chunk"], BY_PART_ORDER, "content", distinct_on="part",
                              file_terminator=terminator, clustered=True)
+    winners = part_winners(clustered)
     order = F.encode("content", "UTF-16BE") if utf16_order else F.col("content")
     return stream_digest(winners, ["chunk"], [order], "content", skip_repeats=True,
                          file_terminator=terminator, clustered=True)
@@ -104,13 +116,14 @@ def merge_digest(files: DataFrame, mode: str = "by_part", *, terminator: bytes =
 def merge_mode_diff(files: DataFrame) -> DataFrame:
     """Chunks whose content-order merge differs from their part-order merge.
 
-    Both digests come from the same chunk-partitioned winners; Spark reuses the
-    one exchange for both branches.
+    Both digests read the same chunk-partitioned files; Spark reuses the one
+    exchange for both branches.
     """
-    winners = part_winners(clustered_valid_files(files))
-    by_content = stream_digest(winners, ["chunk"], ["content"], "content", skip_repeats=True,
-                               clustered=True)
-    by_part = stream_digest(winners, ["chunk"], ["part"], "content", clustered=True)
+    clustered = clustered_valid_files(files)
+    by_content = stream_digest(part_winners(clustered), ["chunk"], ["content"], "content",
+                               skip_repeats=True, clustered=True)
+    by_part = stream_digest(clustered, ["chunk"], BY_PART_ORDER, "content", distinct_on="part",
+                            clustered=True)
     return (by_content.select("chunk", F.col("md5").alias("by_content_md5"))
             .join(by_part.select("chunk", F.col("md5").alias("by_part_md5")), "chunk")
             .where(F.col("by_content_md5") != F.col("by_part_md5")))

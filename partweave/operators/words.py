@@ -18,8 +18,9 @@ from partweave.functions.text import code_points, space_tokens, utf16_units
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (path, line_no)."""
-    return lines.select("path", "line_no", "line").dropDuplicates(["path", "line_no"])
+    """One row per (path, line_no); copies of a line are equal rows, so ``distinct``
+    removes them with a keys-only hash aggregation (map-side first)."""
+    return lines.select("path", "line_no", "line").distinct()
 
 
 def tokenize(lines: DataFrame, dedup: bool = True) -> DataFrame:
@@ -84,44 +85,49 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
 
 
 def word_count_by_file(lines: DataFrame) -> DataFrame:
-    """Per path: line_count (distinct line numbers), token_count, distinct_words."""
+    """Per path: line_count (distinct line numbers), token_count, distinct_words.
+
+    One pass over the distinct lines: every line yields its tokens (or one empty
+    row when it has none) and marks itself once, so lines, tokens and distinct
+    words come from one (path, word) aggregation and one per-path aggregation.
+    """
     data = distinct_lines(lines)
-    line_counts = data.groupBy("path").agg(F.count("*").alias("line_count"))
-    per_word = (data.where(F.col("line").isNotNull())
-                .select("path", F.explode(space_tokens("line")).alias("word"))
-                .groupBy("path", "word").agg(F.count("*").alias("n")))
-    per_file = per_word.groupBy("path").agg(F.sum("n").alias("token_count"),
-                                            F.count("*").alias("distinct_words"))
-    return (line_counts.join(per_file, "path", "left")
-            .select("path", "line_count",
-                    F.coalesce("token_count", F.lit(0)).cast("long").alias("token_count"),
-                    F.coalesce("distinct_words", F.lit(0)).cast("long").alias("distinct_words")))
+    tokens = data.select("path", F.posexplode_outer(space_tokens("line")).alias("pos", "word"))
+    marked = tokens.withColumn("first", (F.col("pos").isNull() | (F.col("pos") == 0)).cast("long"))
+    per_word = marked.groupBy("path", "word").agg(F.count("word").alias("n"), F.sum("first").alias("lines"))
+    return per_word.groupBy("path").agg(
+        F.sum("lines").cast("long").alias("line_count"),
+        F.sum("n").cast("long").alias("token_count"),
+        F.count(F.when(F.col("n") > 0, True)).cast("long").alias("distinct_words"))
 
 
 def threshold_sweep(counts: DataFrame, max_threshold: int = 10) -> DataFrame:
     """For t in 1..max_threshold: surviving_words, char_kinds and char_total.
 
-    One pass: each word contributes to every t up to min(n, max); each character
-    to every t up to the largest count among the words that hold it.
+    One pass over the word counts: each word yields itself and its distinct
+    characters as items; an item survives threshold t when the largest count of
+    a word holding it is at least t. Items are expanded over t up to that count
+    (at most ``max_threshold`` rows each) and counted per t.
     """
     spark = counts.sparkSession
-    capped = F.least(F.col("n"), F.lit(max_threshold))
-    words = counts.select("word", "n").withColumn("t", F.explode(F.sequence(F.lit(1), capped.cast("int"))))
-    word_side = words.groupBy("t").agg(
-        F.count("*").alias("surviving_words"),
-        F.sum(F.when(F.col("word") != "", F.length("word")).otherwise(0)).alias("char_total"))
-    chars = (counts.where(F.col("word") != "")
-             .select(F.explode(F.array_distinct(code_points("word"))).alias("ch"), "n")
-             .groupBy("ch").agg(F.max("n").alias("max_n")))
-    char_side = (chars.select(F.explode(F.sequence(F.lit(1), F.least("max_n", F.lit(max_threshold)).cast("int")))
-                              .alias("t"))
-                 .groupBy("t").agg(F.count("*").alias("char_kinds")))
+    item = F.concat(
+        F.array(F.struct(F.lit("w").alias("kind"), F.col("word").alias("key"))),
+        F.transform(F.array_distinct(code_points("word")),
+                    lambda c: F.struct(F.lit("c").alias("kind"), c.alias("key"))))
+    items = (counts.select("n", F.explode(item).alias("it"))
+             .groupBy(F.col("it.kind").alias("kind"), F.col("it.key").alias("key"))
+             .agg(F.max("n").alias("n")))
+    capped = F.least(F.col("n"), F.lit(max_threshold)).cast("int")
+    per_t = (items.select("kind", "key", F.explode(F.sequence(F.lit(1), capped)).alias("t"))
+             .groupBy("t").agg(
+                 F.count(F.when(F.col("kind") == "w", True)).alias("surviving_words"),
+                 F.count(F.when(F.col("kind") == "c", True)).alias("char_kinds"),
+                 F.sum(F.when(F.col("kind") == "w", F.length("key")).otherwise(0)).alias("char_total")))
     ts = spark.range(1, max_threshold + 1).select(F.col("id").cast("int").alias("t"))
-    return (ts.join(word_side, "t", "left").join(char_side, "t", "left")
+    return (ts.join(per_t, "t", "left")
             .select(F.col("t").alias("threshold"),
-                    F.coalesce("surviving_words", F.lit(0)).cast("long").alias("surviving_words"),
-                    F.coalesce("char_kinds", F.lit(0)).cast("long").alias("char_kinds"),
-                    F.coalesce("char_total", F.lit(0)).cast("long").alias("char_total")))
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                      for c in ("surviving_words", "char_kinds", "char_total")]))
 
 
 def threshold_for_vocabulary_limit(counts: DataFrame, limit: int = 1000) -> DataFrame:

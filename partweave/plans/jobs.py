@@ -30,8 +30,8 @@ from partweave.functions.hashing import java_bucket
 from partweave.functions.names import (MERGED_SUFFIX, UTF16_SUFFIX, lenient_key,
                                        matches_letter_glob, unsafe_name_reason)
 from partweave.operators import generate
-from partweave.operators.files import parsed_files, visible_files, with_file_name
-from partweave.operators.merge import MODES, clustered_valid_files, part_winners
+from partweave.operators.files import parsed_files, valid_files, visible_files, with_file_name
+from partweave.operators.merge import ALL_ORDER, BY_PART_ORDER, MODES, clustered_valid_files, part_winners
 from partweave.operators.words import count_report, frequent_word_chars
 from partweave.session import ensure_checkpoint_dir
 from partweave.sinks.named_files import write_named_files
@@ -86,12 +86,11 @@ def merge_parts(files: DataFrame, out_dir: str, *, mode: str = "by_content",
         check_part_names(files)
     clustered = clustered_valid_files(files)
     if mode == "all":
-        data = clustered.withColumn("content", F.coalesce("content", F.lit("")))
-        order, distinct_on = ["file_name", "path"], None
+        data, order, distinct_on = clustered, ALL_ORDER, "path"
+    elif mode == "by_part":
+        data, order, distinct_on = clustered, BY_PART_ORDER, "part"
     else:
-        data = part_winners(clustered)
-        order = ["part"] if mode == "by_part" else ["content"]
-        distinct_on = None if mode == "by_part" else "content"
+        data, order, distinct_on = part_winners(clustered), ["content"], "content"
     data = data.withColumn("out_name", F.concat("chunk", F.lit(suffix)))
     with scan_hint(spark, min_partitions):
         manifest = write_named_files(data, out_dir, "out_name", "content", order,
@@ -208,7 +207,7 @@ def split_by_key(records: DataFrame, out_dir: str, quarantine_dir: str) -> DataF
     """
     reason = unsafe_name_reason("k")
     (records.where(reason.isNotNull()).select("record_id", "k", reason.alias("reason"))
-     .dropDuplicates(["record_id"]).write.parquet(quarantine_dir))
+     .distinct().write.parquet(quarantine_dir))
     data = records.where(reason.isNull() & F.col("body").isNotNull()).select("k", "record_id", "body")
     return write_named_files(data, out_dir, "k", "body", ["record_id"], distinct_on="record_id",
                              row_terminator=b"\n", folder_exists="ok", file_exists="error",
@@ -272,12 +271,13 @@ def resume_reassembly(files: DataFrame, out_dir: str, plan: DataFrame) -> DataFr
     written with its planned size ('keep' files were verified by the listing
     the plan came from). Returns the manifest of the files written now.
     """
-    clustered = clustered_valid_files(files)
-    data = part_winners(clustered).withColumn("out_name", F.concat("chunk", F.lit(MERGED_SUFFIX)))
-    todo = plan.where(F.col("action") == "write").select(F.col("file_name").alias("out_name"))
-    data = data.join(todo, "out_name", "left_semi")
-    manifest = write_named_files(data, out_dir, "out_name", "content", ["part"],
-                                 keys=["out_name", "chunk"], file_terminator=b"\n",
+    todo = plan.where(F.col("action") == "write").select(
+        F.regexp_replace("file_name", f"{MERGED_SUFFIX.replace('.', '[.]')}$", "").alias("chunk"))
+    chosen = valid_files(files, ["content"], distinct=False).join(todo, "chunk", "left_semi")
+    data = (chosen.withColumn("content", F.coalesce("content", F.lit("")))
+            .withColumn("out_name", F.concat("chunk", F.lit(MERGED_SUFFIX))))
+    manifest = write_named_files(data, out_dir, "out_name", "content", BY_PART_ORDER,
+                                 keys=["out_name", "chunk"], distinct_on="part", file_terminator=b"\n",
                                  folder_exists="ok", file_exists="replace", publish_success=False)
     written = manifest.select(F.col("out_name").alias("file_name"), F.col("size_bytes").alias("written"))
     unfinished = (plan.where(F.col("action") == "write").join(written, "file_name", "left")

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from partweave.functions.names import MERGED_SUFFIX, is_hidden, unsafe_name_reason
 from partweave.functions.text import space_tokens
 from partweave.operators.files import with_file_name, with_parse
-from partweave.operators.merge import part_winners
+from partweave.operators.merge import BY_PART_ORDER
 from partweave.session import new_work_dir, path_exists
 from partweave.sinks.named_files import stored_name_fn, stream_digest, write_named_files
 from partweave.sources.tables import read_table
@@ -178,12 +178,12 @@ def merge_parts_batch(state_dir: str, out_dir: str):
             touched = good.select("chunk").distinct()
             logged = (spark.read.parquet(files_log).where(F.col("bucket").isin(buckets))
                       .join(touched, "chunk", "left_semi"))
-            clustered = logged.repartition("chunk").dropDuplicates(["chunk", "path"])
-            winners = part_winners(clustered).withColumn("out_name", F.concat("chunk", F.lit(MERGED_SUFFIX)))
-            manifest = write_named_files(winners, out_dir, "out_name", "content", ["part"],
-                                         keys=["out_name", "chunk"], file_terminator=b"\n",
-                                         folder_exists="ok", file_exists="replace",
-                                         publish_success=False, clustered=True)
+            data = (logged.withColumn("content", F.coalesce("content", F.lit("")))
+                    .withColumn("out_name", F.concat("chunk", F.lit(MERGED_SUFFIX))))
+            manifest = write_named_files(data, out_dir, "out_name", "content", BY_PART_ORDER,
+                                         keys=["out_name", "chunk"], distinct_on="part",
+                                         file_terminator=b"\n", folder_exists="ok",
+                                         file_exists="replace", publish_success=False)
             (manifest.select(F.col("out_name").alias("file_name"), "chunk",
                              F.col("rows").alias("part_count"), "size_bytes", "md5")
              .write.mode("overwrite").parquet(f"{results}/epoch={epoch_id}"))
@@ -236,7 +236,7 @@ def split_by_key_batch(state_dir: str, out_dir: str):
 
     def run(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        recs = (batch.select("record_id", "k", "body").dropDuplicates(["record_id"])
+        recs = (batch.select("record_id", "k", "body").distinct()
                 .withColumn("bucket", _bucket("record_id")))
         recs = recs.persist()
         try:
