@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partweave.functions.hashing import java_bucket
-from partweave.functions.names import (MERGED_SUFFIX, UTF16_SUFFIX, lenient_key,
+from partweave.functions.names import (MERGED_SUFFIX, UTF16_SUFFIX, folder, lenient_key,
                                        matches_letter_glob, unsafe_name_reason)
-from partweave.operators import generate
+from partweave.operators import generate, skew
 from partweave.operators.files import parsed_files, valid_files, visible_files, with_file_name
 from partweave.operators.merge import ALL_ORDER, BY_PART_ORDER, MODES, clustered_valid_files, part_winners
 from partweave.operators.words import count_report, frequent_word_chars
-from partweave.session import ensure_checkpoint_dir
+from partweave.session import ensure_checkpoint_dir, path_exists
 from partweave.sinks.named_files import write_named_files
 from partweave.sources.files import scan_hint
 
@@ -66,15 +66,32 @@ def check_glob_matches(files: DataFrame) -> None:
         raise FileNotFoundError("no input file matches *_[a-c].txt")
 
 
+def _sliced_files(files: DataFrame, order_key: str, slice_bytes: int | None) -> DataFrame:
+    """Valid files with ``slice``/``whole``: chunks heavier than the slice size are cut
+    into consecutive ranges of ``order_key`` (bounds from listed sizes only)."""
+    meta = valid_files(files, ["size_bytes"]).select("chunk", order_key, "size_bytes")
+    weight = slice_bytes or skew.slice_weight_for(meta, "size_bytes")
+    bounds = skew.slice_bounds(meta, "chunk", order_key, "size_bytes", weight)
+    data = (valid_files(files, ["content"], distinct=False)
+            .withColumn("content", F.coalesce("content", F.lit(""))))
+    return skew.assign_slices(data, bounds, "chunk", order_key)
+
+
 def merge_parts(files: DataFrame, out_dir: str, *, mode: str = "by_content",
                 suffix: str = MERGED_SUFFIX, min_partitions: int | None = None,
-                glob: bool = False, strict: bool = True) -> DataFrame:
+                glob: bool = False, strict: bool = True,
+                slice_bytes: int | None = None) -> DataFrame:
     """Merge every chunk's parts into ``<out_dir>/<chunk><suffix>``; returns the manifest.
 
     ``mode`` is ``by_content`` (distinct contents in content order),
     ``by_part`` (winning contents in part-id order) or ``all``. Each file gets
     one LF at its end. The folder must not exist; ``_SUCCESS`` is written
     after every file is in place. Manifest: file_name, chunk, rows, size_bytes, md5.
+
+    In ``by_part`` and ``all`` modes a chunk heavier than ``slice_bytes``
+    (default: 256 MiB, raised to keep at most 100,000 slices) is cut into
+    ranges of part id (or file name) that are sorted and written in parallel and
+    then concatenated; ``by_content`` orders by content and is not cut.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}: {mode!r}")
@@ -84,19 +101,20 @@ def merge_parts(files: DataFrame, out_dir: str, *, mode: str = "by_content",
         check_glob_matches(files)
     if strict:
         check_part_names(files)
-    clustered = clustered_valid_files(files)
+    sliced = mode != "by_content"
     if mode == "all":
-        data, order, distinct_on = clustered, ALL_ORDER, "path"
+        data, order, distinct_on = _sliced_files(files, "file_name", slice_bytes), ALL_ORDER, "path"
     elif mode == "by_part":
-        data, order, distinct_on = clustered, BY_PART_ORDER, "part"
+        data, order, distinct_on = _sliced_files(files, "part", slice_bytes), BY_PART_ORDER, "part"
     else:
-        data, order, distinct_on = part_winners(clustered), ["content"], "content"
+        data = part_winners(clustered_valid_files(files))
+        order, distinct_on = ["content"], "content"
     data = data.withColumn("out_name", F.concat("chunk", F.lit(suffix)))
     with scan_hint(spark, min_partitions):
         manifest = write_named_files(data, out_dir, "out_name", "content", order,
                                      keys=["out_name", "chunk"], distinct_on=distinct_on,
                                      file_terminator=b"\n", folder_exists="error",
-                                     file_exists="error", clustered=True)
+                                     file_exists="error", clustered=not sliced, sliced=sliced)
     return manifest.withColumnRenamed("out_name", "file_name")
 
 
@@ -110,16 +128,19 @@ def merge_directory(files: DataFrame, out_dir: str) -> DataFrame:
     return merge_parts(files, out_dir, suffix="", min_partitions=DIRECTORY_MIN_PARTITIONS)
 
 
-def reassemble_parts(files: DataFrame, out_dir: str, quarantine_dir: str) -> DataFrame:
+def reassemble_parts(files: DataFrame, out_dir: str, quarantine_dir: str,
+                     slice_bytes: int | None = None) -> DataFrame:
     """Part-order merge into ``<chunk>_abc.log`` files, quarantining bad names.
 
     Badly named visible files are written as a Parquet table (path, file_name,
     field_count) to ``quarantine_dir``. Manifest: file_name, chunk, part_count,
     size_bytes, md5.
     """
+    if path_exists(out_dir):
+        raise FileExistsError(f"output folder already exists: {out_dir}")
     (parsed_files(files, []).where(~F.col("valid"))
      .select("path", "file_name", "field_count").write.parquet(quarantine_dir))
-    manifest = merge_parts(files, out_dir, mode="by_part", strict=False)
+    manifest = merge_parts(files, out_dir, mode="by_part", strict=False, slice_bytes=slice_bytes)
     return manifest.withColumnRenamed("rows", "part_count")
 
 
@@ -179,28 +200,37 @@ def merge_two_sinks(files: DataFrame, utf8_dir: str, utf16_dir: str,
                   "key"))
 
 
-def concat_directory(files: DataFrame, out_dir: str) -> DataFrame:
+def concat_directory(files: DataFrame, out_dir: str, slice_bytes: int | None = None) -> DataFrame:
     """Join the files of each folder, in path order, into one file per folder.
 
     Every file counts, hidden names included; sources are not touched. The
     output of a folder is named by its URL-encoded path. Manifest: folder,
     out_name, rows (files), size_bytes, md5.
     """
-    from partweave.functions.names import folder
     data = (files.select("path", "content")
             .withColumn("folder", folder("path"))
             .withColumn("out_name", F.url_encode("folder"))
             .withColumn("content", F.coalesce("content", F.lit(""))))
+    meta = files.select("path", "size_bytes").distinct().withColumn("folder", folder("path"))
+    weight = slice_bytes or skew.slice_weight_for(meta, "size_bytes")
+    bounds = skew.slice_bounds(meta, "folder", "path", "size_bytes", weight)
+    data = skew.assign_slices(data, bounds, "folder", "path")
     return write_named_files(data, out_dir, "out_name", "content", ["path"],
                              keys=["out_name", "folder"], distinct_on="path",
-                             folder_exists="error")
+                             folder_exists="error", sliced=True)
+
+
+# Records per slice of a hot key in the split (weights are record counts).
+SPLIT_SLICE_RECORDS = 4_000_000
 
 
-def split_by_key(records: DataFrame, out_dir: str, quarantine_dir: str) -> DataFrame:
+def split_by_key(records: DataFrame, out_dir: str, quarantine_dir: str,
+                 slice_records: int | None = None) -> DataFrame:
     """Route each record's body, as one line, into the file named by its key.
 
-    Records are hash-partitioned by key once; copies of a record (equal
-    record_id) sort together and are written once. Records with NULL body are
+    Records are hash-partitioned by key once (a key with more records than a
+    slice is cut into record-id ranges written in parallel and concatenated);
+    copies of a record (equal record_id) sort together and are written once. Records with NULL body are
     skipped; records whose key cannot name a file go to a Parquet quarantine
     table (record_id, k, reason). No existing file is overwritten.
     Manifest: k, rows (records), size_bytes, md5.
@@ -209,9 +239,12 @@ def split_by_key(records: DataFrame, out_dir: str, quarantine_dir: str) -> DataF
     (records.where(reason.isNotNull()).select("record_id", "k", reason.alias("reason"))
      .distinct().write.parquet(quarantine_dir))
     data = records.where(reason.isNull() & F.col("body").isNotNull()).select("k", "record_id", "body")
+    meta = data.select("k", "record_id").withColumn("one", F.lit(1))
+    weight = slice_records or skew.slice_weight_for(meta, "one", minimum=SPLIT_SLICE_RECORDS)
+    data = skew.assign_slices(data, skew.slice_bounds(meta, "k", "record_id", "one", weight), "k", "record_id")
     return write_named_files(data, out_dir, "k", "body", ["record_id"], distinct_on="record_id",
                              row_terminator=b"\n", folder_exists="ok", file_exists="error",
-                             publish_success=False)
+                             publish_success=False, sliced=True)
 
 
 def _generation_partitions(spark: SparkSession, n_files: int) -> int:

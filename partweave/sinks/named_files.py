@@ -81,7 +81,7 @@ def _group_writer(n_keys: int, *, skip_repeats: bool, file_terminator: bytes,
                   row_terminator: bytes, staging_root: str | None, target_root: str | None,
                   never_overwrite: bool, name_key: int, max_name_bytes: int,
                   has_distinct: bool = False, folder_key: int | None = None,
-                  prefix_key: int | None = None):
+                  prefix_key: int | None = None, whole_key: int | None = None):
     """Build the per-partition function; it is self-contained so it ships by value."""
     stored_name = stored_name_fn(max_name_bytes)
 
@@ -142,7 +142,8 @@ def _group_writer(n_keys: int, *, skip_repeats: bool, file_terminator: bytes,
         def finish():
             if not state["open"]:
                 return
-            emit(file_terminator)
+            if whole_key is None or state["key"][whole_key]:
+                emit(file_terminator)
             if state["stream"] is not None:
                 state["stream"].close()
             for i, value in enumerate(state["key"]):
@@ -251,6 +252,70 @@ def _fs(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
+def _assemble_fn(n_keys: int, name_key: int, slice_key: int, staging_root: str, file_terminator: bytes):
+    """Concatenate the slice files of each cut group, in slice order, into one staged file."""
+
+    def run(batches):
+        import hashlib
+
+        import pyarrow as pa
+        from pyarrow import fs as pafs
+        from pyspark import TaskContext
+        filesystem, staging_path = pafs.FileSystem.from_uri(staging_root)
+        ctx = TaskContext.get()
+        task_dir = f"{staging_path}/assemble-{ctx.taskAttemptId() if ctx is not None else 0}"
+        filesystem.create_dir(task_dir, recursive=True)
+        out = {"cols": None, "rows": []}
+        current = {"name": None}
+
+        def close():
+            if current["name"] is None:
+                return
+            current["stream"].write(file_terminator)
+            current["hash"].update(file_terminator)
+            current["size"] += len(file_terminator)
+            current["stream"].close()
+            out["rows"].append(current["key"][:slice_key] + [0, True] + current["key"][slice_key + 2:]
+                               + [current["rows"], current["size"], current["hash"].hexdigest(),
+                                  current["stored"], current["staged"]])
+            current["name"] = None
+
+        seq = 0
+        for batch in batches:
+            if out["cols"] is None:
+                out["cols"] = batch.schema
+            cols = [batch.column(i).to_pylist() for i in range(batch.num_columns)]
+            for r in range(batch.num_rows):
+                row = [c[r] for c in cols]
+                key = row[:n_keys]
+                rows, staged_seg, stored = row[n_keys], row[n_keys + 4], row[n_keys + 3]
+                if key[name_key] != current["name"]:
+                    close()
+                    seq += 1
+                    staged = f"{task_dir}/{seq}"
+                    current.update(name=key[name_key], key=key, rows=0, size=0, hash=hashlib.md5(),
+                                   stored=stored, staged=staged,
+                                   stream=filesystem.open_output_stream(staged, compression=None))
+                with filesystem.open_input_stream(staged_seg, compression=None) as src:
+                    while True:
+                        block = src.read(1 << 20)
+                        if not block:
+                            break
+                        current["stream"].write(block)
+                        current["hash"].update(block)
+                        current["size"] += len(block)
+                current["rows"] += rows
+        close()
+        if out["rows"]:
+            schema = out["cols"]
+            columns = list(zip(*out["rows"]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(col), type=schema.field(i).type) for i, col in enumerate(columns)],
+                schema=schema)
+
+    return run
+
+
 def _commit_fn(target_root: str, replace: bool):
     def run(batches):
         import pyarrow as pa
@@ -288,7 +353,8 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
                       partition_by: Column | None = None, num_partitions: int | None = None,
                       clustered: bool = False, presorted: bool = False,
                       distinct_on: Column | str | None = None,
-                      folder: str | None = None, keep_prefix: str | None = None) -> DataFrame:
+                      folder: str | None = None, keep_prefix: str | None = None,
+                      sliced: bool = False) -> DataFrame:
     """Write one file ``<out_dir>/<name>`` per distinct value of column ``name``.
 
     Each file holds the payloads of its rows in ``order``, with ``row_terminator``
@@ -311,6 +377,11 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
     byte count: the new file starts with that many bytes of the file it
     replaces, which makes appends repeatable (use with ``file_exists='replace'``).
 
+    ``sliced`` says the rows carry ``slice`` (INT) and ``whole`` (BOOLEAN) from
+    :func:`partweave.operators.skew.assign_slices`: each slice of a cut group is
+    sorted and written by its own task, then the slices of each cut group are
+    concatenated in order (one sequential pass per cut group) before commit.
+
     Returns the manifest: key columns, ``rows``, ``size_bytes``, ``md5`` and
     ``stored_name``, read back from a table under the shared folder.
     """
@@ -334,6 +405,9 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
         keys.append(folder)
     if keep_prefix is not None and keep_prefix not in keys:
         keys.append(keep_prefix)
+    if sliced:
+        keys = [k for k in keys if k not in ("slice", "whole")] + ["slice", "whole"]
+        clustered = presorted = False
     data = _prepare(df, keys, order, payload, partition_by, num_partitions, clustered, presorted,
                     distinct_on)
     fn = _group_writer(len(keys), skip_repeats=skip_repeats or distinct_on is not None,
@@ -343,12 +417,24 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
                        name_key=0, max_name_bytes=MAX_NAME_BYTES,
                        has_distinct=distinct_on is not None,
                        folder_key=None if folder is None else keys.index(folder),
-                       prefix_key=None if keep_prefix is None else keys.index(keep_prefix))
+                       prefix_key=None if keep_prefix is None else keys.index(keep_prefix),
+                       whole_key=keys.index("whole") if sliced else None)
     manifest_dir = new_work_dir(spark, "manifest")
     failed = True
     try:
         data.mapInArrow(fn, _output_schema(df, keys)).write.parquet(manifest_dir)
         manifest = spark.read.parquet(manifest_dir)
+        if sliced:
+            cut = manifest.where(~F.col("whole"))
+            if cut.limit(1).count():
+                assembled_dir = new_work_dir(spark, "manifest-assembled")
+                (cut.repartition(keys[0]).sortWithinPartitions(keys[0], "slice")
+                 .mapInArrow(_assemble_fn(len(keys), 0, keys.index("slice"), staging_uri, file_terminator),
+                             manifest.schema)
+                 .write.parquet(assembled_dir))
+                manifest_dir = [manifest_dir, assembled_dir]
+                manifest = (manifest.where(F.col("whole"))
+                            .unionByName(spark.read.parquet(assembled_dir)))
         moved = (manifest.select("staged", "stored_name")
                  .mapInArrow(_commit_fn(out_dir, file_exists == "replace"), "moved long")
                  .agg(F.sum("moved")).first()[0]) or 0
@@ -367,4 +453,7 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
                 filesystem.delete_dir(temp_root)
         if failed and not existed:
             filesystem.delete_dir(root)  # created by this call and holds only its own files
-    return spark.read.parquet(manifest_dir).drop("staged")
+    result = spark.read.parquet(*manifest_dir) if isinstance(manifest_dir, list) else spark.read.parquet(manifest_dir)
+    if sliced:
+        result = result.where(F.col("whole")).drop("slice", "whole")
+    return result.drop("staged")

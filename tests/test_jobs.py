@@ -130,3 +130,32 @@ def test_concat_directory_keeps_sources(spark, scratch):
     rows = {r["folder"]: r for r in jobs.concat_directory(df, out).collect()}
     assert rows["/a/"]["md5"] == hashlib.md5(b"abh").hexdigest() and rows["/a/"]["rows"] == 3
     assert read(f"{out}/%2Fa%2F") == b"abh"
+
+
+def _manifest(rows, key="file_name"):
+    return sorted((r[key], r["size_bytes"], r["md5"]) for r in rows)
+
+
+@pytest.mark.parametrize("mode", ["by_part", "all"])
+def test_cut_chunks_write_the_same_files(spark, sf0001, scratch, mode):
+    files = spark.read.parquet(os.path.join(sf0001, "part_files.parquet"))
+    whole = jobs.merge_parts(files, os.path.join(scratch, "w"), mode=mode, strict=False)
+    cut = jobs.merge_parts(files, os.path.join(scratch, "c"), mode=mode, strict=False, slice_bytes=40)
+    assert _manifest(cut.collect()) == _manifest(whole.collect())
+    for name, _, _ in _manifest(whole.collect()):
+        assert read(os.path.join(scratch, "c", name)) == read(os.path.join(scratch, "w", name))
+    assert not os.path.exists(os.path.join(scratch, "c", "_temporary"))
+
+
+def test_cut_keys_split_the_same(spark, sf0001, scratch):
+    records = spark.read.parquet(os.path.join(sf0001, "key_records.parquet"))
+    whole = jobs.split_by_key(records, os.path.join(scratch, "w"), os.path.join(scratch, "wq"))
+    cut = jobs.split_by_key(records, os.path.join(scratch, "c"), os.path.join(scratch, "cq"), slice_records=3)
+    assert _manifest(cut.collect(), "k") == _manifest(whole.collect(), "k")
+
+
+def test_cut_folders_concatenate_the_same(spark, sf0001, scratch):
+    files = spark.read.parquet(os.path.join(sf0001, "part_files.parquet"))
+    whole = jobs.concat_directory(files, os.path.join(scratch, "w"))
+    cut = jobs.concat_directory(files, os.path.join(scratch, "c"), slice_bytes=100)
+    assert _manifest(cut.collect(), "folder") == _manifest(whole.collect(), "folder")
