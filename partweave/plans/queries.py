@@ -16,14 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partweave.functions.hashing import java_bucket
-from partweave.functions.names import MERGED_SUFFIX, UTF16_SUFFIX, lenient_key, matches_letter_glob
+from partweave.functions.names import (MERGED_SUFFIX, UTF16_SUFFIX, basename, folder, lenient_key,
+                                       matches_letter_glob)
+from partweave.functions.names import strip_extension as names_strip_extension
 from partweave.functions.text import text_lines as split_lines
-from partweave.functions.text import utf16_unit_count
+from partweave.functions.text import code_points, utf16_unit_count
 from partweave.operators import approx, audit, generate, keys, merge, placement, words
-from partweave.operators.files import distinct_paths, visible_files
+from partweave.operators.files import distinct_paths, valid_files, visible_files
 from partweave.plans import jobs
 from partweave.session import new_work_dir
+from partweave.sinks.named_files import write_named_files
 from partweave.sources import tables
+from partweave.sources.files import read_binary_files, read_whole_files
 
 # Output folders whose listing (the output_listing table) the audits read.
 MERGED_OUTPUT_PREFIX = "hdfs://nn-1.example:8020/out/merged/"
@@ -388,5 +392,102 @@ def approx_distinct_keys_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_distinct_keys_daily(_kr(spark, data_dir))
 
 
+# ---------------------------------------------------------------- single operators, end to end
+
+
+def path_basename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct path with its base name (text after the last '/' or '\\')."""
+    return _pf(spark, data_dir).select("path").distinct().select("path", basename("path").alias("file_name"))
+
+
+def strip_extension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visible file's base name with its last extension removed: path, file_name, stem."""
+    files = visible_files(_pf(spark, data_dir), [])
+    return files.select("path", "file_name", names_strip_extension("file_name").alias("stem"))
+
+
+def output_file_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chunk of valid files, the names its merged outputs get in each job."""
+    chunks = merge.group_parts(_pf(spark, data_dir)).select("chunk")
+    return chunks.select("chunk", F.concat("chunk", F.lit(MERGED_SUFFIX)).alias("merged_name"),
+                         F.col("chunk").alias("plain_name"),
+                         F.concat("chunk", F.lit(UTF16_SUFFIX)).alias("utf16_name"))
+
+
+def explode_chars(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """One row per character position of each distinct frequent word: word, pos (1-based), ch."""
+    kept = words.filter_min_count(words.word_count(_tl(spark, data_dir)), threshold).where(F.col("word") != "")
+    return (kept.select("word", F.posexplode(code_points("word")).alias("p", "ch"))
+            .select("word", (F.col("p") + 1).cast("int").alias("pos"), "ch"))
+
+
+def encode_utf16be(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Each distinct frequent word as UTF-16BE bytes: word, hex (upper case), byte_length."""
+    kept = words.filter_min_count(words.word_count(_tl(spark, data_dir)), threshold)
+    encoded = F.encode("word", "UTF-16BE")
+    return kept.select("word", F.hex(encoded).alias("hex"), F.octet_length(encoded).cast("long").alias("byte_length"))
+
+
+def repeat_number_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every 'numbers' spec: spec_id, number, line (the number R times, then LF)."""
+    specs = tables.gen_specs(spark, data_dir).where(F.col("layout") == generate.LAYOUT_NUMBERS)
+    total = F.col("lines_per_part").cast("long") * F.size("part_ids")
+    numbers = specs.select("spec_id", "repeats_per_line",
+                           F.explode(F.sequence(F.lit(1).cast("long"), total)).alias("number"))
+    return numbers.select("spec_id", "number",
+                          generate.number_line(F.col("number"), F.col("repeats_per_line")).alias("line"))
+
+
+def sort_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid file's position in its chunk when part ids sort as text: chunk, pos, part."""
+    from pyspark.sql import Window
+    files = valid_files(_pf(spark, data_dir), [])
+    w = Window.partitionBy("chunk").orderBy("part", "path")
+    return files.select("chunk", F.row_number().over(w).cast("int").alias("pos"), "part")
+
+
+def sink_file_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Part-order merges written as one UTF-8 file per chunk, read back from storage.
+
+    file_name, size_bytes and md5 come from scanning the written folder, so they
+    check the bytes on disk rather than the writer's own count.
+    """
+    out = new_work_dir(spark, "file-per-key")
+    jobs.merge_parts(_pf(spark, data_dir), out, mode="by_part", suffix="", strict=False)
+    back = read_whole_files(spark, out)
+    return back.select("file_name", "size_bytes", F.md5(F.encode("content", "UTF-8")).alias("md5"))
+
+
+def sink_utf16_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lenient all-content merge written as UTF-16BE ``<key>.txt`` files, read back as bytes."""
+    out = new_work_dir(spark, "utf16-per-key")
+    jobs.merge_utf16(_pf(spark, data_dir), out)
+    back = read_binary_files(spark, out)
+    return back.select("file_name", "size_bytes", F.md5("content").alias("md5"))
+
+
+def sink_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visible file re-created with exactly its content bytes, then read back.
+
+    Files land in one subfolder per source folder (named by a digest of the
+    folder), so equal names from different folders never collide. Returns the
+    source path, and size_bytes and md5 of the bytes read back.
+    """
+    out = new_work_dir(spark, "raw-files")
+    files = (visible_files(_pf(spark, data_dir), ["content"])
+             .withColumn("folder", folder("path"))
+             .withColumn("folder_dir", F.substring(F.sha1("folder"), 1, 20))
+             .withColumn("content", F.coalesce("content", F.lit(""))))
+    write_named_files(files, out, "file_name", "content", keys=["file_name", "folder_dir"],
+                      folder="folder_dir", distinct_on="path", folder_exists="error",
+                      file_exists="error")
+    back = (read_binary_files(spark, out, recursive=True)
+            .select(F.element_at(F.split("path", "/"), -2).alias("folder_dir"), "file_name",
+                    "size_bytes", F.md5("content").alias("md5")))
+    folders = files.select("folder", "folder_dir").distinct()
+    return (back.join(folders, "folder_dir")
+            .select(F.concat("folder", "file_name").alias("path"), "size_bytes", "md5"))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and callable(globals()[name])
            and getattr(globals()[name], "__module__", "") == __name__]

@@ -346,6 +346,44 @@ SELECT k, time_bucket(INTERVAL 1 HOUR, logged_at) AS window_start, count(*) AS r
 FROM r GROUP BY 1, 2"""
 
 
+PATH_BASENAME_SQL = r"""SELECT DISTINCT path, regexp_extract(path, '[^/\\]*$') AS file_name FROM part_files"""
+
+STRIP_EXTENSION_SQL = FILES_CTE + r"""
+SELECT path, file_name, regexp_replace(file_name, '\.[^.]*$', '') AS stem FROM vf"""
+
+OUTPUT_FILE_NAME_SQL = FILES_CTE + """
+SELECT DISTINCT chunk, chunk || '_abc.log' AS merged_name, chunk AS plain_name, chunk || '.txt' AS utf16_name
+FROM ok"""
+
+EXPLODE_CHARS_SQL = LINES_CTE + """
+SELECT word, CAST(unnest(generate_series(1, len(string_split(word, '')))) AS INTEGER) AS pos,
+       unnest(string_split(word, '')) AS ch
+FROM wc WHERE n >= 3 AND word <> ''"""
+
+ENCODE_UTF16BE_SQL = LINES_CTE + f"""
+, w AS (SELECT word AS v FROM wc WHERE n >= 3)
+SELECT v AS word, array_to_string(list_transform({UNITS_EXPR}, lambda u: printf('%04X', u)), '') AS hex,
+       CAST(2 * len({UNITS_EXPR}) AS BIGINT) AS byte_length
+FROM w"""
+
+REPEAT_NUMBER_LINE_SQL = """
+WITH s AS (SELECT * FROM gen_specs WHERE layout = 'numbers'),
+n AS (SELECT spec_id, repeats_per_line AS r,
+             unnest(generate_series(1, lines_per_part::BIGINT * len(part_ids))) AS number FROM s)
+SELECT spec_id, number, array_to_string(list_transform(range(r), lambda i: number::VARCHAR), ' ') || chr(10) AS line
+FROM n"""
+
+SORT_PARTS_SQL = FILES_CTE + """
+SELECT chunk, CAST(row_number() OVER (PARTITION BY chunk ORDER BY part, path) AS INTEGER) AS pos, part FROM ok"""
+
+SINK_FILE_PER_KEY_SQL = FILES_CTE + """
+, m AS (SELECT chunk, string_agg(content, '' ORDER BY part) || chr(10) AS t FROM winners GROUP BY chunk)
+SELECT chunk AS file_name, CAST(strlen(t) AS BIGINT) AS size_bytes, md5(t) AS md5 FROM m"""
+
+SINK_RAW_FILES_SQL = FILES_CTE + """
+SELECT path, CAST(strlen(coalesce(content, '')) AS BIGINT) AS size_bytes, md5(coalesce(content, '')) AS md5 FROM vf"""
+
+
 def reference_sql() -> dict[str, str]:
     """All reference queries by query name."""
     return {name[:-4].lower(): value for name, value in globals().items()

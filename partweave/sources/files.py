@@ -73,6 +73,31 @@ def read_whole_files(spark: SparkSession, path: str, *, glob: str | None = None,
                           "size_bytes", "modified_at")
 
 
+def read_binary_files(spark: SparkSession, path: str, *, glob: str | None = None,
+                      recursive: bool = False) -> DataFrame:
+    """One row per file under ``path`` with its exact bytes: path, file_name, content (BINARY), size_bytes.
+
+    Zero-byte files, which the binary source skips, come back with empty content.
+    """
+    reader = spark.read.format("binaryFile")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    raw = reader.load(path)
+    scanned = raw.select(_decode_path(F.col("path")).alias("path"), "content",
+                         F.col("length").cast("long").alias("size_bytes"))
+    listed = raw.inputFiles()
+    if listed:
+        names = spark.createDataFrame([(p,) for p in listed], "raw_path string")
+        empty = (names.select(_decode_path(F.col("raw_path")).alias("path"))
+                 .join(scanned.select("path"), "path", "left_anti")
+                 .select("path", F.lit(b"").cast("binary").alias("content"),
+                         F.lit(0).cast("long").alias("size_bytes")))
+        scanned = scanned.unionByName(empty)
+    return scanned.select("path", basename("path").alias("file_name"), "content", "size_bytes")
+
+
 def read_text_lines(spark: SparkSession, path: str, *, glob: str | None = None) -> DataFrame:
     """One row per line of each file: path, line_no (1-based), line.
 

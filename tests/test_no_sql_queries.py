@@ -158,3 +158,9 @@ def test_scan_min_partitions_keeps_rows(spark, sf0001, n):
     base = sorted(tuple(r) for r in queries.scan_whole_files(spark, sf0001).collect())
     hinted = queries.scan_min_partitions(spark, sf0001, n)
     assert sorted(tuple(r) for r in hinted.collect()) == base
+
+
+def test_utf16_sink_read_back_matches_the_merge(spark, sf001):
+    written = {r["file_name"]: (r["size_bytes"], r["md5"]) for r in queries.merge_utf16_job(spark, sf001).collect()}
+    read_back = {r["file_name"]: (r["size_bytes"], r["md5"]) for r in queries.sink_utf16_per_key(spark, sf001).collect()}
+    assert read_back == written
