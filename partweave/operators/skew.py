@@ -28,11 +28,21 @@ DEFAULT_SLICE_WEIGHT = 256 * 1024 * 1024
 MAX_SLICES = 100_000
 
 
-def slice_weight_for(weights: DataFrame, weight: str, minimum: int = DEFAULT_SLICE_WEIGHT,
-                     max_slices: int = MAX_SLICES) -> int:
-    """A slice weight of at least ``minimum`` that keeps the slice count under ``max_slices``."""
-    total = weights.agg(F.sum(weight)).first()[0] or 0
-    return max(int(minimum), int(math.ceil(total / max_slices)), 1)
+def plan_slices(weights: DataFrame, group: str, order: str, weight: str, *,
+                slice_weight: int | None = None, minimum: int = DEFAULT_SLICE_WEIGHT,
+                max_slices: int = MAX_SLICES) -> DataFrame | None:
+    """Slice bounds when some group is heavier than a slice, else None.
+
+    One metadata aggregation (weight per group, then the total and the
+    heaviest group) decides; when nothing is hot the data needs no join.
+    """
+    totals = weights.groupBy(group).agg(F.sum(weight).alias("t"))
+    total, heaviest = totals.agg(F.sum("t"), F.max("t")).first()
+    if slice_weight is None:
+        slice_weight = max(int(minimum), int(math.ceil((total or 0) / max_slices)), 1)
+    if heaviest is None or heaviest <= slice_weight:
+        return None
+    return slice_bounds(weights, group, order, weight, slice_weight)
 
 
 def slice_bounds(weights: DataFrame, group: str, order: str, weight: str, slice_weight: int) -> DataFrame:
@@ -55,12 +65,15 @@ def slice_bounds(weights: DataFrame, group: str, order: str, weight: str, slice_
     return starts.select(group, "slice", "lo", nxt.alias("hi"))
 
 
-def assign_slices(df: DataFrame, bounds: DataFrame, group: str, order: str) -> DataFrame:
+def assign_slices(df: DataFrame, bounds: DataFrame | None, group: str, order: str) -> DataFrame:
     """Add ``slice`` (0 for groups that are not cut) and ``whole`` (the group is one slice).
 
     A broadcast hash join on the group with a range condition on the order
-    value; every row of a hot group matches exactly one slice.
+    value; every row of a hot group matches exactly one slice. Without bounds
+    every group is whole.
     """
+    if bounds is None:
+        return df.withColumn("slice", F.lit(0)).withColumn("whole", F.lit(True))
     b = bounds.select(F.col(group).alias("__g"), F.col("slice").alias("__slice"),
                       F.col("lo").alias("__lo"), F.col("hi").alias("__hi"))
     cond = ((F.col(group) == F.col("__g")) & (F.col(order) >= F.col("__lo"))

@@ -66,15 +66,16 @@ def check_glob_matches(files: DataFrame) -> None:
         raise FileNotFoundError("no input file matches *_[a-c].txt")
 
 
-def _sliced_files(files: DataFrame, order_key: str, slice_bytes: int | None) -> DataFrame:
-    """Valid files with ``slice``/``whole``: chunks heavier than the slice size are cut
-    into consecutive ranges of ``order_key`` (bounds from listed sizes only)."""
+def _sliced_files(files: DataFrame, order_key: str, slice_bytes: int | None) -> tuple[DataFrame, bool]:
+    """Valid files, with ``slice``/``whole`` when some chunk is heavier than a slice: such
+    chunks are cut into consecutive ranges of ``order_key`` (bounds from listed sizes only)."""
     meta = valid_files(files, ["size_bytes"]).select("chunk", order_key, "size_bytes")
-    weight = slice_bytes or skew.slice_weight_for(meta, "size_bytes")
-    bounds = skew.slice_bounds(meta, "chunk", order_key, "size_bytes", weight)
+    bounds = skew.plan_slices(meta, "chunk", order_key, "size_bytes", slice_weight=slice_bytes)
     data = (valid_files(files, ["content"], distinct=False)
             .withColumn("content", F.coalesce("content", F.lit(""))))
-    return skew.assign_slices(data, bounds, "chunk", order_key)
+    if bounds is None:
+        return data, False
+    return skew.assign_slices(data, bounds, "chunk", order_key), True
 
 
 def merge_parts(files: DataFrame, out_dir: str, *, mode: str = "by_content",
@@ -101,20 +102,20 @@ def merge_parts(files: DataFrame, out_dir: str, *, mode: str = "by_content",
         check_glob_matches(files)
     if strict:
         check_part_names(files)
-    sliced = mode != "by_content"
     if mode == "all":
-        data, order, distinct_on = _sliced_files(files, "file_name", slice_bytes), ALL_ORDER, "path"
+        (data, sliced), order, distinct_on = _sliced_files(files, "file_name", slice_bytes), ALL_ORDER, "path"
     elif mode == "by_part":
-        data, order, distinct_on = _sliced_files(files, "part", slice_bytes), BY_PART_ORDER, "part"
+        (data, sliced), order, distinct_on = _sliced_files(files, "part", slice_bytes), BY_PART_ORDER, "part"
     else:
-        data = part_winners(clustered_valid_files(files))
+        data, sliced = part_winners(clustered_valid_files(files)), False
         order, distinct_on = ["content"], "content"
     data = data.withColumn("out_name", F.concat("chunk", F.lit(suffix)))
     with scan_hint(spark, min_partitions):
         manifest = write_named_files(data, out_dir, "out_name", "content", order,
                                      keys=["out_name", "chunk"], distinct_on=distinct_on,
                                      file_terminator=b"\n", folder_exists="error",
-                                     file_exists="error", clustered=not sliced, sliced=sliced)
+                                     file_exists="error", clustered=mode == "by_content",
+                                     sliced=sliced)
     return manifest.withColumnRenamed("out_name", "file_name")
 
 
@@ -212,12 +213,11 @@ def concat_directory(files: DataFrame, out_dir: str, slice_bytes: int | None = N
             .withColumn("out_name", F.url_encode("folder"))
             .withColumn("content", F.coalesce("content", F.lit(""))))
     meta = files.select("path", "size_bytes").distinct().withColumn("folder", folder("path"))
-    weight = slice_bytes or skew.slice_weight_for(meta, "size_bytes")
-    bounds = skew.slice_bounds(meta, "folder", "path", "size_bytes", weight)
+    bounds = skew.plan_slices(meta, "folder", "path", "size_bytes", slice_weight=slice_bytes)
     data = skew.assign_slices(data, bounds, "folder", "path")
     return write_named_files(data, out_dir, "out_name", "content", ["path"],
                              keys=["out_name", "folder"], distinct_on="path",
-                             folder_exists="error", sliced=True)
+                             folder_exists="error", sliced=bounds is not None)
 
 
 # Records per slice of a hot key in the split (weights are record counts).
@@ -240,11 +240,12 @@ def split_by_key(records: DataFrame, out_dir: str, quarantine_dir: str,
      .distinct().write.parquet(quarantine_dir))
     data = records.where(reason.isNull() & F.col("body").isNotNull()).select("k", "record_id", "body")
     meta = data.select("k", "record_id").withColumn("one", F.lit(1))
-    weight = slice_records or skew.slice_weight_for(meta, "one", minimum=SPLIT_SLICE_RECORDS)
-    data = skew.assign_slices(data, skew.slice_bounds(meta, "k", "record_id", "one", weight), "k", "record_id")
+    bounds = skew.plan_slices(meta, "k", "record_id", "one", slice_weight=slice_records,
+                              minimum=SPLIT_SLICE_RECORDS)
+    data = skew.assign_slices(data, bounds, "k", "record_id")
     return write_named_files(data, out_dir, "k", "body", ["record_id"], distinct_on="record_id",
                              row_terminator=b"\n", folder_exists="ok", file_exists="error",
-                             publish_success=False, sliced=True)
+                             publish_success=False, sliced=bounds is not None)
 
 
 def _generation_partitions(spark: SparkSession, n_files: int) -> int:

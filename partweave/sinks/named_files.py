@@ -322,7 +322,9 @@ def _commit_fn(target_root: str, replace: bool):
         from pyarrow import fs as pafs
         filesystem, target_path = pafs.FileSystem.from_uri(target_root)
         moved = 0
+        seen = 0
         for batch in batches:
+            seen += batch.num_rows
             staged_list = batch.column(0).to_pylist()
             names = batch.column(1).to_pylist()
             for staged, name in zip(staged_list, names):
@@ -341,7 +343,8 @@ def _commit_fn(target_root: str, replace: bool):
                     filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 filesystem.move(staged, target)
                 moved += 1
-        yield pa.RecordBatch.from_arrays([pa.array([moved], pa.int64())], names=["moved"])
+        yield pa.RecordBatch.from_arrays([pa.array([moved], pa.int64()), pa.array([seen], pa.int64())],
+                                         names=["moved", "seen"])
     return run
 
 
@@ -435,11 +438,10 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
                 manifest_dir = [manifest_dir, assembled_dir]
                 manifest = (manifest.where(F.col("whole"))
                             .unionByName(spark.read.parquet(assembled_dir)))
-        moved = (manifest.select("staged", "stored_name")
-                 .mapInArrow(_commit_fn(out_dir, file_exists == "replace"), "moved long")
-                 .agg(F.sum("moved")).first()[0]) or 0
-        expected = manifest.count()
-        if moved != expected:
+        moved, expected = (manifest.select("staged", "stored_name")
+                           .mapInArrow(_commit_fn(out_dir, file_exists == "replace"), "moved long, seen long")
+                           .agg(F.sum("moved"), F.sum("seen")).first())
+        if (moved or 0) != (expected or 0):
             raise RuntimeError(f"committed {moved} of {expected} files into {out_dir}")
         if publish_success:
             with filesystem.open_output_stream(f"{root}/_SUCCESS", compression=None):

@@ -112,3 +112,10 @@ def test_generated_file_rows_spread_over_partitions(spark, scratch):
     manifest = write_named_files(df, out, "name", "p", ["id"], row_terminator=b",", num_partitions=7)
     assert manifest.count() == 20
     assert read(f"{out}/f3") == ",".join(str(i) for i in range(3, 200, 20)).encode() + b","
+
+
+def test_empty_input_writes_only_the_marker(spark, scratch):
+    out = os.path.join(scratch, "out")
+    df = spark.createDataFrame([], "name string, p string")
+    assert write_named_files(df, out, "name", "p").count() == 0
+    assert sorted(os.listdir(out)) == ["_SUCCESS"]
