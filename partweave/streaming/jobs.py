@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from partweave.functions.names import MERGED_SUFFIX, is_hidden, unsafe_name_reason
 from partweave.functions.text import space_tokens
 from partweave.operators.files import with_file_name, with_parse
+from partweave.operators import skew
 from partweave.operators.merge import BY_PART_ORDER
 from partweave.session import new_work_dir, path_exists
 from partweave.sinks.named_files import stored_name_fn, stream_digest, write_named_files
@@ -155,8 +156,12 @@ def _write_partitioned(df: DataFrame, path: str, *cols: str) -> None:
      .partitionBy(*cols).parquet(path))
 
 
-def merge_parts_batch(state_dir: str, out_dir: str):
-    """foreachBatch function keeping each touched chunk's part-order merge current."""
+def merge_parts_batch(state_dir: str, out_dir: str, slice_bytes: int | None = None):
+    """foreachBatch function keeping each touched chunk's part-order merge current.
+
+    A touched chunk heavier than a slice is rewritten from parallel slices (see
+    :mod:`partweave.operators.skew`).
+    """
     files_log = f"{state_dir}/files"
     results = f"{state_dir}/results"
     quarantine = f"{state_dir}/quarantine"
@@ -169,7 +174,7 @@ def merge_parts_batch(state_dir: str, out_dir: str):
             (parsed.where(~F.col("valid")).select("path", "file_name", "field_count")
              .write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch_id}"))
             good = (parsed.where("valid")
-                    .select("path", "file_name", "chunk", "part", "content",
+                    .select("path", "file_name", "chunk", "part", "content", "size_bytes",
                             _bucket("chunk").alias("bucket"), F.lit(epoch_id).alias("epoch")))
             _write_partitioned(good, files_log, "bucket", "epoch")
             buckets = [r[0] for r in good.select("bucket").distinct().collect()]
@@ -178,12 +183,16 @@ def merge_parts_batch(state_dir: str, out_dir: str):
             touched = good.select("chunk").distinct()
             logged = (spark.read.parquet(files_log).where(F.col("bucket").isin(buckets))
                       .join(touched, "chunk", "left_semi"))
-            data = (logged.withColumn("content", F.coalesce("content", F.lit("")))
+            bounds = skew.plan_slices(logged.select("chunk", "part", "size_bytes").distinct(),
+                                      "chunk", "part", "size_bytes", slice_weight=slice_bytes)
+            data = (skew.assign_slices(logged, bounds, "chunk", "part")
+                    .withColumn("content", F.coalesce("content", F.lit("")))
                     .withColumn("out_name", F.concat("chunk", F.lit(MERGED_SUFFIX))))
             manifest = write_named_files(data, out_dir, "out_name", "content", BY_PART_ORDER,
                                          keys=["out_name", "chunk"], distinct_on="part",
                                          file_terminator=b"\n", folder_exists="ok",
-                                         file_exists="replace", publish_success=False)
+                                         file_exists="replace", publish_success=False,
+                                         sliced=bounds is not None)
             (manifest.select(F.col("out_name").alias("file_name"), "chunk",
                              F.col("rows").alias("part_count"), "size_bytes", "md5")
              .write.mode("overwrite").parquet(f"{results}/epoch={epoch_id}"))
@@ -194,8 +203,8 @@ def merge_parts_batch(state_dir: str, out_dir: str):
 
 
 def start_merge_parts(files: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    writer = (files.writeStream.foreachBatch(merge_parts_batch(state_dir, out_dir))
+                      available_now: bool = True, slice_bytes: int | None = None) -> StreamingQuery:
+    writer = (files.writeStream.foreachBatch(merge_parts_batch(state_dir, out_dir, slice_bytes))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

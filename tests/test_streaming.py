@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from partweave.operators import words
 from partweave.plans import jobs
@@ -80,7 +81,8 @@ def test_split_by_key_appends_each_record_once(spark, sf0001, scratch):
             assert sorted(a.read().split(b"\n")) == sorted(b.read().split(b"\n"))
 
 
-def test_merge_stream_matches_batch_reassembly(spark, sf0001, scratch):
+@pytest.mark.parametrize("slice_bytes", [None, 60])
+def test_merge_stream_matches_batch_reassembly(spark, sf0001, scratch, slice_bytes):
     src = os.path.join(scratch, "files")
     split_table(os.path.join(sf0001, "part_files.parquet"), src, 3)
     schema = spark.read.parquet(src).schema
@@ -90,7 +92,7 @@ def test_merge_stream_matches_batch_reassembly(spark, sf0001, scratch):
         return streaming.folder_stream(spark, src, schema, n)
 
     def start(df):
-        return streaming.start_merge_parts(df, out, state, cp)
+        return streaming.start_merge_parts(df, out, state, cp, slice_bytes=slice_bytes)
 
     run_in_two_goes(spark, start, source, 1)
     got = sorted(tuple(r) for r in streaming.merge_parts_result(spark, state).collect())
