@@ -84,6 +84,18 @@ def empty_and_unreadable_files(files: DataFrame) -> DataFrame:
                     .otherwise(F.lit("empty")).alias("status"), "size_bytes"))
 
 
+def size_mismatch_files(files: DataFrame) -> DataFrame:
+    """Visible readable files whose listed size differs from the UTF-8 length of their content.
+
+    Such files were truncated, re-encoded or changed after listing; merging them
+    gives outputs whose sizes no longer add up. Columns: path, size_bytes, content_bytes.
+    """
+    data = visible_files(files.withColumn("content_bytes", F.octet_length("content").cast("long")),
+                         ["size_bytes", "content_bytes"])
+    return (data.where(F.col("content_bytes").isNotNull() & (F.col("content_bytes") != F.col("size_bytes")))
+            .select("path", "size_bytes", "content_bytes"))
+
+
 def incomplete_letter_chunks(files: DataFrame, letters: tuple[str, ...] = ("a", "b", "c")) -> DataFrame:
     """Chunks with some but not all of the given part ids: present, missing."""
     wanted = F.array(*[F.lit(x) for x in letters])

@@ -65,3 +65,18 @@ def key_hash_bucket(keys: DataFrame, buckets: int = 10) -> DataFrame:
     distinct_keys = keys.select("k").where(F.col("k").isNotNull()).distinct()
     return distinct_keys.select("k", java_string_hash("k").alias("hash"),
                                 java_bucket("k", buckets).alias("bucket"))
+
+
+def key_value_totals(records: DataFrame) -> DataFrame:
+    """Per routing key over distinct records: record_count, v_sum, v_min, v_max, null_values.
+
+    NULL k is one key; NULL values are left out of the sum, minimum and maximum
+    and counted in null_values. Records are reduced to distinct (record_id, k, v)
+    first, then summed with partial aggregation, so a hot key is combined map-side.
+    """
+    data = records.select("record_id", "k", "v").distinct()
+    return data.groupBy("k").agg(
+        F.count("*").alias("record_count"),
+        F.sum(F.col("v").cast("long")).alias("v_sum"),
+        F.min("v").alias("v_min"), F.max("v").alias("v_max"),
+        F.count(F.when(F.col("v").isNull(), True)).alias("null_values"))

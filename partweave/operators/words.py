@@ -84,6 +84,19 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "word", "n")
 
 
+def duplicated_lines_by_file(lines: DataFrame) -> DataFrame:
+    """Per text file with repeated deliveries: rows, distinct_lines and copies (rows beyond the first).
+
+    Counts come from a (path, line_no) aggregation on numbers only, so line
+    texts never move; files without copies give no row.
+    """
+    per_line = lines.groupBy("path", "line_no").agg(F.count("*").alias("rows"))
+    per_file = per_line.groupBy("path").agg(F.sum("rows").cast("long").alias("rows"),
+                                            F.count("*").cast("long").alias("distinct_lines"))
+    return (per_file.withColumn("copies", F.col("rows") - F.col("distinct_lines"))
+            .where(F.col("copies") > 0))
+
+
 def word_count_by_file(lines: DataFrame) -> DataFrame:
     """Per path: line_count (distinct line numbers), token_count, distinct_words.
 

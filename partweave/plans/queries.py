@@ -489,5 +489,20 @@ def sink_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(F.concat("folder", "file_name").alias("path"), "size_bytes", "md5"))
 
 
+# ---------------------------------------------------------------- further audits
+
+
+def size_mismatch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.size_mismatch_files(_pf(spark, data_dir))
+
+
+def key_value_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keys.key_value_totals(_kr(spark, data_dir))
+
+
+def duplicated_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return words.duplicated_lines_by_file(_tl(spark, data_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and callable(globals()[name])
            and getattr(globals()[name], "__module__", "") == __name__]

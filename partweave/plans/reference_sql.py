@@ -384,6 +384,22 @@ SINK_RAW_FILES_SQL = FILES_CTE + """
 SELECT path, CAST(strlen(coalesce(content, '')) AS BIGINT) AS size_bytes, md5(coalesce(content, '')) AS md5 FROM vf"""
 
 
+SIZE_MISMATCH_FILES_SQL = FILES_CTE + """
+SELECT path, size_bytes, CAST(strlen(content) AS BIGINT) AS content_bytes
+FROM vf WHERE content IS NOT NULL AND strlen(content) <> size_bytes"""
+
+KEY_VALUE_TOTALS_SQL = """
+WITH r AS (SELECT DISTINCT record_id, k, v FROM key_records)
+SELECT k, count(*) AS record_count, CAST(sum(v) AS BIGINT) AS v_sum, min(v) AS v_min, max(v) AS v_max,
+       count(*) FILTER (WHERE v IS NULL) AS null_values
+FROM r GROUP BY k"""
+
+DUPLICATED_LINES_BY_FILE_SQL = """
+WITH l AS (SELECT path, line_no, count(*) AS rows FROM text_lines GROUP BY path, line_no),
+f AS (SELECT path, CAST(sum(rows) AS BIGINT) AS rows, count(*) AS distinct_lines FROM l GROUP BY path)
+SELECT path, rows, distinct_lines, rows - distinct_lines AS copies FROM f WHERE rows > distinct_lines"""
+
+
 def reference_sql() -> dict[str, str]:
     """All reference queries by query name."""
     return {name[:-4].lower(): value for name, value in globals().items()
