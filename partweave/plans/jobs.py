@@ -30,7 +30,7 @@ from partweave.functions.hashing import java_bucket
 from partweave.functions.names import (MERGED_SUFFIX, UTF16_SUFFIX, folder, lenient_key,
                                        matches_letter_glob, unsafe_name_reason)
 from partweave.operators import generate, skew
-from partweave.operators.files import parsed_files, valid_files, visible_files, with_file_name
+from partweave.operators.files import parsed_files, valid_files, with_file_name
 from partweave.operators.merge import ALL_ORDER, BY_PART_ORDER, MODES, clustered_valid_files, part_winners
 from partweave.operators.words import count_report, frequent_word_chars
 from partweave.session import ensure_checkpoint_dir, path_exists
@@ -329,5 +329,5 @@ __all__ = [
     "BadPartNameError", "check_part_names", "merge_parts", "merge_glob", "merge_directory",
     "reassemble_parts", "merge_utf16", "merge_two_sinks", "concat_directory", "split_by_key",
     "generate_number_parts", "generate_label_parts", "frequent_word_chars_job",
-    "resume_reassembly", "visible_files",
+    "resume_reassembly", "check_glob_matches",
 ]
