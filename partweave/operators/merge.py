@@ -30,8 +30,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partweave.operators import skew
 from partweave.operators.files import valid_files
-from partweave.sinks.named_files import stream_digest
+from partweave.session import new_work_dir
+from partweave.sinks.named_files import stream_digest, write_named_files
 
 MODES = ("by_part", "by_content", "all")
 
@@ -71,6 +73,66 @@ def dedup_parts(files: DataFrame) -> DataFrame:
 # Sort order and skip rule of each merge mode, for rows clustered by chunk.
 BY_PART_ORDER = ["part", "file_name", "path"]
 ALL_ORDER = ["file_name", "path"]
+# Bytes of a content's encoding that decide its slice in a cut content-order merge.
+CONTENT_KEY_BYTES = 32
+
+
+def content_key(utf16_order: bool = False) -> F.Column:
+    """Leading bytes of the content in the merge's sort encoding; their order agrees
+    with the order of whole contents, and equal contents share them."""
+    encoded = F.encode("content", "UTF-16BE") if utf16_order else F.col("content").cast("binary")
+    return F.substring(encoded, 1, CONTENT_KEY_BYTES)
+
+
+def sliced_merge_rows(files: DataFrame, mode: str, *, utf16_order: bool = False,
+                      slice_bytes: int | None = None) -> tuple[DataFrame, list, str | None, bool, bool]:
+    """Rows to merge with their sort order, and whether hot chunks were cut.
+
+    Returns (rows, order, distinct_on, skip_repeats, sliced). Hotness is decided
+    from listed sizes; when no chunk is heavier than a slice the rows are the
+    chunk-clustered plan used everywhere else. Otherwise hot chunks are cut:
+    by part id or file name ranges (bounds from listed sizes), or, for the
+    content order, by ranges of the contents' leading bytes (read from the hot
+    chunks' files only), with winners picked in a (chunk, part) shuffle that
+    spreads the hot chunk.
+    """
+    meta = valid_files(files, ["size_bytes"]).select("chunk", "part", "file_name", "size_bytes")
+    hot, weight = skew.hot_groups(meta, "chunk", "size_bytes", slice_weight=slice_bytes)
+    if mode == "by_content":
+        order = [F.encode("content", "UTF-16BE") if utf16_order else F.col("content")]
+        if hot is None:
+            return part_winners(clustered_valid_files(files)), order, None, True, False
+        raw = (valid_files(files, ["content", "size_bytes"], distinct=False)
+               .withColumn("content", F.coalesce("content", F.lit(""))))
+        weights = (raw.join(F.broadcast(hot), "chunk", "left_semi")
+                   .select("chunk", content_key(utf16_order).alias("content_key"), "size_bytes"))
+        bounds = skew.slice_bounds(weights, "chunk", "content_key", "size_bytes", weight)
+        winners = part_winners(raw.drop("size_bytes")).withColumn("content_key", content_key(utf16_order))
+        return skew.assign_slices(winners, bounds, "chunk", "content_key"), order, None, True, True
+    order_key, order, distinct_on = (("part", BY_PART_ORDER, "part") if mode == "by_part"
+                                     else ("file_name", ALL_ORDER, "path"))
+    if hot is None:
+        return clustered_valid_files(files), order, distinct_on, False, False
+    bounds = skew.slice_bounds(meta.join(F.broadcast(hot), "chunk", "left_semi"),
+                               "chunk", order_key, "size_bytes", weight)
+    data = (valid_files(files, ["content"], distinct=False)
+            .withColumn("content", F.coalesce("content", F.lit(""))))
+    return skew.assign_slices(data, bounds, "chunk", order_key), order, distinct_on, False, True
+
+
+def _sliced_digest(data: DataFrame, order: list, distinct_on, skip_repeats: bool,
+                   terminator: bytes) -> DataFrame:
+    """Digest of cut chunks: slices are written to a scratch folder, concatenated
+    and hashed in order; the folder is removed once the manifest is stored."""
+    spark = data.sparkSession
+    scratch = new_work_dir(spark, "merge-digest")
+    manifest = write_named_files(data, scratch, "chunk", "content", order, distinct_on=distinct_on,
+                                 skip_repeats=skip_repeats, file_terminator=terminator,
+                                 folder_exists="error", publish_success=False, sliced=True)
+    from pyarrow import fs as pafs
+    filesystem, root = pafs.FileSystem.from_uri(scratch)
+    filesystem.delete_dir(root)
+    return manifest.select("chunk", "rows", "size_bytes", "md5")
 
 
 def group_parts(files: DataFrame) -> DataFrame:
@@ -90,40 +152,41 @@ def group_parts(files: DataFrame) -> DataFrame:
 
 
 def merge_digest(files: DataFrame, mode: str = "by_part", *, terminator: bytes = b"",
-                 utf16_order: bool = False) -> DataFrame:
+                 utf16_order: bool = False, slice_bytes: int | None = None) -> DataFrame:
     """Per chunk: rows joined, size_bytes and md5 of the merged UTF-8 text.
 
     ``rows`` counts the files (``all``), winning parts (``by_part``) or distinct
     contents (``by_content``) that went into the text. ``utf16_order`` sorts
     contents by UTF-16 code units instead of code points (``by_content`` only).
-    ``terminator`` is appended once per chunk.
+    ``terminator`` is appended once per chunk. Chunks heavier than
+    ``slice_bytes`` (see :func:`sliced_merge_rows`) are cut and digested from
+    slices; otherwise the result is lazy.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}: {mode!r}")
-    clustered = clustered_valid_files(files)
+    data, order, distinct_on, skip_repeats, sliced = sliced_merge_rows(
+        files, mode, utf16_order=utf16_order, slice_bytes=slice_bytes)
+    if sliced:
+        return _sliced_digest(data, order, distinct_on, skip_repeats, terminator)
+    clustered = data
     if mode == "all":
         return stream_digest(clustered, ["chunk"], ALL_ORDER, "content", distinct_on="path",
                              file_terminator=terminator, clustered=True)
     if mode == "by_part":
         return stream_digest(clustered, ["chunk"], BY_PART_ORDER, "content", distinct_on="part",
                              file_terminator=terminator, clustered=True)
-    winners = part_winners(clustered)
-    order = F.encode("content", "UTF-16BE") if utf16_order else F.col("content")
-    return stream_digest(winners, ["chunk"], [order], "content", skip_repeats=True,
+    return stream_digest(clustered, ["chunk"], order, "content", skip_repeats=True,
                          file_terminator=terminator, clustered=True)
 
 
-def merge_mode_diff(files: DataFrame) -> DataFrame:
+def merge_mode_diff(files: DataFrame, slice_bytes: int | None = None) -> DataFrame:
     """Chunks whose content-order merge differs from their part-order merge.
 
-    Both digests read the same chunk-partitioned files; Spark reuses the one
-    exchange for both branches.
+    Without hot chunks both digests read the same chunk-partitioned files and
+    Spark reuses the one exchange for both branches.
     """
-    clustered = clustered_valid_files(files)
-    by_content = stream_digest(part_winners(clustered), ["chunk"], ["content"], "content",
-                               skip_repeats=True, clustered=True)
-    by_part = stream_digest(clustered, ["chunk"], BY_PART_ORDER, "content", distinct_on="part",
-                            clustered=True)
+    by_content = merge_digest(files, "by_content", slice_bytes=slice_bytes)
+    by_part = merge_digest(files, "by_part", slice_bytes=slice_bytes)
     return (by_content.select("chunk", F.col("md5").alias("by_content_md5"))
             .join(by_part.select("chunk", F.col("md5").alias("by_part_md5")), "chunk")
             .where(F.col("by_content_md5") != F.col("by_part_md5")))

@@ -28,6 +28,23 @@ DEFAULT_SLICE_WEIGHT = 256 * 1024 * 1024
 MAX_SLICES = 100_000
 
 
+def hot_groups(weights: DataFrame, group: str, weight: str, *, slice_weight: int | None = None,
+               minimum: int = DEFAULT_SLICE_WEIGHT,
+               max_slices: int = MAX_SLICES) -> tuple[DataFrame | None, int]:
+    """Groups heavier than a slice (None when there are none) and the slice weight.
+
+    At most ``total / slice_weight`` groups can be hot, so the result is a
+    bounded table, safe to broadcast for a semi-join.
+    """
+    totals = weights.groupBy(group).agg(F.sum(weight).alias("t"))
+    total, heaviest = totals.agg(F.sum("t"), F.max("t")).first()
+    if slice_weight is None:
+        slice_weight = max(int(minimum), int(math.ceil((total or 0) / max_slices)), 1)
+    if heaviest is None or heaviest <= slice_weight:
+        return None, slice_weight
+    return totals.where(F.col("t") > slice_weight).select(group), slice_weight
+
+
 def plan_slices(weights: DataFrame, group: str, order: str, weight: str, *,
                 slice_weight: int | None = None, minimum: int = DEFAULT_SLICE_WEIGHT,
                 max_slices: int = MAX_SLICES) -> DataFrame | None:

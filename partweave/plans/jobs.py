@@ -31,7 +31,7 @@ from partweave.functions.names import (MERGED_SUFFIX, UTF16_SUFFIX, folder, leni
                                        matches_letter_glob, unsafe_name_reason)
 from partweave.operators import generate, skew
 from partweave.operators.files import parsed_files, valid_files, with_file_name
-from partweave.operators.merge import ALL_ORDER, BY_PART_ORDER, MODES, clustered_valid_files, part_winners
+from partweave.operators.merge import BY_PART_ORDER, MODES, sliced_merge_rows
 from partweave.operators.words import count_report, frequent_word_chars
 from partweave.session import ensure_checkpoint_dir, path_exists
 from partweave.sinks.named_files import write_named_files
@@ -66,18 +66,6 @@ def check_glob_matches(files: DataFrame) -> None:
         raise FileNotFoundError("no input file matches *_[a-c].txt")
 
 
-def _sliced_files(files: DataFrame, order_key: str, slice_bytes: int | None) -> tuple[DataFrame, bool]:
-    """Valid files, with ``slice``/``whole`` when some chunk is heavier than a slice: such
-    chunks are cut into consecutive ranges of ``order_key`` (bounds from listed sizes only)."""
-    meta = valid_files(files, ["size_bytes"]).select("chunk", order_key, "size_bytes")
-    bounds = skew.plan_slices(meta, "chunk", order_key, "size_bytes", slice_weight=slice_bytes)
-    data = (valid_files(files, ["content"], distinct=False)
-            .withColumn("content", F.coalesce("content", F.lit(""))))
-    if bounds is None:
-        return data, False
-    return skew.assign_slices(data, bounds, "chunk", order_key), True
-
-
 def merge_parts(files: DataFrame, out_dir: str, *, mode: str = "by_content",
                 suffix: str = MERGED_SUFFIX, min_partitions: int | None = None,
                 glob: bool = False, strict: bool = True,
@@ -89,10 +77,10 @@ def merge_parts(files: DataFrame, out_dir: str, *, mode: str = "by_content",
     one LF at its end. The folder must not exist; ``_SUCCESS`` is written
     after every file is in place. Manifest: file_name, chunk, rows, size_bytes, md5.
 
-    In ``by_part`` and ``all`` modes a chunk heavier than ``slice_bytes``
-    (default: 256 MiB, raised to keep at most 100,000 slices) is cut into
-    ranges of part id (or file name) that are sorted and written in parallel and
-    then concatenated; ``by_content`` orders by content and is not cut.
+    A chunk heavier than ``slice_bytes`` (default: 256 MiB, raised to keep at
+    most 100,000 slices) is cut into ranges of part id, file name or content
+    (by its leading bytes) that are sorted and written in parallel and then
+    concatenated.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}: {mode!r}")
@@ -102,20 +90,14 @@ def merge_parts(files: DataFrame, out_dir: str, *, mode: str = "by_content",
         check_glob_matches(files)
     if strict:
         check_part_names(files)
-    if mode == "all":
-        (data, sliced), order, distinct_on = _sliced_files(files, "file_name", slice_bytes), ALL_ORDER, "path"
-    elif mode == "by_part":
-        (data, sliced), order, distinct_on = _sliced_files(files, "part", slice_bytes), BY_PART_ORDER, "part"
-    else:
-        data, sliced = part_winners(clustered_valid_files(files)), False
-        order, distinct_on = ["content"], "content"
+    data, order, distinct_on, skip_repeats, sliced = sliced_merge_rows(files, mode, slice_bytes=slice_bytes)
     data = data.withColumn("out_name", F.concat("chunk", F.lit(suffix)))
     with scan_hint(spark, min_partitions):
         manifest = write_named_files(data, out_dir, "out_name", "content", order,
                                      keys=["out_name", "chunk"], distinct_on=distinct_on,
-                                     file_terminator=b"\n", folder_exists="error",
-                                     file_exists="error", clustered=mode == "by_content",
-                                     sliced=sliced)
+                                     skip_repeats=skip_repeats, file_terminator=b"\n",
+                                     folder_exists="error", file_exists="error",
+                                     clustered=not sliced, sliced=sliced)
     return manifest.withColumnRenamed("out_name", "file_name")
 
 

@@ -136,7 +136,7 @@ def _manifest(rows, key="file_name"):
     return sorted((r[key], r["size_bytes"], r["md5"]) for r in rows)
 
 
-@pytest.mark.parametrize("mode", ["by_part", "all"])
+@pytest.mark.parametrize("mode", ["by_part", "all", "by_content"])
 def test_cut_chunks_write_the_same_files(spark, sf0001, scratch, mode):
     files = spark.read.parquet(os.path.join(sf0001, "part_files.parquet"))
     whole = jobs.merge_parts(files, os.path.join(scratch, "w"), mode=mode, strict=False)

@@ -74,3 +74,25 @@ def test_split_then_merge_by_part_round_trips(spark, text, cuts):
     files = [(f"/d/9_{i:03d}.txt", p) for i, p in enumerate(pieces)]
     rows = merge.merge_digest(listing(spark, files), "by_part").collect()
     assert [r["md5"] for r in rows] == [md5(text)]
+
+
+@pytest.mark.parametrize("mode", ["by_part", "by_content", "all"])
+@pytest.mark.parametrize("utf16", [False, True])
+def test_cut_chunks_digest_the_same(spark, sf0001, mode, utf16):
+    import os
+    if utf16 and mode != "by_content":
+        pytest.skip("UTF-16 order applies to the content order only")
+    files = spark.read.parquet(os.path.join(sf0001, "part_files.parquet"))
+    whole = merge.merge_digest(files, mode, utf16_order=utf16, terminator=b"\n")
+    cut = merge.merge_digest(files, mode, utf16_order=utf16, terminator=b"\n", slice_bytes=50)
+    assert sorted(tuple(r) for r in cut.collect()) == sorted(tuple(r) for r in whole.collect())
+
+
+def test_cut_content_merge_keeps_distinct_contents_once(spark):
+    # made-up parts: the hot chunk repeats contents across many parts
+    files = [(f"/d/9_{i:03d}.txt", ("same-prefix-" * 4) + str(i % 7)) for i in range(60)]
+    df = listing(spark, files)
+    whole = merge.merge_digest(df, "by_content").first()
+    cut = merge.merge_digest(df, "by_content", slice_bytes=100).first()
+    text = "".join(sorted({c for _, c in files}))
+    assert (cut["rows"], cut["md5"]) == (whole["rows"], whole["md5"]) == (7, md5(text))
