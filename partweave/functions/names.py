@@ -101,6 +101,13 @@ def matches_letter_glob(name) -> Column:
     return c.rlike(LETTER_GLOB_REGEX) & ~is_hidden(c)
 
 
+def is_unsafe_name(key) -> Column:
+    """True when a key cannot name an output file; written as simple predicates so
+    Parquet scans can use them."""
+    c = col_of(key)
+    return c.isNull() | (c == "") | c.isin(".", "..") | c.contains("/")
+
+
 def unsafe_name_reason(key) -> Column:
     """Why a key cannot name an output file: 'null', 'empty', 'dot', 'slash', else NULL."""
     c = col_of(key)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
 from partweave.functions.hashing import java_bucket, java_string_hash
-from partweave.functions.names import unsafe_name_reason
+from partweave.functions.names import is_unsafe_name, unsafe_name_reason
 
 
 def distinct_records(records: DataFrame, columns=("record_id", "k", "v", "body", "logged_at")) -> DataFrame:
@@ -33,7 +33,7 @@ def key_record_counts(records: DataFrame) -> DataFrame:
 
 def unsafe_key_names(records: DataFrame) -> DataFrame:
     """Keys a per-key file writer must quarantine: k, reason, record_count."""
-    counts = key_record_counts(records.where(unsafe_name_reason("k").isNotNull()))
+    counts = key_record_counts(records.where(is_unsafe_name("k")))
     return counts.select("k", unsafe_name_reason("k").alias("reason"), "record_count")
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partweave.functions.hashing import java_bucket
-from partweave.functions.names import (MERGED_SUFFIX, UTF16_SUFFIX, folder, lenient_key,
+from partweave.functions.names import (MERGED_SUFFIX, UTF16_SUFFIX, folder, is_unsafe_name, lenient_key,
                                        matches_letter_glob, unsafe_name_reason)
 from partweave.operators import generate, skew
 from partweave.operators.files import parsed_files, valid_files, with_file_name
@@ -217,10 +217,9 @@ def split_by_key(records: DataFrame, out_dir: str, quarantine_dir: str,
     table (record_id, k, reason). No existing file is overwritten.
     Manifest: k, rows (records), size_bytes, md5.
     """
-    reason = unsafe_name_reason("k")
-    (records.where(reason.isNotNull()).select("record_id", "k", reason.alias("reason"))
+    (records.where(is_unsafe_name("k")).select("record_id", "k", unsafe_name_reason("k").alias("reason"))
      .distinct().write.parquet(quarantine_dir))
-    data = records.where(reason.isNull() & F.col("body").isNotNull()).select("k", "record_id", "body")
+    data = records.where(~is_unsafe_name("k") & F.col("body").isNotNull()).select("k", "record_id", "body")
     meta = data.select("k", "record_id").withColumn("one", F.lit(1))
     bounds = skew.plan_slices(meta, "k", "record_id", "one", slice_weight=slice_records,
                               minimum=SPLIT_SLICE_RECORDS)
