@@ -40,6 +40,8 @@ from partweave.sources.tables import read_table
 
 # Buckets of the state logs; a batch reads only the buckets it touches.
 STATE_BUCKETS = 64
+# Records per slice when a key's batch is cut.
+SPLIT_SLICE_RECORDS = 4_000_000
 # Lateness allowed before an hourly window closes in the watermarked count.
 DEFAULT_LATENESS = "2 hours"
 
@@ -237,8 +239,13 @@ def _size_probe(out_dir: str):
     return run
 
 
-def split_by_key_batch(state_dir: str, out_dir: str):
-    """foreachBatch function appending unseen records to their key's file, exactly once."""
+def split_by_key_batch(state_dir: str, out_dir: str, slice_records: int | None = None):
+    """foreachBatch function appending unseen records to their key's file, exactly once.
+
+    A key receiving more records in one batch than a slice holds is cut into
+    record-id ranges written in parallel; the first range carries the file's
+    earlier bytes and the ranges are concatenated in order.
+    """
     seen_log = f"{state_dir}/records"
     applied = f"{state_dir}/applied"
     quarantine = f"{state_dir}/quarantine"
@@ -272,9 +279,17 @@ def split_by_key_batch(state_dir: str, out_dir: str):
                 sizes.write.parquet(applied_now)
             sizes = spark.read.parquet(applied_now)
             data = lines.join(sizes, "k")
+            meta = lines.select("k", "record_id").withColumn("one", F.lit(1))
+            bounds = skew.plan_slices(meta, "k", "record_id", "one", slice_weight=slice_records,
+                                      minimum=SPLIT_SLICE_RECORDS)
+            data = skew.assign_slices(data, bounds, "k", "record_id")
+            # only the first slice of a key starts with the bytes already in its file
+            data = data.withColumn("size_before", F.when(F.col("slice") == 0, F.col("size_before"))
+                                   .otherwise(F.lit(0)).cast("long"))
             write_named_files(data, out_dir, "k", "body", ["record_id"], keys=["k", "size_before"],
                               row_terminator=b"\n", folder_exists="ok", file_exists="replace",
-                              publish_success=False, keep_prefix="size_before")
+                              publish_success=False, keep_prefix="size_before",
+                              sliced=bounds is not None)
         finally:
             recs.unpersist()
 
@@ -282,8 +297,8 @@ def split_by_key_batch(state_dir: str, out_dir: str):
 
 
 def start_split_by_key(records: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    writer = (records.writeStream.foreachBatch(split_by_key_batch(state_dir, out_dir))
+                       available_now: bool = True, slice_records: int | None = None) -> StreamingQuery:
+    writer = (records.writeStream.foreachBatch(split_by_key_batch(state_dir, out_dir, slice_records))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -53,7 +53,8 @@ def test_word_count_resumes_without_double_counting(spark, sf0001, scratch):
     assert got == want
 
 
-def test_split_by_key_appends_each_record_once(spark, sf0001, scratch):
+@pytest.mark.parametrize("slice_records", [None, 3])
+def test_split_by_key_appends_each_record_once(spark, sf0001, scratch, slice_records):
     src = os.path.join(scratch, "records")
     split_table(os.path.join(sf0001, "key_records.parquet"), src, 3)
     schema = spark.read.parquet(src).schema
@@ -63,7 +64,7 @@ def test_split_by_key_appends_each_record_once(spark, sf0001, scratch):
         return streaming.folder_stream(spark, src, schema, n)
 
     def start(df):
-        return streaming.start_split_by_key(df, out, state, cp)
+        return streaming.start_split_by_key(df, out, state, cp, slice_records=slice_records)
 
     run_in_two_goes(spark, start, source, 1)
     result = {r["k"]: r for r in streaming.split_by_key_result(spark, state).collect()}
