@@ -23,7 +23,9 @@ def build_session(app_name: str = "partweave", master: str | None = None,
     """Create or reuse a session with settings the jobs rely on.
 
     UTC session time (hour and day buckets are UTC), adaptive execution with
-    skew-join splitting, and no web UI.
+    skew-join splitting, no web UI, and the RocksDB state store for streaming
+    (deduplication state spans every key ever seen, so it lives on local disk
+    rather than on the JVM heap).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -35,7 +37,9 @@ def build_session(app_name: str = "partweave", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
