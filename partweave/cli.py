@@ -44,13 +44,15 @@ def main(argv: list[str] | None = None) -> int:
         raise SystemExit(f"unknown command {command!r}\n{USAGE}")
     if len(rest) < needs[command]:
         raise SystemExit(f"{command} needs {needs[command]} arguments\n{USAGE}")
+    threshold = _int(rest[1], "threshold") if command == "word-chars" else None
+    hint = (_int(rest[2], "minimum partition count")
+            if command == "merge-parts" and len(rest) > 2 else None)
     spark = build_session(f"partweave {command}")
     if command == "word-chars":
-        jobs.frequent_word_chars_job(read_text_lines(spark, rest[0]), _int(rest[1], "threshold"))
+        jobs.frequent_word_chars_job(read_text_lines(spark, rest[0]), threshold)
         return 0
     files = read_whole_files(spark, rest[0], recursive=False)
     if command == "merge-parts":
-        hint = _int(rest[2], "minimum partition count") if len(rest) > 2 else None
         manifest = jobs.merge_parts(files, rest[1], min_partitions=hint)
     elif command == "merge-glob":
         manifest = jobs.merge_glob(files, rest[1])
