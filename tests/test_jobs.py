@@ -7,6 +7,7 @@ import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from partweave.plans import jobs
 
@@ -159,3 +160,34 @@ def test_cut_folders_concatenate_the_same(spark, sf0001, scratch):
     whole = jobs.concat_directory(files, os.path.join(scratch, "w"))
     cut = jobs.concat_directory(files, os.path.join(scratch, "c"), slice_bytes=100)
     assert _manifest(cut.collect(), "folder") == _manifest(whole.collect(), "folder")
+
+
+def test_resume_rewrites_only_unfinished_files(spark, scratch):
+    from partweave.operators import audit
+    from partweave.operators.merge import merge_digest
+    df = listing(spark, [("/d/1_a.txt", "A"), ("/d/1_b.txt", "B"), ("/d/2_a.txt", "x"), ("/d/3_a.txt", "y")])
+    out = os.path.join(scratch, "out")
+    os.makedirs(os.path.join(out, "_temporary", "0", "attempt_1"))
+    with open(os.path.join(out, "1_abc.log"), "wb") as fh:
+        fh.write(b"AB\n")             # finished: right size
+    with open(os.path.join(out, "2_abc.log"), "wb") as fh:
+        fh.write(b"")                 # stopped half-way: wrong size
+    with open(os.path.join(out, "_temporary", "0", "attempt_1", "3_abc.log"), "wb") as fh:
+        fh.write(b"stale")            # staged by the stopped run
+    prefix = "file:" + out + "/"
+    listed = spark.createDataFrame(
+        [(prefix + "1_abc.log", 3, T0), (prefix + "2_abc.log", 0, T0),
+         (prefix + "_temporary/0/attempt_1/3_abc.log", 5, T0)],
+        "path string, size_bytes long, modified_at timestamp")
+    planned = merge_digest(df, "by_part", terminator=b"\n").select(
+        F.concat("chunk", F.lit("_abc.log")).alias("file_name"), "size_bytes", "md5")
+    plan = audit.resume_plan(planned, listed, prefix)
+    actions = {r["file_name"]: r["action"] for r in plan.collect()}
+    assert actions == {"1_abc.log": "keep", "2_abc.log": "write", "3_abc.log": "write"}
+    before = os.stat(os.path.join(out, "1_abc.log")).st_mtime_ns
+    written = sorted(r["file_name"] for r in jobs.resume_reassembly(df, out, plan).collect())
+    assert written == ["2_abc.log", "3_abc.log"]
+    assert read(f"{out}/2_abc.log") == b"x\n" and read(f"{out}/3_abc.log") == b"y\n"
+    assert os.stat(os.path.join(out, "1_abc.log")).st_mtime_ns == before
+    assert read(f"{out}/_temporary/0/attempt_1/3_abc.log") == b"stale"   # never published, never deleted
+    assert os.path.exists(f"{out}/_SUCCESS")
