@@ -335,13 +335,17 @@ def _commit_fn(target_root: str, replace: bool):
                         raise FileNotFoundError(f"staged file lost before commit: {staged}")
                     moved += 1  # an earlier attempt of this task already moved it
                     continue
-                if target_there:
-                    if not replace:
-                        raise FileExistsError(f"output file already exists: {target}")
-                    filesystem.delete_file(target)
+                if target_there and not replace:
+                    raise FileExistsError(f"output file already exists: {target}")
                 if "/" in name:
                     filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                filesystem.move(staged, target)
+                try:
+                    filesystem.move(staged, target)  # replaces the old file atomically where allowed
+                except OSError:
+                    if not target_there:
+                        raise
+                    filesystem.delete_file(target)  # stores that refuse to rename over a file
+                    filesystem.move(staged, target)
                 moved += 1
         yield pa.RecordBatch.from_arrays([pa.array([moved], pa.int64()), pa.array([seen], pa.int64())],
                                          names=["moved", "seen"])
