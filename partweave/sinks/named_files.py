@@ -5,7 +5,8 @@ records of a routing key, a generated part file. Building such a file as one
 Spark string value would hold the whole file in memory and stop at 2 GB. Here
 Spark partitions the rows by file and sorts them within partitions; one
 ``mapInArrow`` pass then streams each partition, appending rows to one open file
-at a time and hashing the bytes as they pass. Memory stays at one row.
+at a time and hashing the bytes as they pass. Memory stays at one Arrow
+batch (bounded by ``spark.sql.execution.arrow.maxBytesPerBatch``).
 
 Two entry points share that pass:
 
