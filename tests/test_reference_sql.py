@@ -38,6 +38,13 @@ def test_batch_query_matches_reference_on_odd_rows(spark, name):
 
 
 @pytest.mark.parametrize("name", STREAMING)
-def test_stream_final_result_matches_reference(spark, sf0001, name):
-    con = oracle.duck(sf0001)
-    assert oracle.compare(_run(spark, name, sf0001), con, REFERENCE[name]) is None
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_final_result_matches_reference(spark, name, folder):
+    import os
+
+    from conftest import data_root
+    data = os.path.join(data_root(), folder)
+    if not os.path.isdir(data):
+        pytest.skip(f"no {folder} tables")
+    con = oracle.duck(data)
+    assert oracle.compare(_run(spark, name, data), con, REFERENCE[name]) is None
