@@ -489,6 +489,18 @@ def sink_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(F.concat("folder", "file_name").alias("path"), "size_bytes", "md5"))
 
 
+def merge_parts_after_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict content-order merge run on the landing files once badly named ones are set aside.
+
+    Files that part_name_quarantine lists are removed first (a left anti-join on
+    path); the strict job then runs unchanged and writes ``<chunk>_abc.log`` files.
+    """
+    files = _pf(spark, data_dir)
+    bad = audit.part_name_quarantine(files).select("path")
+    m = jobs.merge_parts(files.join(bad, "path", "left_anti"), new_work_dir(spark, "merged-clean"))
+    return m.select("file_name", "size_bytes", "md5")
+
+
 # ---------------------------------------------------------------- further audits
 
 

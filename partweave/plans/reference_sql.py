@@ -400,6 +400,12 @@ f AS (SELECT path, CAST(sum(rows) AS BIGINT) AS rows, count(*) AS distinct_lines
 SELECT path, rows, distinct_lines, rows - distinct_lines AS copies FROM f WHERE rows > distinct_lines"""
 
 
+MERGE_PARTS_AFTER_QUARANTINE_SQL = FILES_CTE + """
+, m AS (SELECT chunk, coalesce(string_agg(DISTINCT content, '' ORDER BY content), '') || chr(10) AS t
+        FROM winners GROUP BY chunk)
+SELECT chunk || '_abc.log' AS file_name, CAST(strlen(t) AS BIGINT) AS size_bytes, md5(t) AS md5 FROM m"""
+
+
 def reference_sql() -> dict[str, str]:
     """All reference queries by query name."""
     return {name[:-4].lower(): value for name, value in globals().items()
