@@ -110,61 +110,75 @@ def part_name_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chunk of valid files: file_count and every file's part id, sorted as text."""
     return merge.group_parts(_pf(spark, data_dir))
 
 
 def dedup_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (chunk, part): the winning file (smallest name, then path), its content and the files sharing the part."""
     return merge.dedup_parts(_pf(spark, data_dir))
 
 
 def concat_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chunk: the distinct winning contents joined in content order (count, size, md5)."""
     d = merge.merge_digest(_pf(spark, data_dir), "by_content")
     return d.select("chunk", F.col("rows").alias("distinct_contents"), "size_bytes", "md5")
 
 
 def concat_by_content_utf16_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As concat_by_content, with contents ordered by UTF-16 code units."""
     d = merge.merge_digest(_pf(spark, data_dir), "by_content", utf16_order=True)
     return d.select("chunk", F.col("rows").alias("distinct_contents"), "size_bytes", "md5")
 
 
 def concat_by_part(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chunk: winning contents joined in part-id order (size, md5)."""
     return merge.merge_digest(_pf(spark, data_dir), "by_part").select("chunk", "size_bytes", "md5")
 
 
 def concat_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chunk: every file's content joined in file-name, then path order (count, size, md5)."""
     d = merge.merge_digest(_pf(spark, data_dir), "all")
     return d.select("chunk", F.col("rows").alias("file_count"), "size_bytes", "md5")
 
 
 def merge_mode_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chunks whose content-order and part-order merges differ, with both md5s."""
     return merge.merge_mode_diff(_pf(spark, data_dir))
 
 
 def duplicate_parts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parts delivered as two or more files: how many, which wins, how many distinct contents."""
     return audit.duplicate_parts_report(_pf(spark, data_dir))
 
 
 def chunk_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chunk: files, distinct parts, listed bytes and first and last modification time."""
     return audit.chunk_inventory(_pf(spark, data_dir))
 
 
 def late_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files modified more than an hour after the first file of their chunk, with the delay."""
     return audit.late_parts(_pf(spark, data_dir))
 
 
 def empty_and_unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible files with empty ('empty') or unreadable (NULL, 'unreadable') content."""
     return audit.empty_and_unreadable_files(_pf(spark, data_dir))
 
 
 def incomplete_letter_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chunks holding some but not all of the parts a, b and c."""
     return audit.incomplete_letter_chunks(_pf(spark, data_dir))
 
 
 def numeric_order_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chunks of digit part ids that reassemble wrongly as text or repeat a number."""
     return audit.numeric_order_risk(_pf(spark, data_dir))
 
 
 def cross_folder_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base names delivered into two or more folders, with their paths and distinct contents."""
     return audit.cross_folder_name_clashes(_pf(spark, data_dir))
 
 
@@ -186,12 +200,14 @@ def output_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged outputs in the listed output folder whose chunk has no input file any more."""
     files = _pf(spark, data_dir)
     chunks = merge.group_parts(files).select("chunk")
     return audit.stale_outputs(chunks, tables.output_listing(spark, data_dir), MERGED_OUTPUT_PREFIX)
 
 
 def stopped_run_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed files staged under a _temporary folder by a run that never committed."""
     return audit.stopped_run_leftovers(tables.output_listing(spark, data_dir))
 
 
@@ -211,57 +227,68 @@ def merge_parts_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict content-order merge into <chunk>_abc.log files; fails on a badly named file."""
     out = new_work_dir(spark, "merged")
     m = jobs.merge_parts(_pf(spark, data_dir), out)
     return m.select("file_name", "size_bytes", "md5")
 
 
 def merge_glob_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict content-order merge of *_[a-c].txt files into <chunk> files."""
     m = jobs.merge_glob(_pf(spark, data_dir), new_work_dir(spark, "merged-glob"))
     return m.select("file_name", "size_bytes", "md5")
 
 
 def merge_directory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict content-order merge of a whole folder into <chunk> files."""
     m = jobs.merge_directory(_pf(spark, data_dir), new_work_dir(spark, "merged-dir"))
     return m.select("file_name", "size_bytes", "md5")
 
 
 def reassemble_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Part-order reassembly into <chunk>_abc.log files, quarantining badly named files."""
     m = jobs.reassemble_parts(_pf(spark, data_dir), new_work_dir(spark, "reassembled"),
                               new_work_dir(spark, "reassembly-quarantine"))
     return m.select("file_name", "part_count", "size_bytes", "md5")
 
 
 def merge_utf16_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All contents per lenient key written as UTF-16BE <key>.txt files in bucket partitions."""
     m = jobs.merge_utf16(_pf(spark, data_dir), new_work_dir(spark, "utf16"))
     return m.select("file_name", "bucket", "size_bytes", "md5")
 
 
 def merge_two_sinks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One lenient merge written as UTF-8 <key> files and as UTF-16BE <key>.txt files."""
     return jobs.merge_two_sinks(_pf(spark, data_dir), new_work_dir(spark, "two-sinks-utf8"),
                                 new_work_dir(spark, "two-sinks-utf16"))
 
 
 def concat_directory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One file per folder joining its files in path order; sources stay untouched."""
     m = jobs.concat_directory(_pf(spark, data_dir), new_work_dir(spark, "concat-dir"))
     return m.select("folder", F.col("rows").alias("file_count"), "size_bytes", "md5")
 
 
 def split_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's body written as a line of the file named by its key; unsafe keys quarantined."""
     m = jobs.split_by_key(_kr(spark, data_dir), new_work_dir(spark, "split"),
                           new_work_dir(spark, "split-quarantine"))
     return m.select("k", F.col("rows").alias("record_count"), "size_bytes", "md5")
 
 
 def generate_number_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered-line part files of every 'numbers' spec, each spec in its own folder."""
     return jobs.generate_number_parts(tables.gen_specs(spark, data_dir), new_work_dir(spark, "gen-numbers"))
 
 
 def generate_label_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Self-describing part files of every 'labels' spec, each spec in its own folder."""
     return jobs.generate_label_parts(tables.gen_specs(spark, data_dir), new_work_dir(spark, "gen-labels"))
 
 
 def cross_chunk_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every chunk-and-part stem each generator spec asks for."""
     return generate.cross_chunk_parts(tables.gen_specs(spark, data_dir))
 
 
@@ -269,6 +296,7 @@ def cross_chunk_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_hash_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each routing key's Java string hash and its bucket among 10."""
     return keys.key_hash_bucket(_kr(spark, data_dir))
 
 
@@ -280,6 +308,7 @@ def partition_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repartition_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per routing key: its rows and the number of partitions holding them after co-location."""
     return placement.key_partition_report(_kr(spark, data_dir), "k")
 
 
@@ -303,10 +332,12 @@ def bucket_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unsafe_key_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routing keys that cannot name a file, why, and how many records carry them."""
     return keys.unsafe_key_names(_kr(spark, data_dir))
 
 
 def key_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routing keys whose files would collide where case or Unicode form is ignored."""
     return keys.key_case_collisions(_kr(spark, data_dir))
 
 
@@ -314,28 +345,34 @@ def key_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token of every distinct line, split at single spaces."""
     return words.tokenize(_tl(spark, data_dir))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each exact word over the distinct lines."""
     return words.word_count(_tl(spark, data_dir))
 
 
 def filter_min_count(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Words seen at least ``threshold`` times."""
     return words.filter_min_count(words.word_count(_tl(spark, data_dir)), threshold)
 
 
 def char_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Characters of all distinct non-empty words, each word counted once."""
     return words.char_count(words.word_count(_tl(spark, data_dir)))
 
 
 def frequent_word_chars_job(spark: SparkSession, data_dir: str,
                             threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Characters of the words seen at least ``threshold`` times; prints the report line."""
     return jobs.frequent_word_chars_job(_tl(spark, data_dir), threshold)
 
 
 def char_count_utf16_units(spark: SparkSession, data_dir: str,
                            threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """As frequent_word_chars_job, counting UTF-16 code units instead of code points."""
     return words.frequent_word_chars(_tl(spark, data_dir), threshold, unit="utf16")
 
 
@@ -358,18 +395,22 @@ def sink_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most frequent words with their counts and ranks."""
     return words.top_words(words.word_count(_tl(spark, data_dir)), 100)
 
 
 def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per text file: distinct lines, tokens and distinct words."""
     return words.word_count_by_file(_tl(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For thresholds 1 to 10: surviving words and the characters they hold."""
     return words.threshold_sweep(words.word_count(_tl(spark, data_dir)), 10)
 
 
 def threshold_for_vocabulary_limit(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
+    """The smallest threshold leaving at most ``limit`` distinct words."""
     return words.threshold_for_vocabulary_limit(words.word_count(_tl(spark, data_dir)), limit)
 
 
@@ -377,18 +418,22 @@ def threshold_for_vocabulary_limit(spark: SparkSession, data_dir: str, limit: in
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate of the number of distinct words."""
     return approx.approx_distinct_words(_tl(spark, data_dir))
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated counts of the 100 most frequent words."""
     return approx.approx_top_words(_tl(spark, data_dir), 100)
 
 
 def approx_part_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of part file sizes."""
     return approx.approx_part_size_quantiles(_pf(spark, data_dir))
 
 
 def approx_distinct_keys_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct routing keys per UTC day."""
     return approx.approx_distinct_keys_daily(_kr(spark, data_dir))
 
 
@@ -505,14 +550,17 @@ def merge_parts_after_quarantine(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def size_mismatch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible files whose listed size differs from their content's UTF-8 length."""
     return audit.size_mismatch_files(_pf(spark, data_dir))
 
 
 def key_value_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per routing key: records and the sum, minimum and maximum of their values."""
     return keys.key_value_totals(_kr(spark, data_dir))
 
 
 def duplicated_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text files delivered with repeated lines, and how many copies."""
     return words.duplicated_lines_by_file(_tl(spark, data_dir))
 
 

@@ -206,6 +206,7 @@ def merge_parts_batch(state_dir: str, out_dir: str, slice_bytes: int | None = No
 
 def start_merge_parts(files: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
                       available_now: bool = True, slice_bytes: int | None = None) -> StreamingQuery:
+    """Start the streaming part-order merge of a stream of part files."""
     writer = (files.writeStream.foreachBatch(merge_parts_batch(state_dir, out_dir, slice_bytes))
               .option("checkpointLocation", checkpoint))
     if available_now:
@@ -298,6 +299,7 @@ def split_by_key_batch(state_dir: str, out_dir: str, slice_records: int | None =
 
 def start_split_by_key(records: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
                        available_now: bool = True, slice_records: int | None = None) -> StreamingQuery:
+    """Start the streaming per-key split of a stream of keyed records."""
     writer = (records.writeStream.foreachBatch(split_by_key_batch(state_dir, out_dir, slice_records))
               .option("checkpointLocation", checkpoint))
     if available_now:
@@ -331,12 +333,14 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and bytes per UTC hour of modification, from the part_files stream."""
     out, cp = new_work_dir(spark, "stream-arrivals"), new_work_dir(spark, "stream-arrivals-cp")
     _run(start_versioned(arrivals_hourly_updates(table_stream(spark, data_dir, "part_files")), out, cp))
     return latest_rows(spark, out, ["window_start"], ["file_count", "size_bytes"])
 
 
 def stream_key_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per key and UTC hour of logging, late records included."""
     out, cp = new_work_dir(spark, "stream-key-hours"), new_work_dir(spark, "stream-key-hours-cp")
     _run(start_versioned(key_counts_hourly_updates(table_stream(spark, data_dir, "key_records")), out, cp))
     return latest_rows(spark, out, ["k", "window_start"], ["record_count"])
@@ -354,6 +358,7 @@ def stream_key_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_merge_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming part-order merge run until all part files are processed."""
     out, state = new_work_dir(spark, "stream-merged"), new_work_dir(spark, "stream-merge-state")
     cp = new_work_dir(spark, "stream-merge-cp")
     _run(start_merge_parts(table_stream(spark, data_dir, "part_files"), out, state, cp))
@@ -361,6 +366,7 @@ def stream_merge_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_split_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming per-key split run until all records are processed."""
     out, state = new_work_dir(spark, "stream-split"), new_work_dir(spark, "stream-split-state")
     cp = new_work_dir(spark, "stream-split-cp")
     _run(start_split_by_key(table_stream(spark, data_dir, "key_records"), out, state, cp))
