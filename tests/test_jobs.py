@@ -163,6 +163,7 @@ def test_cut_folders_concatenate_the_same(spark, sf0001, scratch):
 
 
 def test_resume_rewrites_only_unfinished_files(spark, scratch):
+    # outputs and staged files of a stopped run, made up for the test
     from partweave.operators import audit
     from partweave.operators.merge import merge_digest
     df = listing(spark, [("/d/1_a.txt", "A"), ("/d/1_b.txt", "B"), ("/d/2_a.txt", "x"), ("/d/3_a.txt", "y")])

@@ -61,6 +61,7 @@ def test_replace_and_prefix_keep(spark, scratch):
 
 
 def test_stale_staging_of_another_run_is_ignored(spark, scratch):
+    # a staged file of a stopped run, made up for the test
     out = os.path.join(scratch, "out")
     os.makedirs(f"{out}/_temporary/0/attempt_x")
     with open(f"{out}/_temporary/0/attempt_x/k", "wb") as fh:

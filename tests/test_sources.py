@@ -11,6 +11,7 @@ from partweave.sources.files import read_text_lines, read_whole_files
 
 
 def make_tree(root):
+    # made up for the test: odd line ends, a BOM, an invalid UTF-8 byte, odd and hidden names
     files = {
         "1_a.txt": b"A\r\nB\rC\n",
         "1_b.txt": b"\xef\xbb\xbfbom line",
