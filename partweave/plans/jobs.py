@@ -157,16 +157,17 @@ def merge_two_sinks(files: DataFrame, utf8_dir: str, utf16_dir: str,
                     buckets: int = UTF16_BUCKETS) -> DataFrame:
     """The lenient all-content merge computed once and written through both sinks.
 
-    The keyed rows are placed by bucket and sorted once, then checkpointed to
-    the shared folder; both writers read that checkpoint with its partitioning,
-    so neither shuffles again. UTF-8 ``<key>`` files end with LF and get
-    ``_SUCCESS``; UTF-16 ``<key>.txt`` files have no terminator.
+    The keyed rows are clustered by key and sorted once, then checkpointed to
+    the shared folder. The UTF-8 writer reads that checkpoint as it is (one task
+    per partition, no shuffle); the UTF-16 writer places the same rows into the
+    partition of their Java hash bucket. UTF-8 ``<key>`` files end with LF and
+    get ``_SUCCESS``; UTF-16 ``<key>.txt`` files have no terminator.
     """
     spark = files.sparkSession
     ensure_checkpoint_dir(spark)
     check_glob_matches(files)
     data = utf16_input(files).select("key", "out_name", "bucket", "file_name", "path", "content")
-    placed = (data.repartitionById(buckets, "bucket")
+    placed = (data.repartition("key")
               .sortWithinPartitions("key", "file_name", "path")
               .checkpoint(eager=True))
     utf8 = write_named_files(placed, utf8_dir, "key", "content", ["file_name", "path"],
@@ -175,7 +176,7 @@ def merge_two_sinks(files: DataFrame, utf8_dir: str, utf16_dir: str,
     utf16 = write_named_files(placed, utf16_dir, "out_name", F.encode("content", "UTF-16BE"),
                               ["file_name", "path"], keys=["out_name", "key"], distinct_on="path",
                               folder_exists="ok", file_exists="error", publish_success=False,
-                              clustered=True)
+                              partition_by=F.col("bucket"), num_partitions=buckets)
     return (utf8.select("key", F.col("key").alias("utf8_name"), F.col("size_bytes").alias("utf8_size"),
                         F.col("md5").alias("utf8_md5"))
             .join(utf16.select("key", F.col("out_name").alias("utf16_name"),

@@ -209,12 +209,12 @@ def _prepare(df: DataFrame, keys: Sequence[str], order: Sequence, payload: Colum
     extra = []
     if distinct_on is not None:
         extra = [(F.col(distinct_on) if isinstance(distinct_on, str) else distinct_on).alias("__distinct")]
+    placement = [partition_by.alias("__part")] if partition_by is not None else []
     data = df.select(*[F.col(k) for k in keys],
                      *[c.alias(n) for c, n in zip(order_cols, order_names)],
-                     payload_col.cast("binary").alias("__payload"), *extra)
+                     payload_col.cast("binary").alias("__payload"), *extra, *placement)
     if partition_by is not None:
-        data = data.withColumn("__part", partition_by).repartitionById(num_partitions, "__part")
-        data = data.drop("__part")
+        data = data.repartitionById(num_partitions, "__part").drop("__part")
     elif not clustered and not presorted:
         data = (data.repartition(num_partitions, *keys) if num_partitions
                 else data.repartition(*keys))
