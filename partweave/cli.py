@@ -8,8 +8,13 @@
     python -m partweave merge-two-sinks IN UTF8_OUT UTF16_OUT
     python -m partweave concat-directory IN OUT
     python -m partweave word-chars PATH THRESHOLD
+    python -m partweave split-by-key RECORDS OUT QUARANTINE
+    python -m partweave generate-numbers OUT CHUNKS PART_IDS LINES REPEATS [EXTENSION]
+    python -m partweave generate-labels OUT CHUNKS PART_IDS [EXTENSION]
 
-IN is a folder of part files (read as whole files); the output folders follow
+IN is a folder of part files (read as whole files); RECORDS a Parquet table of
+(record_id, k, v, body, logged_at); PART_IDS a comma-separated list such as
+a,b,c; generated files land in OUT/1/. The output folders follow
 each job's rules (see :mod:`partweave.plans.jobs`). Fewer arguments than a
 command needs, or a non-integer count, is an error. The session comes from
 ``spark-submit`` or a local one is started.
@@ -33,13 +38,32 @@ def _int(text: str, what: str) -> int:
         raise SystemExit(f"{what} must be an integer: {text!r}") from None
 
 
+SPEC_SCHEMA = ("spec_id long, layout string, chunk_count int, part_ids array<string>, "
+               "lines_per_part int, repeats_per_line int, extension string")
+
+
+def _spec(command: str, rest: list[str]) -> tuple:
+    """One generator spec row from the command's arguments."""
+    chunks = _int(rest[1], "chunk count")
+    parts = [p for p in rest[2].split(",") if p != ""]
+    if chunks < 1 or not parts:
+        raise SystemExit("a generator needs at least one chunk and one part id")
+    if command == "generate-numbers":
+        lines, repeats = _int(rest[3], "lines per part"), _int(rest[4], "repeats per line")
+        extension = rest[5] if len(rest) > 5 else ".txt"
+        return (1, "numbers", chunks, parts, lines, repeats, extension)
+    extension = rest[3] if len(rest) > 3 else ".txt"
+    return (1, "labels", chunks, parts, None, None, extension)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = list(sys.argv[1:] if argv is None else argv)
     if not args:
         raise SystemExit(USAGE)
     command, rest = args[0], args[1:]
     needs = {"merge-parts": 2, "merge-glob": 2, "merge-directory": 2, "reassemble": 3,
-             "merge-utf16": 2, "merge-two-sinks": 3, "concat-directory": 2, "word-chars": 2}
+             "merge-utf16": 2, "merge-two-sinks": 3, "concat-directory": 2, "word-chars": 2,
+             "split-by-key": 3, "generate-numbers": 5, "generate-labels": 3}
     if command not in needs:
         raise SystemExit(f"unknown command {command!r}\n{USAGE}")
     if len(rest) < needs[command]:
@@ -47,10 +71,20 @@ def main(argv: list[str] | None = None) -> int:
     threshold = _int(rest[1], "threshold") if command == "word-chars" else None
     hint = (_int(rest[2], "minimum partition count")
             if command == "merge-parts" and len(rest) > 2 else None)
+    spec = _spec(command, rest) if command.startswith("generate-") else None
     spark = build_session(f"partweave {command}")
     if command == "word-chars":
         jobs.frequent_word_chars_job(read_text_lines(spark, rest[0]), threshold)
         return 0
+    if command == "split-by-key":
+        manifest = jobs.split_by_key(spark.read.parquet(rest[0]), rest[1], rest[2])
+        print(f"wrote {manifest.count()} files")
+        return 0
+    if spec is not None:
+        specs = spark.createDataFrame([spec], SPEC_SCHEMA)
+        run = jobs.generate_number_parts if command == "generate-numbers" else jobs.generate_label_parts
+        print(f"wrote {run(specs, rest[0]).count()} files")
+        return 0
     files = read_whole_files(spark, rest[0], recursive=False)
     if command == "merge-parts":
         manifest = jobs.merge_parts(files, rest[1], min_partitions=hint)

@@ -31,3 +31,26 @@ def test_merge_parts_command_and_argument_errors():
     assert run("merge-parts", src).returncode != 0          # fewer than two arguments
     assert run("merge-parts", src, os.path.join(root, "o2"), "x").returncode != 0  # count not an integer
     assert run("word-chars", src, "two").returncode != 0    # threshold not an integer
+
+
+def test_generator_commands_write_spec_sized_files():
+    root = tempfile.mkdtemp(prefix="partweave-cli-")
+    out = os.path.join(root, "gen")
+    done = run("generate-numbers", out, "2", "a,b,c", "3", "2")
+    assert done.returncode == 0, done.stderr[-2000:]
+    with open(os.path.join(out, "1", "2_c.txt"), "rb") as fh:
+        assert fh.read() == b"7 7\n8 8\n9 9\n"
+    done = run("generate-labels", os.path.join(root, "labels"), "3", "x,y", "")
+    assert done.returncode == 0, done.stderr[-2000:]
+    with open(os.path.join(root, "labels", "1", "3_y"), "rb") as fh:
+        assert fh.read() == b"3_y\n"
+    assert run("generate-numbers", out, "two", "a", "3", "2").returncode != 0
+
+
+def test_split_by_key_command(sf0001):
+    root = tempfile.mkdtemp(prefix="partweave-cli-")
+    done = run("split-by-key", os.path.join(sf0001, "key_records.parquet"), os.path.join(root, "out"),
+               os.path.join(root, "quarantine"))
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "wrote" in done.stdout
+    assert os.path.exists(os.path.join(root, "out", "A"))
