@@ -85,15 +85,52 @@ def start_versioned(df: DataFrame, out_dir: str, checkpoint: str, *, output_mode
     return writer.start()
 
 
+def _latest_snapshot(out_dir: str) -> int | None:
+    from pyarrow import fs as pafs
+    filesystem, root = pafs.FileSystem.from_uri(out_dir)
+    folder = f"{root}/_snapshots"
+    if filesystem.get_file_info(folder).type == pafs.FileType.NotFound:
+        return None
+    epochs = [int(i.base_name.split("=", 1)[1]) for i in filesystem.get_file_info(pafs.FileSelector(folder))
+              if i.type == pafs.FileType.Directory and i.base_name.startswith("epoch=")
+              and filesystem.get_file_info(f"{i.path}/_SUCCESS").type != pafs.FileType.NotFound]
+    return max(epochs) if epochs else None
+
+
 def latest_rows(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Per key, the values of the latest epoch that updated it."""
+    """Per key, the values of the latest epoch that updated it.
+
+    Reads the newest snapshot written by :func:`compact_versions` (if any) and
+    only the epochs after it; older epoch folders are pruned by partition.
+    """
     if not path_exists(out_dir):
         raise FileNotFoundError(f"no results yet under {out_dir}")
+    snapshot = _latest_snapshot(out_dir)
     data = spark.read.parquet(out_dir)
+    if snapshot is not None:
+        data = data.where(F.col("epoch") > snapshot).unionByName(
+            spark.read.parquet(f"{out_dir}/_snapshots/epoch={snapshot}")
+            .select(*data.columns[:-1], F.lit(snapshot).alias("epoch")))
     latest = data.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact_versions(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> int:
+    """Write the current latest rows as a snapshot so later reads skip older epochs.
+
+    The snapshot goes to ``<out_dir>/_snapshots/epoch=<n>`` (hidden from readers
+    of the epoch folders) and counts only once its ``_SUCCESS`` marker exists;
+    epoch folders are kept. Returns the snapshot's epoch.
+    """
+    newest = spark.read.parquet(out_dir).agg(F.max("epoch")).first()[0]
+    if newest is None:
+        raise FileNotFoundError(f"no epochs under {out_dir}")
+    target = f"{out_dir}/_snapshots/epoch={newest}"
+    if _latest_snapshot(out_dir) != newest:
+        latest_rows(spark, out_dir, keys, values).write.mode("overwrite").parquet(target)
+    return int(newest)
+
+
 def epoch_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """All rows written by an append-mode stream (without the epoch column)."""
     return spark.read.parquet(out_dir).drop("epoch")

@@ -102,3 +102,24 @@ def test_merge_stream_matches_batch_reassembly(spark, sf0001, scratch, slice_byt
     assert got == want
     with open(os.path.join(out, want[0][0]), "rb") as fh:
         assert len(fh.read()) == want[0][2]
+
+
+def test_compacted_results_equal_full_history(spark, sf0001, scratch):
+    src = os.path.join(scratch, "lines")
+    split_table(os.path.join(sf0001, "text_lines.parquet"), src, 3)
+    schema = spark.read.parquet(src).schema
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    # two batches, a snapshot, then the rest of the stream
+    q = streaming.start_versioned(streaming.word_count_updates(streaming.folder_stream(spark, src, schema, 1)),
+                                  out, cp, available_now=True)
+    while len(q.recentProgress) < 2 and q.isActive:
+        q.awaitTermination(0.5)
+    q.stop()
+    epoch = streaming.compact_versions(spark, out, ["word"], ["n"])
+    assert os.path.exists(os.path.join(out, "_snapshots", f"epoch={epoch}", "_SUCCESS"))
+    q = streaming.start_versioned(streaming.word_count_updates(streaming.folder_stream(spark, src, schema)),
+                                  out, cp, available_now=True)
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in streaming.latest_rows(spark, out, ["word"], ["n"]).collect())
+    want = sorted(tuple(r) for r in words.word_count(spark.read.parquet(src)).collect())
+    assert got == want
