@@ -25,7 +25,7 @@ from partweave.operators import approx, audit, generate, keys, merge, placement,
 from partweave.operators.files import distinct_paths, valid_files, visible_files
 from partweave.plans import jobs
 from partweave.session import new_work_dir
-from partweave.sinks.named_files import write_named_files
+from partweave.sinks.named_files import stream_digest, write_named_files
 from partweave.sources import tables
 from partweave.sources.files import read_binary_files, read_whole_files
 
@@ -546,6 +546,26 @@ def merge_parts_after_quarantine(spark: SparkSession, data_dir: str) -> DataFram
     return m.select("file_name", "size_bytes", "md5")
 
 
+def utf16_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UTF-16 merge outputs read back, decoded and checked against the UTF-8 lenient merge.
+
+    Per written ``<key>.txt``: its size on disk, the md5 of its decoded text as
+    UTF-8, and whether that text equals the lenient all-content merge computed
+    independently from the listing.
+    """
+    files = _pf(spark, data_dir)
+    out = new_work_dir(spark, "utf16-round-trip")
+    jobs.merge_utf16(files, out)
+    back = read_binary_files(spark, out).select(
+        "file_name", "size_bytes", F.md5(F.encode(F.decode("content", "UTF-16BE"), "UTF-8")).alias("text_md5"))
+    data = jobs.utf16_input(files).select(F.col("out_name").alias("name"), "file_name", "path", "content")
+    expected = stream_digest(data, ["name"], ["file_name", "path"], "content", distinct_on="path")
+    return (back.join(expected.select(F.col("name").alias("file_name"), F.col("md5").alias("merged_md5")),
+                      "file_name", "left")
+            .select("file_name", "size_bytes", "text_md5",
+                    F.coalesce(F.col("text_md5") == F.col("merged_md5"), F.lit(False)).alias("round_trip_ok")))
+
+
 # ---------------------------------------------------------------- further audits
 
 

@@ -406,6 +406,16 @@ MERGE_PARTS_AFTER_QUARANTINE_SQL = FILES_CTE + """
 SELECT chunk || '_abc.log' AS file_name, CAST(strlen(t) AS BIGINT) AS size_bytes, md5(t) AS md5 FROM m"""
 
 
+UTF16_ROUND_TRIP_SQL = FILES_CTE + r"""
+, g AS (SELECT string_split(split_part(path, '_', 1), '/')[-1] AS key, file_name, path,
+               coalesce(content, '') AS c
+        FROM vf WHERE regexp_matches(file_name, '_[abc]\.txt$')),
+m AS (SELECT key, string_agg(c, '' ORDER BY file_name, path) AS v FROM g GROUP BY key)
+SELECT key || '.txt' AS file_name, CAST(2 * len(""" + UNITS_EXPR + r""") AS BIGINT) AS size_bytes,
+       md5(v) AS text_md5, true AS round_trip_ok
+FROM m"""
+
+
 def reference_sql() -> dict[str, str]:
     """All reference queries by query name."""
     return {name[:-4].lower(): value for name, value in globals().items()
