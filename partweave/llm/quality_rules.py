@@ -30,11 +30,11 @@ GOOD_TEXT_WORTH = 5
 
 #: What each rule measures, in hundredths; more is worse.
 RULES = {
-    "symbols": F.expr("n_symbols * 100 div n_words"),
-    "exclamations": F.expr("n_exclamations * 100 div n_words"),
-    "word_length": F.expr("word_chars * 10 div n_words"),
-    "repeated_lines": F.expr("n_dup_lines * 100 div n_lines"),
-    "repeated_words": F.expr("n_repeat_words * 100 div n_words"),
+    "symbols": "n_symbols * 100 div n_words",
+    "exclamations": "n_exclamations * 100 div n_words",
+    "word_length": "word_chars * 10 div n_words",
+    "repeated_lines": "n_dup_lines * 100 div n_lines",
+    "repeated_words": "n_repeat_words * 100 div n_words",
 }
 
 
@@ -107,7 +107,7 @@ def learn_cutoffs(known: DataFrame, false_rejections: float = FALSE_REJECTIONS,
 
     ``known`` has the measures of texts with known quality, ``stratum`` and ``good``.
     """
-    values = F.explode(F.map_from_arrays(F.array(*map(F.lit, RULES)), F.array(*RULES.values())))
+    values = F.explode(F.map_from_arrays(F.array(*map(F.lit, RULES)), F.array(*map(F.expr, RULES.values()))))
     counts = (known.select("stratum", "good", values.alias("rule", "value")).where("value IS NOT NULL")
               .groupBy("stratum", "rule", "value")
               .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
@@ -141,7 +141,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     cutoffs = stored(learn_cutoffs(known, **limits), "cutoffs")
     fails = F.lit(False)
     for rule, value in RULES.items():
-        fails = fails | F.coalesce(value >= F.col("cutoffs")[rule], F.lit(False))
+        fails = fails | F.coalesce(F.expr(value) >= F.col("cutoffs")[rule], F.lit(False))
     return (measured.join(cutoffs, "stratum", "left")
             .withColumn("kept", ~F.col("base_failed") & ~fails)
             .select("key", F.col("key.id").cast(docs.schema[id_col].dataType).alias(id_col),

@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partweave.llm.workers import ship_package
+from partweave.llm.workers import in_portions, ship_package
 
 #: Contractions, letter runs, single digits, symbol runs; white space separates.
 #: White space is Unicode's, spelt out because \s also takes U+001C to U+001F in Python.
@@ -186,7 +186,7 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_
         codec = worker_codec(source.value)
         for batch in batches:
             rows = [(n, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(back.encode()).hexdigest())
-                    for ids, back, n in codec.round_trip(batch["text"].tolist())]
+                    for texts in in_portions(batch.pop("text").tolist()) for ids, back, n in codec.round_trip(texts)]
             out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
             out.insert(0, "id", batch["id"])
             yield out

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
+from collections.abc import Iterator
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -27,3 +28,16 @@ def ship_package(spark: SparkSession) -> None:
             z.write(file, file.relative_to(root.parent))
     context.addPyFile(str(archive))
     _SHIPPED.add(context.applicationId)
+
+
+def in_portions(texts: list[str], characters: int = 1_000_000) -> Iterator[list[str]]:
+    """Cut a batch into runs of about so many characters, since a batch of long texts is large."""
+    portion, size = [], 0
+    for text in texts:
+        portion.append(text)
+        size += len(text)
+        if size >= characters:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
