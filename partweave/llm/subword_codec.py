@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
+import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 
@@ -33,8 +33,11 @@ from partweave.llm.workers import in_portions, ship_package
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
 
-#: Pieces a task remembers before it starts afresh; about 250 MB of Python objects.
-REMEMBERED_PIECES = 600_000
+#: A full stop or comma between a letter and white space: a word of its own.
+_SIGN = re.compile(r"(?<=[^\W\d_])([.,])(?=[ \n])")
+
+#: Pieces a task remembers from batch to batch; about 200 MB of Python objects.
+REMEMBERED_PIECES = 500_000
 
 ENCODED = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -69,7 +72,7 @@ class SubwordCodec:
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
         self._bytes = byte_characters()
         self._pairs: dict[tuple[str, str], bool] = {}
-        self._pieces: dict[str, tuple[str, str, int]] = {"": ("", "", 0)}
+        self._pieces = {name: (str(i), self.decode([i]), 1) for name, i in self.specials.items()}
 
     def _symbols(self, token: str) -> list[str]:
         if self.end and token.endswith(self.end) and token != self.end:
@@ -106,26 +109,30 @@ class SubwordCodec:
 
     def _last(self, text: str, stop: int, last: list[str], end: str) -> str:
         """The last token of ``text[:stop]``, given the last tokens of all shorter prefixes."""
+        ids, pairs = self.ids, self._pairs
         for start in range(max(0, stop - self.reach[text[stop - 1] + end]), stop):
             token = text[start:stop] + end
-            if token in self.ids and self._stands(last[start], token):
-                return token
+            if token in ids:
+                stands = pairs.get((last[start], token))
+                if stands or stands is None and self._stands(last[start], token):
+                    return token
         raise ValueError(f"no token ends {text[:stop]!r}; the vocabulary lacks one of its bytes")
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """Ids of each distinct word (in byte characters), sharing work on common prefixes."""
-        out, before, last = {}, "", [""]
+        out, before, last, end = {}, "", [""], self.end or ""
         for word in sorted(set(words)):
-            shared = len(os.path.commonprefix((before, word)))
+            shared, most = 0, min(len(before), len(word) - 1, len(last) - 1)
+            while shared < most and before[shared] == word[shared]:
+                shared += 1
             del last[shared + 1:]
-            for stop in range(len(last), len(word)):
+            for stop in range(shared + 1, len(word)):
                 last.append(self._last(word, stop, last, ""))
-            token, at, ids = self._last(word, len(word), last, self.end or ""), len(word), []
-            while True:
+            token, ids = self._last(word, len(word), last, end), []
+            at = len(word) + len(end)
+            while token:
                 ids.append(self.ids[token])
-                at -= len(token) - (len(self.end or "") if at == len(word) else 0)
-                if not at:
-                    break
+                at -= len(token)
                 token = last[at]
             out[word] = ids[::-1]
             before = word
@@ -136,36 +143,37 @@ class SubwordCodec:
         return " ".join(map(self.tokens.__getitem__, ids))
 
     def _learn(self, pieces: set[str]) -> None:
-        if len(self._pieces) + len(pieces) > REMEMBERED_PIECES:
-            self._pieces = {"": ("", "", 0)}
-        written = {p: ["".join(map(self._bytes.__getitem__, w.encode())) for w in _WORDS.findall(p)] for p in pieces}
+        written = {p: [p] if p.isascii() and p.isalpha() else
+                   ["".join(map(self._bytes.__getitem__, w.encode())) for w in _WORDS.findall(p)] for p in pieces}
         encoded = self.encode_words(w for words in written.values() for w in words)
         for piece, words in written.items():
-            ids = [i for w in words for i in encoded[w]]
+            ids = encoded[words[0]] if len(words) == 1 else [i for w in words for i in encoded[w]]
             self._pieces[piece] = " ".join(map(str, ids)), self.decode(ids), len(ids)
 
     def _cut(self, text: str) -> list[str]:
         """Lower-case pieces of a text between spaces and line ends; a Σ has one lower case here."""
+        if "<|" in text and self._special:
+            parts = self._special.split(text)
+            return [p for part in parts for p in ([part] if part in self.specials else self._plain(part))]
+        return self._plain(text)
+
+    @staticmethod
+    def _plain(text: str) -> list[str]:
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return text.replace("\n", " ").split(" ")
+        # letters need no sign behind them to be known again
+        return _SIGN.sub(r" \1 ", text).replace("\n", " ").split(" ")
 
     def round_trip(self, texts: list[str]) -> Iterator[tuple[str, str, int]]:
         """For each text: its ids as decimals joined by spaces, their decoding, and their number."""
-        special = self._special
-        parts = [special.split(t) if special and "<|" in t else [t] for t in texts]
-        cut = [[([p] if p in self.specials else self._cut(p)) for p in text] for text in parts]
-        seen = {piece for text in cut for pieces in text for piece in pieces}
-        for name in seen & self.specials.keys():
-            self._pieces[name] = str(self.specials[name]), self.decode([self.specials[name]]), 1
-        new = seen - self._pieces.keys()
-        if new:
-            self._learn(new)
-            if missing := seen - self._pieces.keys():  # a fresh start dropped what this batch needs
-                self._learn(missing)
-        known = self._pieces
-        for text in cut:
-            found = [known[piece] for pieces in text for piece in pieces if known[piece][2]]
-            yield " ".join([f[0] for f in found]), " ".join([f[1] for f in found]), sum([f[2] for f in found])
+        cut, known = [*map(self._cut, texts)], self._pieces
+        new = set().union(*cut) - known.keys()
+        self._learn(new)
+        for pieces in cut:
+            ids, back, sizes = zip(*map(known.__getitem__, pieces))
+            yield " ".join(filter(None, ids)), " ".join(filter(None, back)), sum(sizes)
+        if len(known) > REMEMBERED_PIECES:  # the first pieces are the frequent ones
+            for piece in new:
+                del known[piece]
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",

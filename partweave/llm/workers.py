@@ -30,7 +30,7 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(context.applicationId)
 
 
-def in_portions(texts: list[str], characters: int = 1_000_000) -> Iterator[list[str]]:
+def in_portions(texts: list[str], characters: int = 3_000_000) -> Iterator[list[str]]:
     """Cut a batch into runs of about so many characters, since a batch of long texts is large."""
     portion, size = [], 0
     for text in texts:
