@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partweave.llm.scratch import row_key
+from partweave.llm.scratch import row_key, stored
 from partweave.llm.workers import ship_package
 
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -184,7 +184,8 @@ def archive_report(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     that a revisit repeats.
     """
     write_archives(pages, folder, id_col, url_col, html_col, least_bytes)
-    captures = assemble_captures(read_archives(pages.sparkSession, folder, payloads=False))
+    records = stored(read_archives(pages.sparkSession, folder, payloads=False), "records")  # parsed once, joined often
+    captures = assemble_captures(records)
     number = lambda name: F.regexp_extract(name, r"capture:(-?\d+):", 1).try_cast("long")
     stated = F.get("others", F.lit(0))["fields"]["payloadLength"].cast("long")
     return captures.select(
