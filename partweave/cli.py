@@ -31,6 +31,10 @@ from partweave.sources.files import read_text_lines, read_whole_files
 USAGE = __doc__
 
 
+#: The files that the pattern merges read; other names are never opened.
+LETTER_PARTS = "*_[a-c].txt"
+
+
 def _int(text: str, what: str) -> int:
     try:
         return int(text)
@@ -85,7 +89,8 @@ def main(argv: list[str] | None = None) -> int:
         run = jobs.generate_number_parts if command == "generate-numbers" else jobs.generate_label_parts
         print(f"wrote {run(specs, rest[0]).count()} files")
         return 0
-    files = read_whole_files(spark, rest[0], recursive=False)
+    pattern = LETTER_PARTS if command in ("merge-glob", "merge-utf16", "merge-two-sinks") else None
+    files = read_whole_files(spark, rest[0], glob=pattern)
     if command == "merge-parts":
         manifest = jobs.merge_parts(files, rest[1], min_partitions=hint)
     elif command == "merge-glob":

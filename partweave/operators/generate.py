@@ -24,10 +24,14 @@ LAYOUT_NUMBERS = "numbers"
 LAYOUT_LABELS = "labels"
 
 
+def count_up(start, stop) -> F.Column:
+    """The numbers from ``start`` to ``stop``; null, not a countdown, if there are none."""
+    return F.when(stop >= start, F.sequence(start, stop))
+
+
 def _stems(specs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     chunks = specs.select("spec_id", "part_ids", *carry,
-                          F.explode(F.sequence(F.lit(1).cast("long"),
-                                               F.col("chunk_count").cast("long"))).alias("chunk"))
+                          F.explode(count_up(F.lit(1).cast("long"), F.col("chunk_count").cast("long"))).alias("chunk"))
     parts = chunks.select("spec_id", "chunk", *carry, F.posexplode("part_ids").alias("part_pos", "part"))
     return parts.select("spec_id", "chunk", F.col("part_pos").cast("int").alias("part_pos"), "part",
                         F.concat(F.col("chunk").cast("string"), F.lit("_"), F.col("part")).alias("stem"),
@@ -64,13 +68,17 @@ def spread(files: DataFrame, num_partitions: int) -> DataFrame:
 
 
 def number_lines(files: DataFrame) -> DataFrame:
-    """Expand spread ``numbers`` file rows into their lines, in order, within each partition."""
+    """Expand spread ``numbers`` file rows into their lines, in order, within each partition.
+
+    A file without lines keeps one empty payload, so it is still written.
+    """
     start = F.col("part_pos").cast("long") * F.col("lines_per_part") + 1
     stop = (F.col("part_pos").cast("long") + 1) * F.col("lines_per_part")
     lines = files.select("spec_id", "file_name", "repeats_per_line",
-                         F.explode(F.sequence(start, stop)).alias("number"))
-    return lines.select("spec_id", "file_name", number_line(F.col("number"), F.col("repeats_per_line"))
-                        .alias("payload"))
+                         F.explode_outer(count_up(start, stop)).alias("number"))
+    line = number_line(F.col("number"), F.col("repeats_per_line"))
+    return lines.select("spec_id", "file_name",
+                        F.when(F.col("number").isNull(), "").otherwise(line).alias("payload"))
 
 
 def label_contents(files: DataFrame) -> DataFrame:

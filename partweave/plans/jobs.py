@@ -272,7 +272,8 @@ def frequent_word_chars_job(lines: DataFrame, threshold) -> DataFrame:
     """
     if isinstance(threshold, bool) or not isinstance(threshold, int):
         raise TypeError(f"threshold must be an integer: {threshold!r}")
-    counts = frequent_word_chars(lines, threshold)
+    ensure_checkpoint_dir(lines.sparkSession)
+    counts = frequent_word_chars(lines, threshold).checkpoint()  # counted once for report and result
     print(count_report(counts).first()["report"])
     return counts
 

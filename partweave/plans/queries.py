@@ -24,7 +24,7 @@ from partweave.functions.text import code_points, utf16_unit_count
 from partweave.operators import approx, audit, generate, keys, merge, placement, words
 from partweave.operators.files import distinct_paths, valid_files, visible_files
 from partweave.plans import jobs
-from partweave.session import new_work_dir
+from partweave.session import ensure_checkpoint_dir, new_work_dir
 from partweave.sinks.named_files import stream_digest, write_named_files
 from partweave.sources import tables
 from partweave.sources.files import read_binary_files, read_whole_files
@@ -58,15 +58,16 @@ def scan_whole_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_min_partitions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The whole-file scan with a minimum-partition hint of ``n`` for the session's scans.
+    """The whole-file scan with a minimum-partition hint of ``n``.
 
-    The hint is a session setting because the scan is planned when the result
-    is used; rows never change with it.
+    The scan is planned when the result is used, so the hint is a setting of a session of
+    its own and later scans are not affected. Rows never change with it.
     """
     if isinstance(n, bool) or not isinstance(n, int) or n < 1:
         raise ValueError(f"minimum partition count must be a positive integer: {n!r}")
-    spark.conf.set("spark.sql.files.minPartitionNum", str(n))
-    return scan_whole_files(spark, data_dir)
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.minPartitionNum", str(n))
+    return scan_whole_files(own, data_dir)
 
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,9 +219,17 @@ def _reassembly_plan(files: DataFrame) -> DataFrame:
 
 
 def merge_parts_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which planned reassembly outputs are finished ('keep') or must be written ('write')."""
-    plan = _reassembly_plan(_pf(spark, data_dir))
-    return audit.resume_plan(plan, tables.output_listing(spark, data_dir), MERGED_OUTPUT_PREFIX)
+    """Restart a stopped reassembly: write the unfinished outputs and return the plan.
+
+    Each planned output is finished ('keep') or must be written ('write'). The files are
+    written to a new folder, since the listed one belongs to the stopped run.
+    """
+    files = _pf(spark, data_dir)
+    plan = audit.resume_plan(_reassembly_plan(files), tables.output_listing(spark, data_dir), MERGED_OUTPUT_PREFIX)
+    ensure_checkpoint_dir(spark)
+    plan = plan.checkpoint()  # decided once, then read by every step of the writing
+    jobs.resume_reassembly(files, new_work_dir(spark, "resumed"), plan)
+    return plan
 
 
 # ---------------------------------------------------------------- jobs that write files
@@ -314,9 +323,10 @@ def repartition_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys, input files and UTF-16 bytes of the UTF-16 merge per write bucket 0..9."""
-    files = (visible_files(_pf(spark, data_dir), ["content"]).where(matches_letter_glob("file_name"))
-             .select(lenient_key("path").alias("key"),
-                     (utf16_unit_count(F.coalesce("content", F.lit(""))) * 2).alias("bytes")))
+    # sizes are taken before copies are removed, so contents never travel
+    sized = _pf(spark, data_dir).withColumn("bytes", utf16_unit_count(F.coalesce("content", F.lit(""))) * 2)
+    files = (visible_files(sized, ["bytes"]).where(matches_letter_glob("file_name"))
+             .select(lenient_key("path").alias("key"), "bytes"))
     per_key = files.groupBy("key").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
     per_bucket = (per_key.withColumn("bucket", java_bucket("key", jobs.UTF16_BUCKETS))
                   .groupBy("bucket").agg(F.count("*").alias("key_count"),
@@ -478,7 +488,7 @@ def repeat_number_line(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = tables.gen_specs(spark, data_dir).where(F.col("layout") == generate.LAYOUT_NUMBERS)
     total = F.col("lines_per_part").cast("long") * F.size("part_ids")
     numbers = specs.select("spec_id", "repeats_per_line",
-                           F.explode(F.sequence(F.lit(1).cast("long"), total)).alias("number"))
+                           F.explode(generate.count_up(F.lit(1).cast("long"), total)).alias("number"))
     return numbers.select("spec_id", "number",
                           generate.number_line(F.col("number"), F.col("repeats_per_line")).alias("line"))
 

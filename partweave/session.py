@@ -17,6 +17,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+#: Folders made for local applications without the setting, by application id.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
 
 def build_session(app_name: str = "partweave", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -52,8 +55,8 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for side tables, from ``spark.checkpoint.dir``.
 
-    When the setting is missing and Spark runs in local mode, a fresh local
-    folder is created and recorded as the session's checkpoint folder. On a
+    When the setting is missing and Spark runs in local mode, one fresh local
+    folder serves the application, also for checkpoints. On a
     cluster a missing setting is an error, since a machine-local folder would
     not be visible to other executors.
     """
@@ -68,10 +71,11 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_KEY} to a folder all executors share; jobs keep manifests "
             "and state there")
-    value = tempfile.mkdtemp(prefix="partweave-")
-    spark.conf.set(CHECKPOINT_KEY, value)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+    application = spark.sparkContext.applicationId
+    if application not in _LOCAL_FOLDERS:
+        _LOCAL_FOLDERS[application] = tempfile.mkdtemp(prefix="partweave-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_FOLDERS[application])
+    return _LOCAL_FOLDERS[application]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

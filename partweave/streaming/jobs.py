@@ -311,10 +311,10 @@ def split_by_key_batch(state_dir: str, out_dir: str, slice_records: int | None =
              .write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch_id}"))
             lines = mine.where(F.col("reason").isNull() & F.col("body").isNotNull())
             applied_now = f"{applied}/epoch={epoch_id}"
-            if not path_exists(applied_now):
+            if not path_exists(f"{applied_now}/_SUCCESS"):  # a stop may have cut the table short
                 touched = lines.select("k").distinct()
                 sizes = touched.mapInArrow(_size_probe(out_dir), "k string, size_before long")
-                sizes.write.parquet(applied_now)
+                sizes.write.mode("overwrite").parquet(applied_now)
             sizes = spark.read.parquet(applied_now)
             data = lines.join(sizes, "k")
             meta = lines.select("k", "record_id").withColumn("one", F.lit(1))

@@ -27,10 +27,6 @@ def spark():
     from partweave.session import build_session
     session = build_session("partweave-tests", master="local[*]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="partweave-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

@@ -10,8 +10,8 @@ import tempfile
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
-def run(*args):
-    env = dict(os.environ, PYTHONPATH=REPO)
+def run(*args, **settings):
+    env = dict(os.environ, PYTHONPATH=REPO, **settings)
     return subprocess.run([sys.executable, "-m", "partweave", *args], capture_output=True, text=True,
                           timeout=600, env=env)
 
@@ -54,3 +54,17 @@ def test_split_by_key_command(sf0001):
     assert done.returncode == 0, done.stderr[-2000:]
     assert "wrote" in done.stdout
     assert os.path.exists(os.path.join(root, "out", "A"))
+
+
+def test_merges_run_without_any_spark_setting():
+    root = tempfile.mkdtemp(prefix="partweave-cli-")
+    src, conf = os.path.join(root, "in"), os.path.join(root, "conf")
+    os.makedirs(src)
+    os.makedirs(conf)
+    for name in ("1_a.txt", "1_b.txt", "not-a-part.bin"):
+        with open(os.path.join(src, name), "w") as fh:
+            fh.write(name)
+    done = run("merge-glob", src, os.path.join(root, "out"), SPARK_CONF_DIR=conf)
+    assert done.returncode == 0, done.stderr[-2000:]
+    with open(os.path.join(root, "out", "1"), "rb") as fh:
+        assert fh.read() == b"1_a.txt1_b.txt\n"

@@ -192,3 +192,20 @@ def test_resume_rewrites_only_unfinished_files(spark, scratch):
     assert os.stat(os.path.join(out, "1_abc.log")).st_mtime_ns == before
     assert read(f"{out}/_temporary/0/attempt_1/3_abc.log") == b"stale"   # never published, never deleted
     assert os.path.exists(f"{out}/_SUCCESS")
+
+
+def test_specs_with_zero_sizes(spark, scratch):
+    from partweave.operators.generate import cross_chunk_parts
+    specs = spark.createDataFrame([(1, "numbers", 0, ["a"], 2, 1, ""), (2, "numbers", 1, ["a", "b"], 0, 1, "")],
+                                  "spec_id long, layout string, chunk_count int, part_ids array<string>, "
+                                  "lines_per_part int, repeats_per_line int, extension string")
+    assert [r.stem for r in cross_chunk_parts(specs).orderBy("stem").collect()] == ["1_a", "1_b"]
+    manifest = jobs.generate_number_parts(specs, scratch).collect()
+    assert sorted((r.spec_id, r.file_name, r.size_bytes) for r in manifest) == [(2, "1_a", 0), (2, "1_b", 0)]
+
+
+def test_partition_hint_stays_out_of_the_session(spark, sf0001):
+    from partweave.plans.queries import scan_min_partitions
+    before = spark.conf.get("spark.sql.files.minPartitionNum", None)
+    assert scan_min_partitions(spark, sf0001, 7).count() > 0
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) == before
