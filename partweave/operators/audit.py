@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from partweave.functions.names import MERGED_SUFFIX, folder
-from partweave.operators.files import parsed_files, valid_files, visible_files
+from partweave.functions.names import MERGED_SUFFIX, folder, is_hidden
+from partweave.operators.files import parsed_files, valid_files, visible_files, with_file_name
+from partweave.operators.generate import count_up
 
 # One hour in microseconds: default lateness for late_parts.
 HOUR_US = 3_600_000_000
@@ -191,3 +192,40 @@ def resume_plan(planned: DataFrame, listing: DataFrame, prefix: str) -> DataFram
                     F.when(F.col("listed_size") == F.col("size_bytes"), F.lit("keep"))
                     .otherwise(F.lit("write")).alias("action")))
 
+
+
+def verify_outputs(manifests: DataFrame, stored: DataFrame) -> DataFrame:
+    """Check the stored bytes of written files against what their runs noted.
+
+    One row per path of ``manifests`` and per visible stored file that none lists: path,
+    run_id, size_bytes and md5 of the stored bytes, and state. Sizes and digests are
+    taken where the bytes are read; only they travel.
+    """
+    noted = manifests.select("path", "run_id", F.col("size_bytes").alias("noted_size"),
+                             F.lower("md5").alias("noted_md5"), F.lit(True).alias("listed")).dropDuplicates(["path"])
+    found = with_file_name(stored).select(
+        "path", "file_name", F.octet_length("content").cast("long").alias("size_bytes"),
+        F.md5("content").alias("md5"), F.lit(True).alias("found")).distinct()
+    state = (F.when(F.col("listed").isNull(), "unlisted").when(F.col("found").isNull(), "missing")
+             .when(F.col("md5").isNull(), "unreadable").when(~F.col("size_bytes").eqNullSafe(F.col("noted_size")), "size")
+             .when(~F.col("md5").eqNullSafe(F.col("noted_md5")), "content").otherwise("ok"))
+    return (noted.join(found, "path", "full").where(F.col("listed") | ~is_hidden("file_name"))
+            .select("path", "run_id", "size_bytes", "md5", state.alias("state")))
+
+
+def spec_coverage(specs: DataFrame, landings: DataFrame) -> DataFrame:
+    """Parts that deliveries lack, hold several times, or hold although their spec never asked for them.
+
+    A spec without any delivery counts as one empty delivery with a null ``delivery_id``.
+    """
+    keys = ["spec_id", "delivery_id", "chunk", "part"]
+    landed = valid_files(landings, ["spec_id", "delivery_id"]).groupBy(*keys).agg(F.count("*").alias("files"))
+    chunks = F.explode(count_up(F.lit(1), F.col("chunk_count")).cast("array<string>"))
+    promised = (specs.join(landings.select("spec_id", "delivery_id").distinct(), "spec_id", "left")
+                .select("spec_id", "delivery_id", "part_ids", chunks.alias("chunk"))
+                .select("spec_id", "delivery_id", "chunk", F.explode(F.array_distinct("part_ids")).alias("part"),
+                        F.lit(True).alias("promised")))
+    problem = (F.when(F.col("promised").isNull(), "extra").when(F.col("files").isNull(), "missing")
+               .when(F.col("files") > 1, "duplicated"))
+    return (promised.join(landed, keys, "full").withColumn("problem", problem).where("problem IS NOT NULL")
+            .select(*keys, "problem", F.coalesce("files", F.lit(0)).cast("long").alias("file_count")))

@@ -584,6 +584,17 @@ def size_mismatch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.size_mismatch_files(_pf(spark, data_dir))
 
 
+def merged_output_verify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored bytes of written outputs against the manifests of their runs."""
+    return audit.verify_outputs(tables.read_table(spark, data_dir, "write_manifests"),
+                                tables.read_table(spark, data_dir, "written_files"))
+
+
+def chunk_spec_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, extra and duplicated parts of every landed part-file set."""
+    return audit.spec_coverage(tables.gen_specs(spark, data_dir), tables.read_table(spark, data_dir, "spec_landings"))
+
+
 def key_value_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per routing key: records and the sum, minimum and maximum of their values."""
     return keys.key_value_totals(_kr(spark, data_dir))

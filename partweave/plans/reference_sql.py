@@ -416,6 +416,36 @@ SELECT key || '.txt' AS file_name, CAST(2 * len(""" + UNITS_EXPR + r""") AS BIGI
 FROM m"""
 
 
+MERGED_OUTPUT_VERIFY_SQL = r"""
+WITH m AS (SELECT path, any_value(run_id) AS run_id, any_value(size_bytes) AS n, lower(any_value(md5)) AS h
+           FROM write_manifests GROUP BY path),
+w AS (SELECT path, any_value(content) AS content FROM written_files GROUP BY path),
+j AS (SELECT coalesce(m.path, w.path) AS path, m.path IS NULL AS unlisted, w.path IS NULL AS missing, run_id, n, h,
+             octet_length(content) AS size_bytes, md5(content) AS md5
+      FROM m FULL JOIN w ON m.path = w.path)
+SELECT path, run_id, size_bytes, md5,
+       CASE WHEN unlisted THEN 'unlisted' WHEN missing THEN 'missing' WHEN md5 IS NULL THEN 'unreadable'
+            WHEN size_bytes <> n THEN 'size' WHEN md5 <> h THEN 'content' ELSE 'ok' END AS state
+FROM j WHERE NOT unlisted OR left(regexp_extract(path, '[^/\\]*$'), 1) NOT IN ('_', '.')"""
+
+CHUNK_SPEC_COVERAGE_SQL = r"""
+WITH names AS (SELECT DISTINCT path, spec_id, delivery_id, regexp_extract(path, '[^/\\]*$') AS name FROM spec_landings),
+cut AS (SELECT *, string_split(regexp_replace(name, '_+$', ''), '_') AS fields FROM names
+        WHERE left(name, 1) NOT IN ('_', '.')),
+f AS (SELECT spec_id, delivery_id, fields[1] AS chunk, regexp_replace(fields[2], '\.[^.]*$', '') AS part, count(*) AS n
+      FROM cut WHERE len(fields) = 2 GROUP BY ALL),
+d AS (SELECT DISTINCT spec_id, delivery_id FROM spec_landings),
+p AS (SELECT DISTINCT spec_id, delivery_id, CAST(chunk AS VARCHAR) AS chunk, unnest(part_ids) AS part
+      FROM (SELECT s.spec_id, delivery_id, part_ids, unnest(range(1, chunk_count + 1)) AS chunk
+            FROM gen_specs s LEFT JOIN d ON s.spec_id = d.spec_id))
+SELECT * FROM (
+  SELECT spec_id, delivery_id, chunk, part,
+         CASE WHEN promised IS NULL THEN 'extra' WHEN n IS NULL THEN 'missing' WHEN n > 1 THEN 'duplicated' END AS problem,
+         coalesce(n, 0) AS file_count
+  FROM (SELECT *, true AS promised FROM p) p FULL JOIN f USING (spec_id, delivery_id, chunk, part))
+WHERE problem IS NOT NULL"""
+
+
 def reference_sql() -> dict[str, str]:
     """All reference queries by query name."""
     return {name[:-4].lower(): value for name, value in globals().items()

@@ -9,7 +9,10 @@ A data folder holds one ``<name>.parquet`` per table:
   into one file per key;
 - ``output_listing`` (path, size_bytes, modified_at): files left by earlier runs;
 - ``gen_specs`` (spec_id, layout, chunk_count, part_ids, lines_per_part,
-  repeats_per_line, extension): part-file data sets to produce.
+  repeats_per_line, extension): part-file data sets to produce;
+- ``spec_landings`` (path, delivery_id, spec_id, size_bytes, modified_at): landed sets;
+- ``written_files`` (path, content): stored bytes of earlier outputs;
+- ``write_manifests`` (path, run_id, size_bytes, md5): what their runs noted.
 """
 
 from __future__ import annotations

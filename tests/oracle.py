@@ -7,7 +7,8 @@ import math
 
 import duckdb
 
-TABLES = ("part_files", "text_lines", "key_records", "output_listing", "gen_specs")
+TABLES = ("part_files", "text_lines", "key_records", "output_listing", "gen_specs",
+          "spec_landings", "written_files", "write_manifests")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
