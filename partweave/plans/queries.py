@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partweave.functions.hashing import java_bucket
-from partweave.functions.names import (MERGED_SUFFIX, UTF16_SUFFIX, basename, folder, lenient_key,
-                                       matches_letter_glob)
+from partweave.functions.names import (MERGED_SUFFIX, UTF16_SUFFIX, basename, field_count, folder,
+                                       is_hidden, lenient_key, matches_letter_glob)
 from partweave.functions.names import strip_extension as names_strip_extension
 from partweave.functions.text import text_lines as split_lines
 from partweave.functions.text import code_points, utf16_unit_count
@@ -547,12 +547,12 @@ def sink_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_parts_after_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict content-order merge run on the landing files once badly named ones are set aside.
 
-    Files that part_name_quarantine lists are removed first (a left anti-join on
-    path); the strict job then runs unchanged and writes ``<chunk>_abc.log`` files.
+    Files that part_name_quarantine lists are removed first, by the same name rule;
+    the strict job then runs unchanged and writes ``<chunk>_abc.log`` files.
     """
     files = _pf(spark, data_dir)
-    bad = audit.part_name_quarantine(files).select("path")
-    m = jobs.merge_parts(files.join(bad, "path", "left_anti"), new_work_dir(spark, "merged-clean"))
+    clean = files.where(is_hidden(basename("path")) | (field_count(basename("path")) == 2))
+    m = jobs.merge_parts(clean, new_work_dir(spark, "merged-clean"))
     return m.select("file_name", "size_bytes", "md5")
 
 
