@@ -11,18 +11,18 @@ Three merge orders exist:
 The winner of a (chunk, part) is the file with the smallest base name, then the
 smallest path ("first to arrive" in name order), so ``5_a.log`` beats ``5_a.txt``.
 
-Plan shape: the files are hash-partitioned by chunk once and everything else
-runs inside those partitions with no further shuffle of contents.
-
-- ``by_part`` sorts each partition by (chunk, part, file name, path); the
-  streaming pass keeps the first row of every part -- its winner -- and skips
-  the rest, so winners need no aggregation at all: one exchange, one sort.
-- ``all`` sorts by (chunk, file name, path) and skips copies of a path.
-- ``by_content`` first picks winners per (chunk, part) inside the chunk
-  partitions, then sorts them by content and skips repeated contents.
-
-The concatenation itself is the streaming digest of
-:mod:`partweave.sinks.named_files`, so no chunk is ever held as one value.
+Chunks heavier than a slice are cut into ranges of their order (see
+:mod:`partweave.operators.skew`), which are sorted and streamed by tasks of their own.
+
+- ``by_part`` sorts each slice by (part, file name, path); the streaming pass keeps the
+  first row of every part -- its winner -- and skips the rest, so winners need no
+  aggregation: contents are shuffled once.
+- ``all`` sorts by (file name, path) and skips copies of a path, also in one shuffle.
+- ``by_content`` picks winners per (chunk, part) first, then sorts them by content and
+  skips repeated contents: two shuffles.
+
+The concatenation itself is the streaming pass of :mod:`partweave.sinks.named_files`, so
+no chunk is ever held as one value.
 """
 
 from __future__ import annotations
@@ -32,29 +32,17 @@ from pyspark.sql import functions as F
 
 from partweave.operators import skew
 from partweave.operators.files import valid_files
-from partweave.session import new_work_dir
-from partweave.sinks.named_files import stream_digest, write_named_files
+from partweave.sinks.named_files import digest_slices
 
 MODES = ("by_part", "by_content", "all")
 
 
-def clustered_valid_files(files: DataFrame) -> DataFrame:
-    """Valid visible files hash-partitioned by chunk; copies of a path stay (callers skip them).
-
-    NULL content becomes ''.
-    """
-    data = valid_files(files, ["content"], distinct=False)
-    return data.withColumn("content", F.coalesce("content", F.lit(""))).repartition("chunk")
-
-
-def part_winners(clustered: DataFrame) -> DataFrame:
+def part_winners(files: DataFrame) -> DataFrame:
     """One row per (chunk, part): the winning file and how many distinct files share the part.
 
-    Input must be clustered by chunk or by (chunk, part); the aggregation then
-    runs without a shuffle. Copies of a path do not change the winner and are
-    counted once.
+    Copies of a path do not change the winner and are counted once.
     """
-    return (clustered
+    return (files
             .groupBy("chunk", "part")
             .agg(F.min(F.struct("file_name", "path", "content")).alias("w"),
                  F.size(F.collect_set("path")).cast("long").alias("file_count"))
@@ -70,69 +58,26 @@ def dedup_parts(files: DataFrame) -> DataFrame:
     return part_winners(data).select("chunk", "part", "path", "content", "file_count")
 
 
-# Sort order and skip rule of each merge mode, for rows clustered by chunk.
+# Sort order within a chunk of the merge modes that go by names.
 BY_PART_ORDER = ["part", "file_name", "path"]
 ALL_ORDER = ["file_name", "path"]
-# Bytes of a content's encoding that decide its slice in a cut content-order merge.
-CONTENT_KEY_BYTES = 32
-
-
-def content_key(utf16_order: bool = False) -> F.Column:
-    """Leading bytes of the content in the merge's sort encoding; their order agrees
-    with the order of whole contents, and equal contents share them."""
-    encoded = F.encode("content", "UTF-16BE") if utf16_order else F.col("content").cast("binary")
-    return F.substring(encoded, 1, CONTENT_KEY_BYTES)
 
 
 def sliced_merge_rows(files: DataFrame, mode: str, *, utf16_order: bool = False,
-                      slice_bytes: int | None = None) -> tuple[DataFrame, list, str | None, bool, bool]:
-    """Rows to merge with their sort order, and whether hot chunks were cut.
-
-    Returns (rows, order, distinct_on, skip_repeats, sliced). Hotness is decided
-    from listed sizes; when no chunk is heavier than a slice the rows are the
-    chunk-clustered plan used everywhere else. Otherwise hot chunks are cut:
-    by part id or file name ranges (bounds from listed sizes), or, for the
-    content order, by ranges of the contents' leading bytes (read from the hot
-    chunks' files only), with winners picked in a (chunk, part) shuffle that
-    spreads the hot chunk.
-    """
-    meta = valid_files(files, ["size_bytes"]).select("chunk", "part", "file_name", "size_bytes")
-    hot, weight = skew.hot_groups(meta, "chunk", "size_bytes", slice_weight=slice_bytes)
-    if mode == "by_content":
-        order = [F.encode("content", "UTF-16BE") if utf16_order else F.col("content")]
-        if hot is None:
-            return part_winners(clustered_valid_files(files)), order, None, True, False
-        raw = (valid_files(files, ["content", "size_bytes"], distinct=False)
-               .withColumn("content", F.coalesce("content", F.lit(""))))
-        weights = (raw.join(F.broadcast(hot), "chunk", "left_semi")
-                   .select("chunk", content_key(utf16_order).alias("content_key"), "size_bytes"))
-        bounds = skew.slice_bounds(weights, "chunk", "content_key", "size_bytes", weight)
-        winners = part_winners(raw.drop("size_bytes")).withColumn("content_key", content_key(utf16_order))
-        return skew.assign_slices(winners, bounds, "chunk", "content_key"), order, None, True, True
-    order_key, order, distinct_on = (("part", BY_PART_ORDER, "part") if mode == "by_part"
-                                     else ("file_name", ALL_ORDER, "path"))
-    if hot is None:
-        return clustered_valid_files(files), order, distinct_on, False, False
-    bounds = skew.slice_bounds(meta.join(F.broadcast(hot), "chunk", "left_semi"),
-                               "chunk", order_key, "size_bytes", weight)
-    data = (valid_files(files, ["content"], distinct=False)
+                      slice_bytes: int | None = None) -> tuple[DataFrame, list, str | None]:
+    """Rows to merge with ``slice`` and ``whole``, their order, and the column whose repeats are skipped."""
+    data = (valid_files(files, ["content", "size_bytes"], distinct=False)
             .withColumn("content", F.coalesce("content", F.lit(""))))
-    return skew.assign_slices(data, bounds, "chunk", order_key), order, distinct_on, False, True
-
-
-def _sliced_digest(data: DataFrame, order: list, distinct_on, skip_repeats: bool,
-                   terminator: bytes) -> DataFrame:
-    """Digest of cut chunks: slices are written to a scratch folder, concatenated
-    and hashed in order; the folder is removed once the manifest is stored."""
-    spark = data.sparkSession
-    scratch = new_work_dir(spark, "merge-digest")
-    manifest = write_named_files(data, scratch, "chunk", "content", order, distinct_on=distinct_on,
-                                 skip_repeats=skip_repeats, file_terminator=terminator,
-                                 folder_exists="error", publish_success=False, sliced=True)
-    from pyarrow import fs as pafs
-    filesystem, root = pafs.FileSystem.from_uri(scratch)
-    filesystem.delete_dir(root)
-    return manifest.select("chunk", "rows", "size_bytes", "md5")
+    if mode == "by_content":
+        body = F.encode("content", "UTF-16BE") if utf16_order else F.col("content").cast("binary")
+        bounds = skew.plan_text_slices(data.select("chunk", body.alias("body"), "size_bytes"),
+                                       "chunk", "body", "size_bytes", slice_weight=slice_bytes)
+        rows = skew.assign_slices(part_winners(data), bounds, "chunk", body)
+        return rows, [body if utf16_order else "content"], "content"
+    order = BY_PART_ORDER if mode == "by_part" else ALL_ORDER
+    sizes = valid_files(files, ["size_bytes"]).select("chunk", order[0], "size_bytes")
+    bounds = skew.plan_slices(sizes, "chunk", order[0], "size_bytes", slice_weight=slice_bytes)
+    return skew.assign_slices(data, bounds, "chunk", order[0]), order, "part" if mode == "by_part" else "path"
 
 
 def group_parts(files: DataFrame) -> DataFrame:
@@ -158,33 +103,17 @@ def merge_digest(files: DataFrame, mode: str = "by_part", *, terminator: bytes =
     ``rows`` counts the files (``all``), winning parts (``by_part``) or distinct
     contents (``by_content``) that went into the text. ``utf16_order`` sorts
     contents by UTF-16 code units instead of code points (``by_content`` only).
-    ``terminator`` is appended once per chunk. Chunks heavier than
-    ``slice_bytes`` (see :func:`sliced_merge_rows`) are cut and digested from
-    slices; otherwise the result is lazy.
+    ``terminator`` is appended once per chunk. ``slice_bytes`` is the weight from which
+    chunks are cut (see :mod:`partweave.operators.skew`). The merge runs when called.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}: {mode!r}")
-    data, order, distinct_on, skip_repeats, sliced = sliced_merge_rows(
-        files, mode, utf16_order=utf16_order, slice_bytes=slice_bytes)
-    if sliced:
-        return _sliced_digest(data, order, distinct_on, skip_repeats, terminator)
-    clustered = data
-    if mode == "all":
-        return stream_digest(clustered, ["chunk"], ALL_ORDER, "content", distinct_on="path",
-                             file_terminator=terminator, clustered=True)
-    if mode == "by_part":
-        return stream_digest(clustered, ["chunk"], BY_PART_ORDER, "content", distinct_on="part",
-                             file_terminator=terminator, clustered=True)
-    return stream_digest(clustered, ["chunk"], order, "content", skip_repeats=True,
-                         file_terminator=terminator, clustered=True)
+    rows, order, distinct_on = sliced_merge_rows(files, mode, utf16_order=utf16_order, slice_bytes=slice_bytes)
+    return digest_slices(rows, "chunk", "content", order, distinct_on=distinct_on, file_terminator=terminator)
 
 
 def merge_mode_diff(files: DataFrame, slice_bytes: int | None = None) -> DataFrame:
-    """Chunks whose content-order merge differs from their part-order merge.
-
-    Without hot chunks both digests read the same chunk-partitioned files and
-    Spark reuses the one exchange for both branches.
-    """
+    """Chunks whose content-order merge differs from their part-order merge."""
     by_content = merge_digest(files, "by_content", slice_bytes=slice_bytes)
     by_part = merge_digest(files, "by_part", slice_bytes=slice_bytes)
     return (by_content.select("chunk", F.col("md5").alias("by_content_md5"))

@@ -31,7 +31,7 @@ from partweave.functions.names import (MERGED_SUFFIX, UTF16_SUFFIX, folder, is_u
                                        matches_letter_glob, unsafe_name_reason)
 from partweave.operators import generate, skew
 from partweave.operators.files import parsed_files, valid_files, with_file_name
-from partweave.operators.merge import BY_PART_ORDER, MODES, sliced_merge_rows
+from partweave.operators.merge import MODES, sliced_merge_rows
 from partweave.operators.words import count_report, frequent_word_chars
 from partweave.session import ensure_checkpoint_dir, path_exists
 from partweave.sinks.named_files import write_named_files
@@ -40,7 +40,7 @@ from partweave.sources.files import scan_hint
 # Partition hints of the merge presets.
 GLOB_MIN_PARTITIONS = 50
 DIRECTORY_MIN_PARTITIONS = 5
-# Write partitions of the UTF-16 merge: one per Java hash bucket.
+# Partitions that publish the files of the UTF-16 merge: one per Java hash bucket.
 UTF16_BUCKETS = 10
 
 
@@ -79,8 +79,7 @@ def merge_parts(files: DataFrame, out_dir: str, *, mode: str = "by_content",
 
     A chunk heavier than ``slice_bytes`` (default: 256 MiB, raised to keep at
     most 100,000 slices) is cut into ranges of part id, file name or content
-    (by its leading bytes) that are sorted and written in parallel and then
-    concatenated.
+    that are sorted and written in parallel and then concatenated.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}: {mode!r}")
@@ -90,14 +89,13 @@ def merge_parts(files: DataFrame, out_dir: str, *, mode: str = "by_content",
         check_glob_matches(files)
     if strict:
         check_part_names(files)
-    data, order, distinct_on, skip_repeats, sliced = sliced_merge_rows(files, mode, slice_bytes=slice_bytes)
+    data, order, distinct_on = sliced_merge_rows(files, mode, slice_bytes=slice_bytes)
     data = data.withColumn("out_name", F.concat("chunk", F.lit(suffix)))
     with scan_hint(spark, min_partitions):
         manifest = write_named_files(data, out_dir, "out_name", "content", order,
                                      keys=["out_name", "chunk"], distinct_on=distinct_on,
-                                     skip_repeats=skip_repeats, file_terminator=b"\n",
-                                     folder_exists="error", file_exists="error",
-                                     clustered=not sliced, sliced=sliced)
+                                     file_terminator=b"\n", folder_exists="error", file_exists="error",
+                                     sliced=True)
     return manifest.withColumnRenamed("out_name", "file_name")
 
 
@@ -127,56 +125,52 @@ def reassemble_parts(files: DataFrame, out_dir: str, quarantine_dir: str,
     return manifest.withColumnRenamed("rows", "part_count")
 
 
-def utf16_input(files: DataFrame) -> DataFrame:
-    """Glob-matched files with their lenient key, output name and Java bucket."""
-    data = _only_glob(files)
-    return (data.withColumn("key", lenient_key("path"))
-            .withColumn("out_name", F.concat("key", F.lit(UTF16_SUFFIX)))
+def utf16_input(files: DataFrame, slice_bytes: int | None = None) -> DataFrame:
+    """Glob-matched files with their lenient key, output name, Java bucket and slice."""
+    data = _only_glob(files).withColumn("key", lenient_key("path"))
+    sizes = data.select("key", "path", "file_name", "size_bytes").distinct()
+    bounds = skew.plan_slices(sizes, "key", "file_name", "size_bytes", slice_weight=slice_bytes)
+    data = (data.withColumn("out_name", F.concat("key", F.lit(UTF16_SUFFIX)))
             .withColumn("bucket", java_bucket("key", UTF16_BUCKETS))
             .withColumn("content", F.coalesce("content", F.lit(""))))
+    return skew.assign_slices(data, bounds, "key", "file_name")
 
 
-def merge_utf16(files: DataFrame, out_dir: str, buckets: int = UTF16_BUCKETS) -> DataFrame:
+def merge_utf16(files: DataFrame, out_dir: str, slice_bytes: int | None = None) -> DataFrame:
     """All contents of each lenient key, in name then path order, as ``<key>.txt`` in UTF-16BE.
 
-    Rows go to the write partition equal to the key's Java hash bucket. The
-    folder may exist but no file is ever overwritten; retried tasks write to
-    fresh staging files. Manifest: file_name, key, bucket, rows, size_bytes, md5.
+    Large keys are sorted and joined from slices; the partition equal to the key's Java
+    hash bucket then publishes the file. The folder may exist but no file is ever
+    overwritten; retried tasks write to fresh staging files. Manifest: file_name, key,
+    bucket, rows, size_bytes, md5.
     """
     check_glob_matches(files)
-    data = utf16_input(files)
-    manifest = write_named_files(data, out_dir, "out_name", F.encode("content", "UTF-16BE"),
-                                 ["file_name", "path"], keys=["out_name", "key", "bucket"],
-                                 distinct_on="path", folder_exists="ok", file_exists="error",
-                                 publish_success=False, partition_by=F.col("bucket"),
-                                 num_partitions=buckets)
+    manifest = write_named_files(utf16_input(files, slice_bytes), out_dir, "out_name",
+                                 F.encode("content", "UTF-16BE"), ["file_name", "path"],
+                                 keys=["out_name", "key", "bucket"], distinct_on="path", folder_exists="ok",
+                                 file_exists="error", publish_success=False, publish_by="bucket", sliced=True)
     return manifest.withColumnRenamed("out_name", "file_name")
 
 
-def merge_two_sinks(files: DataFrame, utf8_dir: str, utf16_dir: str,
-                    buckets: int = UTF16_BUCKETS) -> DataFrame:
+def merge_two_sinks(files: DataFrame, utf8_dir: str, utf16_dir: str, slice_bytes: int | None = None) -> DataFrame:
     """The lenient all-content merge computed once and written through both sinks.
 
-    The keyed rows are clustered by key and sorted once, then checkpointed to
-    the shared folder. The UTF-8 writer reads that checkpoint as it is (one task
-    per partition, no shuffle); the UTF-16 writer places the same rows into the
-    partition of their Java hash bucket. UTF-8 ``<key>`` files end with LF and
-    get ``_SUCCESS``; UTF-16 ``<key>.txt`` files have no terminator.
+    The rows are placed by key and slice and sorted once, then checkpointed to the shared
+    folder; both writers read that checkpoint as it is, without a shuffle. UTF-8 ``<key>``
+    files end with LF and get ``_SUCCESS``; UTF-16 ``<key>.txt`` files have no terminator.
     """
-    spark = files.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(files.sparkSession)
     check_glob_matches(files)
-    data = utf16_input(files).select("key", "out_name", "bucket", "file_name", "path", "content")
-    placed = (data.repartition("key")
-              .sortWithinPartitions("key", "file_name", "path")
+    placed = (utf16_input(files, slice_bytes)
+              .select("key", "out_name", "bucket", "slice", "whole", "file_name", "path", "content")
+              .repartition("key", "slice").sortWithinPartitions("key", "slice", "file_name", "path")
               .checkpoint(eager=True))
-    utf8 = write_named_files(placed, utf8_dir, "key", "content", ["file_name", "path"],
-                             distinct_on="path", file_terminator=b"\n", folder_exists="error",
-                             clustered=True)
+    utf8 = write_named_files(placed, utf8_dir, "key", "content", distinct_on="path", file_terminator=b"\n",
+                             folder_exists="error", presorted=True, sliced=True)
     utf16 = write_named_files(placed, utf16_dir, "out_name", F.encode("content", "UTF-16BE"),
-                              ["file_name", "path"], keys=["out_name", "key"], distinct_on="path",
-                              folder_exists="ok", file_exists="error", publish_success=False,
-                              partition_by=F.col("bucket"), num_partitions=buckets)
+                              keys=["out_name", "key", "bucket"], distinct_on="path", folder_exists="ok",
+                              file_exists="error", publish_success=False, publish_by="bucket",
+                              presorted=True, sliced=True)
     return (utf8.select("key", F.col("key").alias("utf8_name"), F.col("size_bytes").alias("utf8_size"),
                         F.col("md5").alias("utf8_md5"))
             .join(utf16.select("key", F.col("out_name").alias("utf16_name"),
@@ -200,7 +194,7 @@ def concat_directory(files: DataFrame, out_dir: str, slice_bytes: int | None = N
     data = skew.assign_slices(data, bounds, "folder", "path")
     return write_named_files(data, out_dir, "out_name", "content", ["path"],
                              keys=["out_name", "folder"], distinct_on="path",
-                             folder_exists="error", sliced=bounds is not None)
+                             folder_exists="error", sliced=True)
 
 
 # Records per slice of a hot key in the split (weights are record counts).
@@ -227,7 +221,7 @@ def split_by_key(records: DataFrame, out_dir: str, quarantine_dir: str,
     data = skew.assign_slices(data, bounds, "k", "record_id")
     return write_named_files(data, out_dir, "k", "body", ["record_id"], distinct_on="record_id",
                              row_terminator=b"\n", folder_exists="ok", file_exists="error",
-                             publish_success=False, sliced=bounds is not None)
+                             publish_success=False, sliced=True)
 
 
 def _generation_partitions(spark: SparkSession, n_files: int) -> int:
@@ -290,12 +284,12 @@ def resume_reassembly(files: DataFrame, out_dir: str, plan: DataFrame) -> DataFr
     """
     todo = plan.where(F.col("action") == "write").select(
         F.regexp_replace("file_name", f"{MERGED_SUFFIX.replace('.', '[.]')}$", "").alias("chunk"))
-    chosen = valid_files(files, ["content"], distinct=False).join(todo, "chunk", "left_semi")
-    data = (chosen.withColumn("content", F.coalesce("content", F.lit("")))
-            .withColumn("out_name", F.concat("chunk", F.lit(MERGED_SUFFIX))))
-    manifest = write_named_files(data, out_dir, "out_name", "content", BY_PART_ORDER,
-                                 keys=["out_name", "chunk"], distinct_on="part", file_terminator=b"\n",
-                                 folder_exists="ok", file_exists="replace", publish_success=False)
+    chosen = valid_files(files, ["content", "size_bytes"], distinct=False).join(todo, "chunk", "left_semi")
+    rows, order, distinct_on = sliced_merge_rows(chosen, "by_part")
+    manifest = write_named_files(rows.withColumn("out_name", F.concat("chunk", F.lit(MERGED_SUFFIX))), out_dir,
+                                 "out_name", "content", order, keys=["out_name", "chunk"], distinct_on=distinct_on,
+                                 file_terminator=b"\n", folder_exists="ok", file_exists="replace",
+                                 publish_success=False, sliced=True)
     written = manifest.select(F.col("out_name").alias("file_name"), F.col("size_bytes").alias("written"))
     unfinished = (plan.where(F.col("action") == "write").join(written, "file_name", "left")
                   .where(F.col("written").isNull() | (F.col("written") != F.col("size_bytes")))

@@ -4,14 +4,16 @@ Many jobs produce one *file* per group of rows: the merged text of a chunk, the
 records of a routing key, a generated part file. Building such a file as one
 Spark string value would hold the whole file in memory and stop at 2 GB. Here
 Spark partitions the rows by file and sorts them within partitions; one
-``mapInArrow`` pass then streams each partition, appending rows to one open file
-at a time and hashing the bytes as they pass. Memory stays at one Arrow
-batch (bounded by ``spark.sql.execution.arrow.maxBytesPerBatch``).
+``mapInArrow`` pass then streams each partition. It finds where files begin and hands
+all bytes between two beginnings on at once, straight from the Arrow buffer. Memory stays
+at one Arrow batch (bounded by ``spark.sql.execution.arrow.maxBytesPerBatch``).
 
-Two entry points share that pass:
+Three entry points share that pass:
 
 - :func:`stream_digest` returns, per group, the number of rows used, the byte
   size and the md5 of the concatenation, without writing anything (lazy);
+- :func:`digest_slices` does the same for groups cut into slices; the slices are
+  written to a scratch folder so that they can be hashed in order;
 - :func:`write_named_files` also writes each group to ``<out>/<name>`` with a
   commit protocol that is safe when tasks are retried or executors are lost.
 
@@ -78,156 +80,164 @@ def stored_name_fn(max_name_bytes: int = MAX_NAME_BYTES):
     return stored_name
 
 
-def _group_writer(n_keys: int, *, skip_repeats: bool, file_terminator: bytes,
-                  row_terminator: bytes, staging_root: str | None, target_root: str | None,
-                  never_overwrite: bool, name_key: int, max_name_bytes: int,
-                  has_distinct: bool = False, folder_key: int | None = None,
-                  prefix_key: int | None = None, whole_key: int | None = None):
-    """Build the per-partition function; it is self-contained so it ships by value."""
-    stored_name = stored_name_fn(max_name_bytes)
+def _group_writer(n_keys: int, *, skip_repeats: bool, has_distinct: bool = False,
+                  file_terminator: bytes = b"", staging_root: str | None = None,
+                  target_root: str | None = None, never_overwrite: bool = False,
+                  folder_key: int | None = None, prefix_key: int | None = None,
+                  whole_key: int | None = None):
+    """Build the per-partition function; it is self-contained so it ships by value.
+
+    Without ``staging_root`` nothing is written. Without ``target_root`` only the slices of
+    cut groups are: whole groups need no file to be hashed.
+    """
+    stored_name = stored_name_fn()
 
     def run(batches):
         import hashlib
 
+        import numpy as np
         import pyarrow as pa
+        import pyarrow.compute as pc
         from pyarrow import fs as pafs
 
-        filesystem = None
-        task_dir = None
+        filesystem = target_path = task_dir = None
         if staging_root is not None:
             from pyspark import TaskContext
             filesystem, staging_path = pafs.FileSystem.from_uri(staging_root)
-            _, target_path = pafs.FileSystem.from_uri(target_root)
+            if target_root is not None:
+                target_path = pafs.FileSystem.from_uri(target_root)[1]
             ctx = TaskContext.get()
             attempt = ctx.taskAttemptId() if ctx is not None else 0
             task_dir = f"{staging_path}/attempt-{attempt}"
             filesystem.create_dir(task_dir, recursive=True)
 
-        out_schema = None
-        key_cols: list[list] = [[] for _ in range(n_keys)]
-        rows_col, size_col, md5_col, stored_col, staged_col = [], [], [], [], []
-        state = {"key": None, "open": False, "seq": 0}
+        done, group, opened = [], None, 0
 
         def start(key):
-            state.update(key=key, open=True, hash=hashlib.md5(), size=0, rows=0, prev=None,
-                         stream=None, staged=None, stored=None)
-            if filesystem is not None:
-                name = stored_name(key[name_key])
+            nonlocal group, opened
+            group = {"key": key, "hash": hashlib.md5(), "size": 0, "rows": 0, "stream": None, "stored": None,
+                     "staged": None}
+            if filesystem is None or (target_path is None and key[whole_key]):
+                return
+            opened += 1
+            group["staged"] = f"{task_dir}/{opened}"
+            if target_path is not None:
+                name = stored_name(key[0])
                 if folder_key is not None:
                     name = f"{stored_name(str(key[folder_key]))}/{name}"
-                if never_overwrite:
-                    target = f"{target_path}/{name}"
-                    if filesystem.get_file_info(target).type != pafs.FileType.NotFound:
-                        raise FileExistsError(f"output file already exists: {target}")
-                state["seq"] += 1
-                staged = f"{task_dir}/{state['seq']}"
-                state.update(stored=name, staged=staged,
-                             stream=filesystem.open_output_stream(staged, compression=None))
-                keep = key[prefix_key] if prefix_key is not None else 0
-                if keep:
-                    with filesystem.open_input_stream(f"{target_path}/{name}", compression=None) as src:
-                        while keep > 0:
-                            block = src.read(min(keep, 1 << 20))
-                            if not block:
-                                raise IOError(f"{name} is shorter than its recorded size")
-                            emit(block)
-                            keep -= len(block)
+                target = f"{target_path}/{name}"
+                if never_overwrite and filesystem.get_file_info(target).type != pafs.FileType.NotFound:
+                    raise FileExistsError(f"output file already exists: {target}")
+                group["stored"] = name
+            group["stream"] = filesystem.open_output_stream(group["staged"], compression=None)
+            keep = key[prefix_key] if prefix_key is not None else 0
+            if keep:
+                with filesystem.open_input_stream(target, compression=None) as src:
+                    while keep > 0:
+                        block = src.read(min(keep, 1 << 20))
+                        if not block:
+                            raise IOError(f"{name} is shorter than its recorded size")
+                        emit(block)
+                        keep -= len(block)
 
         def emit(data):
-            if data:
-                state["hash"].update(data)
-                state["size"] += len(data)
-                if state["stream"] is not None:
-                    state["stream"].write(data)
+            if len(data):
+                group["hash"].update(data)
+                group["size"] += len(data)
+                if group["stream"] is not None:
+                    group["stream"].write(data)
 
         def finish():
-            if not state["open"]:
+            if group is None:
                 return
-            if whole_key is None or state["key"][whole_key]:
+            if whole_key is None or group["key"][whole_key]:
                 emit(file_terminator)
-            if state["stream"] is not None:
-                state["stream"].close()
-            for i, value in enumerate(state["key"]):
-                key_cols[i].append(value)
-            rows_col.append(state["rows"])
-            size_col.append(state["size"])
-            md5_col.append(state["hash"].hexdigest())
-            stored_col.append(state["stored"])
-            staged_col.append(state["staged"])
-            state["open"] = False
-
-        def flush():
-            arrays = [pa.array(key_cols[i], type=out_schema[i].type) for i in range(n_keys)]
-            arrays += [pa.array(rows_col, pa.int64()), pa.array(size_col, pa.int64()),
-                       pa.array(md5_col, pa.string()), pa.array(stored_col, pa.string()),
-                       pa.array(staged_col, pa.string())]
-            names = [out_schema[i].name for i in range(n_keys)] + [
-                "rows", "size_bytes", "md5", "stored_name", "staged"]
-            batch = pa.RecordBatch.from_arrays(arrays, names=names)
-            for lst in key_cols:
-                lst.clear()
-            for lst in (rows_col, size_col, md5_col, stored_col, staged_col):
-                lst.clear()
-            return batch
-
+            if group["stream"] is not None:
+                group["stream"].close()
+            done.append([*group["key"], group["rows"], group["size"], group["hash"].hexdigest(), group["stored"],
+                         group["staged"]])
+
+        def differs(column, last):
+            """Whether each row's value differs from the one before it; nulls are equal."""
+            out = np.empty(len(column), bool)
+            out[0] = column[0].as_py() != last
+            now, before = column.slice(1), column.slice(0, len(column) - 1)
+            unlike = pc.fill_null(pc.not_equal(now, before), False)
+            out[1:] = pc.or_(unlike, pc.xor(now.is_null(), before.is_null())).to_numpy(zero_copy_only=False)
+            return out
+
+        def flush(schema):
+            fields = [(schema.field(i).name, schema.field(i).type) for i in range(n_keys)]
+            fields += [("rows", pa.int64()), ("size_bytes", pa.int64()), ("md5", pa.string()),
+                       ("stored_name", pa.string()), ("staged", pa.string())]
+            columns = [pa.array(values, kind) for values, (_, kind) in zip(zip(*done), fields)]
+            done.clear()
+            return pa.RecordBatch.from_arrays(columns, names=[name for name, _ in fields])
+
+        schema = mark = None
         for batch in batches:
-            if out_schema is None:
-                out_schema = [batch.schema.field(i) for i in range(n_keys)]
-                out_schema = [pa.field(f.name, f.type) for f in out_schema]
-            keys = [batch.column(i).to_pylist() for i in range(n_keys)]
-            payloads = batch.column(n_keys).to_pylist()
-            marks = batch.column(n_keys + 1).to_pylist() if has_distinct else None
-            for r in range(batch.num_rows):
-                key = tuple(k[r] for k in keys)
-                if not state["open"] or key != state["key"]:
+            if not batch.num_rows:
+                continue
+            schema, payload = batch.schema, batch.column(n_keys)
+            begins = np.zeros(batch.num_rows, bool)
+            for i in range(n_keys):
+                begins |= differs(batch.column(i), group["key"][i] if group else None)
+            begins[0] |= group is None
+            used = begins
+            if skip_repeats:
+                marks = batch.column(n_keys + 1) if has_distinct else payload
+                used = begins | differs(marks, mark)
+                mark = marks[-1].as_py()
+                if not used.all():
+                    payload = payload.filter(pa.array(used))
+            else:
+                used = np.ones(batch.num_rows, bool)
+            if not len(payload):
+                continue
+            _, places, data = payload.buffers()
+            places = np.frombuffer(places, np.int32)[payload.offset:payload.offset + len(payload) + 1]
+            firsts = np.flatnonzero(begins[used])  # rows that begin a group are always used
+            starts = dict(zip(firsts.tolist(), np.flatnonzero(begins).tolist()))
+            edges = sorted({0, *starts, len(payload)})
+            for lo, hi in zip(edges, edges[1:]):
+                if lo in starts:
                     finish()
-                    start(key)
-                data = payloads[r]
-                data = b"" if data is None else bytes(data)
-                mark = (marks[r],) if has_distinct else data
-                if skip_repeats and state["prev"] is not None and mark == state["prev"]:
-                    continue
-                state["prev"] = mark
-                state["rows"] += 1
-                emit(data)
-                emit(row_terminator)
-            if len(md5_col) >= 4096:
-                yield flush()
+                    start([batch.column(i)[starts[lo]].as_py() for i in range(n_keys)])
+                group["rows"] += hi - lo
+                if places[hi] > places[lo]:
+                    emit(memoryview(data)[places[lo]:places[hi]])
+            if len(done) >= 4096:
+                yield flush(schema)
         finish()
-        if md5_col:
-            yield flush()
+        if done:
+            yield flush(schema)
 
     return run
 
 
-def _prepare(df: DataFrame, keys: Sequence[str], order: Sequence, payload: Column | str,
-             partition_by: Column | None, num_partitions: int | None,
-             clustered: bool, presorted: bool, distinct_on: Column | str | None = None) -> DataFrame:
-    payload_col = F.col(payload) if isinstance(payload, str) else payload
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    order_names = [f"__order{i}" for i in range(len(order_cols))]
-    extra = []
-    if distinct_on is not None:
-        extra = [(F.col(distinct_on) if isinstance(distinct_on, str) else distinct_on).alias("__distinct")]
-    placement = [partition_by.alias("__part")] if partition_by is not None else []
-    data = df.select(*[F.col(k) for k in keys],
-                     *[c.alias(n) for c, n in zip(order_cols, order_names)],
-                     payload_col.cast("binary").alias("__payload"), *extra, *placement)
-    if partition_by is not None:
-        data = data.repartitionById(num_partitions, "__part").drop("__part")
-    elif not clustered and not presorted:
-        data = (data.repartition(num_partitions, *keys) if num_partitions
-                else data.repartition(*keys))
-    if not presorted:
-        data = data.sortWithinPartitions(*keys, *order_names)
-    return data.select(*keys, "__payload", *(["__distinct"] if extra else []))
-
+def _prepare(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], payload: Column | str,
+             row_terminator: bytes, num_partitions: int | None, presorted: bool,
+             distinct_on: str | None) -> DataFrame:
+    """Keys, payload and, if asked for, the column whose repeats are skipped, in the order to write.
 
-def stream_digest(df: DataFrame, keys: Sequence[str], order: Sequence, payload: Column | str, *,
+    What is computed from other columns is computed after the shuffle, so contents move once.
+    """
+    data = df
+    if not presorted:
+        data = data.repartition(num_partitions, *keys) if num_partitions else data.repartition(*keys)
+        names = [o if isinstance(o, str) else f"__order{i}" for i, o in enumerate(order)]
+        data = data.withColumns({n: o for n, o in zip(names, order) if not isinstance(o, str)})
+        data = data.sortWithinPartitions(*keys, *names)
+    body = F.coalesce((F.col(payload) if isinstance(payload, str) else payload).cast("binary"), F.lit(b""))
+    if row_terminator:
+        body = F.concat(body, F.lit(row_terminator))
+    mark = [F.col(distinct_on).alias("__distinct")] if distinct_on is not None else []
+    return data.select(*keys, body.alias("__payload"), *mark)
+
+
+def stream_digest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], payload: Column | str, *,
                   skip_repeats: bool = False, file_terminator: bytes = b"",
-                  row_terminator: bytes = b"", partition_by: Column | None = None,
-                  num_partitions: int | None = None, clustered: bool = False,
-                  presorted: bool = False, distinct_on: Column | str | None = None) -> DataFrame:
+                  row_terminator: bytes = b"", distinct_on: str | None = None) -> DataFrame:
     """Per group of ``keys``: rows used, byte size and md5 of the ordered concatenation.
 
     Rows are concatenated in ``order`` (ties broken arbitrarily, so make the order
@@ -236,16 +246,52 @@ def stream_digest(df: DataFrame, keys: Sequence[str], order: Sequence, payload:
     payloads in order. ``distinct_on`` compares that column instead of the
     payload (ordering by it first makes it a distinct-by-column). ``file_terminator``
     ends every group, ``row_terminator`` every row. Lazy: nothing runs until an action.
+    Each group is sorted by one task; use :func:`digest_slices` where groups may be large.
     """
-    data = _prepare(df, keys, order, payload, partition_by, num_partitions, clustered, presorted,
-                    distinct_on)
+    data = _prepare(df, keys, order, payload, row_terminator, None, False, distinct_on)
     fn = _group_writer(len(keys), skip_repeats=skip_repeats or distinct_on is not None,
-                       file_terminator=file_terminator,
-                       row_terminator=row_terminator, staging_root=None, target_root=None,
-                       never_overwrite=False, name_key=0, max_name_bytes=MAX_NAME_BYTES,
-                       has_distinct=distinct_on is not None)
-    out = data.mapInArrow(fn, _output_schema(df, keys))
-    return out.drop("stored_name", "staged")
+                       has_distinct=distinct_on is not None, file_terminator=file_terminator)
+    return data.mapInArrow(fn, _output_schema(df, keys)).drop("stored_name", "staged")
+
+
+def digest_slices(df: DataFrame, name: str, payload: Column | str, order: Sequence[Column | str], *,
+                  distinct_on: str | None = None, file_terminator: bytes = b"",
+                  row_terminator: bytes = b"") -> DataFrame:
+    """As :func:`stream_digest` with the key ``name``, for rows that carry ``slice`` and ``whole``.
+
+    Groups of one slice are hashed as they stream by. The slices of cut groups are written to
+    a scratch folder under the shared folder, hashed in order, and removed. Runs when
+    called; the result is read back from a table.
+    """
+    spark = df.sparkSession
+    scratch, keys = new_work_dir(spark, "digest"), [name, "slice", "whole"]
+    mark = None if isinstance(payload, str) and distinct_on == payload else distinct_on
+    fn = _group_writer(len(keys), skip_repeats=distinct_on is not None, has_distinct=mark is not None,
+                       file_terminator=file_terminator, staging_root=scratch, whole_key=2)
+    filesystem, root = _fs(scratch)
+    filesystem.create_dir(root, recursive=True)
+    try:
+        manifest = _store(_prepare(df, keys, order, payload, row_terminator, None, False, mark)
+                          .mapInArrow(fn, _output_schema(df, keys)))
+        return _join_slices(manifest, keys, scratch, file_terminator, write=False).drop(
+            "slice", "whole", "stored_name", "staged")
+    finally:
+        filesystem.delete_dir(root)
+
+
+def _store(manifest: DataFrame) -> DataFrame:
+    """Write a manifest with Spark's committer, so only rows of successful attempts survive."""
+    path = new_work_dir(manifest.sparkSession, "manifest")
+    manifest.write.parquet(path)
+    return manifest.sparkSession.read.schema(manifest.schema).parquet(path)
+
+
+def _join_slices(manifest: DataFrame, keys: Sequence[str], staging: str, file_terminator: bytes,
+                 write: bool) -> DataFrame:
+    """The manifest with one row per group: slices of cut groups are joined in order."""
+    cut = manifest.where(~F.col("whole")).repartition(keys[0]).sortWithinPartitions(keys[0], "slice")
+    fn = _assemble_fn(len(keys), keys.index("slice"), staging, file_terminator, write)
+    return manifest.where("whole").unionByName(_store(cut.mapInArrow(fn, manifest.schema)))
 
 
 def _fs(uri: str):
@@ -253,8 +299,11 @@ def _fs(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def _assemble_fn(n_keys: int, name_key: int, slice_key: int, staging_root: str, file_terminator: bytes):
-    """Concatenate the slice files of each cut group, in slice order, into one staged file."""
+def _assemble_fn(n_keys: int, slice_key: int, staging_root: str, file_terminator: bytes, write: bool):
+    """Concatenate the slice files of each cut group, in slice order, into one staged file.
+
+    With ``write`` off the slices are only hashed.
+    """
 
     def run(batches):
         import hashlib
@@ -269,13 +318,18 @@ def _assemble_fn(n_keys: int, name_key: int, slice_key: int, staging_root: str,
         out = {"cols": None, "rows": []}
         current = {"name": None}
 
+        def emit(data):
+            current["hash"].update(data)
+            current["size"] += len(data)
+            if write:
+                current["stream"].write(data)
+
         def close():
             if current["name"] is None:
                 return
-            current["stream"].write(file_terminator)
-            current["hash"].update(file_terminator)
-            current["size"] += len(file_terminator)
-            current["stream"].close()
+            emit(file_terminator)
+            if write:
+                current["stream"].close()
             out["rows"].append(current["key"][:slice_key] + [0, True] + current["key"][slice_key + 2:]
                                + [current["rows"], current["size"], current["hash"].hexdigest(),
                                   current["stored"], current["staged"]])
@@ -290,21 +344,19 @@ def _assemble_fn(n_keys: int, name_key: int, slice_key: int, staging_root: str,
                 row = [c[r] for c in cols]
                 key = row[:n_keys]
                 rows, staged_seg, stored = row[n_keys], row[n_keys + 4], row[n_keys + 3]
-                if key[name_key] != current["name"]:
+                if key[0] != current["name"]:
                     close()
                     seq += 1
                     staged = f"{task_dir}/{seq}"
-                    current.update(name=key[name_key], key=key, rows=0, size=0, hash=hashlib.md5(),
-                                   stored=stored, staged=staged,
-                                   stream=filesystem.open_output_stream(staged, compression=None))
+                    current.update(name=key[0], key=key, rows=0, size=0, hash=hashlib.md5(), stored=stored,
+                                   staged=staged,
+                                   stream=filesystem.open_output_stream(staged, compression=None) if write else None)
                 with filesystem.open_input_stream(staged_seg, compression=None) as src:
                     while True:
                         block = src.read(1 << 20)
                         if not block:
                             break
-                        current["stream"].write(block)
-                        current["hash"].update(block)
-                        current["size"] += len(block)
+                        emit(block)
                 current["rows"] += rows
         close()
         if out["rows"]:
@@ -328,11 +380,12 @@ def _commit_fn(target_root: str, replace: bool):
             seen += batch.num_rows
             staged_list = batch.column(0).to_pylist()
             names = batch.column(1).to_pylist()
-            for staged, name in zip(staged_list, names):
+            for staged, name, size in zip(staged_list, names, batch.column(2).to_pylist()):
                 target = f"{target_path}/{name}"
-                target_there = filesystem.get_file_info(target).type != pafs.FileType.NotFound
+                there = filesystem.get_file_info(target)
+                target_there = there.type != pafs.FileType.NotFound
                 if filesystem.get_file_info(staged).type == pafs.FileType.NotFound:
-                    if not target_there:
+                    if not target_there or there.size != size:
                         raise FileNotFoundError(f"staged file lost before commit: {staged}")
                     moved += 1  # an earlier attempt of this task already moved it
                     continue
@@ -358,9 +411,8 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
                       skip_repeats: bool = False, file_terminator: bytes = b"",
                       row_terminator: bytes = b"", folder_exists: str = "error",
                       file_exists: str = "error", publish_success: bool = True,
-                      partition_by: Column | None = None, num_partitions: int | None = None,
-                      clustered: bool = False, presorted: bool = False,
-                      distinct_on: Column | str | None = None,
+                      publish_by: str | None = None, num_partitions: int | None = None,
+                      presorted: bool = False, distinct_on: str | None = None,
                       folder: str | None = None, keep_prefix: str | None = None,
                       sliced: bool = False) -> DataFrame:
     """Write one file ``<out_dir>/<name>`` per distinct value of column ``name``.
@@ -375,10 +427,9 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
     overwrites a file (checked when a task opens it and again at commit);
     'replace' swaps the old file for the new one at commit.
 
-    ``partition_by`` places rows with ``repartitionById`` (an INT column giving
-    the partition, with ``num_partitions`` partitions); otherwise rows are
-    hash-partitioned by the keys unless ``clustered`` or ``presorted`` says the
-    caller already did so. ``distinct_on`` skips a row whose value of that
+    Rows are hash-partitioned by the keys unless ``presorted`` says the caller already
+    placed and sorted them. ``publish_by`` names an INT key column giving the partition that
+    moves a finished file into place. ``distinct_on`` skips a row whose value of that
     column equals the previous row's in the same file (copies, sorted together).
     ``folder`` names a key column whose value becomes a subfolder: the file is
     ``<out_dir>/<folder>/<name>``. ``keep_prefix`` names a key column holding a
@@ -393,7 +444,6 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
     Returns the manifest: key columns, ``rows``, ``size_bytes``, ``md5`` and
     ``stored_name``, read back from a table under the shared folder.
     """
-    spark = df.sparkSession
     filesystem, root = _fs(out_dir)
     from pyarrow import fs as pafs
     existed = filesystem.get_file_info(root).type != pafs.FileType.NotFound
@@ -415,35 +465,24 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
         keys.append(keep_prefix)
     if sliced:
         keys = [k for k in keys if k not in ("slice", "whole")] + ["slice", "whole"]
-        clustered = presorted = False
-    data = _prepare(df, keys, order, payload, partition_by, num_partitions, clustered, presorted,
-                    distinct_on)
+    mark = None if isinstance(payload, str) and distinct_on == payload else distinct_on
+    data = _prepare(df, keys, order, payload, row_terminator, num_partitions, presorted, mark)
     fn = _group_writer(len(keys), skip_repeats=skip_repeats or distinct_on is not None,
-                       file_terminator=file_terminator,
-                       row_terminator=row_terminator, staging_root=staging_uri,
+                       has_distinct=mark is not None, file_terminator=file_terminator, staging_root=staging_uri,
                        target_root=out_dir, never_overwrite=(file_exists == "error"),
-                       name_key=0, max_name_bytes=MAX_NAME_BYTES,
-                       has_distinct=distinct_on is not None,
                        folder_key=None if folder is None else keys.index(folder),
                        prefix_key=None if keep_prefix is None else keys.index(keep_prefix),
                        whole_key=keys.index("whole") if sliced else None)
-    manifest_dir = new_work_dir(spark, "manifest")
     failed = True
     try:
-        data.mapInArrow(fn, _output_schema(df, keys)).write.parquet(manifest_dir)
-        manifest = spark.read.parquet(manifest_dir)
+        manifest = _store(data.mapInArrow(fn, _output_schema(df, keys)))
         if sliced:
-            cut = manifest.where(~F.col("whole"))
-            if cut.limit(1).count():
-                assembled_dir = new_work_dir(spark, "manifest-assembled")
-                (cut.repartition(keys[0]).sortWithinPartitions(keys[0], "slice")
-                 .mapInArrow(_assemble_fn(len(keys), 0, keys.index("slice"), staging_uri, file_terminator),
-                             manifest.schema)
-                 .write.parquet(assembled_dir))
-                manifest_dir = [manifest_dir, assembled_dir]
-                manifest = (manifest.where(F.col("whole"))
-                            .unionByName(spark.read.parquet(assembled_dir)))
-        moved, expected = (manifest.select("staged", "stored_name")
+            manifest = _join_slices(manifest, keys, staging_uri, file_terminator, write=True).drop("slice", "whole")
+        moves = manifest
+        if publish_by is not None:
+            last = manifest.agg(F.max(publish_by)).first()[0] or 0
+            moves = manifest.repartitionById(last + 1, publish_by)
+        moved, expected = (moves.select("staged", "stored_name", "size_bytes")
                            .mapInArrow(_commit_fn(out_dir, file_exists == "replace"), "moved long, seen long")
                            .agg(F.sum("moved"), F.sum("seen")).first())
         if (moved or 0) != (expected or 0):
@@ -460,7 +499,4 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
                 filesystem.delete_dir(temp_root)
         if failed and not existed:
             filesystem.delete_dir(root)  # created by this call and holds only its own files
-    result = spark.read.parquet(*manifest_dir) if isinstance(manifest_dir, list) else spark.read.parquet(manifest_dir)
-    if sliced:
-        result = result.where(F.col("whole")).drop("slice", "whole")
-    return result.drop("staged")
+    return manifest.drop("staged")

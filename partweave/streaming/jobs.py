@@ -35,7 +35,7 @@ from partweave.operators.files import with_file_name, with_parse
 from partweave.operators import skew
 from partweave.operators.merge import BY_PART_ORDER
 from partweave.session import new_work_dir, path_exists
-from partweave.sinks.named_files import stored_name_fn, stream_digest, write_named_files
+from partweave.sinks.named_files import digest_slices, stored_name_fn, write_named_files
 from partweave.sources.tables import read_table
 
 # Buckets of the state logs; a batch reads only the buckets it touches.
@@ -231,7 +231,7 @@ def merge_parts_batch(state_dir: str, out_dir: str, slice_bytes: int | None = No
                                          keys=["out_name", "chunk"], distinct_on="part",
                                          file_terminator=b"\n", folder_exists="ok",
                                          file_exists="replace", publish_success=False,
-                                         sliced=bounds is not None)
+                                         sliced=True)
             (manifest.select(F.col("out_name").alias("file_name"), "chunk",
                              F.col("rows").alias("part_count"), "size_bytes", "md5")
              .write.mode("overwrite").parquet(f"{results}/epoch={epoch_id}"))
@@ -327,7 +327,7 @@ def split_by_key_batch(state_dir: str, out_dir: str, slice_records: int | None =
             write_named_files(data, out_dir, "k", "body", ["record_id"], keys=["k", "size_before"],
                               row_terminator=b"\n", folder_exists="ok", file_exists="replace",
                               publish_success=False, keep_prefix="size_before",
-                              sliced=bounds is not None)
+                              sliced=True)
         finally:
             recs.unpersist()
 
@@ -345,10 +345,13 @@ def start_split_by_key(records: DataFrame, out_dir: str, state_dir: str, checkpo
 
 
 def split_by_key_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Per safe key: record_count, size_bytes and lines_md5 (md5 of its sorted lines)."""
+    """Per safe key: record_count, size_bytes and lines_md5 (md5 of its sorted lines). Runs when called."""
     lines = (spark.read.parquet(f"{state_dir}/records")
              .where(F.col("reason").isNull() & F.col("body").isNotNull()))
-    digest = stream_digest(lines, ["k"], ["body"], "body", row_terminator=b"\n")
+    body = F.col("body").cast("binary")
+    bounds = skew.plan_text_slices(lines.select("k", body.alias("body"), (F.length(body) + 1).alias("size")),
+                                   "k", "body", "size")
+    digest = digest_slices(skew.assign_slices(lines, bounds, "k", body), "k", "body", ["body"], row_terminator=b"\n")
     return digest.select("k", F.col("rows").alias("record_count"), "size_bytes",
                          F.col("md5").alias("lines_md5"))
 

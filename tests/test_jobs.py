@@ -209,3 +209,15 @@ def test_partition_hint_stays_out_of_the_session(spark, sf0001):
     before = spark.conf.get("spark.sql.files.minPartitionNum", None)
     assert scan_min_partitions(spark, sf0001, 7).count() > 0
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) == before
+
+
+def test_utf16_merges_cut_a_heavy_key_and_write_the_same_bytes(spark, scratch):
+    # made-up files: most share the key of their folder
+    rows = [(f"/in/big/9_{p}.txt/{i:02d}_{p}.txt", f"{p}{i}-", 4) for i in range(30) for p in "abc"] + [("/in/1_a.txt", "x", 1)]
+    files = spark.createDataFrame(rows, "path string, content string, size_bytes long")
+    columns = ["file_name", "rows", "size_bytes", "md5"]
+    whole = jobs.merge_utf16(files, os.path.join(scratch, "w")).select(columns).collect()
+    cut = jobs.merge_utf16(files, os.path.join(scratch, "c"), slice_bytes=40).select(columns).collect()
+    assert sorted(cut) == sorted(whole) and max(r["rows"] for r in cut) > 10
+    both = jobs.merge_two_sinks(files, os.path.join(scratch, "u8"), os.path.join(scratch, "u16"), slice_bytes=40)
+    assert {(r["utf16_name"], r["utf16_md5"]) for r in both.collect()} == {(r["file_name"], r["md5"]) for r in whole}

@@ -8,7 +8,9 @@ import re
 
 import pytest
 
+from partweave.operators import merge
 from partweave.plans import queries
+from partweave.sinks import named_files
 
 
 def plan_of(df) -> str:
@@ -22,11 +24,14 @@ def exchanges(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.M))
 
 
-def test_part_order_merge_is_one_shuffle_one_sort_and_the_stream(spark, sf001):
-    plan = plan_of(queries.concat_by_part(spark, sf001))
-    assert exchanges(plan) == 1
-    assert "MapInArrow" in plan
-    assert "Aggregate" not in plan  # winners come from the sorted stream, not an aggregation
+def test_part_order_merge_shuffles_contents_once_and_sorts_them_once(spark, sf001):
+    rows, order, mark = merge.sliced_merge_rows(spark.read.parquet(f"{sf001}/part_files.parquet"), "by_part")
+    plan = plan_of(named_files._prepare(rows, ["chunk", "slice", "whole"], order, "content", b"", None, False, mark))
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    assert sum("content" in columns for columns in shuffled) == 1
+    held = re.findall(r"(\w+)\nInput \[\d+\]: \[[^\]]*content[^\]]*\]", plan)
+    assert held.count("Sort") == 1
+    assert not any("Aggregate" in step for step in held)  # winners come from the sorted stream
 
 
 def test_counts_use_hash_aggregation_with_map_side_combine(spark, sf001):
