@@ -22,7 +22,6 @@ from partweave.llm.scratch import row_key, stored
 OPENING_BYTES, GROWTH = 48, 64
 
 
-
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``key``, ``group`` (the largest key) and ``size`` of each row that has exact copies."""
     body = F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8")

@@ -29,13 +29,9 @@ from partweave.llm.workers import ship_package
 
 #: Pieces that are packed together.
 GROUP_PIECES = 50_000
-PIECES = 50_000
-#: Word pieces a task remembers before it starts afresh; about 160 MB of Python objects.
-REMEMBERED_PIECES = 800_000
-
+#: Columns of a piece after its text's id.
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
-
 #: How byte-level vocabularies split a text before merging bytes.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
