@@ -26,7 +26,7 @@ import sys
 
 from partweave.plans import jobs
 from partweave.session import build_session
-from partweave.sources.files import read_text_lines, read_whole_files
+from partweave.sources.files import read_lines, read_whole_files
 
 USAGE = __doc__
 
@@ -78,7 +78,7 @@ def main(argv: list[str] | None = None) -> int:
     spec = _spec(command, rest) if command.startswith("generate-") else None
     spark = build_session(f"partweave {command}")
     if command == "word-chars":
-        jobs.frequent_word_chars_job(read_text_lines(spark, rest[0]), threshold)
+        jobs.frequent_word_chars_job(read_lines(spark, rest[0]), threshold, dedup=False)
         return 0
     if command == "split-by-key":
         manifest = jobs.split_by_key(spark.read.parquet(rest[0]), rest[1], rest[2])

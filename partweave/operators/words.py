@@ -57,9 +57,10 @@ def char_count(words: DataFrame, unit: str = "code_point") -> DataFrame:
             .groupBy("ch").agg(F.count("*").alias("n")))
 
 
-def frequent_word_chars(lines: DataFrame, threshold: int, unit: str = "code_point") -> DataFrame:
+def frequent_word_chars(lines: DataFrame, threshold: int, unit: str = "code_point",
+                        dedup: bool = True) -> DataFrame:
     """Character histogram of the words seen at least ``threshold`` times."""
-    return char_count(filter_min_count(word_count(lines), threshold), unit)
+    return char_count(filter_min_count(word_count(lines, dedup), threshold), unit)
 
 
 def count_report(char_counts: DataFrame, key: str = "ch") -> DataFrame:

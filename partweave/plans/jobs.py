@@ -258,16 +258,17 @@ def generate_label_parts(specs: DataFrame, out_dir: str) -> DataFrame:
     return manifest.select("spec_id", "file_name", "size_bytes", "md5")
 
 
-def frequent_word_chars_job(lines: DataFrame, threshold) -> DataFrame:
+def frequent_word_chars_job(lines: DataFrame, threshold, dedup: bool = True) -> DataFrame:
     """Count characters of words seen at least ``threshold`` times and print the report.
 
     ``threshold`` must be an integer (a bool or a string is an error). Returns
-    the character counts (ch, n); the one-line report is printed.
+    the character counts (ch, n); the one-line report is printed. ``dedup`` drops
+    copies of a (path, line_no); lines scanned from files have none.
     """
     if isinstance(threshold, bool) or not isinstance(threshold, int):
         raise TypeError(f"threshold must be an integer: {threshold!r}")
     ensure_checkpoint_dir(lines.sparkSession)
-    counts = frequent_word_chars(lines, threshold).checkpoint()  # counted once for report and result
+    counts = frequent_word_chars(lines, threshold, dedup=dedup).checkpoint()  # counted once for report and result
     print(count_report(counts).first()["report"])
     return counts
 

@@ -13,7 +13,8 @@ either. Behaviour worth knowing:
 - A glob is applied with ``pathGlobFilter`` on a folder listing; a glob that
   matches nothing is an error, as it is for Hadoop readers.
 
-Each file is read as one value, so a single file must stay below 2 GB.
+These scans read each file as one value, so a single file must stay below 2 GB;
+:func:`read_lines` splits files of any size.
 """
 
 from __future__ import annotations
@@ -109,6 +110,11 @@ def read_text_lines(spark: SparkSession, path: str, *, glob: str | None = None)
         "path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all files under ``path``, unnumbered: line. Large files are read by many tasks."""
+    return spark.read.text(path).select(F.make_valid_utf8("value").alias("line"))
+
+
 @contextlib.contextmanager
 def scan_hint(spark: SparkSession, min_partitions: int | None):
     """Ask file scans run inside the block for at least ``min_partitions`` splits.

@@ -68,3 +68,13 @@ def test_merges_run_without_any_spark_setting():
     assert done.returncode == 0, done.stderr[-2000:]
     with open(os.path.join(root, "out", "1"), "rb") as fh:
         assert fh.read() == b"1_a.txt1_b.txt\n"
+
+
+def test_word_chars_command_reads_every_line_of_a_folder():
+    root = tempfile.mkdtemp(prefix="partweave-cli-")
+    for name, data in {"a.txt": b"ab ab\r\nab c\rcb", "b.txt": b"c\nc \xff\xff\n"}.items():
+        with open(os.path.join(root, name), "wb") as fh:
+            fh.write(data)
+    done = run("word-chars", root, "3")
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "[(a,1), (b,1), (c,1)]" in done.stdout
