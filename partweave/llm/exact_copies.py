@@ -16,17 +16,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partweave.llm.scratch import row_key, stored
+from partweave.llm.scratch import numbered, stored
 
 #: Bytes in the opening digit, and how many times longer each digit is than the one before.
 OPENING_BYTES, GROWTH = 48, 64
 
 
-def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``key``, ``group`` (the largest key) and ``size`` of each row that has exact copies."""
-    body = F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8")
+def copy_groups(rows: DataFrame, text_col: str = "text") -> DataFrame:
+    """``key``, ``group`` (the largest key) and ``size`` of each row of ``numbered`` documents that has exact copies."""
+    body = F.encode(F.coalesce(F.col("row")[text_col], F.lit("")), "UTF-8")
     length = OPENING_BYTES
-    rows = docs.select(row_key(id_col).alias("key"), F.length(body).alias("within"), body.alias("rest"))
+    rows = rows.select("key", F.length(body).alias("within"), body.alias("rest"))
     groups = None
     while True:
         rows = rows.select("key", "within", F.substring("rest", 1, length).alias("digit"),
@@ -49,19 +49,21 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Returns the columns ``carry`` (default: the id), then ``keep_id`` (the id of the copy
     that stays), ``group_size`` and ``kept``. The row with the largest id stays. A null
     text counts as empty, null ids count as smallest, and of rows that repeat the largest
-    id exactly one stays. ``docs`` must come from stored files.
+    id exactly one stays.
     """
-    groups = copy_groups(docs, id_col, text_col)
+    carry = carry or [id_col]
+    rows = numbered(docs, id_col, list(dict.fromkeys([*carry, text_col])))
+    groups = copy_groups(rows, text_col)
     stays = F.coalesce("group", "key")
-    return (docs.select(row_key(id_col).alias("key"), F.struct(*(carry or [id_col])).alias("row"))
+    return (rows.select("key", *[F.col("row")[c].alias(f"carry_{i}") for i, c in enumerate(carry)])
             .join(groups, "key", "left")
-            .select("row.*", stays["id"].cast(docs.schema[id_col].dataType).alias("keep_id"),
+            .select(*[F.col(f"carry_{i}").alias(c) for i, c in enumerate(carry)], stays["id"].cast(docs.schema[id_col].dataType).alias("keep_id"),
                     F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
                     (stays == F.col("key")).alias("kept")))
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without exact copies: of each group the row that mark_copies keeps."""
-    dropped = copy_groups(docs, id_col, text_col).where("key != group").select("key")
-    rows = docs.select(row_key(id_col).alias("key"), F.struct("*").alias("row"))
+    rows = numbered(docs, id_col)
+    dropped = copy_groups(rows, text_col).where("key != group").select("key")
     return rows.join(dropped, "key", "left_anti").select("row.*")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partweave.llm.connected import component_roots
-from partweave.llm.scratch import row_key, stored
+from partweave.llm.scratch import numbered, row_key, stored
 from partweave.llm.workers import ship_package
 
 HASH_SEED = 42
@@ -56,8 +56,8 @@ def fingerprints_of(texts: list[str], shingle: int) -> np.ndarray:
     return out
 
 
-def add_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
-    """(key, fp): every row's key and the fingerprint of its text as a signed 64-bit number.
+def add_fingerprints(rows: DataFrame, shingle: int) -> DataFrame:
+    """(key, fp): the key of every row (key, text) and the fingerprint of its text as a signed 64-bit number.
 
     Keys sort by id, rows without one last, then by position (see ``row_key``).
     """
@@ -66,9 +66,8 @@ def add_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int)
             fps = fingerprints_of(batch.pop("text").tolist(), shingle)
             yield batch.assign(fp=fps.view(np.int64))
 
-    ship_package(docs.sparkSession)
-    key = row_key(id_col)
-    return (docs.select(key["id"].alias("id"), key["at"].alias("at"), F.coalesce(text_col, F.lit("")).alias("text"))
+    ship_package(rows.sparkSession)
+    return (rows.select("key.id", "key.at", F.coalesce("text", F.lit("")).alias("text"))
             .mapInPandas(fingerprint, "id long, at long, fp long")
             .select(F.struct(F.col("id").isNull().alias("no_id"), "id", "at").alias("key"), "fp"))
 
@@ -156,11 +155,11 @@ def near_links(fps: DataFrame, most_bits: int) -> DataFrame:
     return work.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(link, "a long, b long")
 
 
-def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, most_bits: int) -> DataFrame:
-    """(key, fp, first): each row's key and fingerprint, and the smallest key its links reach."""
+def _grouped(rows: DataFrame, shingle: int, most_bits: int) -> DataFrame:
+    """(key, fp, first): the key and fingerprint of each row (key, text), and the smallest key its links reach."""
     if not 0 <= most_bits < BLOCKS:
         raise ValueError(f"most_bits must be from 0 to {BLOCKS - 1}")
-    rows = stored(add_fingerprints(docs, id_col, text_col, shingle), "fingerprints")
+    rows = stored(add_fingerprints(rows, shingle), "fingerprints")
     distinct = rows.groupBy("fp").agg(F.min("key").alias("first"))
     roots = component_roots(near_links(distinct, most_bits))
     named = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
@@ -177,10 +176,11 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ``BLOCKS - 1``), and a group is all that links reach; ``component_id`` is its
     smallest id, or null if none has an id. A text with fewer words than a shingle counts as one shingle, and
     texts without words, null ones included, have fingerprint zero. Repeated rows each
-    give a row; other columns are ignored. ``docs`` must come from stored files.
+    give a row; other columns are ignored.
     """
     kind = docs.schema[id_col].dataType
-    return _grouped(docs, id_col, text_col, shingle, most_bits).select(
+    rows = docs.select(row_key(id_col).alias("key"), F.col(text_col).alias("text"))
+    return _grouped(rows, shingle, most_bits).select(
         F.col("key.id").cast(kind).alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         F.col("first.id").cast(kind).alias("component_id"))
 
@@ -188,6 +188,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                      most_bits: int = 3) -> DataFrame:
     """``docs`` with exactly one row of each group of near copies: that with the smallest id."""
-    dropped = _grouped(docs, id_col, text_col, shingle, most_bits).where("key != first").select("key.at")
-    rows = docs.select(F.monotonically_increasing_id().alias("at"), F.struct("*").alias("row"))
-    return rows.join(dropped, "at", "left_anti").select("row.*")
+    rows = numbered(docs, id_col)
+    texts = rows.select("key", F.col("row")[text_col].alias("text"))
+    dropped = _grouped(texts, shingle, most_bits).where("key != first").select("key.at")
+    return rows.select("key.at", "row").join(dropped, "at", "left_anti").select("row.*")

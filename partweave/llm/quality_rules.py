@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from partweave.llm.scratch import row_key, stored
+from partweave.llm.scratch import numbered, row_key, stored
 
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
@@ -131,10 +131,17 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     ``labels`` names texts by the same id and has 1 for good ones; other labels and ids without a
     text are ignored, and an id that repeats with different labels counts as junk. A null
-    stratum is a stratum of its own. ``docs`` must come from stored files.
+    stratum is a stratum of its own.
     """
-    keep = [row_key(id_col).alias("key"), F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum")]
-    measured = stored(measure(docs, text_col, keep).withColumn("base_failed", base_failed()), "measures")
+    rows = docs.select(row_key(id_col).alias("key"), F.col(text_col).alias("text"), F.col(stratum_col).alias("stratum"))
+    judged = _judge(rows, labels, id_col, label_col, **limits)
+    return judged.select("key", F.col("key.id").cast(docs.schema[id_col].dataType).alias(id_col), *judged.columns[1:])
+
+
+def _judge(rows: DataFrame, labels: DataFrame, id_col: str, label_col: str = "quality", **limits: float) -> DataFrame:
+    """What judge_quality says of each row (key, text, stratum), without the id."""
+    keep = ["key", F.coalesce(F.col("stratum").cast("string"), F.lit("")).alias("stratum")]
+    measured = stored(measure(rows, "text", keep).withColumn("base_failed", base_failed()), "measures")
     quality = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
                .groupBy(F.col(id_col).cast("long").alias("id")).agg((F.min(label_col) == 1).alias("good")))
     known = measured.where("NOT base_failed").withColumn("id", F.col("key.id")).join(quality, "id")
@@ -144,12 +151,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         fails = fails | F.coalesce(F.expr(value) >= F.col("cutoffs")[rule], F.lit(False))
     return (measured.join(cutoffs, "stratum", "left")
             .withColumn("kept", ~F.col("base_failed") & ~fails)
-            .select("key", F.col("key.id").cast(docs.schema[id_col].dataType).alias(id_col),
-                    *[c for c in measured.columns if c not in {"key", "stratum", "base_failed"}], "base_failed", "kept"))
+            .select("key", *[c for c in measured.columns if c not in {"key", "stratum", "base_failed"}], "base_failed", "kept"))
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_low_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     stratum_col: str = "lang", **options) -> DataFrame:
     """``docs`` without the rows that judge_quality rejects."""
-    rejected = judge_quality(docs, labels, id_col, **options).where("NOT kept").select("key")
-    rows = docs.select(row_key(id_col).alias("key"), F.struct("*").alias("row"))
+    rows = numbered(docs, id_col)
+    texts = rows.select("key", F.col("row")[text_col].alias("text"), F.col("row")[stratum_col].alias("stratum"))
+    rejected = _judge(texts, labels, id_col, **options).where("NOT kept").select("key")
     return rows.join(rejected, "key", "left_anti").select("row.*")

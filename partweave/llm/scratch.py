@@ -23,7 +23,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def row_key(id_col: str) -> Column:
     """(id, position): a key that tells rows apart even where ids repeat or are null.
 
-    The position is that of the row in its input partition, so the rows must come
-    from stored files, which every reading cuts in the same way.
+    It holds for one reading only: the position depends on how the input is cut into
+    partitions, which changes with the number of cores. See ``numbered`` for a lasting key.
     """
     return F.struct(F.col(id_col).cast("long").alias("id"), F.monotonically_increasing_id().alias("at"))
+
+
+def numbered(docs: DataFrame, id_col: str, columns: list[str] | None = None) -> DataFrame:
+    """(key, row): the rows of ``docs`` (or some of their columns), written once with their ``row_key``.
+
+    Whatever reads the result, in whatever job, finds the same key at the same row.
+    """
+    return stored(docs.select(row_key(id_col).alias("key"), F.struct(*(columns or ["*"])).alias("row")), "rows")

@@ -11,6 +11,8 @@ import xxhash
 from partweave.llm.connected import component_roots
 from partweave.llm.exact_copies import drop_copies, mark_copies
 from partweave.llm.near_copies import drop_near_copies, near_copy_groups
+from partweave.llm.quality_rules import drop_low_quality
+from partweave.session import session_conf
 
 
 def components(nodes, links):
@@ -97,3 +99,17 @@ def test_near_copies_of_odd_rows(odd_docs, no_docs):
     assert near_copy_groups(no_docs).count() == drop_near_copies(no_docs).count() == 0
     with pytest.raises(ValueError):
         near_copy_groups(odd_docs, most_bits=5)
+
+
+def test_rows_are_found_again_when_scans_are_cut_anew(spark, store):
+    texts = [f"text {i // 2} " + " ".join(f"w{i // 2}x{j}" for j in range(60 if i < 60 else 9)) for i in range(80)]
+    docs = store([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = store([], "doc_id long, quality int")
+    expected = {drop_copies: set(range(1, 80, 2)), drop_near_copies: set(range(0, 80, 2)),
+                lambda d: drop_low_quality(d, labels): set(range(60)),
+                lambda d: mark_copies(d).where("kept"): set(range(1, 80, 2))}
+    for drop, ids in expected.items():
+        with session_conf(spark, {"spark.sql.files.minPartitionNum": 1}):
+            left = drop(docs)
+        with session_conf(spark, {"spark.sql.files.minPartitionNum": 64, "spark.sql.files.openCostInBytes": 1}):
+            assert sorted(r.doc_id for r in left.collect()) == sorted(ids)
