@@ -4,7 +4,7 @@ A rule such as ``example.net/en/`` covers its host, all subdomains, and paths th
 start like its own; of the rules that fit, the longest decides. Addresses without a
 rule are judged by the terms they hold. An Aho-Corasick automaton finds all terms in
 one pass; a term counts where no letter touches it, so ``essex`` holds no ``sex``.
-One strict term rejects an address, and so do several different soft ones.
+One strict term rejects an address, and so do two different soft ones.
 """
 
 from __future__ import annotations
@@ -21,15 +21,21 @@ from pyspark.sql.types import StringType
 
 from partweave.llm.workers import ship_package
 
-#: Terms that mark an address as unwanted on their own: sites for adults and stolen software.
-STRICT_TERMS = ("bdsm", "camgirl", "camgirls", "creampie", "deepthroat", "fetish", "gangbang", "hentai", "keygen",
-                "milf", "milfs", "porn", "porno", "pornstar", "sexcam", "sexcams", "warez", "xxx", "xxxvideos")
-#: Terms that are harmless alone: adult themes, gambling, pills, loans and piracy.
-SOFT_TERMS = ("adult", "babes", "bet", "betting", "bingo", "casino", "cheap", "cialis", "crack", "dating", "erotic",
-              "escort", "escorts", "free", "girls", "hot", "jackpot", "loan", "loans", "naked", "nude", "payday",
-              "pills", "poker", "replica", "roulette", "sex", "sexy", "slots", "torrent", "viagra", "webcam")
+#: Terms that mark an address as unwanted on their own: sites for adults, gambling and stolen software.
+#: Each entry lists the forms of one term. Names that hold a term inside a longer word are listed whole.
+STRICT_TERMS = (
+    "bdsm", "camgirl camgirls", "casino casinos casinoonline onlinecasino onlinecasinos livecasino", "creampie creampies",
+    "deepthroat", "fetish", "gangbang", "hentai", "keygen keygens", "milf milfs", "porn porno pornos porns freeporn gayporn "
+    "pornhd pornhub pornsite pornsites pornstar pornstars porntube pornvideo pornvideos redporn youporn", "redtube xhamster xnxx xvideos",
+    "sexcam sexcams sexchat sexshop sextube sexvideo sexvideos freesex livesex", "sportsbook sportsbooks bet365 freebet freebets sportsbet",
+    "warez", "xxx xxxvideo xxxvideos")
+#: Terms that are harmless alone: adult themes, gambling, pills, loans and piracy. Luring words count as one term.
+SOFT_TERMS = (
+    "adult adults", "babe babes", "bet bets betting", "bingo", "buy cheap free hot", "cialis", "crack cracked cracks", "dating",
+    "erotic erotica", "escort escorts", "girl girls", "jackpot jackpots", "loan loans", "naked", "nude nudes", "payday",
+    "pill pills", "poker", "replica replicas", "roulette", "sex sexy", "slot slots", "torrent torrents", "viagra", "webcam webcams")
 #: Different soft terms that together reject an address.
-SOFT_HITS = 3
+SOFT_HITS = 2
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -55,17 +61,21 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
 def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
     finder = ahocorasick.Automaton()
     for terms, weight in ((soft, 0), (strict, 1)):
-        for term in terms:
-            finder.add_word(term, (term, weight))
+        for forms in terms:
+            for form in forms.split():
+                finder.add_word(form, (form, forms, weight))
     finder.make_automaton()
     return finder
 
 
 def term_hits(url: str, strict: tuple[str, ...], soft: tuple[str, ...]) -> tuple[int, int]:
-    """How many different strict and soft terms stand free of other letters in an address."""
+    """How many different strict and soft terms stand free of other letters in an address.
+
+    The forms of a term, parted by spaces, count once.
+    """
     text, found = unquote_plus(url).lower(), set()
-    for end, (term, weight) in _automaton(strict, soft).iter(text):
-        start = end - len(term) + 1
+    for end, (form, term, weight) in _automaton(strict, soft).iter(text):
+        start = end - len(form) + 1
         if not (text[start - 1:start].isalpha() if start else False) and not text[end + 1:end + 2].isalpha():
             found.add((term, weight))
     hits = sum(weight for _, weight in found)

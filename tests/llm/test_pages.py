@@ -11,7 +11,7 @@ import pytest
 
 from partweave.llm.page_layouts import practice_page
 from partweave.llm.page_text import PageReader, extract_main_text, main_texts, train_trees
-from partweave.llm.url_rules import SOFT_TERMS, STRICT_TERMS, judge_addresses, term_hits
+from partweave.llm.url_rules import SOFT_HITS, SOFT_TERMS, STRICT_TERMS, judge_addresses, term_hits
 from partweave.llm.web_archive import archive_report, assemble_captures, read_archives, write_archives
 
 #: Pages made up for the tests: empty, broken, and with text that looks like an archive record.
@@ -78,6 +78,31 @@ def test_terms_need_free_ends():
     assert term_hits("http://essex.com/Sex%20cam/xxx-x?a=SEX1", STRICT_TERMS, SOFT_TERMS) == (1, 1)
 
 
+#: Addresses labelled by hand for the tests; most are made up.
+UNWANTED = """m.casino-win.example.com/en/4033.html free-bets.example.com/en/5462 www.cheap-pills.example.com/de/6652 pornhub.com
+ www.youporn.com/watch/1 xvideos.com/tags best-casinos.example/bonus onlinecasino.example/de bet365.com/sports hot-girls.example/nude
+ buy-viagra.example/order payday-loans.example/apply free-slots.example/jackpot a.example/adult-dating torrents.example/photoshop-crack
+ sexy-webcams.example poker-bets.example escorts.example/erotic replica-watches.example/cheap livesex.example/room megasexcams.example
+ spam-farm.example.com/en/1 adult-x.example.net/es/2""".split()
+ORDINARY = """www.essex.ac.uk/study sussex.example/girls-school middlesex.example/loans-library alphabet.example/bets-and-odds-explained
+ news.example/2024/poker-champion shop.example/cheap-flights shop.example/hot-deals/free-shipping bank.example/student-loans
+ health.example/sex-education college.example/adult-education linux.example/download/torrent ford.example/escort-1998
+ pornic.example/tourisme casinoeats.example bethesda.example/games/free scrapbook.example/babe-ruth time.example/slot-booking
+ cracker.example/recipes hotel.example/free-cancellation analysis.example/loan-rates therapist.example/dating-advice
+ docs.example/webcam-driver pharmacy.example/pill-box college.example/free-adult-courses""".split()
+
+
+def test_labelled_addresses():
+    blocked = lambda url: (hits := term_hits(f"http://{url}", STRICT_TERMS, SOFT_TERMS))[0] > 0 or hits[1] >= SOFT_HITS
+    assert [u for u in UNWANTED if not blocked(u)] == [
+        "megasexcams.example", "spam-farm.example.com/en/1", "adult-x.example.net/es/2"]
+    assert [u for u in ORDINARY if blocked(u)] == ["college.example/free-adult-courses"]
+
+
+def test_forms_of_a_term_count_once():
+    assert term_hits("http://a.net/bet/bets/betting", STRICT_TERMS, SOFT_TERMS) == (0, 1)
+
+
 def new_folder() -> str:
     return os.path.join(tempfile.mkdtemp(prefix="partweave-llm-"), "archives")
 
