@@ -29,9 +29,13 @@ TREES, TREE_DEPTH = 16, 5
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
-#: Elements whose text is never shown as text.
-UNSHOWN = frozenset("audio canvas head iframe math noscript object script select style svg template textarea title video".split())
+                   "small span strike strong sub sup time tt u var wbr "
+                   "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+                   "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
+#: Elements whose text is never shown as text; annotations repeat a formula in another notation.
+UNSHOWN = frozenset("annotation annotation-xml audio canvas head iframe noscript object script select style svg template textarea title video".split())
+#: Elements that can stand in a head; any other ends a head that was not closed.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: What each group of tags and of attribute words suggests; each group is one feature.
 TAGS = tuple(map(frozenset, ("nav header footer aside menu dialog".split(), "form button fieldset".split(), "article main".split(),
                              "p blockquote pre".split(), "h1 h2 h3 h4 h5 h6".split(), "ul ol li dl dt dd".split())))
@@ -99,7 +103,16 @@ class PageReader(HTMLParser):
             if tag in within:
                 return
 
+    def _end_head(self) -> None:
+        """Close a head that is the innermost open element."""
+        if self.open[-1][0] == "head":
+            self._pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self._close_open(frozenset({"head"}), frozenset({"template"}))
+        elif tag not in IN_HEAD:
+            self._end_head()
         if tag in ("html", "body"):
             self.block += 1
             return
@@ -129,6 +142,8 @@ class PageReader(HTMLParser):
             self._close_open(frozenset({tag}), frozenset({"table"}) if tag in ("p", "li", "div") else frozenset())
 
     def handle_data(self, data: str) -> None:
+        if self.unshown and not data.isspace():
+            self._end_head()
         if self.unshown:
             return
         at = self.open[-1][1]

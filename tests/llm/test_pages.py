@@ -56,6 +56,20 @@ def test_surroundings_go_and_blocks_stay(trees):
         "A title\nFirst & long paragraph, with a link and more text, so that it reads well.\nShort."]
 
 
+@pytest.mark.parametrize("start", ["<head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title>",
+                                   "<head><noscript><style>p{}</style><body>", "<head><title>T</title></head><body>"])
+def test_a_head_may_stay_open(trees, start):
+    text = "A paragraph that is long enough, with commas, and that reads well."
+    assert main_texts([f"<html>{start}<article><h1>Name</h1><p>{text}</p><p>{text}</p></article>"], trees) == [f"Name\n{text}\n{text}"]
+    assert "".join(t for _, _, t in PageReader().read("<head><title>T</title>Bare text").texts) == "Bare text"
+
+
+def test_formulas_stay_in_their_sentence(trees):
+    html = """<article><h1>Energy</h1><p>It is known, since long ago, that <math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow>
+      <annotation encoding="application/x-tex">E=m</annotation></semantics></math> holds, and that it is used widely.</p></article>"""
+    assert main_texts([html], trees) == ["Energy\nIt is known, since long ago, that E=m holds, and that it is used widely."]
+
+
 def test_odd_pages(odd_pages, no_pages, trees):
     rows = extract_main_text(odd_pages, trees).collect()
     assert len(rows) == len(ODD_PAGES) and all(r.n_chars == len(r.text) for r in rows)
