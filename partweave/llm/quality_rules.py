@@ -1,13 +1,15 @@
-"""Reject texts of low quality by rules whose cutoffs keep good texts safe.
-
-Every rule measures one sign of junk, such as symbols per word. Its cutoff is not
-guessed: texts with known quality show how many good ones each cutoff would reject. A
-cutoff may be used only if an exact binomial test shows that it rejects at most a
-stated share of good texts, for each language on its own. Cutoffs are tested from the
-most lenient on, up to the first that fails, so the tests of one rule need no
-correction among themselves; those of different rules and languages share the allowed
-error. Of the cutoffs that pass, the one that rejects most junk for the fewest good
-texts is taken. Where there are too few known texts to prove anything, the rule rests.
+"""Reject texts of low quality by a score whose cutoffs keep good texts safe.
+
+Several measures each show one sign of junk, such as symbols per word. A text's score is
+its worst measure, each on a fixed scale. The cutoff is not guessed: texts with known
+quality show how many good ones each cutoff would reject. A cutoff may be used only if an
+exact binomial test shows that it rejects at most a stated share of good texts, for each
+language on its own. Cutoffs are tested from the most lenient on, up to the first that
+fails, so the tests of one language need no correction among themselves; languages share
+the allowed error. The scales do not depend on the known texts, or the tests would prove
+nothing. Of the cutoffs that pass, the one that rejects most junk for the fewest good
+texts is taken. Where there are too few known texts to prove anything (217 good ones with
+four languages), nothing is rejected by score.
 
 All of it is DataFrame expressions; texts are read once, and only their measures are
 stored, joined and counted.
@@ -23,19 +25,17 @@ from partweave.llm.scratch import numbered, row_key, stored
 
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
-#: Share of good texts that all rules together may reject in a language, and the chance to be wrong about it.
+#: Share of good texts that the score may reject in a language, and the chance to be wrong about it.
 FALSE_REJECTIONS, ERROR = 0.02, 0.05
 #: Good texts that one more piece of rejected junk must not cost.
 GOOD_TEXT_WORTH = 5
 
-#: What each rule measures, in hundredths; more is worse.
-RULES = {
-    "symbols": "n_symbols * 100 div n_words",
-    "exclamations": "n_exclamations * 100 div n_words",
-    "word_length": "word_chars * 10 div n_words",
-    "repeated_lines": "n_dup_lines * 100 div n_lines",
-    "repeated_words": "n_repeat_words * 100 div n_words",
-}
+#: Signs of junk, each as a percentage of what is doubtful in prose: a symbol or exclamation mark on every tenth
+#: word, ten characters a word, three tenths of the lines repeated, half of the words repeated.
+SIGNS = ("n_symbols * 1000 div nullif(n_words, 0)", "n_exclamations * 1000 div nullif(n_words, 0)",
+         "word_chars * 10 div nullif(n_words, 0)", "n_dup_lines * 1000 div nullif(n_lines * 3, 0)",
+         "n_repeat_words * 200 div nullif(n_words, 0)")
+SCORE = f"greatest({', '.join(SIGNS)})"
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -103,26 +103,21 @@ def most_rejections(known: Column, share: Column, error: Column) -> Column:
 
 
 def learn_cutoffs(known: DataFrame, false_rejections: float = FALSE_REJECTIONS, error: float = ERROR) -> DataFrame:
-    """(stratum, cutoffs): per stratum, the proven cutoff of each rule that has one.
+    """(stratum, cutoff): the proven cutoff of the score in each stratum that has one.
 
     ``known`` has the measures of texts with known quality, ``stratum`` and ``good``.
     """
-    values = F.explode(F.map_from_arrays(F.array(*map(F.lit, RULES)), F.array(*map(F.expr, RULES.values()))))
-    counts = (known.select("stratum", "good", values.alias("rule", "value")).where("value IS NOT NULL")
-              .groupBy("stratum", "rule", "value")
+    counts = (known.select("stratum", "good", F.expr(SCORE).alias("value")).groupBy("stratum", "value")
               .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
-    whole = Window.partitionBy("stratum", "rule")
-    down = whole.orderBy(F.desc("value"))  # a cutoff at a value rejects it and all above
-    tests = F.size(F.collect_set("stratum").over(Window.partitionBy("rule"))) * len(RULES)
-    sums = counts.select("stratum", "rule", "value", F.sum("good").over(whole).alias("known"),
-                         F.sum("good").over(down).alias("good"), F.sum("bad").over(down).alias("bad"), tests.alias("tests"))
-    proof = (sums.select("stratum", "rule", "known", "tests").distinct()
-             .withColumn("most", most_rejections(F.col("known"), F.lit(false_rejections / len(RULES)), error / F.col("tests"))))
+    down = Window.partitionBy("stratum").orderBy(F.desc("value"))  # a cutoff at a value rejects it and all above
+    sums = counts.select("stratum", "value", F.sum("good").over(down).alias("good"), F.sum("bad").over(down).alias("bad"))
+    strata = known.groupBy("stratum").agg(F.count_if("good").alias("known"))
+    tests = strata.agg(F.count("*").alias("tests"))
+    most = most_rejections(F.col("known"), F.lit(false_rejections), error / F.col("tests"))
+    proof = strata.crossJoin(F.broadcast(tests)).select("stratum", most.alias("most"))
     gain = F.col("bad") - GOOD_TEXT_WORTH * F.col("good")
-    best = (sums.join(proof.select("stratum", "rule", "most"), ["stratum", "rule"])
-            .where((F.col("good") <= F.col("most")) & (gain > 0))
-            .groupBy("stratum", "rule").agg(F.max(F.struct(gain, "value"))["value"].alias("value")))
-    return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "value"))).alias("cutoffs"))
+    return (sums.join(proof, "stratum").where((F.col("good") <= F.col("most")) & (gain > 0))
+            .groupBy("stratum").agg(F.max(F.struct(gain, "value"))["value"].alias("cutoff")))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -146,9 +141,7 @@ def _judge(rows: DataFrame, labels: DataFrame, id_col: str, label_col: str = "qu
                .groupBy(F.col(id_col).cast("long").alias("id")).agg((F.min(label_col) == 1).alias("good")))
     known = measured.where("NOT base_failed").withColumn("id", F.col("key.id")).join(quality, "id")
     cutoffs = stored(learn_cutoffs(known, **limits), "cutoffs")
-    fails = F.lit(False)
-    for rule, value in RULES.items():
-        fails = fails | F.coalesce(F.expr(value) >= F.col("cutoffs")[rule], F.lit(False))
+    fails = F.coalesce(F.expr(SCORE) >= F.col("cutoff"), F.lit(False))
     return (measured.join(cutoffs, "stratum", "left")
             .withColumn("kept", ~F.col("base_failed") & ~fails)
             .select("key", *[c for c in measured.columns if c not in {"key", "stratum", "base_failed"}], "base_failed", "kept"))

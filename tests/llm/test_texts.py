@@ -96,6 +96,16 @@ def test_junk_goes_where_cutoffs_are_proven(labelled):
     assert kept == {i for i in range(3100) if i % 10 or i >= 3000}
 
 
+def test_a_few_hundred_known_texts_are_enough(store):
+    sizes = {"de": 240, "en": 900, "es": 240, "fr": 240, "it": 120}
+    rows = [(lang, i % 10 == 0) for lang, n in sizes.items() for i in range(n * 10 // 9)]
+    docs = store([(i, " ".join(f"word{j}" + "##" * junk for j in range(60)), lang) for i, (lang, junk) in enumerate(rows)],
+                 "doc_id long, text string, lang string")
+    labels = store([(i, int(not junk)) for i, (_, junk) in enumerate(rows)], "doc_id long, quality int")
+    kept = {row.doc_id for row in drop_low_quality(docs, labels).collect()}
+    assert kept == {i for i, (lang, junk) in enumerate(rows) if not junk or lang == "it"}
+
+
 def test_rejections_are_exact(spark):
     for known, share, error in ((1500, 0.004, 0.0025), (100, 0.01, 0.05), (1000, 0.01, 0.05), (400, 0.1, 0.01)):
         chance, most = 0.0, -1
