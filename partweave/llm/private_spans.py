@@ -2,7 +2,8 @@
 
 E-mail addresses, IP addresses, card and phone numbers have patterns that decide
 alone. Credentials (tokens, keys, passwords) have no such pattern. Candidates for
-them, long runs of letters and digits, are judged by four labelers that each see
+them, long runs of letters and digits and whatever a cue word such as ``password`` is
+set to, are judged by four labelers that each see
 something else: the shape of the run, a gazetteer of words before it, the
 punctuation around it, and its mix of characters. None is right all the time, so
 expectation-maximisation estimates from their agreement over the whole corpus how far
@@ -36,17 +37,22 @@ _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_RUN = re.compile(r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{16,}+")
+_RUN = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}")
+_SIGN = re.compile(r"[:=]")
+#: What follows an assignment sign: a quoted text, or all up to the next white space.
+_VALUE = re.compile(r"""[ \t]*(?:(?:[Bb]earer|[Bb]asic)[ \t]+)?(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'<>]+))""")
 
 #: Words that announce a credential, and words that announce a harmless identifier.
-CUES = frozenset("access apikey auth authorization bearer credential key passwd password pwd secret token".split())
+CUES = frozenset("access apikey auth authorization bearer credential key passphrase passwd password pwd secret token".split())
+#: Cue words whose values people choose themselves, so they may be short and plain.
+CHOSEN = frozenset("passphrase passwd password pwd".split())
 HARMLESS = frozenset("checksum commit digest doi etag isbn issn md5 order revision sha sha1 sha256 version".split())
 _WORD = re.compile(r"[a-z0-9]+")
 _HEX = re.compile(r"(?:[0-9a-f]{32,}|[0-9A-F]{32,})")
 #: Openings of credentials that large services issue.
 _ISSUED = re.compile(r"(?:AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|sk_live_|rk_live_|xox[abp]-|eyJ)")
 
-LABELERS, FEATURES = 4, 9
+LABELERS, FEATURES = 4, 11
 
 
 def passes_luhn(digits: str) -> bool:
@@ -87,13 +93,49 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def named_values(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of every value that a cue word is set to, whatever it looks like."""
+    done = 0
+    for sign in _SIGN.finditer(text):
+        at = sign.start()
+        if at < done:
+            continue
+        name = text[max(0, at - 24):at].rstrip(" \t'\"").lower()
+        words = _WORD.findall(name)
+        if not words or words[-1] not in CUES or not name.endswith(words[-1]):
+            continue
+        value = _VALUE.match(text, at + 1)
+        if value:
+            start, end = value.span(value.lastindex)
+            if value.lastindex == 3:  # no quotes: other parameters and the end of a sentence do not belong to it
+                found = value[3].partition("&")[0] if sign[0] == "=" else value[3]
+                end = start + len(found.rstrip(".,;)"))
+            if end > start:
+                yield start, end
+                done = end
+
+
+def _runs(text: str) -> Iterator[tuple[int, int, bool]]:
+    """(start, end, named) of named values and of the long runs outside them, in order."""
+    named = list(named_values(text))
+    at = 0
+    for m in _RUN.finditer(text):
+        while at < len(named) and named[at][0] < m.end():
+            yield *named[at], True
+            at += 1
+        if not at or named[at - 1][1] <= m.start():
+            yield *m.span(), False
+    for span in named[at:]:
+        yield *span, True
+
+
 def candidates(text: str) -> Iterator[tuple[int, int, tuple[int, ...], tuple[int, ...]]]:
     """(start, end, votes, features) of every run that might be a credential.
 
     A vote is 1 for a credential, 0 for no opinion, -1 against; features are 0 or 1.
     """
-    for m in _RUN.finditer(text):
-        run, start, end = m[0], m.start(), m.end()
+    for start, end, named in _runs(text):
+        run = text[start:end]
         before, after = text[max(0, start - 24):start].lower(), text[end:end + 1]
         words = _WORD.findall(before)[-2:]
         cue, harmless = not CUES.isdisjoint(words), not HARMLESS.isdisjoint(words)
@@ -102,10 +144,15 @@ def candidates(text: str) -> Iterator[tuple[int, int, tuple[int, ...], tuple[int
         letters, digits = sum(map(str.isalpha, run)), sum(map(str.isdigit, run))
         share = digits / len(run)
         shape, mixed = bool(_HEX.fullmatch(run) or _ISSUED.match(run)), letters > 0 and 0.1 <= share <= 0.85
-        votes = (1 if shape else -1 if not letters else 0, 1 if cue else -1 if harmless else 0,
-                 1 if assigned or quoted else -1, 1 if mixed and len(run) >= 20 else -1)
-        features = (shape, cue, harmless, quoted, assigned, mixed, not letters, len(run) >= 32,
-                    run != run.lower() and run != run.upper())
+        chosen = named and not CHOSEN.isdisjoint(words)
+        # numbers and plain words are rarely credentials, unless someone chose them as a password
+        plain = not chosen and (not letters or all(c.isalpha() or c in " '-" for c in run))
+        # what is a candidate only for its name always has a sign before it, which then says nothing
+        sign = 0 if named and not _RUN.fullmatch(run) else 1 if assigned or quoted else -1
+        votes = (1 if shape else -1 if plain else 0, 1 if cue else -1 if harmless else 0,
+                 sign, 1 if mixed and (len(run) >= 20 or chosen) else 0 if chosen else -1)
+        features = (shape, cue, harmless, quoted, assigned, mixed, plain, len(run) >= 32,
+                    run != run.lower() and run != run.upper(), chosen, len(run) < 16)
         yield start, end, votes, tuple(map(int, features))
 
 

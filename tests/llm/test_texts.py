@@ -60,6 +60,21 @@ def test_credentials_and_masks(store, odd_docs, no_docs):
     assert not any(fit_classifier(no_docs)) and find_private_spans(no_docs, fit_classifier(no_docs)).count() == 0
 
 
+def test_values_of_cue_words_are_judged(store):
+    r = random.Random(8)
+    key = lambda: "".join(r.choice("0123456789abcdef") for _ in range(40))  # all credentials here are made up
+    forms = ["api_key=KEY and more", "see http://a.example/x?token=KEY&page=2", 'token = "KEY"', "password: Summer2024.", "DB_PASSWORD=hunter2",
+             'the passphrase: "correct horse battery staple" is', "Authorization: Bearer KEY"]
+    texts = [f.replace("KEY", key()) for f in forms for _ in range(10)]
+    plain = [f"The key: patience. Order {r.randrange(10**20, 10**21)} has some-harmless-slug-number-{i}" for i in range(60)]
+    docs = store([*enumerate(texts + plain)], "doc_id long, text string")
+    masked = {row.doc_id: row.text for row in mask_private_spans(docs, fit_classifier(docs)).collect()}
+    assert [masked[i] for i in range(0, 70, 10)] == [
+        "api_key=<SECRET> and more", "see http://a.example/x?token=<SECRET>&page=2", 'token = "<SECRET>"', "password: <SECRET>.",
+        "DB_PASSWORD=<SECRET>", 'the passphrase: "<SECRET>" is', "Authorization: Bearer <SECRET>"]
+    assert [masked[i + 70] for i in range(60)] == plain
+
+
 def plain_measures(text: str) -> tuple[int, ...]:
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
