@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partweave.llm.scratch import row_key, stored
+from partweave.llm.scratch import numbered, stored
 from partweave.llm.workers import ship_package
 
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -56,18 +56,21 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     """Write every row of ``pages`` as a capture into archives in the new folder ``folder``.
 
     A null page counts as empty. Of captures with equal payloads of ``least_bytes`` or more, that
-    with the smallest id holds the payload and the others are revisits. Rows need
-    different ids; a null id is written as ``none`` and is never revisited. Line ends in an address are written as spaces.
+    with the smallest id holds the payload and the others are revisits. Records are named by
+    the id and the number of the row, so ids may repeat; a null id is written as ``none`` and is never revisited. Line ends in an address are written as spaces.
     """
-    page = F.coalesce(F.col(html_col), F.lit(""))
-    rows = pages.select(row_key(id_col).alias("key"), F.regexp_replace(url_col, r"[\r\n]", " ").alias("url"),
-                        page.alias("html"), F.octet_length(page).alias("size"), base32_sha1(page).alias("digest"))
+    row = F.col("row")
+    page = F.coalesce(row[html_col], F.lit(""))
+    rows = numbered(pages, id_col, [url_col, html_col]).select(
+        "key", F.regexp_replace(row[url_col], r"[\r\n]", " ").alias("url"),
+        page.alias("html"), F.octet_length(page).alias("size"), base32_sha1(page).alias("digest"))
     named = rows.where((F.col("size") >= least_bytes) & F.col("key.id").isNotNull()).select("key", "digest")
     repeated = named.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     again = named.join(repeated, "digest").where("key != first").select("key", "first")
     rows = rows.join(again, "key", "left")
-    name = lambda part, of: F.concat(F.lit("<urn:capture:"), F.coalesce(of.cast("string"), F.lit("none")), F.lit(f":{part}>"))
-    own = F.col("key.id")
+    name = lambda part, of: F.concat(F.lit("<urn:capture:"), F.coalesce(of["id"].cast("string"), F.lit("none")),
+                                      F.lit(":"), of["at"].cast("string"), F.lit(f":{part}>"))
+    own = F.col("key")
     date, url = ("WARC-Date", F.lit("1970-01-01T00:00:00Z")), ("WARC-Target-URI", F.col("url"))
     to = ("WARC-Concurrent-To", name("response", own))
     digest = ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"))
@@ -78,7 +81,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     response = _record("response", [("WARC-Record-ID", name("response", own)), date, url, digest, http],
                        F.concat(F.lit(_HTTP), "html"))
     revisit = _record("revisit", [("WARC-Record-ID", name("response", own)), date, url, digest, http,
-                                  ("WARC-Refers-To", name("response", F.col("first.id"))),
+                                  ("WARC-Refers-To", name("response", F.col("first"))),
                                   ("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))],
                       F.lit(_HTTP))
     about = _record("metadata", [("WARC-Record-ID", name("metadata", own)), date, url, to,
@@ -160,8 +163,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """
     captures = records.where(F.col("type").isin("response", "revisit", "resource"))
     links = records.select(F.col("record_id").alias("a"), F.explode("concurrent_to").alias("b"))
-    links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    first = captures.select(F.col("record_id").alias("capture_id"), F.col("record_id").alias("a"))
+    links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    first = captures.select(F.col("record_id").alias("capture_id"), F.col("record_id").alias("a")).distinct()
     near = first.join(links, "a").select("capture_id", F.col("b").alias("a"))
     far = near.join(links, "a").select("capture_id", F.col("b").alias("a"))
     others = near.unionByName(far).join(first.select("a"), "a", "left_anti").groupBy("a").agg(

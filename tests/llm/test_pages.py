@@ -136,6 +136,15 @@ def test_archives_round_trip(spark, odd_pages, no_pages):
     assert archive_report(no_pages, new_folder()).count() == 0
 
 
+def test_pages_that_share_an_id_stay_apart(spark, store):
+    pages = store([(None if i % 2 else 7, f"http://a.net/{i}", f"page {i}") for i in range(60)], "page_id long, url string, html string")
+    folder = new_folder()
+    write_archives(pages, folder)
+    captures = assemble_captures(read_archives(spark, folder)).limit(1000).collect()
+    assert len({c.capture_id for c in captures}) == len(captures) == 60
+    assert all(c.request.target_uri == c.capture.target_uri and len(c.others) == 1 for c in captures)
+
+
 def test_small_payloads_are_written_again(odd_pages):
     folder = new_folder()
     write_archives(odd_pages, folder, least_bytes=100)
