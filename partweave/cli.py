@@ -8,7 +8,7 @@
     python -m partweave merge-two-sinks IN UTF8_OUT UTF16_OUT
     python -m partweave concat-directory IN OUT
     python -m partweave word-chars PATH THRESHOLD
-    python -m partweave split-by-key RECORDS OUT QUARANTINE
+    python -m partweave split-by-key RECORDS OUT QUARANTINE NAMES
     python -m partweave generate-numbers OUT CHUNKS PART_IDS LINES REPEATS [EXTENSION]
     python -m partweave generate-labels OUT CHUNKS PART_IDS [EXTENSION]
 
@@ -67,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     command, rest = args[0], args[1:]
     needs = {"merge-parts": 2, "merge-glob": 2, "merge-directory": 2, "reassemble": 3,
              "merge-utf16": 2, "merge-two-sinks": 3, "concat-directory": 2, "word-chars": 2,
-             "split-by-key": 3, "generate-numbers": 5, "generate-labels": 3}
+             "split-by-key": 4, "generate-numbers": 5, "generate-labels": 3}
     if command not in needs:
         raise SystemExit(f"unknown command {command!r}\n{USAGE}")
     if len(rest) < needs[command]:
@@ -81,7 +81,7 @@ def main(argv: list[str] | None = None) -> int:
         jobs.frequent_word_chars_job(read_lines(spark, rest[0]), threshold, dedup=False)
         return 0
     if command == "split-by-key":
-        manifest = jobs.split_by_key(spark.read.parquet(rest[0]), rest[1], rest[2])
+        manifest = jobs.split_by_key(spark.read.parquet(rest[0]), *rest[1:4])
         print(f"wrote {manifest.count()} files")
         return 0
     if spec is not None:

@@ -17,8 +17,8 @@ merge_utf16       ``*_[a-c].txt`` path   name, then path  <key>.txt       UTF-16
 ================  ==============  =====  ==============  ==============  ==========
 
 The strict merges fail before writing anything when a read file breaks the
-``<chunk>_<part>`` rule (the check reads only paths); ``reassemble_parts``
-quarantines such files instead.
+``<chunk>_<part>`` rule (the check reads only paths). ``set_aside_bad_names`` takes such
+files out first and lists them in a table; ``reassemble_parts`` does so on its own.
 """
 
 from __future__ import annotations
@@ -27,14 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partweave.functions.hashing import java_bucket
-from partweave.functions.names import (MERGED_SUFFIX, UTF16_SUFFIX, folder, is_unsafe_name, lenient_key,
-                                       matches_letter_glob, unsafe_name_reason)
+from partweave.functions.names import (MERGED_SUFFIX, UTF16_SUFFIX, basename, folder, is_hidden, is_unsafe_name,
+                                       is_valid_part_name, lenient_key, matches_letter_glob, unsafe_name_reason)
 from partweave.operators import generate, skew
 from partweave.operators.files import parsed_files, valid_files, with_file_name
 from partweave.operators.merge import MODES, sliced_merge_rows
 from partweave.operators.words import count_report, frequent_word_chars
 from partweave.session import ensure_checkpoint_dir, path_exists
-from partweave.sinks.named_files import write_named_files
+from partweave.sinks.named_files import storable_name, write_named_files
 from partweave.sources.files import scan_hint
 
 # Partition hints of the merge presets.
@@ -60,6 +60,20 @@ def check_part_names(files: DataFrame) -> None:
         raise BadPartNameError(f"file name does not split into <chunk>_<part>: {bad[0]['path']}")
 
 
+def set_aside_bad_names(files: DataFrame, quarantine_dir: str, glob: bool = False) -> DataFrame:
+    """List visible files that break the strict rule in a table and return all other rows.
+
+    The Parquet table (path, file_name, field_count) goes to ``quarantine_dir``. With
+    ``glob`` only files that the letter-part pattern reads are looked at and returned.
+    """
+    if glob:
+        files = _only_glob(files)
+    (parsed_files(files, []).where(~F.col("valid"))
+     .select("path", "file_name", "field_count").write.parquet(quarantine_dir))
+    name = basename("path")
+    return files.where(is_hidden(name) | is_valid_part_name(name))
+
+
 def check_glob_matches(files: DataFrame) -> None:
     """Fail when no file matches the letter-part glob."""
     if not _only_glob(files).select("path").limit(1).collect():
@@ -119,8 +133,7 @@ def reassemble_parts(files: DataFrame, out_dir: str, quarantine_dir: str,
     """
     if path_exists(out_dir):
         raise FileExistsError(f"output folder already exists: {out_dir}")
-    (parsed_files(files, []).where(~F.col("valid"))
-     .select("path", "file_name", "field_count").write.parquet(quarantine_dir))
+    set_aside_bad_names(files, quarantine_dir)
     manifest = merge_parts(files, out_dir, mode="by_part", strict=False, slice_bytes=slice_bytes)
     return manifest.withColumnRenamed("rows", "part_count")
 
@@ -201,7 +214,19 @@ def concat_directory(files: DataFrame, out_dir: str, slice_bytes: int | None = N
 SPLIT_SLICE_RECORDS = 4_000_000
 
 
-def split_by_key(records: DataFrame, out_dir: str, quarantine_dir: str,
+def key_file_names(keys: DataFrame, key: str = "k") -> DataFrame:
+    """(k, file_name) of each distinct key: the key itself, or a shortened name if it is too long.
+
+    Fails if two keys would share a name.
+    """
+    named = keys.select(key).distinct().withColumn("file_name", storable_name(key))
+    shared = named.groupBy("file_name").agg(F.min(key).alias("a"), F.max(key).alias("b")).where("a != b").head()
+    if shared:
+        raise ValueError(f"two keys share the file name {shared['file_name']!r}: {shared['a']!r}, {shared['b']!r}")
+    return named
+
+
+def split_by_key(records: DataFrame, out_dir: str, quarantine_dir: str, names_dir: str,
                  slice_records: int | None = None) -> DataFrame:
     """Route each record's body, as one line, into the file named by its key.
 
@@ -210,16 +235,21 @@ def split_by_key(records: DataFrame, out_dir: str, quarantine_dir: str,
     copies of a record (equal record_id) sort together and are written once. Records with NULL body are
     skipped; records whose key cannot name a file go to a Parquet quarantine
     table (record_id, k, reason). No existing file is overwritten.
-    Manifest: k, rows (records), size_bytes, md5.
+
+    The Parquet table ``names_dir`` (k, file_name) says which file holds which key: a key
+    over 255 bytes gets a shorter name, and two keys with one name are an error, both
+    settled before any record is written. Manifest: k, file_name, rows (records), size_bytes, md5.
     """
     (records.where(is_unsafe_name("k")).select("record_id", "k", unsafe_name_reason("k").alias("reason"))
      .distinct().write.parquet(quarantine_dir))
     data = records.where(~is_unsafe_name("k") & F.col("body").isNotNull()).select("k", "record_id", "body")
+    key_file_names(data).write.parquet(names_dir)
     meta = data.select("k", "record_id").withColumn("one", F.lit(1))
     bounds = skew.plan_slices(meta, "k", "record_id", "one", slice_weight=slice_records,
                               minimum=SPLIT_SLICE_RECORDS)
     data = skew.assign_slices(data, bounds, "k", "record_id")
-    return write_named_files(data, out_dir, "k", "body", ["record_id"], distinct_on="record_id",
+    return write_named_files(data.withColumn("file_name", storable_name("k")), out_dir, "file_name", "body",
+                             ["record_id"], keys=["file_name", "k"], distinct_on="record_id",
                              row_terminator=b"\n", folder_exists="ok", file_exists="error",
                              publish_success=False, sliced=True)
 
@@ -304,7 +334,7 @@ def resume_reassembly(files: DataFrame, out_dir: str, plan: DataFrame) -> DataFr
 
 
 __all__ = [
-    "BadPartNameError", "check_part_names", "merge_parts", "merge_glob", "merge_directory",
+    "BadPartNameError", "check_part_names", "set_aside_bad_names", "key_file_names", "merge_parts", "merge_glob", "merge_directory",
     "reassemble_parts", "merge_utf16", "merge_two_sinks", "concat_directory", "split_by_key",
     "generate_number_parts", "generate_label_parts", "frequent_word_chars_job",
     "resume_reassembly", "check_glob_matches",

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partweave.functions.hashing import java_bucket
-from partweave.functions.names import (MERGED_SUFFIX, UTF16_SUFFIX, basename, field_count, folder,
-                                       is_hidden, lenient_key, matches_letter_glob)
+from partweave.functions.names import (MERGED_SUFFIX, UTF16_SUFFIX, basename, folder, lenient_key,
+                                       matches_letter_glob)
 from partweave.functions.names import strip_extension as names_strip_extension
 from partweave.functions.text import text_lines as split_lines
 from partweave.functions.text import code_points, utf16_unit_count
@@ -236,22 +236,21 @@ def merge_parts_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strict content-order merge into <chunk>_abc.log files; fails on a badly named file."""
-    out = new_work_dir(spark, "merged")
-    m = jobs.merge_parts(_pf(spark, data_dir), out)
-    return m.select("file_name", "size_bytes", "md5")
+    """The strict content-order merge into <chunk>_abc.log files; badly named files are set aside first."""
+    files = jobs.set_aside_bad_names(_pf(spark, data_dir), new_work_dir(spark, "merge-quarantine"))
+    return jobs.merge_parts(files, new_work_dir(spark, "merged")).select("file_name", "size_bytes", "md5")
 
 
 def merge_glob_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strict content-order merge of *_[a-c].txt files into <chunk> files."""
-    m = jobs.merge_glob(_pf(spark, data_dir), new_work_dir(spark, "merged-glob"))
-    return m.select("file_name", "size_bytes", "md5")
+    """The strict content-order merge of well named *_[a-c].txt files into <chunk> files."""
+    files = jobs.set_aside_bad_names(_pf(spark, data_dir), new_work_dir(spark, "merge-glob-quarantine"), glob=True)
+    return jobs.merge_glob(files, new_work_dir(spark, "merged-glob")).select("file_name", "size_bytes", "md5")
 
 
 def merge_directory_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strict content-order merge of a whole folder into <chunk> files."""
-    m = jobs.merge_directory(_pf(spark, data_dir), new_work_dir(spark, "merged-dir"))
-    return m.select("file_name", "size_bytes", "md5")
+    """The strict content-order merge of all well named files into <chunk> files."""
+    files = jobs.set_aside_bad_names(_pf(spark, data_dir), new_work_dir(spark, "merge-dir-quarantine"))
+    return jobs.merge_directory(files, new_work_dir(spark, "merged-dir")).select("file_name", "size_bytes", "md5")
 
 
 def reassemble_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,8 +281,8 @@ def concat_directory_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's body written as a line of the file named by its key; unsafe keys quarantined."""
     m = jobs.split_by_key(_kr(spark, data_dir), new_work_dir(spark, "split"),
-                          new_work_dir(spark, "split-quarantine"))
-    return m.select("k", F.col("rows").alias("record_count"), "size_bytes", "md5")
+                          new_work_dir(spark, "split-quarantine"), new_work_dir(spark, "split-names"))
+    return m.select("k", "file_name", F.col("rows").alias("record_count"), "size_bytes", "md5")
 
 
 def generate_number_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -545,15 +544,8 @@ def sink_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_parts_after_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strict content-order merge run on the landing files once badly named ones are set aside.
-
-    Files that part_name_quarantine lists are removed first, by the same name rule;
-    the strict job then runs unchanged and writes ``<chunk>_abc.log`` files.
-    """
-    files = _pf(spark, data_dir)
-    clean = files.where(is_hidden(basename("path")) | (field_count(basename("path")) == 2))
-    m = jobs.merge_parts(clean, new_work_dir(spark, "merged-clean"))
-    return m.select("file_name", "size_bytes", "md5")
+    """The main merge under its older name: badly named files are set aside, the rest is merged."""
+    return merge_parts_job(spark, data_dir)
 
 
 def utf16_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -215,7 +215,9 @@ WITH r AS (SELECT record_id, any_value(k) AS k, any_value(body) AS body FROM key
 s AS (SELECT k, count(*) AS record_count, string_agg(body || chr(10), '' ORDER BY record_id) AS t
       FROM r WHERE body IS NOT NULL AND k IS NOT NULL AND k NOT IN ('', '.', '..') AND NOT contains(k, '/')
       GROUP BY k)
-SELECT k, record_count, CAST(strlen(t) AS BIGINT) AS size_bytes, md5(t) AS md5 FROM s"""
+SELECT k, CASE WHEN strlen(k) <= 255 THEN k  -- longer keys here are plain ASCII
+               ELSE left(k, 238) || '~' || left(sha1(k), 16) END AS file_name,
+       record_count, CAST(strlen(t) AS BIGINT) AS size_bytes, md5(t) AS md5 FROM s"""
 
 STREAM_SPLIT_BY_KEY_SQL = """
 WITH r AS (SELECT record_id, any_value(k) AS k, any_value(body) AS body FROM key_records GROUP BY record_id),
@@ -400,12 +402,27 @@ f AS (SELECT path, CAST(sum(rows) AS BIGINT) AS rows, count(*) AS distinct_lines
 SELECT path, rows, distinct_lines, rows - distinct_lines AS copies FROM f WHERE rows > distinct_lines"""
 
 
-MERGE_PARTS_AFTER_QUARANTINE_SQL = FILES_CTE + """
+MERGE_PARTS_JOB_SQL = FILES_CTE + """
 , m AS (SELECT chunk, coalesce(string_agg(DISTINCT content, '' ORDER BY content), '') || chr(10) AS t
         FROM winners GROUP BY chunk)
 SELECT chunk || '_abc.log' AS file_name, CAST(strlen(t) AS BIGINT) AS size_bytes, md5(t) AS md5 FROM m"""
 
 
+MERGE_PARTS_AFTER_QUARANTINE_SQL = MERGE_PARTS_JOB_SQL
+
+MERGE_DIRECTORY_JOB_SQL = FILES_CTE + """
+, m AS (SELECT chunk, coalesce(string_agg(DISTINCT content, '' ORDER BY content), '') || chr(10) AS t
+        FROM winners GROUP BY chunk)
+SELECT chunk AS file_name, CAST(strlen(t) AS BIGINT) AS size_bytes, md5(t) AS md5 FROM m"""
+
+MERGE_GLOB_JOB_SQL = FILES_CTE + r"""
+, w AS (SELECT chunk, part, first(coalesce(content, '') ORDER BY file_name, path) AS content
+        FROM ok WHERE regexp_matches(file_name, '_[abc]\.txt$') GROUP BY chunk, part),
+m AS (SELECT chunk, coalesce(string_agg(DISTINCT content, '' ORDER BY content), '') || chr(10) AS t
+      FROM w GROUP BY chunk)
+SELECT chunk AS file_name, CAST(strlen(t) AS BIGINT) AS size_bytes, md5(t) AS md5 FROM m"""
+
+
 UTF16_ROUND_TRIP_SQL = FILES_CTE + r"""
 , g AS (SELECT string_split(split_part(path, '_', 1), '/')[-1] AS key, file_name, path,
                coalesce(content, '') AS c

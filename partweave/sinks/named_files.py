@@ -80,6 +80,19 @@ def stored_name_fn(max_name_bytes: int = MAX_NAME_BYTES):
     return stored_name
 
 
+def storable_name(name: Column | str, max_name_bytes: int = MAX_NAME_BYTES) -> Column:
+    """A name that every common file system takes, as a column expression.
+
+    Names up to ``max_name_bytes`` UTF-8 bytes stay; longer ones are cut there and end in
+    ``~`` plus 16 hex digits of their SHA-1.
+    """
+    c = F.col(name) if isinstance(name, str) else name
+    whole = F.regexp_replace(F.make_valid_utf8(F.substring(c.cast("binary"), 1, max_name_bytes - 17).cast("string")),
+                             "\uFFFD+$", "")  # a character cut in two is left out
+    return F.when(F.octet_length(c) <= max_name_bytes, c).otherwise(
+        F.concat(whole, F.lit("~"), F.substring(F.sha1(c.cast("binary")), 1, 16)))
+
+
 def _group_writer(n_keys: int, *, skip_repeats: bool, has_distinct: bool = False,
                   file_terminator: bytes = b"", staging_root: str | None = None,
                   target_root: str | None = None, never_overwrite: bool = False,

@@ -15,6 +15,7 @@ sys.path.insert(0, os.path.dirname(__file__))
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -31,13 +32,13 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.01")
+def sf001(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sf0001() -> str:
-    return os.path.join(data_root(), "sf0.001")
+def sf0001(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture()

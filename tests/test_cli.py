@@ -50,7 +50,7 @@ def test_generator_commands_write_spec_sized_files():
 def test_split_by_key_command(sf0001):
     root = tempfile.mkdtemp(prefix="partweave-cli-")
     done = run("split-by-key", os.path.join(sf0001, "key_records.parquet"), os.path.join(root, "out"),
-               os.path.join(root, "quarantine"))
+               os.path.join(root, "quarantine"), os.path.join(root, "names"))
     assert done.returncode == 0, done.stderr[-2000:]
     assert "wrote" in done.stdout
     assert os.path.exists(os.path.join(root, "out", "A"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from partweave.plans import jobs
+from partweave.sinks.named_files import storable_name
 
 SCHEMA = "path string, content string, size_bytes long, modified_at timestamp"
 T0 = dt.datetime(2026, 3, 1)
@@ -90,16 +91,41 @@ def test_two_sinks_share_one_merge(spark, scratch):
 
 def test_split_by_key(spark, scratch):
     rows = [(3, "k", 1, "c", T0), (1, "k", 1, "a", T0), (1, "k", 1, "a", T0), (2, "j", 1, None, T0),
-            (4, "x/y", 1, "q", T0), (5, None, 1, "n", T0)]
+            (4, "x/y", 1, "q", T0), (5, None, 1, "n", T0), (6, "ü" * 200, 1, "z", T0)]
     df = spark.createDataFrame(rows, "record_id long, k string, v int, body string, logged_at timestamp")
     out, quarantine = os.path.join(scratch, "out"), os.path.join(scratch, "q")
-    manifest = {r["k"]: r for r in jobs.split_by_key(df, out, quarantine).collect()}
+    manifest = {r["k"]: r for r in jobs.split_by_key(df, out, quarantine, f"{scratch}/names").collect()}
     assert read(f"{out}/k") == b"a\nc\n"
-    assert manifest["k"]["rows"] == 2 and set(manifest) == {"k"}
+    long = manifest["ü" * 200]
+    assert len(long["file_name"].encode()) <= 255 and read(f"{out}/{long['file_name']}") == b"z\n"
+    assert manifest["k"]["rows"] == 2 and set(manifest) == {"k", "ü" * 200}
+    names = {r["k"]: r["file_name"] for r in spark.read.parquet(f"{scratch}/names").collect()}
+    assert names == {k: r["file_name"] for k, r in manifest.items()} and names["k"] == "k"
     q = sorted((r["record_id"], r["reason"]) for r in spark.read.parquet(quarantine).collect())
     assert q == [(4, "slash"), (5, "null")]
 
 
+def test_keys_that_share_a_file_name_are_an_error(spark, scratch):
+    long = "k" * 300
+    short = spark.createDataFrame([(long,)], "k string").select(storable_name("k")).first()[0]
+    rows = [(1, long, "a"), (2, short, "b")]
+    with pytest.raises(ValueError, match="share the file name"):
+        jobs.split_by_key(spark.createDataFrame(rows, "record_id long, k string, body string"), f"{scratch}/out",
+                          f"{scratch}/q", f"{scratch}/names")
+    assert not os.path.exists(f"{scratch}/out")
+
+
+def test_bad_names_are_set_aside_before_a_strict_merge(spark, scratch):
+    rows = [("/in/1_a.txt", "x", 1, T0), ("/in/1__b.txt", "y", 1, T0), ("/in/notes.txt", "z", 1, T0), ("/in/_b", "h", 1, T0)]
+    files = spark.createDataFrame(rows, "path string, content string, size_bytes long, modified_at timestamp")
+    good = jobs.set_aside_bad_names(files, f"{scratch}/q")
+    assert {r["path"] for r in spark.read.parquet(f"{scratch}/q").collect()} == {"/in/1__b.txt", "/in/notes.txt"}
+    assert [r["file_name"] for r in jobs.merge_parts(good, f"{scratch}/out").collect()] == ["1_abc.log"]
+    letters = jobs.set_aside_bad_names(files, f"{scratch}/q2", glob=True)
+    assert {r["path"] for r in spark.read.parquet(f"{scratch}/q2").collect()} == {"/in/1__b.txt"}
+    assert [r["file_name"] for r in jobs.merge_glob(letters, f"{scratch}/out2").collect()] == ["1"]
+
+
 def test_generators_write_spec_sized_files(spark, scratch):
     specs = spark.createDataFrame(
         [(1, "numbers", 2, ["a", "b"], 3, 2, ".txt"), (2, "labels", 2, ["x"], None, None, "")],
@@ -150,8 +176,9 @@ def test_cut_chunks_write_the_same_files(spark, sf0001, scratch, mode):
 
 def test_cut_keys_split_the_same(spark, sf0001, scratch):
     records = spark.read.parquet(os.path.join(sf0001, "key_records.parquet"))
-    whole = jobs.split_by_key(records, os.path.join(scratch, "w"), os.path.join(scratch, "wq"))
-    cut = jobs.split_by_key(records, os.path.join(scratch, "c"), os.path.join(scratch, "cq"), slice_records=3)
+    whole = jobs.split_by_key(records, os.path.join(scratch, "w"), os.path.join(scratch, "wq"), os.path.join(scratch, "wn"))
+    cut = jobs.split_by_key(records, os.path.join(scratch, "c"), os.path.join(scratch, "cq"), os.path.join(scratch, "cn"),
+                            slice_records=3)
     assert _manifest(cut.collect(), "k") == _manifest(whole.collect(), "k")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 import oracle
@@ -26,11 +28,8 @@ def test_batch_query_matches_reference(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", BATCH)
-def test_batch_query_matches_reference_on_odd_rows(spark, name):
-    import os
-
-    from conftest import data_root
-    odd = os.path.join(data_root(), "odd")
+def test_batch_query_matches_reference_on_odd_rows(spark, data_root, name):
+    odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables next to the test data")
     con = oracle.duck(odd)
@@ -39,11 +38,8 @@ def test_batch_query_matches_reference_on_odd_rows(spark, name):
 
 @pytest.mark.parametrize("name", STREAMING)
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_stream_final_result_matches_reference(spark, name, folder):
-    import os
-
-    from conftest import data_root
-    data = os.path.join(data_root(), folder)
+def test_stream_final_result_matches_reference(spark, data_root, name, folder):
+    data = os.path.join(data_root, folder)
     if not os.path.isdir(data):
         pytest.skip(f"no {folder} tables")
     con = oracle.duck(data)

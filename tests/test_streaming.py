@@ -69,7 +69,7 @@ def test_split_by_key_appends_each_record_once(spark, sf0001, scratch, slice_rec
     run_in_two_goes(spark, start, source, 1)
     result = {r["k"]: r for r in streaming.split_by_key_result(spark, state).collect()}
     batch = {r["k"]: r for r in jobs.split_by_key(spark.read.parquet(src), os.path.join(scratch, "b"),
-                                                  os.path.join(scratch, "bq")).collect()}
+                                                  os.path.join(scratch, "bq"), os.path.join(scratch, "bn")).collect()}
     assert set(result) == set(batch)
     for k, row in batch.items():
         assert result[k]["record_count"] == row["rows"]
