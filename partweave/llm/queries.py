@@ -7,11 +7,14 @@ files come from the folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partweave.llm.dataset_manifest import manifest_versions, row_digest
 from partweave.llm.exact_copies import mark_copies
+from partweave.llm.lexical_search import rank_texts
 from partweave.llm.near_copies import near_copy_groups
 from partweave.llm.page_text import extract_main_text, train_trees
 from partweave.llm.private_spans import find_private_spans, fit_classifier
@@ -83,3 +86,17 @@ def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
     return pack_texts(table(spark, sf_dir, "documents"), vocabulary("byte_bpe_50k.json"), capacity=2048, end_id=0)
+
+
+def best_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best."""
+    return rank_texts(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), k=10)
+
+
+def tampered_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Prove every document in the manifest, as if capital letters of a third of them had been changed."""
+    docs = table(spark, sf_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    return manifest_versions(docs, row_digest([*columns, "text"]), F.when(chosen, row_digest([*columns, lowered])))
