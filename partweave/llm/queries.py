@@ -19,6 +19,7 @@ from partweave.llm.near_copies import near_copy_groups
 from partweave.llm.page_text import extract_main_text, train_trees
 from partweave.llm.private_spans import find_private_spans, fit_classifier
 from partweave.llm.quality_rules import judge_quality
+from partweave.llm.secret_scan import find_secrets
 from partweave.llm.sequence_packing import pack_texts
 from partweave.llm.subword_codec import round_trip_digests
 from partweave.llm.url_rules import judge_addresses
@@ -100,3 +101,8 @@ def tampered_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
     return manifest_versions(docs, row_digest([*columns, "text"]), F.when(chosen, row_digest([*columns, lowered])))
+
+
+def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find passwords, keys and tokens in every document."""
+    return find_secrets(table(spark, sf_dir, "documents"))
