@@ -10,6 +10,7 @@ element is kept only if all elements around it are, and of all such choices the
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import Any
@@ -34,6 +35,8 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 #: Elements whose text is never shown as text; annotations repeat a formula in another notation.
 UNSHOWN = frozenset("annotation annotation-xml audio canvas head iframe noscript object script select style svg template textarea title video".split())
+#: Elements that hold drawings and formulas, in a notation of their own.
+FOREIGN = frozenset({"svg", "math"})
 #: Elements that can stand in a head; any other ends a head that was not closed.
 IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: What each group of tags and of attribute words suggests; each group is one feature.
@@ -59,6 +62,7 @@ class PageReader(HTMLParser):
         self.nodes: list[list] = []  # parent, end, depth, tag bits, name bits, bits around it, text, link text, stops, label
         self.texts: list[tuple[int, int, str]] = []
         self.open: list[tuple[str, int]] = []
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)  # where each tag is open
         self.block = self.links = self.unshown = 0
         self._push("html", {})
 
@@ -79,11 +83,16 @@ class PageReader(HTMLParser):
         part = attrs.get("data-part")
         label = around[9] if part is None else int(part == "text")
         self.nodes.append([parent, 0, around[2] + 1, tags, names, around[5] | around[3] | around[4] << len(TAGS), 0, 0, 0, label])
-        self.open.append((tag, at))
+        self._enter(tag, at)
         self.block += 1
 
+    def _enter(self, tag: str, at: int) -> None:
+        self.depths[tag].append(len(self.open))
+        self.open.append((tag, at))
+
     def _pop(self) -> None:
         tag, at = self.open.pop()
+        self.depths[tag].pop()
         if tag in INLINE:
             self.links -= tag == "a"
         elif tag in UNSHOWN:
@@ -94,14 +103,14 @@ class PageReader(HTMLParser):
 
     def _close_open(self, tags: frozenset[str], within: frozenset[str]) -> None:
         """Close the innermost open element of ``tags``, unless one of ``within`` lies inside."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.open[depth][0]
-            if tag in tags:
-                while len(self.open) > depth:
-                    self._pop()
-                return
-            if tag in within:
-                return
+        depth = self._innermost(tags)
+        if depth and depth >= self._innermost(within):
+            while len(self.open) > depth:
+                self._pop()
+
+    def _innermost(self, tags: frozenset[str]) -> int:
+        """How deep the innermost open element of ``tags`` lies; 0 if there is none."""
+        return max((self.depths[t][-1] for t in tags if self.depths[t]), default=0)
 
     def _end_head(self) -> None:
         """Close a head that is the innermost open element."""
@@ -127,12 +136,15 @@ class PageReader(HTMLParser):
                 self.block += 1
         elif tag in INLINE:
             self.links += tag == "a"
-            self.open.append((tag, self.open[-1][1]))
+            self._enter(tag, self.open[-1][1])
         elif tag in UNSHOWN:
             self.unshown += 1
-            self.open.append((tag, self.open[-1][1]))
+            self._enter(tag, self.open[-1][1])
         else:
             self._push(tag, dict(attrs))
+        # a slash at the end closes elements of drawings and formulas; elsewhere it says nothing
+        if tag not in VOID and self._innermost(FOREIGN) and self.get_starttag_text().endswith("/>"):
+            self._pop()
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)

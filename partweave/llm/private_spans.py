@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partweave.llm.spans import free_of
 from partweave.llm.workers import ship_package
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -39,8 +40,10 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _RUN = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}")
 _SIGN = re.compile(r"[:=]")
-#: What follows an assignment sign: a quoted text, or all up to the next white space.
-_VALUE = re.compile(r"""[ \t]*(?:(?:[Bb]earer|[Bb]asic)[ \t]+)?(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'<>]+))""")
+#: What follows an assignment sign: a quoted text, or all up to the next white space. After
+#: an equals sign it may be one of several parameters and ends where the next one starts.
+_VALUES = {sign: re.compile(rf"""[ \t]*(?:(?:[Bb]earer|[Bb]asic)[ \t]+)?(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'<>{stop}]+))""")
+           for sign, stop in ((":", ""), ("=", "&"))}
 
 #: Words that announce a credential, and words that announce a harmless identifier.
 CUES = frozenset("access apikey auth authorization bearer credential key passphrase passwd password pwd secret token".split())
@@ -104,12 +107,11 @@ def named_values(text: str) -> Iterator[tuple[int, int]]:
         words = _WORD.findall(name)
         if not words or words[-1] not in CUES or not name.endswith(words[-1]):
             continue
-        value = _VALUE.match(text, at + 1)
+        value = _VALUES[sign[0]].match(text, at + 1)
         if value:
             start, end = value.span(value.lastindex)
-            if value.lastindex == 3:  # no quotes: other parameters and the end of a sentence do not belong to it
-                found = value[3].partition("&")[0] if sign[0] == "=" else value[3]
-                end = start + len(found.rstrip(".,;)"))
+            if value.lastindex == 3:  # no quotes: the end of a sentence does not belong to it
+                end = start + len(value[3].rstrip(".,;)"))
             if end > start:
                 yield start, end
                 done = end
@@ -210,10 +212,11 @@ def fit_classifier(docs: DataFrame, text_col: str = "text") -> list[float]:
 def all_spans(text: str, classifier: list[float]) -> tuple[list[tuple[str, int, int]], int]:
     """All spans by kind, then start, and how many of them the fixed patterns found (they come first)."""
     fixed = fixed_spans(text)
+    is_free = free_of((start, end) for _, start, end in fixed)
     found = []
     for start, end, _, features in candidates(text):
         score = classifier[-1] + sum(w for w, f in zip(classifier, features) if f)
-        if score > 0 and not any(a < end and start < b for _, a, b in fixed):
+        if score > 0 and is_free(start, end):
             found.append(("secret", start, end))
     return fixed + found, len(fixed)
 

@@ -1,18 +1,22 @@
 """Turn messages that quote each other into conversations without the quotes.
 
-A reply repeats lines of earlier messages behind ``>`` marks, one more for each time they
-were quoted before. The lines are normalised and hashed, and joined to the message that
-wrote them first. The message whose words fill most of the least nested quote is the one
-replied to. Following replies upwards gives each message its conversation and its place
-in it.
-
-Everything is joins and aggregations of thin rows. A line that many messages share has
-one first writer, so it never multiplies, and no conversation is gathered in one place.
+A reply repeats what earlier messages wrote behind ``>`` marks, one more for each time it
+was quoted before. Each message is a stack of passages: its own words, what it quotes,
+what was quoted there, and so on. In a reply the same stack lies one level deeper, so the
+passages are normalised, hashed and compared from the top down. The message that agrees
+to the deepest level is the one replied to, and among equal ones the latest before the reply.
+
+Where no whole passage agrees, because only some lines were quoted, each quoted line
+points to the latest message that wrote it. The line that the fewest different texts hold
+decides, so shared notices and signatures do not; further lines settle what is left open.
+
+Everything is joins and aggregations of thin rows; a passage that many messages share is
+looked up in sorted ranges, so it neither multiplies nor meets in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partweave.llm.scratch import stored
@@ -30,11 +34,16 @@ def quote_lines(text: Column) -> Column:
         F.regexp_replace(x, _MARKS, "").alias("body")))
 
 
-def without_quotes(lines: str) -> Column:
-    """The unquoted lines of the column ``lines``, without the lines that introduce a quote."""
-    own = F.expr(f"filter({lines}, (x, i) -> x.level = 0 AND NOT (x.body RLIKE '{_INTRODUCTION}' "
-                 f"AND coalesce(get({lines}, i + 1).level, 0) > 0))")
-    return F.trim(F.array_join(F.transform(own, lambda x: x["body"]), "\n"), F.lit(" \t\n"))
+def without_introductions(lines: str) -> Column:
+    """The column ``lines`` without those that introduce a deeper quote."""
+    return F.expr(f"filter({lines}, (x, i) -> NOT (x.body RLIKE '{_INTRODUCTION}' "
+                  f"AND coalesce(get({lines}, i + 1).level, 0) > x.level))")
+
+
+def unquoted(lines: Column) -> Column:
+    """The text of a message without what it quotes."""
+    own = F.transform(F.filter(lines, lambda x: x["level"] == 0), lambda x: x["body"])
+    return F.trim(F.array_join(own, "\n"), F.lit(" \t\n"))
 
 
 def passage_hash(line: Column) -> Column:
@@ -43,18 +52,52 @@ def passage_hash(line: Column) -> Column:
     return F.when(F.trim(plain) != "", F.xxhash64(F.trim(plain)))
 
 
+def latest_writers(asked: DataFrame, written: DataFrame) -> DataFrame:
+    """``asked`` (passage, id, ...) with ``writer``, the largest smaller id in ``written`` (passage, id) for its passage.
+
+    Both are sorted into ranges together; what a range needs from those before it is one
+    row for each, so a passage of any number of rows is spread over many tasks.
+    """
+    both = asked.withColumn("writer", F.lit(None).cast(written.schema["id"].dataType)).unionByName(
+        written.select("passage", "id", F.col("id").alias("writer")), allowMissingColumns=True)
+    # where ids are equal, questions (null writers) come first: nobody answers himself
+    ranged = stored(both.repartitionByRange("passage", "id").withColumn("range", F.spark_partition_id()), "passages")
+    earlier = Window.partitionBy("passage", "range").orderBy("id", F.asc_nulls_first("writer")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    found = ranged.withColumn("found", F.max("writer").over(earlier)).where("writer IS NULL").drop("writer")
+    before = Window.partitionBy("passage").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranged.groupBy("passage", "range").agg(F.max("writer").alias("last"))
+               .select("passage", "range", F.max("last").over(before).alias("carried")))
+    return (found.join(carried, ["passage", "range"]).withColumn("writer", F.coalesce("found", "carried"))
+            .drop("found", "carried", "range").where("writer IS NOT NULL"))
+
+
+def passage_stacks(levels: DataFrame, top: int) -> DataFrame:
+    """(id, depth, passage): a hash of the first ``depth`` levels of each message, counted from level ``top``."""
+    depth = F.col("level") - top + 1
+    down = Window.partitionBy("id").orderBy("level").rowsBetween(Window.unboundedPreceding, 0)
+    return (levels.where(F.col("level") >= top).withColumn("depth", depth)
+            .withColumn("sum", F.sum(F.xxhash64("depth", "text").cast("decimal(38,0)")).over(down))
+            .select("id", "depth", F.xxhash64("depth", "sum").alias("passage")))
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
-    """(id, parent) for each message that quotes an earlier one; ``messages`` has ``id``, ``lines`` and ``own``."""
-    written = (messages.select("id", F.explode(F.split("own", "\n")).alias("line"))
-               .select("id", passage_hash(F.col("line")).alias("passage")).where("passage IS NOT NULL"))
-    writers = written.groupBy("passage").agg(F.min("id").alias("writer"))
-    quoted = (messages.select("id", F.explode("lines").alias("line")).where("line.level > 0")
-              .select("id", "line.level", passage_hash(F.col("line.body")).alias("passage"), F.length("line.body").alias("n"))
-              .where("passage IS NOT NULL").groupBy("id", "level", "passage").agg(F.max("n").alias("n")))
-    votes = (quoted.join(writers, "passage").where("writer < id")
-             .groupBy("id", "level", "writer").agg(F.sum("n").alias("n")))
-    best = F.max(F.struct(-F.col("level"), F.col("n"), F.col("writer").alias("parent")))["parent"]
-    return votes.groupBy("id").agg(best.alias("parent"))
+    """(id, parent) for each message that quotes an earlier one; ``messages`` has ``id`` and ``lines``."""
+    lines = stored(messages.select("id", F.posexplode("lines").alias("at", "line"))
+                   .select("id", "line.level", "at", passage_hash(F.col("line.body")).alias("passage"), F.length("line.body").alias("n"))
+                   .where("passage IS NOT NULL").distinct(), "lines")  # a message may be stored twice
+    levels = stored(lines.groupBy("id", "level").agg(F.sum(F.col("passage").cast("decimal(38,0)")).alias("text")), "levels")
+    agree = latest_writers(passage_stacks(levels, 1), passage_stacks(levels, 0).select("passage", "id"))
+    whole = agree.groupBy("id").agg(F.max(F.struct("depth", "writer"))["writer"].alias("parent"))
+    own = lines.where("level = 0").select("id", "passage").distinct()
+    texts = (own.join(levels.where("level = 0").select("id", "text"), "id").select("passage", "text").distinct()
+             .groupBy("passage").agg(F.count("*").alias("texts")))
+    quoted = (lines.where("level = 1").join(whole, "id", "left_anti")
+              .groupBy("id", "passage").agg(F.max("n").alias("n")))
+    votes = (latest_writers(quoted, own).join(texts, "passage")
+             .groupBy("id", "writer").agg((-F.min("texts")).alias("rarest"), F.sum(F.col("n") / F.col("texts")).alias("votes")))
+    partly = votes.groupBy("id").agg(F.max(F.struct("rarest", "votes", "writer"))["writer"].alias("parent"))
+    return whole.unionByName(partly)
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
@@ -86,7 +129,7 @@ def build_conversations(messages: DataFrame, id_col: str = "message_id", text_co
     """
     rows = messages.select(F.col(id_col).alias("id"), F.coalesce(F.col(role_col), F.lit("user")).alias("role"),
                            quote_lines(F.col(text_col)).alias("lines"))
-    rows = rows.select("id", "role", "lines", without_quotes("lines").alias("own"))
+    rows = rows.withColumn("lines", without_introductions("lines")).withColumn("own", unquoted(F.col("lines")))
     parents = stored(link_replies(rows.where("id IS NOT NULL")), "replies")
     places = parents.join(find_roots(parents), "id")
     chat = F.concat(F.lit("<|"), "role", F.lit("|>\n"), "own", F.lit("\n"))

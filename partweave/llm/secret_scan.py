@@ -13,7 +13,6 @@ Texts are read one by one, each in time that grows with its length.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -21,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partweave.llm.spans import free_of
 from partweave.llm.workers import ship_package
 
 #: Kinds with a fixed pattern, then literals with a sensitive name.
@@ -153,18 +153,7 @@ def fixed_secrets(text: str) -> list[tuple[int, int, int]]:
 def all_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """What the fixed patterns find, and that with all named secrets that lie outside it."""
     fixed = fixed_secrets(text)
-    covered: list[list[int]] = []  # fixed spans, merged where they overlap
-    for start, _, end in fixed:
-        if covered and start < covered[-1][1]:
-            covered[-1][1] = max(covered[-1][1], end)
-        else:
-            covered.append([start, end])
-    ends = [end for _, end in covered]
-
-    def is_free(start: int, end: int) -> bool:
-        at = bisect_left(ends, start + 1)
-        return at == len(ends) or covered[at][0] >= end
-
+    is_free = free_of((start, end) for start, _, end in fixed)
     return fixed, sorted(fixed + [(a, 3, b) for a, b in named_secrets(text) if is_free(a, b)])
 
 

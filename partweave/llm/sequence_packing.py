@@ -13,6 +13,7 @@ tens of thousands of pieces, so what it loses to its last sequence does not coun
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import combinations
@@ -36,27 +37,52 @@ PIECES = "piece int, start long, length long, ids_crc32 long"
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def byte_encoder(source: str) -> tiktoken.Encoding:
-    """An encoder for a ``tokenizers`` JSON file's text, whose ids follow the order of its merges.
+def byte_vocabulary(source: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The ids of byte runs and of special tokens in a ``tokenizers`` JSON file's text.
 
-    The vocabulary writes bytes as printable characters; they are turned back here. This
-    encoder gives the same ids in a quarter of the time.
+    The vocabulary writes bytes as printable characters; they are turned back here.
     """
     spec = json.loads(source)
     byte = {c: b for b, c in enumerate(byte_characters())}
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    ranks = {bytes(map(byte.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return {bytes(map(byte.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}, special
 
 
-_ENCODERS: dict[int, tiktoken.Encoding] = {}
+#: White space as the encoder's pattern sees it, in runs that its engine may not be able to try step by step.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
-def worker_encoder(source: str) -> tiktoken.Encoding:
+class TextEncoder:
+    """Turns any text into the ids of a vocabulary, in a quarter of the time of its own library.
+
+    Long runs of white space are encoded on their own. All but their last character form
+    one unit for the pattern too, so the ids are the same.
+    """
+
+    def __init__(self, source: str):
+        ranks, special = byte_vocabulary(source)
+        self.words = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.runs = tiktoken.Encoding("runs", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str) -> np.ndarray:
+        parts, done = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts += [self.words.encode_to_numpy(text[done:run.start()], allowed_special="all"),
+                      self.runs.encode_to_numpy(text[run.start():end])]
+            done = end
+        parts.append(self.words.encode_to_numpy(text[done:], allowed_special="all"))
+        return np.concatenate(parts) if done else parts[0]
+
+
+_ENCODERS: dict[int, TextEncoder] = {}
+
+
+def worker_encoder(source: str) -> TextEncoder:
     """The encoder of a vocabulary, kept for the life of the Python process."""
     key = zlib.crc32(source.encode())
     if key not in _ENCODERS:
-        _ENCODERS[key] = byte_encoder(source)
+        _ENCODERS[key] = TextEncoder(source)
     return _ENCODERS[key]
 
 
@@ -75,7 +101,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
         for batch in batches:
             rows = []
             for at, text in enumerate(batch.pop("text")):
-                ids = encoder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end
+                ids = encoder.ids(text).astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 stops = [*range((total - 1) % capacity + 1, total + 1, capacity)]
                 for piece, (start, stop) in enumerate(zip([0, *stops], stops)):
@@ -236,7 +262,7 @@ def pack_texts(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_i
         return group.drop(columns="group").assign(sequence_id=sequence, offset=offset)
 
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, {PIECES}, sequence_id long, offset long"
-    placed = (open_.withColumn("group", F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(groups)))
+    placed = (open_.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
               .groupBy("group").applyInPandas(place, schema))
     alone = full.select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     return placed.unionByName(alone).withColumnRenamed("id", id_col)

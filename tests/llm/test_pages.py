@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import tempfile
+import time
 
 import pytest
 
@@ -70,6 +71,19 @@ def test_formulas_stay_in_their_sentence(trees):
     assert main_texts([html], trees) == ["Energy\nIt is known, since long ago, that E=m holds, and that it is used widely."]
 
 
+def test_closed_drawings_hide_nothing():
+    read = lambda html: "".join(t for _, _, t in PageReader().read(html).texts)
+    assert read("<p>one <svg class=i/> two <svg><path d='M0'/><text>no</text></svg> three</p>") == "one  two  three"
+    assert read("<p>a<math/>b<math><mspace/><mi>x</mi></math></p>") == "abx"
+
+
+@pytest.mark.parametrize("html", ["<h1>" * 50_000, "<p><div>" + "<i>" * 50_000 + "<h2>" * 50_000, "<li><b>" * 50_000, "<td>x" * 50_000])
+def test_deep_nesting_takes_seconds(html):
+    start = time.monotonic()
+    PageReader().read(html)
+    assert time.monotonic() - start < 15
+
+
 def test_odd_pages(odd_pages, no_pages, trees):
     rows = extract_main_text(odd_pages, trees).collect()
     assert len(rows) == len(ODD_PAGES) and all(r.n_chars == len(r.text) for r in rows)

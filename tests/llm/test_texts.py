@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from math import comb
 
 import pytest
 from pyspark.sql import functions as F
 
-from partweave.llm.private_spans import (find_private_spans, fit_classifier, fixed_spans, label_by_agreement,
+from partweave.llm.private_spans import (all_spans, find_private_spans, fit_classifier, fixed_spans, label_by_agreement,
                                          mask_private_spans, passes_luhn)
 from partweave.llm.quality_rules import drop_low_quality, judge_quality, most_rejections
 from partweave.llm.quote_threads import build_conversations
@@ -149,3 +150,39 @@ def test_conversations(store):
         (1, 1, 0, None, "Hello there.\nHow does it work?"), (2, 1, 1, 1, "Like this."), (3, 1, 2, 2, "Thanks!"),
         (4, 1, 1, 1, "Not at all."), (4, 1, 1, 1, "Not at all."), (5, 5, 0, None, "Nobody."), (6, 6, 0, None, ""), (0, None, 0, None, "x")], key=str)
     assert build_conversations(store([], "message_id long, role string, text string")).count() == 0
+
+
+def test_replies_are_linked_by_whole_passages(store):
+    # made-up mail: a few stock phrases, so that most texts occur many times, each quoting one to three levels
+    draw = random.Random(11)
+    stacks, rows, expected = [], [], {}
+    for i in range(400):
+        parent = draw.randrange(i) if i and draw.random() < 0.9 else None
+        quoted = stacks[parent][:draw.randint(1, 3)] if parent is not None else []
+        own = "\n".join(draw.choices(["Yes.", "No.", "At noon?", "Fine, thanks.", f"Number {draw.randrange(40)}"], k=draw.randint(1, 3)))
+        stacks.append([own, *quoted])
+        marked = [f"{'>' * level} {line}" for level, text in enumerate(quoted, 1) for line in text.split("\n")]
+        rows.append((i, "user", "\n".join([own, "Someone wrote:", *marked] if marked else [own])))
+        plain = [["".join(sorted(t.split("\n"))) for t in s] for s in stacks]
+        agree = [(max((d for d in range(1, len(quoted) + 1) if plain[i][1:d + 1] == plain[j][:d] and len(stacks[j]) >= d), default=0), j)
+                 for j in range(i)]
+        expected[i] = max(agree)[1] if agree and max(agree)[0] else None
+    found = build_conversations(store(rows, "message_id long, role string, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == expected
+
+
+def test_shared_notices_do_not_decide(store):
+    # made-up mail: every message ends with the same long notice
+    notice = "This message is confidential and only for the person it was sent to."
+    rows = [(1, f"Are the figures ready?\n{notice}"), (2, f"Is lunch at noon?\nI can be there early.\n{notice}"), (3, f"The train is late.\n{notice}"),
+            (4, f"Yes, it is.\n> Is lunch at noon?\n> {notice}\n{notice}"), (5, f"They are.\n> Are the figures ready?\n> {notice}")]
+    found = build_conversations(store([(i, "user", t) for i, t in rows], "message_id long, role string, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {1: None, 2: None, 3: None, 4: 2, 5: 1}
+
+
+@pytest.mark.parametrize("text", ["token=1&" * 100_000, "password: a&" * 50_000, "key='" * 100_000, "token=" + ")" * 400_000,
+                                  "a@b.de password=x1 " * 40_000, "key = 1.2.3.4 " * 50_000])
+def test_long_parameter_lists_take_seconds(text):
+    start = time.monotonic()
+    all_spans(text, [1.0] * 12)
+    assert time.monotonic() - start < 30

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from partweave.llm.sequence_packing import best_fit, byte_encoder, pack, pack_texts
+from partweave.llm.sequence_packing import TextEncoder, best_fit, pack, pack_texts
 from partweave.llm.subword_codec import SubwordCodec, round_trip_digests
 
 ALPHABET = "abc deXYZ  \n\t'ΣİßAéȨ́01½²'s'll!?.,<|>\x1c\x85\xa0\u200b\u3000漢😀\x00"
@@ -32,11 +32,13 @@ def test_codec_equals_the_library(tokenizer_dir):
         assert back == library.decode(expected.ids, skip_special_tokens=False), text
 
 
-def test_byte_encoder_equals_the_library(tokenizer_dir):
+def test_text_encoder_equals_the_library(tokenizer_dir):
     path, texts = os.path.join(tokenizer_dir, "byte_bpe_50k.json"), random_texts(5000)
-    encoder = byte_encoder(open(path).read())
+    encoder = TextEncoder(open(path).read())
+    for n in (999, 1000, 1001, 1_200_000):
+        texts += [f"a{' ' * n}b", " " * n, f"x\n{' ' * n}\n", f"{chr(0x2003) * n} {chr(9) * n}end", f"a{' ' * n}<|endoftext|>{' ' * n}7"]
     for text, expected in zip(texts, Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)):
-        assert encoder.encode(text, allowed_special="all") == expected.ids, text
+        assert encoder.ids(text).tolist() == expected.ids, text[:100]
 
 
 def test_digests_of_odd_rows(odd_docs, no_docs, tokenizer_dir):
