@@ -157,8 +157,8 @@ def manifest_versions(rows: DataFrame, leaf: Column, changed: Column, group_col:
     ship_package(rows.sparkSession)
     # '=' keeps the null group apart from the empty name and before all others
     tree = F.coalesce(F.concat(F.lit("="), F.col(group_col).cast("string")), F.lit(""))
-    leaves = in_order(rows.select(tree.alias("tree"), F.col(id_col).alias("id"), leaf.alias("hash"),
-                                  changed.alias("changed")), "id", "hash")
+    leaves = in_order(stored(rows.select(tree.alias("tree"), F.col(id_col).alias("id"), leaf.alias("hash"),
+                                         changed.alias("changed")), "leaves"), "id", "hash")  # sorting reads them twice
     rounds = climb(leaves)
     groups = in_order(rounds[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "hash"), "name")
     tops = climb(groups)
