@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -92,6 +92,16 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/partweave/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def store_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Only rows of successful task attempts survive, and later steps do not repeat the work.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextlib.contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str | int | None]):
     """Set session settings for the duration of a block, then restore them.

@@ -44,7 +44,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from partweave.session import new_work_dir
+from partweave.session import new_work_dir, store_table
 
 # Longest file-name component, in UTF-8 bytes, that common file systems accept.
 MAX_NAME_BYTES = 255
@@ -284,27 +284,20 @@ def digest_slices(df: DataFrame, name: str, payload: Column | str, order: Sequen
     filesystem, root = _fs(scratch)
     filesystem.create_dir(root, recursive=True)
     try:
-        manifest = _store(_prepare(df, keys, order, payload, row_terminator, None, False, mark)
-                          .mapInArrow(fn, _output_schema(df, keys)))
+        manifest = store_table(_prepare(df, keys, order, payload, row_terminator, None, False, mark)
+                               .mapInArrow(fn, _output_schema(df, keys)), "manifest")
         return _join_slices(manifest, keys, scratch, file_terminator, write=False).drop(
             "slice", "whole", "stored_name", "staged")
     finally:
         filesystem.delete_dir(root)
 
 
-def _store(manifest: DataFrame) -> DataFrame:
-    """Write a manifest with Spark's committer, so only rows of successful attempts survive."""
-    path = new_work_dir(manifest.sparkSession, "manifest")
-    manifest.write.parquet(path)
-    return manifest.sparkSession.read.schema(manifest.schema).parquet(path)
-
-
 def _join_slices(manifest: DataFrame, keys: Sequence[str], staging: str, file_terminator: bytes,
                  write: bool) -> DataFrame:
     """The manifest with one row per group: slices of cut groups are joined in order."""
     cut = manifest.where(~F.col("whole")).repartition(keys[0]).sortWithinPartitions(keys[0], "slice")
     fn = _assemble_fn(len(keys), keys.index("slice"), staging, file_terminator, write)
-    return manifest.where("whole").unionByName(_store(cut.mapInArrow(fn, manifest.schema)))
+    return manifest.where("whole").unionByName(store_table(cut.mapInArrow(fn, manifest.schema), "manifest"))
 
 
 def _fs(uri: str):
@@ -488,7 +481,7 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
                        whole_key=keys.index("whole") if sliced else None)
     failed = True
     try:
-        manifest = _store(data.mapInArrow(fn, _output_schema(df, keys)))
+        manifest = store_table(data.mapInArrow(fn, _output_schema(df, keys)), "manifest")
         if sliced:
             manifest = _join_slices(manifest, keys, staging_uri, file_terminator, write=True).drop("slice", "whole")
         moves = manifest
