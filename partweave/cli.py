@@ -89,8 +89,11 @@ def main(argv: list[str] | None = None) -> int:
         run = jobs.generate_number_parts if command == "generate-numbers" else jobs.generate_label_parts
         print(f"wrote {run(specs, rest[0]).count()} files")
         return 0
+    if command == "concat-directory":
+        print(f"wrote {jobs.join_folders(spark, rest[0], rest[1]).count()} files")
+        return 0
     pattern = LETTER_PARTS if command in ("merge-glob", "merge-utf16", "merge-two-sinks") else None
-    files = read_whole_files(spark, rest[0], glob=pattern)
+    files = read_whole_files(spark, rest[0], glob=pattern, min_partitions=hint)
     if command == "merge-parts":
         manifest = jobs.merge_parts(files, rest[1], min_partitions=hint)
     elif command == "merge-glob":
@@ -101,9 +104,7 @@ def main(argv: list[str] | None = None) -> int:
         manifest = jobs.reassemble_parts(files, rest[1], rest[2])
     elif command == "merge-utf16":
         manifest = jobs.merge_utf16(files, rest[1])
-    elif command == "merge-two-sinks":
-        manifest = jobs.merge_two_sinks(files, rest[1], rest[2])
     else:
-        manifest = jobs.concat_directory(files, rest[1])
+        manifest = jobs.merge_two_sinks(files, rest[1], rest[2])
     print(f"wrote {manifest.count()} files")
     return 0

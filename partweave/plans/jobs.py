@@ -30,11 +30,13 @@ from partweave.functions.hashing import java_bucket
 from partweave.functions.names import (MERGED_SUFFIX, UTF16_SUFFIX, basename, folder, is_hidden, is_unsafe_name,
                                        is_valid_part_name, lenient_key, matches_letter_glob, unsafe_name_reason)
 from partweave.operators import generate, skew
+from partweave.operators.file_words import count_file_words
 from partweave.operators.files import parsed_files, valid_files, with_file_name
 from partweave.operators.merge import MODES, sliced_merge_rows
 from partweave.operators.words import count_report, frequent_word_chars
-from partweave.session import ensure_checkpoint_dir, path_exists
+from partweave.session import ensure_checkpoint_dir, path_exists, store_table
 from partweave.sinks.named_files import storable_name, write_named_files
+from partweave.sources.byte_ranges import RANGE_BYTES, byte_ranges, list_files, read_ranges
 from partweave.sources.files import scan_hint
 
 # Partition hints of the merge presets.
@@ -195,13 +197,12 @@ def concat_directory(files: DataFrame, out_dir: str, slice_bytes: int | None = N
     """Join the files of each folder, in path order, into one file per folder.
 
     Every file counts, hidden names included; sources are not touched. The
-    output of a folder is named by its URL-encoded path. Manifest: folder,
-    out_name, rows (files), size_bytes, md5.
+    output of a folder is named by its URL-encoded path. Contents may be texts or bytes;
+    bytes are joined as they are. Manifest: folder, out_name, rows (files), size_bytes, md5.
     """
     data = (files.select("path", "content")
             .withColumn("folder", folder("path"))
-            .withColumn("out_name", F.url_encode("folder"))
-            .withColumn("content", F.coalesce("content", F.lit(""))))
+            .withColumn("out_name", F.url_encode("folder")))
     meta = files.select("path", "size_bytes").distinct().withColumn("folder", folder("path"))
     bounds = skew.plan_slices(meta, "folder", "path", "size_bytes", slice_weight=slice_bytes)
     data = skew.assign_slices(data, bounds, "folder", "path")
@@ -210,6 +211,57 @@ def concat_directory(files: DataFrame, out_dir: str, slice_bytes: int | None = N
                              folder_exists="error", sliced=True)
 
 
+def join_stored_outputs(files: DataFrame, out_dir: str, slice_bytes: int | None = None) -> DataFrame:
+    """Join each folder's stored bytes (path, content BINARY) into one file, or leave a damaged folder out.
+
+    Content NULL means that a file cannot be read; its folder is not joined. One row per
+    folder: folder, file_count, unreadable_count, size_bytes and md5, the last two NULL if
+    it is not joined.
+    """
+    sized = files.withColumn("size_bytes", F.octet_length("content").cast("long"))
+    listed = store_table(sized.select("path", "size_bytes").distinct().withColumn("folder", folder("path")), "listing")
+    folders = listed.groupBy("folder").agg(F.count("*").alias("file_count"),
+                                           F.count(F.when(F.col("size_bytes").isNull(), True)).alias("unreadable_count"))
+    whole = (sized.withColumn("folder", folder("path"))
+             .join(folders.where("unreadable_count > 0"), "folder", "left_anti").drop("folder"))
+    joined = concat_directory(whole, out_dir, slice_bytes).select("folder", "size_bytes", "md5")
+    return folders.join(joined, "folder", "left")
+
+
+def join_folders(spark: SparkSession, in_dir: str, out_dir: str, slice_bytes: int | None = None,
+                 range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Join the files of each folder under ``in_dir``, byte for byte and in path order, into one file per folder.
+
+    Files of any size and encoding count, hidden, packed and empty ones too. Only their
+    ranges are placed and sorted: each is read by the task that writes it, so contents
+    are never shuffled. Outputs are named as by :func:`concat_directory`. One row per
+    folder with files: folder, file_count, size_bytes, md5.
+    """
+    files = list_files(spark, in_dir, recursive=True).withColumn("folder", folder("path"))
+    ranges = byte_ranges(files, range_bytes).withColumn("place", F.struct("path", "start"))
+    bounds = skew.plan_slices(ranges, "folder", "place", "length", slice_weight=slice_bytes)
+    keys = ["out_name", "folder", "slice", "whole"]
+    placed = skew.assign_slices(ranges, bounds, "folder", "place").withColumn("out_name", F.url_encode("folder"))
+    tasks = min(max(placed.select("folder", "slice").distinct().count(), 1), 32 * spark.sparkContext.defaultParallelism)
+    placed = (placed.select(*keys, "path", "start", "length").repartition(tasks, "out_name", "slice")
+              .sortWithinPartitions(*keys, "path", "start"))
+    joined = write_named_files(read_ranges(placed), out_dir, "out_name", "data", keys=["out_name", "folder"],
+                               folder_exists="error", presorted=True, sliced=True)
+    return (files.groupBy("folder").agg(F.count("*").alias("file_count"))
+            .join(joined.select("folder", "size_bytes", "md5"), "folder"))
+
+
+def merged_word_count(files: DataFrame, out_dir: str, quarantine_dir: str) -> DataFrame:
+    """Reassemble the part files, then count the words of the merged files: word, n, file_count.
+
+    A word cut in two between parts counts as one. Merged files are read as byte ranges, so
+    neither their size nor that of a line matters. Badly named files are listed in ``quarantine_dir``.
+    """
+    written = reassemble_parts(files, out_dir, quarantine_dir)
+    path = F.concat(F.lit(out_dir.rstrip("/") + "/"), "stored_name")
+    return count_file_words(written.select(path.alias("path"), "size_bytes"))
+
+
 # Records per slice of a hot key in the split (weights are record counts).
 SPLIT_SLICE_RECORDS = 4_000_000
 
@@ -335,7 +387,8 @@ def resume_reassembly(files: DataFrame, out_dir: str, plan: DataFrame) -> DataFr
 
 __all__ = [
     "BadPartNameError", "check_part_names", "set_aside_bad_names", "key_file_names", "merge_parts", "merge_glob", "merge_directory",
-    "reassemble_parts", "merge_utf16", "merge_two_sinks", "concat_directory", "split_by_key",
+    "reassemble_parts", "merge_utf16", "merge_two_sinks", "concat_directory", "join_stored_outputs",
+    "join_folders", "merged_word_count", "split_by_key",
     "generate_number_parts", "generate_label_parts", "frequent_word_chars_job",
     "resume_reassembly", "check_glob_matches",
 ]

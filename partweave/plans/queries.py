@@ -278,6 +278,17 @@ def concat_directory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("folder", F.col("rows").alias("file_count"), "size_bytes", "md5")
 
 
+def join_outputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's stored output folder joined into one file, byte for byte; damaged folders are left out."""
+    return jobs.join_stored_outputs(tables.read_table(spark, data_dir, "written_files"), new_work_dir(spark, "joined"))
+
+
+def merged_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the merged files, so that words cut between two parts count as whole words."""
+    return jobs.merged_word_count(_pf(spark, data_dir), new_work_dir(spark, "merged-words"),
+                                  new_work_dir(spark, "merged-words-quarantine"))
+
+
 def split_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's body written as a line of the file named by its key; unsafe keys quarantined."""
     m = jobs.split_by_key(_kr(spark, data_dir), new_work_dir(spark, "split"),

@@ -433,6 +433,23 @@ SELECT key || '.txt' AS file_name, CAST(2 * len(""" + UNITS_EXPR + r""") AS BIGI
 FROM m"""
 
 
+JOIN_OUTPUTS_JOB_SQL = r"""
+WITH f AS (SELECT path, regexp_extract(path, '^.*/') AS folder, any_value(content) AS content FROM written_files GROUP BY path),
+g AS (SELECT folder, count(*) AS file_count, count(*) - count(content) AS unreadable_count,
+             unhex(string_agg(hex(content), '' ORDER BY path)) AS t FROM f GROUP BY folder)
+SELECT folder, file_count, unreadable_count,
+       CASE WHEN unreadable_count = 0 THEN CAST(octet_length(t) AS BIGINT) END AS size_bytes,
+       CASE WHEN unreadable_count = 0 THEN md5(t) END AS md5 FROM g"""
+
+MERGED_WORD_COUNT_JOB_SQL = FILES_CTE + r"""
+, m AS (SELECT chunk, string_agg(content, '' ORDER BY part) || chr(10) AS t FROM winners GROUP BY chunk),
+s AS (SELECT chunk, string_split(replace(replace(CASE WHEN left(t, 1) = chr(65279) THEN t[2:] ELSE t END,
+                                                 chr(13) || chr(10), chr(10)), chr(13), chr(10)), chr(10)) AS parts FROM m),
+l AS (SELECT chunk, unnest(parts[:-2]) AS line FROM s),  -- every file ends in a line end
+w AS (SELECT chunk, unnest(CASE WHEN line = '' THEN [''::VARCHAR] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                                ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM l)
+SELECT word, count(*) AS n, count(DISTINCT chunk) AS file_count FROM w GROUP BY word"""
+
 MERGED_OUTPUT_VERIFY_SQL = r"""
 WITH m AS (SELECT path, any_value(run_id) AS run_id, any_value(size_bytes) AS n, lower(any_value(md5)) AS h
            FROM write_manifests GROUP BY path),

@@ -11,9 +11,10 @@ Storage is reached through ``pyarrow.fs`` from the Python tasks, as in the file
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,3 +127,23 @@ def read_ranges(ranges: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
     ranges = ranges.withColumns({"start": F.col("start").cast("long"), "length": F.col("length").cast("long")})
     return ranges.mapInArrow(run, T.StructType([*ranges.schema.fields, T.StructField("data", T.BinaryType())]))
+
+
+def file_content(path: Column | str, unpack: bool = False) -> Column:
+    """All bytes of the file at ``path``, which must be fewer than 2 GB.
+
+    ``unpack`` decompresses files whose names say that they are packed (``.gz``, ``.bz2``,
+    ``.zst``). As a column it is only read where it is used, so questions about names and
+    sizes open no file.
+    """
+    storage = storage_fn()
+
+    @F.arrow_udf("binary")
+    def read(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in paths:
+            for uri in batch.to_pylist():  # one file at a time, so that a batch of names never is a batch of files
+                filesystem, name = storage(uri)
+                with filesystem.open_input_stream(name, compression="detect" if unpack else None) as file:
+                    yield pa.array([file.read()], pa.binary())
+
+    return read(path)

@@ -4,14 +4,11 @@ The whole-file scan gives the same columns as the ``part_files`` listing table
 (path, file_name, content, size_bytes, modified_at), so every operator runs on
 either. Behaviour worth knowing:
 
-- Spark's text source yields no row for a zero-byte file; ``keep_empty`` adds
-  those files back with content '' from the scan's own file listing.
-- Names starting with ``_`` or ``.`` are skipped by Spark's file listing, as
-  Hadoop readers do.
-- ``_metadata.file_path`` is percent-encoded with a literal ``+``; it is decoded.
-- Invalid UTF-8 is replaced by U+FFFD, as a Java decoder would.
-- A glob is applied with ``pathGlobFilter`` on a folder listing; a glob that
-  matches nothing is an error, as it is for Hadoop readers.
+- The executors list the folder (:mod:`partweave.sources.byte_ranges`) and read each file
+  where its content is used; empty files are rows like others.
+- Names starting with ``_`` or ``.`` are skipped, as Hadoop readers do.
+- Text that is not UTF-8 gets U+FFFD, as from a Java decoder, and packed text is unpacked.
+- A glob looks at names only; one that matches nothing is an error, as it is for Hadoop readers.
 
 These scans read each file as one value, so a single file must stay below 2 GB;
 :func:`read_lines` splits files of any size.
@@ -20,83 +17,49 @@ These scans read each file as one value, so a single file must stay below 2 GB;
 from __future__ import annotations
 
 import contextlib
+import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from partweave.functions.names import basename
 from partweave.functions.text import text_lines
 from partweave.session import session_conf
+from partweave.sources.byte_ranges import file_content, list_files
 
-WHOLE_FILE_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("content", T.StringType()),
-    T.StructField("size_bytes", T.LongType()),
-    T.StructField("modified_at", T.TimestampType()),
-])
+#: Bytes of small files that one task reads.
+TASK_BYTES = 128 * 1024 * 1024
 
 
-def _decode_path(c):
-    """Decode a scan URI; ``file:///x`` and ``file:/x`` name the same file and become ``file:/x``."""
-    c = F.regexp_replace(c, r"\Afile:///", "file:/")
-    return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+def scan_folder(spark: SparkSession, path: str, *, glob: str | None = None, recursive: bool = False,
+                min_partitions: int | None = None) -> DataFrame:
+    """(path, file_name, size_bytes, modified_at) of the visible files, dealt out to the tasks that will read them.
 
-
-def read_whole_files(spark: SparkSession, path: str, *, glob: str | None = None,
-                     keep_empty: bool = True, recursive: bool = False) -> DataFrame:
-    """One row per file under ``path`` (optionally only names matching ``glob``)."""
-    reader = spark.read.format("text").option("wholetext", "true")
+    ``min_partitions`` asks for at least so many tasks.
+    """
+    files = list_files(spark, path, recursive=recursive, hidden=False).withColumn("file_name", basename("path"))
     if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.load(path)
-    if glob and not raw.inputFiles():
+        files = files.where(F.col("file_name").rlike("^" + fnmatch.translate(glob)))
+    count, size = files.agg(F.count("*"), F.sum("size_bytes")).first()
+    if glob and not count:
         raise FileNotFoundError(f"no file under {path} matches {glob}")
-    scanned = raw.select(
-        _decode_path(F.col("_metadata.file_path")).alias("path"),
-        F.make_valid_utf8("value").alias("content"),
-        F.col("_metadata.file_size").cast("long").alias("size_bytes"),
-        F.col("_metadata.file_modification_time").alias("modified_at"))
-    if keep_empty:
-        listed = raw.inputFiles()
-        if listed:
-            # The listing Spark already holds on the driver; empty files get ''.
-            names = spark.createDataFrame([(p,) for p in listed], "raw_path string")
-            empty = (names.select(_decode_path(F.col("raw_path")).alias("path"))
-                     .join(scanned.select("path"), "path", "left_anti")
-                     .select("path", F.lit("").alias("content"), F.lit(0).cast("long").alias("size_bytes"),
-                             F.lit(None).cast("timestamp").alias("modified_at")))
-            scanned = scanned.unionByName(empty)
-    return scanned.select("path", basename("path").alias("file_name"), "content",
-                          "size_bytes", "modified_at")
+    tasks = max((size or 0) // TASK_BYTES + 1, min(count, spark.sparkContext.defaultParallelism), min_partitions or 1)
+    return files.repartition(tasks, "path")
+
+
+def read_whole_files(spark: SparkSession, path: str, *, glob: str | None = None,
+                     recursive: bool = False, min_partitions: int | None = None) -> DataFrame:
+    """One row per file under ``path`` (optionally only names matching ``glob``) with its text."""
+    files = scan_folder(spark, path, glob=glob, recursive=recursive, min_partitions=min_partitions)
+    text = F.make_valid_utf8(file_content("path", unpack=True).cast("string"))
+    return files.select("path", "file_name", text.alias("content"), "size_bytes", "modified_at")
 
 
 def read_binary_files(spark: SparkSession, path: str, *, glob: str | None = None,
                       recursive: bool = False) -> DataFrame:
-    """One row per file under ``path`` with its exact bytes: path, file_name, content (BINARY), size_bytes.
-
-    Zero-byte files, which the binary source skips, come back with empty content.
-    """
-    reader = spark.read.format("binaryFile")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.load(path)
-    scanned = raw.select(_decode_path(F.col("path")).alias("path"), "content",
-                         F.col("length").cast("long").alias("size_bytes"))
-    listed = raw.inputFiles()
-    if listed:
-        names = spark.createDataFrame([(p,) for p in listed], "raw_path string")
-        empty = (names.select(_decode_path(F.col("raw_path")).alias("path"))
-                 .join(scanned.select("path"), "path", "left_anti")
-                 .select("path", F.lit(b"").cast("binary").alias("content"),
-                         F.lit(0).cast("long").alias("size_bytes")))
-        scanned = scanned.unionByName(empty)
-    return scanned.select("path", basename("path").alias("file_name"), "content", "size_bytes")
+    """One row per file under ``path`` with its exact bytes: path, file_name, content (BINARY), size_bytes."""
+    files = scan_folder(spark, path, glob=glob, recursive=recursive)
+    return files.select("path", "file_name", file_content("path").alias("content"), "size_bytes")
 
 
 def read_text_lines(spark: SparkSession, path: str, *, glob: str | None = None) -> DataFrame:
@@ -105,7 +68,7 @@ def read_text_lines(spark: SparkSession, path: str, *, glob: str | None = None)
     Lines end at LF, CR LF or a lone CR; text after the last terminator is a
     line only if it is not empty.
     """
-    files = read_whole_files(spark, path, glob=glob, keep_empty=False)
+    files = read_whole_files(spark, path, glob=glob)
     return files.select("path", F.posexplode(text_lines("content")).alias("pos", "line")).select(
         "path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 

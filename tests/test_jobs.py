@@ -248,3 +248,20 @@ def test_utf16_merges_cut_a_heavy_key_and_write_the_same_bytes(spark, scratch):
     assert sorted(cut) == sorted(whole) and max(r["rows"] for r in cut) > 10
     both = jobs.merge_two_sinks(files, os.path.join(scratch, "u8"), os.path.join(scratch, "u16"), slice_bytes=40)
     assert {(r["utf16_name"], r["utf16_md5"]) for r in both.collect()} == {(r["file_name"], r["md5"]) for r in whole}
+
+
+@pytest.mark.parametrize("slice_bytes, range_bytes", [(None, 1 << 20), (700, 300)])
+def test_real_folders_are_joined_byte_for_byte(spark, scratch, slice_bytes, range_bytes):
+    files = {"in/b.txt": b"\xff\xfe" * 900, "in/.a": b"hidden", "in/_c.gz": b"\x1f\x8bnot packed", "in/d": b"", "in/sub/x": b"\r\n", "in/sub/z": b"y"}
+    for name, data in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(data)
+    found = {r["folder"]: r for r in jobs.join_folders(spark, f"{scratch}/in", f"{scratch}/out", slice_bytes, range_bytes).collect()}
+    for folder in ("in/", "in/sub/"):
+        joined = b"".join(files[n] for n in sorted(files) if os.path.dirname(n) + "/" == folder)
+        row = found[f"file:{scratch}/{folder}"]
+        assert (row["size_bytes"], row["md5"]) == (len(joined), hashlib.md5(joined).hexdigest())
+    assert found[f"file:{scratch}/in/"]["file_count"] == 4 and len(found) == 2
+    written = sorted(read(f"{scratch}/out/{n}") for n in os.listdir(f"{scratch}/out") if n != "_SUCCESS" and not n.startswith("."))
+    assert written == sorted([b"hidden\x1f\x8bnot packed" + b"\xff\xfe" * 900, b"\r\ny"])
