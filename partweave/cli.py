@@ -7,6 +7,8 @@
     python -m partweave merge-utf16 IN OUT
     python -m partweave merge-two-sinks IN UTF8_OUT UTF16_OUT
     python -m partweave concat-directory IN OUT
+    python -m partweave refresh IN OUT
+    python -m partweave convert-utf16 IN OUT FAILED
     python -m partweave word-chars PATH THRESHOLD
     python -m partweave split-by-key RECORDS OUT QUARANTINE NAMES
     python -m partweave generate-numbers OUT CHUNKS PART_IDS LINES REPEATS [EXTENSION]
@@ -24,8 +26,10 @@ from __future__ import annotations
 
 import sys
 
+from partweave.functions.names import basename
 from partweave.plans import jobs
 from partweave.session import build_session
+from partweave.sources.byte_ranges import list_files
 from partweave.sources.files import read_lines, read_whole_files
 
 USAGE = __doc__
@@ -66,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
         raise SystemExit(USAGE)
     command, rest = args[0], args[1:]
     needs = {"merge-parts": 2, "merge-glob": 2, "merge-directory": 2, "reassemble": 3,
-             "merge-utf16": 2, "merge-two-sinks": 3, "concat-directory": 2, "word-chars": 2,
+             "merge-utf16": 2, "merge-two-sinks": 3, "concat-directory": 2, "refresh": 2, "convert-utf16": 3, "word-chars": 2,
              "split-by-key": 4, "generate-numbers": 5, "generate-labels": 3}
     if command not in needs:
         raise SystemExit(f"unknown command {command!r}\n{USAGE}")
@@ -92,6 +96,13 @@ def main(argv: list[str] | None = None) -> int:
     if command == "concat-directory":
         print(f"wrote {jobs.join_folders(spark, rest[0], rest[1]).count()} files")
         return 0
+    if command == "convert-utf16":
+        print(f"looked at {jobs.convert_utf16(jobs.utf16_file_blocks(spark, rest[0]), rest[1], rest[2]).count()} files")
+        return 0
+    if command == "refresh":
+        present = list_files(spark, rest[1]).withColumn("file_name", basename("path"))
+        print(f"wrote {jobs.refresh_merged(read_whole_files(spark, rest[0]), present, rest[1]).count()} files")
+        return 0
     pattern = LETTER_PARTS if command in ("merge-glob", "merge-utf16", "merge-two-sinks") else None
     files = read_whole_files(spark, rest[0], glob=pattern, min_partitions=hint)
     if command == "merge-parts":

@@ -115,6 +115,20 @@ def word_count_by_file(lines: DataFrame) -> DataFrame:
         F.count(F.when(F.col("n") > 0, True)).cast("long").alias("distinct_words"))
 
 
+def word_weights_by_file(lines: DataFrame) -> DataFrame:
+    """How much each word says about each file that holds it: path, word, n, file_count, weight.
+
+    ``weight`` is n times the logarithm of all files with words over those with this word:
+    0 for a word that every file holds. A word in many files is counted once for each, so
+    the join that brings the counts back can be split where a word is hot.
+    """
+    per_file = tokenize(lines).where("token != ''").groupBy("path", F.col("token").alias("word")).agg(F.count("*").alias("n"))
+    holders = per_file.groupBy("word").agg(F.count("*").alias("file_count"))
+    files = per_file.agg(F.count_distinct("path").alias("files"))
+    weight = F.col("n") * F.log(F.col("files") / F.col("file_count"))
+    return per_file.join(holders, "word").crossJoin(F.broadcast(files)).select("path", "word", "n", "file_count", weight.alias("weight"))
+
+
 def threshold_sweep(counts: DataFrame, max_threshold: int = 10) -> DataFrame:
     """For t in 1..max_threshold: surviving_words, char_kinds and char_total.
 

@@ -23,6 +23,9 @@ files out first and lists them in a table; ``reassemble_parts`` does so on its o
 
 from __future__ import annotations
 
+import uuid
+
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +36,12 @@ from partweave.operators import generate, skew
 from partweave.operators.file_words import count_file_words
 from partweave.operators.files import parsed_files, valid_files, with_file_name
 from partweave.operators.merge import MODES, sliced_merge_rows
+from partweave.operators.utf16 import file_states, utf16_to_utf8
 from partweave.operators.words import count_report, frequent_word_chars
 from partweave.session import ensure_checkpoint_dir, path_exists, store_table
 from partweave.sinks.named_files import storable_name, write_named_files
-from partweave.sources.byte_ranges import RANGE_BYTES, byte_ranges, list_files, read_ranges
-from partweave.sources.files import scan_hint
+from partweave.sources.byte_ranges import RANGE_BYTES, byte_ranges, list_files, read_ranges, storage_fn
+from partweave.sources.files import read_whole_files, scan_hint
 
 # Partition hints of the merge presets.
 GLOB_MIN_PARTITIONS = 50
@@ -355,6 +359,19 @@ def frequent_word_chars_job(lines: DataFrame, threshold, dedup: bool = True) ->
     return counts
 
 
+def write_chunks(files: DataFrame, chunks: DataFrame, out_dir: str) -> DataFrame:
+    """Write the part-order merge of the given ``chunks`` only, replacing their files in ``out_dir``.
+
+    Contents of other chunks are not read. An old file stays until its new one is complete.
+    """
+    chosen = valid_files(files, ["content", "size_bytes"], distinct=False).join(chunks.select("chunk"), "chunk", "left_semi")
+    rows, order, distinct_on = sliced_merge_rows(chosen, "by_part")
+    return write_named_files(rows.withColumn("file_name", F.concat("chunk", F.lit(MERGED_SUFFIX))), out_dir,
+                             "file_name", "content", order, keys=["file_name", "chunk"], distinct_on=distinct_on,
+                             file_terminator=b"\n", folder_exists="ok", file_exists="replace",
+                             publish_success=False, sliced=True)
+
+
 def resume_reassembly(files: DataFrame, out_dir: str, plan: DataFrame) -> DataFrame:
     """Write the planned files marked 'write' into ``out_dir``, leaving finished ones alone.
 
@@ -365,24 +382,102 @@ def resume_reassembly(files: DataFrame, out_dir: str, plan: DataFrame) -> DataFr
     written with its planned size ('keep' files were verified by the listing
     the plan came from). Returns the manifest of the files written now.
     """
-    todo = plan.where(F.col("action") == "write").select(
-        F.regexp_replace("file_name", f"{MERGED_SUFFIX.replace('.', '[.]')}$", "").alias("chunk"))
-    chosen = valid_files(files, ["content", "size_bytes"], distinct=False).join(todo, "chunk", "left_semi")
-    rows, order, distinct_on = sliced_merge_rows(chosen, "by_part")
-    manifest = write_named_files(rows.withColumn("out_name", F.concat("chunk", F.lit(MERGED_SUFFIX))), out_dir,
-                                 "out_name", "content", order, keys=["out_name", "chunk"], distinct_on=distinct_on,
-                                 file_terminator=b"\n", folder_exists="ok", file_exists="replace",
-                                 publish_success=False, sliced=True)
-    written = manifest.select(F.col("out_name").alias("file_name"), F.col("size_bytes").alias("written"))
-    unfinished = (plan.where(F.col("action") == "write").join(written, "file_name", "left")
+    todo = plan.where(F.col("action") == "write")
+    name = F.regexp_replace("file_name", f"{MERGED_SUFFIX.replace('.', '[.]')}$", "")
+    manifest = write_chunks(files, todo.select(name.alias("chunk")), out_dir)
+    written = manifest.select("file_name", F.col("size_bytes").alias("written"))
+    unfinished = (todo.join(written, "file_name", "left")
                   .where(F.col("written").isNull() | (F.col("written") != F.col("size_bytes")))
                   .limit(1).count())
     if unfinished == 0:
-        from pyarrow import fs as pafs
-        filesystem, root = pafs.FileSystem.from_uri(out_dir)
-        with filesystem.open_output_stream(f"{root}/_SUCCESS", compression=None):
-            pass
-    return manifest.withColumnRenamed("out_name", "file_name")
+        _mark_complete(out_dir)
+    return manifest
+
+
+def _mark_complete(folder: str) -> None:
+    filesystem, root = storage_fn()(folder)
+    with filesystem.open_output_stream(f"{root}/_SUCCESS", compression=None):
+        pass
+
+
+def refresh_merged(files: DataFrame, present: DataFrame, out_dir: str) -> DataFrame:
+    """Merge again, in part order, only the chunks without an output or with files newer than it.
+
+    ``present`` lists the outputs there are (file_name, size_bytes, modified_at); an empty
+    one counts as missing. Which chunks to write is decided from names and times alone. One
+    row per file written: file_name, reason ('new' or 'outdated'), newest_at, size_bytes, md5.
+    """
+    newest = (valid_files(files, ["modified_at"]).groupBy("chunk").agg(F.max("modified_at").alias("newest_at"))
+              .withColumn("file_name", F.concat("chunk", F.lit(MERGED_SUFFIX))))
+    there = present.where("size_bytes > 0").select("file_name", F.col("modified_at").alias("written_at"))
+    reason = F.when(F.col("written_at").isNull(), "new").when(F.col("newest_at") > F.col("written_at"), "outdated")
+    todo = store_table(newest.join(there, "file_name", "left").withColumn("reason", reason).where("reason IS NOT NULL"), "refresh")
+    written = write_chunks(files, todo, out_dir).select("file_name", "size_bytes", "md5")
+    return todo.join(written, "file_name").select("file_name", "reason", "newest_at", "size_bytes", "md5")
+
+
+def convert_utf16(blocks: DataFrame, out_dir: str, failed_dir: str) -> DataFrame:
+    """Write UTF-16BE files again in UTF-8, under their names, in one new folder for each source folder.
+
+    ``blocks`` (path, start, data) is as for :func:`partweave.operators.utf16.utf16_to_utf8`.
+    Files that are not valid or cannot be read are not converted; the table ``failed_dir``
+    (path, state) lists them. One row per file: path, state, char_count, size_bytes, md5.
+    The files are decoded twice: first to find the valid ones, then to write them.
+    """
+    decoded = utf16_to_utf8(blocks)
+    states = store_table(file_states(decoded), "states")
+    states.where("state != 'converted'").select("path", "state").write.parquet(failed_dir)
+    good = (decoded.join(states.where("state = 'converted'"), "path", "left_semi")
+            .withColumn("file_name", basename("path")).withColumn("folder", F.url_encode(folder("path"))))
+    written = write_named_files(good, out_dir, "file_name", "data", ["start"], keys=["file_name", "folder", "path"],
+                                folder="folder", distinct_on="start", folder_exists="error")
+    return states.join(written.select("path", "size_bytes", "md5"), "path", "left")
+
+
+def utf16_file_blocks(spark: SparkSession, in_dir: str) -> DataFrame:
+    """The blocks of the visible ``.txt`` files under ``in_dir``, each file read by one task."""
+    files = list_files(spark, in_dir, recursive=True, hidden=False).where(F.col("path").endswith(".txt"))
+    tasks = min(max(files.count(), 1), 32 * spark.sparkContext.defaultParallelism)
+    return read_ranges(byte_ranges(files).repartition(tasks, "path").sortWithinPartitions("path", "start"))
+
+
+def generate_then_merge(specs: DataFrame, parts_dir: str, out_dir: str) -> DataFrame:
+    """Generate the part files of every spec, then merge each spec's folder by content.
+
+    Part files go to ``<parts_dir>/<spec_id>/``; what was written there is read again and
+    merged into ``<out_dir>/<spec_id>/<chunk>_abc.log``. One run merges all folders. Each
+    appears at once, complete with its ``_SUCCESS``; if one of them exists already, nothing
+    is written. Specs of numbered lines without a number of lines or repeats are left
+    out. One row per merged file: spec_id, file_name, part_count, size_bytes, md5.
+    """
+    spark, storage = specs.sparkSession, storage_fn()
+    filesystem, root = storage(out_dir)
+    sized = F.col("lines_per_part").isNotNull() & F.col("repeats_per_line").isNotNull()
+    specs = specs.where((F.col("layout") != generate.LAYOUT_NUMBERS) | sized)
+    for row in specs.select("spec_id").distinct().collect():  # one row for each folder to publish
+        if path_exists(f"{out_dir}/{row['spec_id']}"):
+            raise FileExistsError(f"output folder already exists: {out_dir}/{row['spec_id']}")
+    filesystem.create_dir(storage(parts_dir)[1], recursive=True)
+    generate_number_parts(specs, parts_dir)
+    generate_label_parts(specs, parts_dir)
+    spec = F.element_at(F.split("path", "/"), -2)
+    # the spec becomes part of the chunk's name, so that equal chunks of two specs stay apart
+    files = read_whole_files(spark, parts_dir, recursive=True)
+    files = files.withColumn("file_name", F.concat(spec, F.lit(":"), "file_name"))
+    rows, order, distinct_on = sliced_merge_rows(files, "by_content")
+    spec_dir, chunk = F.substring_index("chunk", ":", 1), F.substring_index("chunk", ":", -1)
+    rows = rows.withColumn("spec_dir", spec_dir).withColumn("out_name", F.concat(chunk, F.lit(MERGED_SUFFIX)))
+    pending = f"{root}/_pending-{uuid.uuid4().hex}"
+    uri = out_dir.rstrip("/") + pending.removeprefix(root)
+    merged = write_named_files(rows, uri, "out_name", "content", order, keys=["out_name", "chunk", "spec_dir"], folder="spec_dir",
+                               distinct_on=distinct_on, file_terminator=b"\n", publish_success=False, sliced=True)
+    for made in filesystem.get_file_info(pafs.FileSelector(pending)):
+        _mark_complete(f"{uri}/{made.base_name}")
+        filesystem.move(made.path, f"{root}/{made.base_name}")
+    filesystem.delete_dir(pending)
+    parts = valid_files(files, []).groupBy("chunk").agg(F.count("*").alias("part_count"))
+    return merged.join(parts, "chunk").select(F.col("spec_dir").cast("long").alias("spec_id"), F.col("out_name").alias("file_name"),
+                                              "part_count", "size_bytes", "md5")
 
 
 __all__ = [
@@ -390,5 +485,6 @@ __all__ = [
     "reassemble_parts", "merge_utf16", "merge_two_sinks", "concat_directory", "join_stored_outputs",
     "join_folders", "merged_word_count", "split_by_key",
     "generate_number_parts", "generate_label_parts", "frequent_word_chars_job",
-    "resume_reassembly", "check_glob_matches",
+    "resume_reassembly", "refresh_merged", "convert_utf16", "utf16_file_blocks", "generate_then_merge",
+    "check_glob_matches",
 ]

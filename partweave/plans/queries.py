@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partweave.functions.hashing import java_bucket
-from partweave.functions.names import (MERGED_SUFFIX, UTF16_SUFFIX, basename, folder, lenient_key,
-                                       matches_letter_glob)
+from partweave.functions.names import (MERGED_SUFFIX, UTF16_SUFFIX, basename, folder, is_hidden,
+                                       lenient_key, matches_letter_glob)
 from partweave.functions.names import strip_extension as names_strip_extension
 from partweave.functions.text import text_lines as split_lines
 from partweave.functions.text import code_points, utf16_unit_count
@@ -289,6 +289,32 @@ def merged_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                   new_work_dir(spark, "merged-words-quarantine"))
 
 
+def refresh_merged_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged outputs that are missing or older than a file of their chunk, written anew.
+
+    They go to a new folder, since the listed one belongs to another system.
+    """
+    prefix = F.lit(MERGED_OUTPUT_PREFIX)
+    listing = tables.output_listing(spark, data_dir)
+    present = (listing.where(F.startswith("path", prefix) & (folder("path") == prefix))
+               .withColumn("file_name", F.substring("path", len(MERGED_OUTPUT_PREFIX) + 1, 1_000_000)))
+    return jobs.refresh_merged(_pf(spark, data_dir), present, new_work_dir(spark, "refreshed"))
+
+
+def convert_utf16_outputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored .txt outputs, which are UTF-16, written again as UTF-8; damaged ones are listed."""
+    name = basename("path")
+    files = tables.read_table(spark, data_dir, "written_files").where(name.endswith(".txt") & ~is_hidden(name))
+    blocks = files.select("path", F.lit(0).cast("long").alias("start"), F.col("content").alias("data"))
+    return jobs.convert_utf16(blocks, new_work_dir(spark, "utf8"), new_work_dir(spark, "not-converted"))
+
+
+def generate_then_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part files of every spec, generated and then merged in one run."""
+    return jobs.generate_then_merge(tables.gen_specs(spark, data_dir), new_work_dir(spark, "generated"),
+                                    new_work_dir(spark, "generated-merged"))
+
+
 def split_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's body written as a line of the file named by its key; unsafe keys quarantined."""
     m = jobs.split_by_key(_kr(spark, data_dir), new_work_dir(spark, "split"),
@@ -603,6 +629,11 @@ def key_value_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.key_value_totals(_kr(spark, data_dir))
 
 
+def word_weights_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of each text file, weighed by its count there and by how few files hold it."""
+    return words.word_weights_by_file(_tl(spark, data_dir))
+
+
 def duplicated_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text files delivered with repeated lines, and how many copies."""
     return words.duplicated_lines_by_file(_tl(spark, data_dir))

@@ -450,6 +450,31 @@ w AS (SELECT chunk, unnest(CASE WHEN line = '' THEN [''::VARCHAR] WHEN rtrim(lin
                                 ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM l)
 SELECT word, count(*) AS n, count(DISTINCT chunk) AS file_count FROM w GROUP BY word"""
 
+REFRESH_MERGED_JOB_SQL = FILES_CTE + r"""
+, m AS (SELECT chunk || '_abc.log' AS file_name, string_agg(content, '' ORDER BY part) || chr(10) AS t FROM winners GROUP BY chunk),
+n AS (SELECT chunk || '_abc.log' AS file_name, max(modified_at) AS newest_at FROM ok GROUP BY chunk),
+o AS (SELECT path, modified_at FROM output_listing WHERE size_bytes > 0)
+SELECT file_name, CASE WHEN o.path IS NULL THEN 'new' ELSE 'outdated' END AS reason, newest_at,
+       CAST(strlen(t) AS BIGINT) AS size_bytes, md5(t) AS md5
+FROM n JOIN m USING (file_name) LEFT JOIN o ON o.path = 'hdfs://nn-1.example:8020/out/merged/' || file_name
+WHERE o.path IS NULL OR newest_at > o.modified_at"""
+
+GENERATE_THEN_MERGE_JOB_SQL = r"""
+WITH p AS (SELECT spec_id, layout, lines_per_part AS l, repeats_per_line AS r, chunk, unnest(part_ids) AS part,
+                  unnest(range(len(part_ids))) AS k
+           FROM (SELECT *, unnest(range(1, chunk_count + 1)) AS chunk FROM gen_specs)
+           WHERE layout = 'labels' OR (lines_per_part IS NOT NULL AND repeats_per_line IS NOT NULL)),
+c AS (SELECT spec_id, chunk, CASE WHEN layout = 'labels' THEN chunk || '_' || part || chr(10) ELSE
+             coalesce(array_to_string(list_transform(range(k * l + 1, (k + 1) * l + 1), lambda n:
+                          array_to_string(list_transform(range(r), lambda i: CAST(n AS VARCHAR)), ' ') || chr(10)), ''), '') END AS t FROM p),
+m AS (SELECT spec_id, chunk, count(*) AS part_count, string_agg(DISTINCT t, '' ORDER BY t) || chr(10) AS t FROM c GROUP BY ALL)
+SELECT spec_id, chunk || '_abc.log' AS file_name, part_count, CAST(strlen(t) AS BIGINT) AS size_bytes, md5(t) AS md5 FROM m"""
+
+WORD_WEIGHTS_BY_FILE_SQL = LINES_CTE + r"""
+, f AS (SELECT path, token AS word, count(*) AS n FROM tokens WHERE token <> '' GROUP BY ALL),
+c AS (SELECT word, count(*) AS file_count FROM f GROUP BY word)
+SELECT path, word, n, file_count, n * ln((SELECT count(DISTINCT path) FROM f) / file_count) AS weight FROM f JOIN c USING (word)"""
+
 MERGED_OUTPUT_VERIFY_SQL = r"""
 WITH m AS (SELECT path, any_value(run_id) AS run_id, any_value(size_bytes) AS n, lower(any_value(md5)) AS h
            FROM write_manifests GROUP BY path),

@@ -295,7 +295,8 @@ def digest_slices(df: DataFrame, name: str, payload: Column | str, order: Sequen
 def _join_slices(manifest: DataFrame, keys: Sequence[str], staging: str, file_terminator: bytes,
                  write: bool) -> DataFrame:
     """The manifest with one row per group: slices of cut groups are joined in order."""
-    cut = manifest.where(~F.col("whole")).repartition(keys[0]).sortWithinPartitions(keys[0], "slice")
+    group = [k for k in keys if k not in ("slice", "whole")]
+    cut = manifest.where(~F.col("whole")).repartition(*group).sortWithinPartitions(*group, "slice")
     fn = _assemble_fn(len(keys), keys.index("slice"), staging, file_terminator, write)
     return manifest.where("whole").unionByName(store_table(cut.mapInArrow(fn, manifest.schema), "manifest"))
 
@@ -322,7 +323,7 @@ def _assemble_fn(n_keys: int, slice_key: int, staging_root: str, file_terminator
         task_dir = f"{staging_path}/assemble-{ctx.taskAttemptId() if ctx is not None else 0}"
         filesystem.create_dir(task_dir, recursive=True)
         out = {"cols": None, "rows": []}
-        current = {"name": None}
+        current = {"group": None}
 
         def emit(data):
             current["hash"].update(data)
@@ -331,7 +332,7 @@ def _assemble_fn(n_keys: int, slice_key: int, staging_root: str, file_terminator
                 current["stream"].write(data)
 
         def close():
-            if current["name"] is None:
+            if current["group"] is None:
                 return
             emit(file_terminator)
             if write:
@@ -339,7 +340,7 @@ def _assemble_fn(n_keys: int, slice_key: int, staging_root: str, file_terminator
             out["rows"].append(current["key"][:slice_key] + [0, True] + current["key"][slice_key + 2:]
                                + [current["rows"], current["size"], current["hash"].hexdigest(),
                                   current["stored"], current["staged"]])
-            current["name"] = None
+            current["group"] = None
 
         seq = 0
         for batch in batches:
@@ -350,11 +351,12 @@ def _assemble_fn(n_keys: int, slice_key: int, staging_root: str, file_terminator
                 row = [c[r] for c in cols]
                 key = row[:n_keys]
                 rows, staged_seg, stored = row[n_keys], row[n_keys + 4], row[n_keys + 3]
-                if key[0] != current["name"]:
+                group = key[:slice_key] + key[slice_key + 2:]
+                if group != current["group"]:
                     close()
                     seq += 1
                     staged = f"{task_dir}/{seq}"
-                    current.update(name=key[0], key=key, rows=0, size=0, hash=hashlib.md5(), stored=stored,
+                    current.update(group=group, key=key, rows=0, size=0, hash=hashlib.md5(), stored=stored,
                                    staged=staged,
                                    stream=filesystem.open_output_stream(staged, compression=None) if write else None)
                 with filesystem.open_input_stream(staged_seg, compression=None) as src:
