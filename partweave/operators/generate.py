@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 LAYOUT_NUMBERS = "numbers"
 LAYOUT_LABELS = "labels"
+#: Lines of a generated file that one task produces.
+SLICE_LINES = 1_000_000
 
 
 def count_up(start, stop) -> F.Column:
@@ -63,21 +65,29 @@ def number_line(number, repeats) -> F.Column:
 
 
 def spread(files: DataFrame, num_partitions: int) -> DataFrame:
-    """Hash-spread file rows over partitions so each file is generated where it is written."""
-    return files.repartition(max(1, num_partitions), "spec_id", "file_name")
+    """Hash-spread file rows, or their slices, over partitions: each is generated where it is written."""
+    return files.repartition(max(1, num_partitions), "spec_id", "file_name", *(["slice"] if "slice" in files.columns else []))
 
 
-def number_lines(files: DataFrame) -> DataFrame:
-    """Expand spread ``numbers`` file rows into their lines, in order, within each partition.
+def line_slices(files: DataFrame, slice_lines: int = SLICE_LINES) -> DataFrame:
+    """``numbers`` file rows cut into ranges of lines: adds ``slice``, ``whole``, and the numbers ``low`` to ``high``.
 
-    A file without lines keeps one empty payload, so it is still written.
+    A file without lines keeps one slice without numbers, so it is still written.
     """
-    start = F.col("part_pos").cast("long") * F.col("lines_per_part") + 1
-    stop = (F.col("part_pos").cast("long") + 1) * F.col("lines_per_part")
-    lines = files.select("spec_id", "file_name", "repeats_per_line",
-                         F.explode_outer(count_up(start, stop)).alias("number"))
+    lines = F.col("lines_per_part").cast("long")
+    first = F.col("part_pos").cast("long") * lines + 1
+    cut = files.withColumn("slice", F.explode_outer(count_up(F.lit(0).cast("long"), F.greatest(F.ceil(lines / slice_lines) - 1, F.lit(0)))))
+    low = first + F.col("slice") * slice_lines
+    return cut.select("*", (lines <= slice_lines).alias("whole"), low.alias("low"),
+                      F.least(low + slice_lines, first + lines).alias("high")).withColumn("high", F.col("high") - 1)
+
+
+def number_lines(slices: DataFrame) -> DataFrame:
+    """Expand spread slices into their lines, in order, within each partition."""
+    lines = slices.select("spec_id", "file_name", "slice", "whole", "repeats_per_line",
+                          F.explode_outer(count_up(F.col("low"), F.col("high"))).alias("number"))
     line = number_line(F.col("number"), F.col("repeats_per_line"))
-    return lines.select("spec_id", "file_name",
+    return lines.select("spec_id", "file_name", "slice", "whole",
                         F.when(F.col("number").isNull(), "").otherwise(line).alias("payload"))
 
 

@@ -46,7 +46,7 @@ from partweave.sources.files import read_whole_files, scan_hint
 # Partition hints of the merge presets.
 GLOB_MIN_PARTITIONS = 50
 DIRECTORY_MIN_PARTITIONS = 5
-# Partitions that publish the files of the UTF-16 merge: one per Java hash bucket.
+# Partitions that write the texts of the UTF-16 merge: one per Java hash bucket.
 UTF16_BUCKETS = 10
 
 
@@ -158,8 +158,8 @@ def utf16_input(files: DataFrame, slice_bytes: int | None = None) -> DataFrame:
 def merge_utf16(files: DataFrame, out_dir: str, slice_bytes: int | None = None) -> DataFrame:
     """All contents of each lenient key, in name then path order, as ``<key>.txt`` in UTF-16BE.
 
-    Large keys are sorted and joined from slices; the partition equal to the key's Java
-    hash bucket then publishes the file. The folder may exist but no file is ever
+    Any task may sort a slice of a key; the partition equal to the key's Java hash bucket,
+    one of ten, then writes the text. The folder may exist but no file is ever
     overwritten; retried tasks write to fresh staging files. Manifest: file_name, key,
     bucket, rows, size_bytes, md5.
     """
@@ -167,7 +167,8 @@ def merge_utf16(files: DataFrame, out_dir: str, slice_bytes: int | None = None)
     manifest = write_named_files(utf16_input(files, slice_bytes), out_dir, "out_name",
                                  F.encode("content", "UTF-16BE"), ["file_name", "path"],
                                  keys=["out_name", "key", "bucket"], distinct_on="path", folder_exists="ok",
-                                 file_exists="error", publish_success=False, publish_by="bucket", sliced=True)
+                                 file_exists="error", publish_success=False, join_by=("bucket", UTF16_BUCKETS),
+                                 sliced=True)
     return manifest.withColumnRenamed("out_name", "file_name")
 
 
@@ -188,7 +189,7 @@ def merge_two_sinks(files: DataFrame, utf8_dir: str, utf16_dir: str, slice_bytes
                              folder_exists="error", presorted=True, sliced=True)
     utf16 = write_named_files(placed, utf16_dir, "out_name", F.encode("content", "UTF-16BE"),
                               keys=["out_name", "key", "bucket"], distinct_on="path", folder_exists="ok",
-                              file_exists="error", publish_success=False, publish_by="bucket",
+                              file_exists="error", publish_success=False, join_by=("bucket", UTF16_BUCKETS),
                               presorted=True, sliced=True)
     return (utf8.select("key", F.col("key").alias("utf8_name"), F.col("size_bytes").alias("utf8_size"),
                         F.col("md5").alias("utf8_md5"))
@@ -314,20 +315,20 @@ def _generation_partitions(spark: SparkSession, n_files: int) -> int:
     return max(1, min(n_files, 4 * spark.sparkContext.defaultParallelism))
 
 
-def generate_number_parts(specs: DataFrame, out_dir: str) -> DataFrame:
+def generate_number_parts(specs: DataFrame, out_dir: str, slice_lines: int = generate.SLICE_LINES) -> DataFrame:
     """Write the numbered-line part files of every ``numbers`` spec into ``<out>/<spec_id>/``.
 
-    Each file is created new (an existing file is an error). Manifest: spec_id,
+    A file of more than ``slice_lines`` lines is generated by many tasks and then joined. Each file is created new (an existing file is an error). Manifest: spec_id,
     file_name, size_bytes, md5.
     """
     spark = specs.sparkSession
-    files = generate.spec_files(specs, generate.LAYOUT_NUMBERS)
-    n = _generation_partitions(spark, generate.file_count(specs.where(F.col("layout") == "numbers")))
+    files = generate.line_slices(generate.spec_files(specs, generate.LAYOUT_NUMBERS), slice_lines)
+    n = _generation_partitions(spark, files.count())
     lines = generate.number_lines(generate.spread(files, n)).withColumn(
         "spec_dir", F.col("spec_id").cast("string"))
     manifest = write_named_files(lines, out_dir, "file_name", "payload", keys=["file_name", "spec_id", "spec_dir"],
                                  folder="spec_dir", folder_exists="ok", file_exists="error",
-                                 publish_success=False, presorted=True)
+                                 publish_success=False, presorted=True, sliced=True)
     return manifest.select("spec_id", "file_name", "size_bytes", "md5")
 
 

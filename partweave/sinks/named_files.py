@@ -293,10 +293,15 @@ def digest_slices(df: DataFrame, name: str, payload: Column | str, order: Sequen
 
 
 def _join_slices(manifest: DataFrame, keys: Sequence[str], staging: str, file_terminator: bytes,
-                 write: bool) -> DataFrame:
-    """The manifest with one row per group: slices of cut groups are joined in order."""
+                 write: bool, join_by: tuple[str, int] | None = None) -> DataFrame:
+    """The manifest with one row per group: slices of cut groups are joined in order.
+
+    ``join_by`` (an INT key column, partitions) names the partition that joins each group.
+    """
     group = [k for k in keys if k not in ("slice", "whole")]
-    cut = manifest.where(~F.col("whole")).repartition(*group).sortWithinPartitions(*group, "slice")
+    cut = manifest.where(~F.col("whole"))
+    cut = cut.repartitionById(join_by[1], join_by[0]) if join_by else cut.repartition(*group)
+    cut = cut.sortWithinPartitions(*group, "slice")
     fn = _assemble_fn(len(keys), keys.index("slice"), staging, file_terminator, write)
     return manifest.where("whole").unionByName(store_table(cut.mapInArrow(fn, manifest.schema), "manifest"))
 
@@ -419,7 +424,7 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
                       skip_repeats: bool = False, file_terminator: bytes = b"",
                       row_terminator: bytes = b"", folder_exists: str = "error",
                       file_exists: str = "error", publish_success: bool = True,
-                      publish_by: str | None = None, num_partitions: int | None = None,
+                      join_by: tuple[str, int] | None = None, num_partitions: int | None = None,
                       presorted: bool = False, distinct_on: str | None = None,
                       folder: str | None = None, keep_prefix: str | None = None,
                       sliced: bool = False) -> DataFrame:
@@ -436,8 +441,9 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
     'replace' swaps the old file for the new one at commit.
 
     Rows are hash-partitioned by the keys unless ``presorted`` says the caller already
-    placed and sorted them. ``publish_by`` names an INT key column giving the partition that
-    moves a finished file into place. ``distinct_on`` skips a row whose value of that
+    placed and sorted them. ``join_by`` (an INT key column, a number of partitions) has every
+    file, large or small, put together by the partition its column names, from slices that
+    any task may have sorted; it needs ``sliced``. ``distinct_on`` skips a row whose value of that
     column equals the previous row's in the same file (copies, sorted together).
     ``folder`` names a key column whose value becomes a subfolder: the file is
     ``<out_dir>/<folder>/<name>``. ``keep_prefix`` names a key column holding a
@@ -464,6 +470,8 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
     staging = f"{temp_root}/{run_id}"
     staging_uri = out_dir.rstrip("/") + f"/_temporary/{run_id}"
 
+    if join_by:
+        df = df.withColumn("whole", F.lit(False))
     keys = list(keys) if keys else [name]
     if keys[0] != name:
         keys = [name] + [k for k in keys if k != name]
@@ -485,12 +493,8 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
     try:
         manifest = store_table(data.mapInArrow(fn, _output_schema(df, keys)), "manifest")
         if sliced:
-            manifest = _join_slices(manifest, keys, staging_uri, file_terminator, write=True).drop("slice", "whole")
-        moves = manifest
-        if publish_by is not None:
-            last = manifest.agg(F.max(publish_by)).first()[0] or 0
-            moves = manifest.repartitionById(last + 1, publish_by)
-        moved, expected = (moves.select("staged", "stored_name", "size_bytes")
+            manifest = _join_slices(manifest, keys, staging_uri, file_terminator, True, join_by).drop("slice", "whole")
+        moved, expected = (manifest.select("staged", "stored_name", "size_bytes")
                            .mapInArrow(_commit_fn(out_dir, file_exists == "replace"), "moved long, seen long")
                            .agg(F.sum("moved"), F.sum("seen")).first())
         if (moved or 0) != (expected or 0):

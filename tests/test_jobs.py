@@ -174,6 +174,16 @@ def test_cut_chunks_write_the_same_files(spark, sf0001, scratch, mode):
     assert not os.path.exists(os.path.join(scratch, "c", "_temporary"))
 
 
+def test_long_generated_files_are_cut(spark, scratch):
+    specs = spark.createDataFrame([(1, "numbers", 2, ["a", "b"], 7, 2, ""), (2, "numbers", 1, ["a"], 0, 1, "")],
+                                  "spec_id long, layout string, chunk_count int, part_ids array<string>, "
+                                  "lines_per_part int, repeats_per_line int, extension string")
+    jobs.generate_number_parts(specs, f"{scratch}/cut", slice_lines=3)
+    assert read(f"{scratch}/cut/1/2_b") == b"".join(b"%d %d\n" % (n, n) for n in range(8, 15))
+    assert read(f"{scratch}/cut/1/1_a") == b"".join(b"%d %d\n" % (n, n) for n in range(1, 8))
+    assert read(f"{scratch}/cut/2/1_a") == b""
+
+
 def test_cut_keys_split_the_same(spark, sf0001, scratch):
     records = spark.read.parquet(os.path.join(sf0001, "key_records.parquet"))
     whole = jobs.split_by_key(records, os.path.join(scratch, "w"), os.path.join(scratch, "wq"), os.path.join(scratch, "wn"))
