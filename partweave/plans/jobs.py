@@ -233,25 +233,37 @@ def join_stored_outputs(files: DataFrame, out_dir: str, slice_bytes: int | None
     return folders.join(joined, "folder", "left")
 
 
+def join_files(files: DataFrame, out_dir: str, name: str, group: str, slice_bytes: int | None = None,
+               range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Join the bytes of all files with equal ``group``, in path order, into one file called ``name``.
+
+    ``files`` has path, size_bytes and the two columns. Only ranges of the files are placed
+    and sorted: each is read by the task that writes it, so contents are never shuffled.
+    One row per file written: the two columns, size_bytes, md5.
+    """
+    spark = files.sparkSession
+    ranges = byte_ranges(files, range_bytes).withColumn("place", F.struct("path", "start"))
+    bounds = skew.plan_slices(ranges, group, "place", "length", slice_weight=slice_bytes)
+    keys = [name, group, "slice", "whole"]
+    placed = skew.assign_slices(ranges, bounds, group, "place")
+    tasks = min(max(placed.select(group, "slice").distinct().count(), 1), 32 * spark.sparkContext.defaultParallelism)
+    placed = (placed.select(*keys, "path", "start", "length").repartition(tasks, group, "slice")
+              .sortWithinPartitions(*keys, "path", "start"))
+    return write_named_files(read_ranges(placed), out_dir, name, "data", keys=[name, group], folder_exists="error",
+                             presorted=True, sliced=True).select(name, group, "size_bytes", "md5")
+
+
 def join_folders(spark: SparkSession, in_dir: str, out_dir: str, slice_bytes: int | None = None,
                  range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Join the files of each folder under ``in_dir``, byte for byte and in path order, into one file per folder.
 
-    Files of any size and encoding count, hidden, packed and empty ones too. Only their
-    ranges are placed and sorted: each is read by the task that writes it, so contents
-    are never shuffled. Outputs are named as by :func:`concat_directory`. One row per
-    folder with files: folder, file_count, size_bytes, md5.
+    Files of any size and encoding count, hidden, packed and empty ones too. Outputs are
+    named as by :func:`concat_directory`. One row per folder with files: folder, file_count,
+    size_bytes, md5.
     """
-    files = list_files(spark, in_dir, recursive=True).withColumn("folder", folder("path"))
-    ranges = byte_ranges(files, range_bytes).withColumn("place", F.struct("path", "start"))
-    bounds = skew.plan_slices(ranges, "folder", "place", "length", slice_weight=slice_bytes)
-    keys = ["out_name", "folder", "slice", "whole"]
-    placed = skew.assign_slices(ranges, bounds, "folder", "place").withColumn("out_name", F.url_encode("folder"))
-    tasks = min(max(placed.select("folder", "slice").distinct().count(), 1), 32 * spark.sparkContext.defaultParallelism)
-    placed = (placed.select(*keys, "path", "start", "length").repartition(tasks, "out_name", "slice")
-              .sortWithinPartitions(*keys, "path", "start"))
-    joined = write_named_files(read_ranges(placed), out_dir, "out_name", "data", keys=["out_name", "folder"],
-                               folder_exists="error", presorted=True, sliced=True)
+    files = (list_files(spark, in_dir, recursive=True).withColumn("folder", folder("path"))
+             .withColumn("out_name", F.url_encode("folder")))
+    joined = join_files(files, out_dir, "out_name", "folder", slice_bytes, range_bytes)
     return (files.groupBy("folder").agg(F.count("*").alias("file_count"))
             .join(joined.select("folder", "size_bytes", "md5"), "folder"))
 
@@ -484,8 +496,8 @@ def generate_then_merge(specs: DataFrame, parts_dir: str, out_dir: str) -> DataF
 __all__ = [
     "BadPartNameError", "check_part_names", "set_aside_bad_names", "key_file_names", "merge_parts", "merge_glob", "merge_directory",
     "reassemble_parts", "merge_utf16", "merge_two_sinks", "concat_directory", "join_stored_outputs",
-    "join_folders", "merged_word_count", "split_by_key",
+    "join_files", "join_folders", "merged_word_count", "split_by_key",
     "generate_number_parts", "generate_label_parts", "frequent_word_chars_job",
-    "resume_reassembly", "refresh_merged", "convert_utf16", "utf16_file_blocks", "generate_then_merge",
+    "write_chunks", "resume_reassembly", "refresh_merged", "convert_utf16", "utf16_file_blocks", "generate_then_merge",
     "check_glob_matches",
 ]

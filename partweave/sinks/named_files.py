@@ -96,7 +96,7 @@ def storable_name(name: Column | str, max_name_bytes: int = MAX_NAME_BYTES) -> C
 def _group_writer(n_keys: int, *, skip_repeats: bool, has_distinct: bool = False,
                   file_terminator: bytes = b"", staging_root: str | None = None,
                   target_root: str | None = None, never_overwrite: bool = False,
-                  folder_key: int | None = None, prefix_key: int | None = None,
+                  folder_key: int | None = None,
                   whole_key: int | None = None):
     """Build the per-partition function; it is self-contained so it ships by value.
 
@@ -143,15 +143,6 @@ def _group_writer(n_keys: int, *, skip_repeats: bool, has_distinct: bool = False
                     raise FileExistsError(f"output file already exists: {target}")
                 group["stored"] = name
             group["stream"] = filesystem.open_output_stream(group["staged"], compression=None)
-            keep = key[prefix_key] if prefix_key is not None else 0
-            if keep:
-                with filesystem.open_input_stream(target, compression=None) as src:
-                    while keep > 0:
-                        block = src.read(min(keep, 1 << 20))
-                        if not block:
-                            raise IOError(f"{name} is shorter than its recorded size")
-                        emit(block)
-                        keep -= len(block)
 
         def emit(data):
             if len(data):
@@ -426,7 +417,7 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
                       file_exists: str = "error", publish_success: bool = True,
                       join_by: tuple[str, int] | None = None, num_partitions: int | None = None,
                       presorted: bool = False, distinct_on: str | None = None,
-                      folder: str | None = None, keep_prefix: str | None = None,
+                      folder: str | None = None,
                       sliced: bool = False) -> DataFrame:
     """Write one file ``<out_dir>/<name>`` per distinct value of column ``name``.
 
@@ -446,9 +437,7 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
     any task may have sorted; it needs ``sliced``. ``distinct_on`` skips a row whose value of that
     column equals the previous row's in the same file (copies, sorted together).
     ``folder`` names a key column whose value becomes a subfolder: the file is
-    ``<out_dir>/<folder>/<name>``. ``keep_prefix`` names a key column holding a
-    byte count: the new file starts with that many bytes of the file it
-    replaces, which makes appends repeatable (use with ``file_exists='replace'``).
+    ``<out_dir>/<folder>/<name>``.
 
     ``sliced`` says the rows carry ``slice`` (INT) and ``whole`` (BOOLEAN) from
     :func:`partweave.operators.skew.assign_slices`: each slice of a cut group is
@@ -477,8 +466,6 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
         keys = [name] + [k for k in keys if k != name]
     if folder is not None and folder not in keys:
         keys.append(folder)
-    if keep_prefix is not None and keep_prefix not in keys:
-        keys.append(keep_prefix)
     if sliced:
         keys = [k for k in keys if k not in ("slice", "whole")] + ["slice", "whole"]
     mark = None if isinstance(payload, str) and distinct_on == payload else distinct_on
@@ -487,7 +474,6 @@ def write_named_files(df: DataFrame, out_dir: str, name: str, payload: Column |
                        has_distinct=mark is not None, file_terminator=file_terminator, staging_root=staging_uri,
                        target_root=out_dir, never_overwrite=(file_exists == "error"),
                        folder_key=None if folder is None else keys.index(folder),
-                       prefix_key=None if keep_prefix is None else keys.index(keep_prefix),
                        whole_key=keys.index("whole") if sliced else None)
     failed = True
     try:

@@ -1,22 +1,18 @@
 """Structured Streaming versions of the jobs.
 
 Sources are folders of Parquet files read with ``readStream`` (new files are new
-input). Each job keeps its progress in a streaming checkpoint and its results
-in tables under a state folder, so a stopped job resumes where it left off
-without losing or repeating input:
-
-- aggregations (word counts, hourly counts) keep their state in Spark's state
-  store and write each micro-batch's updated rows to ``<out>/epoch=<n>``; the
-  current answer is the latest row per key (:func:`latest_rows`). Rewriting an
-  epoch's folder when a batch is replayed makes the sink idempotent;
+input). Spark keeps all progress and state in the streaming checkpoint, so a stopped job
+resumes where it left off without losing or repeating input:
+
+- aggregations (word counts, hourly counts) live in Spark's state store, and
+  :func:`current_counts` reads their current answer from there;
 - copies of an input row (equal path, line or record id) are removed with
   streaming ``dropDuplicates``, whose state spans all batches;
-- the merge keeps a log of valid files bucketed by chunk, recomputes the
-  chunks a batch touches from that log (reading only their buckets) and
-  replaces their output files;
-- the split keeps a log of written record ids bucketed by id, appends only
-  unseen records, and records each file's size before an append so a replayed
-  batch rebuilds exactly the same file.
+- the merge adds each batch of new parts to a table and writes the files of the chunks it touches again;
+- the split writes only a batch's new lines, as further segments of their keys' files;
+  :func:`join_segments` puts the files together when they are wanted.
+
+A batch that runs again after a stop replaces its own partition of those tables.
 
 The ``stream_*`` functions taking ``(spark, data_dir)`` run a job over the
 tables of a data folder until all available input is processed and return the
@@ -25,23 +21,28 @@ final result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.readwriter import DataStreamWriter
 
-from partweave.functions.names import MERGED_SUFFIX, is_hidden, unsafe_name_reason
+from partweave.functions.names import is_hidden, unsafe_name_reason
 from partweave.functions.text import space_tokens
-from partweave.operators.files import with_file_name, with_parse
 from partweave.operators import skew
-from partweave.operators.merge import BY_PART_ORDER
-from partweave.session import new_work_dir, path_exists
-from partweave.sinks.named_files import digest_slices, stored_name_fn, write_named_files
+from partweave.operators.files import with_file_name, with_parse
+from partweave.plans.jobs import join_files, write_chunks
+from partweave.session import new_work_dir, store_table
+from partweave.sinks.named_files import digest_slices, storable_name, write_named_files
+from partweave.sources.byte_ranges import file_content
+from partweave.sources.files import TASK_BYTES
 from partweave.sources.tables import read_table
 
-# Buckets of the state logs; a batch reads only the buckets it touches.
-STATE_BUCKETS = 64
-# Records per slice when a key's batch is cut.
-SPLIT_SLICE_RECORDS = 4_000_000
+# Buckets by which the table of parts is partitioned; a batch reads only those it touches.
+PART_BUCKETS = 64
+# Records of a key that one segment file holds at most, about.
+SEGMENT_RECORDS = 1_000_000
 # Lateness allowed before an hourly window closes in the watermarked count.
 DEFAULT_LATENESS = "2 hours"
 
@@ -67,73 +68,20 @@ def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigge
     return reader.parquet(folder)
 
 
-def _epoch_writer(out_dir: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch_id}")
-    return write
-
+def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start a stream that works off what there is, or with ``available_now`` off runs on."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-def start_versioned(df: DataFrame, out_dir: str, checkpoint: str, *, output_mode: str = "update",
-                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start a stream writing each micro-batch to ``<out_dir>/epoch=<n>``."""
-    writer = (df.writeStream.outputMode(output_mode).foreachBatch(_epoch_writer(out_dir))
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
 
+def start_counts(counts: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep a streaming aggregation current in Spark's state store, for :func:`current_counts` to read."""
+    return start(counts.writeStream.outputMode("update").format("noop"), checkpoint, available_now)
 
-def _latest_snapshot(out_dir: str) -> int | None:
-    from pyarrow import fs as pafs
-    filesystem, root = pafs.FileSystem.from_uri(out_dir)
-    folder = f"{root}/_snapshots"
-    if filesystem.get_file_info(folder).type == pafs.FileType.NotFound:
-        return None
-    epochs = [int(i.base_name.split("=", 1)[1]) for i in filesystem.get_file_info(pafs.FileSelector(folder))
-              if i.type == pafs.FileType.Directory and i.base_name.startswith("epoch=")
-              and filesystem.get_file_info(f"{i.path}/_SUCCESS").type != pafs.FileType.NotFound]
-    return max(epochs) if epochs else None
 
-
-def latest_rows(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Per key, the values of the latest epoch that updated it.
-
-    Reads the newest snapshot written by :func:`compact_versions` (if any) and
-    only the epochs after it; older epoch folders are pruned by partition.
-    """
-    if not path_exists(out_dir):
-        raise FileNotFoundError(f"no results yet under {out_dir}")
-    snapshot = _latest_snapshot(out_dir)
-    data = spark.read.parquet(out_dir)
-    if snapshot is not None:
-        data = data.where(F.col("epoch") > snapshot).unionByName(
-            spark.read.parquet(f"{out_dir}/_snapshots/epoch={snapshot}")
-            .select(*data.columns[:-1], F.lit(snapshot).alias("epoch")))
-    latest = data.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
-def compact_versions(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> int:
-    """Write the current latest rows as a snapshot so later reads skip older epochs.
-
-    The snapshot goes to ``<out_dir>/_snapshots/epoch=<n>`` (hidden from readers
-    of the epoch folders) and counts only once its ``_SUCCESS`` marker exists;
-    epoch folders are kept. Returns the snapshot's epoch.
-    """
-    newest = spark.read.parquet(out_dir).agg(F.max("epoch")).first()[0]
-    if newest is None:
-        raise FileNotFoundError(f"no epochs under {out_dir}")
-    target = f"{out_dir}/_snapshots/epoch={newest}"
-    if _latest_snapshot(out_dir) != newest:
-        latest_rows(spark, out_dir, keys, values).write.mode("overwrite").parquet(target)
-    return int(newest)
-
-
-def epoch_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All rows written by an append-mode stream (without the epoch column)."""
-    return spark.read.parquet(out_dir).drop("epoch")
+def current_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The groups of a streaming aggregation after its last finished batch: its keys, ``count`` and ``sum``."""
+    return spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
 
 
 # ---------------------------------------------------------------- aggregations
@@ -184,176 +132,98 @@ def key_counts_watermarked(records: DataFrame, lateness: str = DEFAULT_LATENESS)
 # ---------------------------------------------------------------- merge
 
 
-def _bucket(c) -> F.Column:
-    return F.pmod(F.xxhash64(c), F.lit(STATE_BUCKETS)).cast("int")
-
+def merge_parts_batch(state_dir: str, out_dir: str):
+    """foreachBatch function that adds new parts to a table and merges the chunks they belong to again."""
 
-def _write_partitioned(df: DataFrame, path: str, *cols: str) -> None:
-    """Replace only the given partitions of a log; rows are clustered first so each
-    partition folder gets one file per writing task, not one per input partition."""
-    (df.repartition(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cols).parquet(path))
-
-
-def merge_parts_batch(state_dir: str, out_dir: str, slice_bytes: int | None = None):
-    """foreachBatch function keeping each touched chunk's part-order merge current.
-
-    A touched chunk heavier than a slice is rewritten from parallel slices (see
-    :mod:`partweave.operators.skew`).
-    """
-    files_log = f"{state_dir}/files"
-    results = f"{state_dir}/results"
-    quarantine = f"{state_dir}/quarantine"
-
-    def run(batch: DataFrame, epoch_id: int) -> None:
+    def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = with_parse(with_file_name(batch).where(~is_hidden("file_name")))
-        parsed = parsed.persist()
-        try:
-            (parsed.where(~F.col("valid")).select("path", "file_name", "field_count")
-             .write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch_id}"))
-            good = (parsed.where("valid")
-                    .select("path", "file_name", "chunk", "part", "content", "size_bytes",
-                            _bucket("chunk").alias("bucket"), F.lit(epoch_id).alias("epoch")))
-            _write_partitioned(good, files_log, "bucket", "epoch")
-            buckets = [r[0] for r in good.select("bucket").distinct().collect()]
-            if not buckets:
-                return
-            touched = good.select("chunk").distinct()
-            logged = (spark.read.parquet(files_log).where(F.col("bucket").isin(buckets))
-                      .join(touched, "chunk", "left_semi"))
-            bounds = skew.plan_slices(logged.select("chunk", "part", "size_bytes").distinct(),
-                                      "chunk", "part", "size_bytes", slice_weight=slice_bytes)
-            data = (skew.assign_slices(logged, bounds, "chunk", "part")
-                    .withColumn("content", F.coalesce("content", F.lit("")))
-                    .withColumn("out_name", F.concat("chunk", F.lit(MERGED_SUFFIX))))
-            manifest = write_named_files(data, out_dir, "out_name", "content", BY_PART_ORDER,
-                                         keys=["out_name", "chunk"], distinct_on="part",
-                                         file_terminator=b"\n", folder_exists="ok",
-                                         file_exists="replace", publish_success=False,
-                                         sliced=True)
-            (manifest.select(F.col("out_name").alias("file_name"), "chunk",
-                             F.col("rows").alias("part_count"), "size_bytes", "md5")
-             .write.mode("overwrite").parquet(f"{results}/epoch={epoch_id}"))
-        finally:
-            parsed.unpersist()
+        parsed = with_parse(with_file_name(batch).where(~is_hidden("file_name"))).withColumns(
+            {"bucket": F.pmod(F.xxhash64("chunk"), F.lit(PART_BUCKETS)).cast("int"), "batch": F.lit(batch_id)})
+        # one partition for each batch, so running it again replaces it; bad names have no chunk and no bucket
+        (parsed.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch", "bucket").parquet(f"{state_dir}/parts"))
+        parts = spark.read.parquet(f"{state_dir}/parts").where("valid")
+        touched = parts.where(F.col("batch") == batch_id).select("chunk", "bucket").distinct()
+        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+        written = write_chunks(parts.where(F.col("bucket").isin(buckets)), touched, out_dir)
+        (written.select("file_name", F.col("rows").alias("part_count"), "size_bytes", "md5")
+         .write.mode("overwrite").parquet(f"{state_dir}/written/batch={batch_id}"))
 
     return run
 
 
 def start_merge_parts(files: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
-                      available_now: bool = True, slice_bytes: int | None = None) -> StreamingQuery:
+                      available_now: bool = True) -> StreamingQuery:
     """Start the streaming part-order merge of a stream of part files."""
-    writer = (files.writeStream.foreachBatch(merge_parts_batch(state_dir, out_dir, slice_bytes))
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start(files.dropDuplicates(["path"]).writeStream.foreachBatch(merge_parts_batch(state_dir, out_dir)),
+                 checkpoint, available_now)
 
 
 def merge_parts_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current merged files: file_name, part_count, size_bytes, md5."""
-    return latest_rows(spark, f"{state_dir}/results", ["file_name"], ["part_count", "size_bytes", "md5"])
+    """Current merged files: file_name, part_count, size_bytes, md5, as last written."""
+    last = F.max_by(F.struct("part_count", "size_bytes", "md5"), "batch").alias("last")
+    return spark.read.parquet(f"{state_dir}/written").groupBy("file_name").agg(last).select("file_name", "last.*")
 
 
-# ---------------------------------------------------------------- split
+def misnamed_parts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Files that the streaming merge set aside for their names: path, file_name, field_count."""
+    return spark.read.parquet(f"{state_dir}/parts").where("NOT valid").select("path", "file_name", "field_count")
 
 
-def _size_probe(out_dir: str):
-    stored_name = stored_name_fn()
-
-    def run(batches):
-        import pyarrow as pa
-        from pyarrow import fs as pafs
-        filesystem, root = pafs.FileSystem.from_uri(out_dir)
-        for batch in batches:
-            names = batch.column(0).to_pylist()
-            sizes = []
-            for k in names:
-                info = filesystem.get_file_info(f"{root}/{stored_name(k)}")
-                sizes.append(info.size if info.type == pafs.FileType.File else 0)
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(sizes, pa.int64())],
-                                             names=["k", "size_before"])
-    return run
+# ---------------------------------------------------------------- split
 
 
-def split_by_key_batch(state_dir: str, out_dir: str, slice_records: int | None = None):
-    """foreachBatch function appending unseen records to their key's file, exactly once.
+def split_by_key_batch(state_dir: str, out_dir: str, segment_records: int = SEGMENT_RECORDS):
+    """foreachBatch function that writes new records as further segments of their keys' files.
 
-    A key receiving more records in one batch than a slice holds is cut into
-    record-id ranges written in parallel; the first range carries the file's
-    earlier bytes and the ranges are concatenated in order.
+    The table ``segments`` says which segments count; files that a stopped batch left behind are not in it.
     """
-    seen_log = f"{state_dir}/records"
-    applied = f"{state_dir}/applied"
-    quarantine = f"{state_dir}/quarantine"
 
-    def run(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        recs = (batch.select("record_id", "k", "body").distinct()
-                .withColumn("bucket", _bucket("record_id")))
-        recs = recs.persist()
+    def run(batch: DataFrame, batch_id: int) -> None:
+        records = batch.select("record_id", "k", "body", unsafe_name_reason("k").alias("reason")).persist()
         try:
-            buckets = [r[0] for r in recs.select("bucket").distinct().collect()]
-            if not buckets:
-                return
-            fresh = recs
-            if path_exists(seen_log):
-                prior = (spark.read.parquet(seen_log)
-                         .where(F.col("bucket").isin(buckets) & (F.col("epoch") < epoch_id))
-                         .select("record_id"))
-                fresh = recs.join(prior, "record_id", "left_anti")
-            fresh = fresh.withColumn("reason", unsafe_name_reason("k")).withColumn("epoch", F.lit(epoch_id))
-            _write_partitioned(fresh, seen_log, "bucket", "epoch")
-            mine = (spark.read.parquet(seen_log)
-                    .where(F.col("bucket").isin(buckets) & (F.col("epoch") == epoch_id)))
-            (mine.where(F.col("reason").isNotNull()).select("record_id", "k", "reason")
-             .write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch_id}"))
-            lines = mine.where(F.col("reason").isNull() & F.col("body").isNotNull())
-            applied_now = f"{applied}/epoch={epoch_id}"
-            if not path_exists(f"{applied_now}/_SUCCESS"):  # a stop may have cut the table short
-                touched = lines.select("k").distinct()
-                sizes = touched.mapInArrow(_size_probe(out_dir), "k string, size_before long")
-                sizes.write.mode("overwrite").parquet(applied_now)
-            sizes = spark.read.parquet(applied_now)
-            data = lines.join(sizes, "k")
-            meta = lines.select("k", "record_id").withColumn("one", F.lit(1))
-            bounds = skew.plan_slices(meta, "k", "record_id", "one", slice_weight=slice_records,
-                                      minimum=SPLIT_SLICE_RECORDS)
-            data = skew.assign_slices(data, bounds, "k", "record_id")
-            # only the first slice of a key starts with the bytes already in its file
-            data = data.withColumn("size_before", F.when(F.col("slice") == 0, F.col("size_before"))
-                                   .otherwise(F.lit(0)).cast("long"))
-            write_named_files(data, out_dir, "k", "body", ["record_id"], keys=["k", "size_before"],
-                              row_terminator=b"\n", folder_exists="ok", file_exists="replace",
-                              publish_success=False, keep_prefix="size_before",
-                              sliced=True)
+            (records.where("reason IS NOT NULL").select("record_id", "k", "reason")
+             .write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={batch_id}"))
+            lines = records.where("reason IS NULL AND body IS NOT NULL")
+            bounds = skew.plan_slices(lines.select("k", "record_id", F.lit(1).alias("one")), "k", "record_id", "one",
+                                      slice_weight=segment_records)
+            lines = (skew.assign_slices(lines, bounds, "k", "record_id").withColumn("file_name", storable_name("k"))
+                     .withColumn("part", F.concat(F.lit("part-"), "slice")))
+            folder = f"{out_dir}/batch-{batch_id:09d}-{uuid.uuid4().hex[:8]}"
+            written = write_named_files(lines, folder, "file_name", "body", ["record_id"], keys=["file_name", "k", "part"],
+                                        folder="part", row_terminator=b"\n")
+            (written.select("k", "file_name", F.concat(F.lit(f"{folder}/"), "stored_name").alias("path"), "rows", "size_bytes")
+             .write.mode("overwrite").parquet(f"{state_dir}/segments/batch={batch_id}"))
         finally:
-            recs.unpersist()
+            records.unpersist()
 
     return run
 
 
 def start_split_by_key(records: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
-                       available_now: bool = True, slice_records: int | None = None) -> StreamingQuery:
+                       available_now: bool = True, segment_records: int = SEGMENT_RECORDS) -> StreamingQuery:
     """Start the streaming per-key split of a stream of keyed records."""
-    writer = (records.writeStream.foreachBatch(split_by_key_batch(state_dir, out_dir, slice_records))
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start(records.dropDuplicates(["record_id"]).writeStream.foreachBatch(
+        split_by_key_batch(state_dir, out_dir, segment_records)), checkpoint, available_now)
+
+
+def join_segments(spark: SparkSession, state_dir: str, out_dir: str) -> DataFrame:
+    """Put the segments written so far together, one file for each key: k, file_name, size_bytes, md5."""
+    segments = spark.read.parquet(f"{state_dir}/segments").select("k", "file_name", "path", "size_bytes")
+    return join_files(segments, out_dir, "file_name", "k")
 
 
 def split_by_key_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """Per safe key: record_count, size_bytes and lines_md5 (md5 of its sorted lines). Runs when called."""
-    lines = (spark.read.parquet(f"{state_dir}/records")
-             .where(F.col("reason").isNull() & F.col("body").isNotNull()))
-    body = F.col("body").cast("binary")
-    bounds = skew.plan_text_slices(lines.select("k", body.alias("body"), (F.length(body) + 1).alias("size")),
-                                   "k", "body", "size")
-    digest = digest_slices(skew.assign_slices(lines, bounds, "k", body), "k", "body", ["body"], row_terminator=b"\n")
-    return digest.select("k", F.col("rows").alias("record_count"), "size_bytes",
-                         F.col("md5").alias("lines_md5"))
+    segments = spark.read.parquet(f"{state_dir}/segments")
+    tasks = segments.agg(F.sum("size_bytes")).first()[0] or 0
+    segments = segments.repartition(tasks // TASK_BYTES + spark.sparkContext.defaultParallelism, "path")
+    text = F.substring(file_content("path"), 1, F.col("size_bytes").cast("int") - 1).cast("string")  # without the last line end
+    lines = segments.select("k", F.explode(F.split(text, "\n", -1)).alias("body"))
+    lines = store_table(lines, "lines").withColumn("raw", F.col("body").cast("binary"))
+    bounds = skew.plan_text_slices(lines.select("k", "raw", (F.length("raw") + 1).alias("size")), "k", "raw", "size")
+    digest = digest_slices(skew.assign_slices(lines, bounds, "k", "raw"), "k", "body", ["body"], row_terminator=b"\n")
+    return digest.select("k", F.col("rows").alias("record_count"), "size_bytes", F.col("md5").alias("lines_md5"))
 
 
 # ---------------------------------------------------------------- runs over a data folder
@@ -367,47 +237,46 @@ def _run(query: StreamingQuery) -> None:
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of the text_lines stream, once all of it is processed."""
-    out, cp = new_work_dir(spark, "stream-words"), new_work_dir(spark, "stream-words-cp")
-    _run(start_versioned(word_count_updates(table_stream(spark, data_dir, "text_lines")), out, cp))
-    return latest_rows(spark, out, ["word"], ["n"])
+    checkpoint = new_work_dir(spark, "stream-words")
+    _run(start_counts(word_count_updates(table_stream(spark, data_dir, "text_lines")), checkpoint))
+    return current_counts(spark, checkpoint).select("word", F.col("count").alias("n"))
 
 
 def stream_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and bytes per UTC hour of modification, from the part_files stream."""
-    out, cp = new_work_dir(spark, "stream-arrivals"), new_work_dir(spark, "stream-arrivals-cp")
-    _run(start_versioned(arrivals_hourly_updates(table_stream(spark, data_dir, "part_files")), out, cp))
-    return latest_rows(spark, out, ["window_start"], ["file_count", "size_bytes"])
+    checkpoint = new_work_dir(spark, "stream-arrivals")
+    _run(start_counts(arrivals_hourly_updates(table_stream(spark, data_dir, "part_files")), checkpoint))
+    return current_counts(spark, checkpoint).select(
+        F.col("window.start").alias("window_start"), F.col("count").alias("file_count"), F.col("sum").alias("size_bytes"))
 
 
 def stream_key_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per key and UTC hour of logging, late records included."""
-    out, cp = new_work_dir(spark, "stream-key-hours"), new_work_dir(spark, "stream-key-hours-cp")
-    _run(start_versioned(key_counts_hourly_updates(table_stream(spark, data_dir, "key_records")), out, cp))
-    return latest_rows(spark, out, ["k", "window_start"], ["record_count"])
+    checkpoint = new_work_dir(spark, "stream-key-hours")
+    _run(start_counts(key_counts_hourly_updates(table_stream(spark, data_dir, "key_records")), checkpoint))
+    return current_counts(spark, checkpoint).select(
+        "k", F.col("window.start").alias("window_start"), F.col("count").alias("record_count"))
 
 
 def stream_key_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed hourly per-key counts (hours still open at the end are not reported)."""
-    out, cp = new_work_dir(spark, "stream-key-wm"), new_work_dir(spark, "stream-key-wm-cp")
-    stream = key_counts_watermarked(table_stream(spark, data_dir, "key_records"))
-    _run(start_versioned(stream, out, cp, output_mode="append"))
-    if not path_exists(out):
-        return spark.createDataFrame([], "k string, window_start timestamp, window_end timestamp, "
-                                         "record_count long")
-    return epoch_rows(spark, out)
+    out = new_work_dir(spark, "stream-key-closed")
+    closed = key_counts_watermarked(table_stream(spark, data_dir, "key_records"))
+    _run(start(closed.writeStream.format("parquet").option("path", out), new_work_dir(spark, "stream-key-closed-state")))
+    return spark.read.schema(closed.schema).parquet(out)
 
 
 def stream_merge_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming part-order merge run until all part files are processed."""
-    out, state = new_work_dir(spark, "stream-merged"), new_work_dir(spark, "stream-merge-state")
-    cp = new_work_dir(spark, "stream-merge-cp")
-    _run(start_merge_parts(table_stream(spark, data_dir, "part_files"), out, state, cp))
+    state = new_work_dir(spark, "stream-merge-state")
+    _run(start_merge_parts(table_stream(spark, data_dir, "part_files"), new_work_dir(spark, "stream-merged"), state,
+                           new_work_dir(spark, "stream-merge-checkpoint")))
     return merge_parts_result(spark, state)
 
 
 def stream_split_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming per-key split run until all records are processed."""
-    out, state = new_work_dir(spark, "stream-split"), new_work_dir(spark, "stream-split-state")
-    cp = new_work_dir(spark, "stream-split-cp")
-    _run(start_split_by_key(table_stream(spark, data_dir, "key_records"), out, state, cp))
+    state = new_work_dir(spark, "stream-split-state")
+    _run(start_split_by_key(table_stream(spark, data_dir, "key_records"), new_work_dir(spark, "stream-split"), state,
+                            new_work_dir(spark, "stream-split-checkpoint")))
     return split_by_key_result(spark, state)

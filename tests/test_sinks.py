@@ -49,15 +49,15 @@ def test_never_overwrite_an_existing_file(spark, scratch):
     assert not os.path.exists(f"{out}/j")
 
 
-def test_replace_and_prefix_keep(spark, scratch):
+def test_replace_swaps_the_old_file(spark, scratch):
     out = os.path.join(scratch, "out")
     os.makedirs(out)
     with open(f"{out}/k", "wb") as fh:
         fh.write(b"line1\npartial")
-    df = spark.createDataFrame([("k", 6, "line2")], "name string, keep long, p string")
-    write_named_files(df, out, "name", "p", keys=["name", "keep"], row_terminator=b"\n",
-                      folder_exists="ok", file_exists="replace", keep_prefix="keep", publish_success=False)
-    assert read(f"{out}/k") == b"line1\nline2\n"
+    df = spark.createDataFrame([("k", "line2")], "name string, p string")
+    write_named_files(df, out, "name", "p", row_terminator=b"\n",
+                      folder_exists="ok", file_exists="replace", publish_success=False)
+    assert read(f"{out}/k") == b"line2\n"
 
 
 def test_stale_staging_of_another_run_is_ignored(spark, scratch):

@@ -39,22 +39,19 @@ def test_word_count_resumes_without_double_counting(spark, sf0001, scratch):
     src = os.path.join(scratch, "lines")
     split_table(os.path.join(sf0001, "text_lines.parquet"), src, 4)
     schema = spark.read.parquet(src).schema
-    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    checkpoint = os.path.join(scratch, "cp")
 
     def source(n):
         return streaming.word_count_updates(streaming.folder_stream(spark, src, schema, n))
 
-    def start(df):
-        return streaming.start_versioned(df, out, cp, available_now=True)
-
-    run_in_two_goes(spark, start, source, 2)
-    got = sorted(tuple(r) for r in streaming.latest_rows(spark, out, ["word"], ["n"]).collect())
+    run_in_two_goes(spark, lambda df: streaming.start_counts(df, checkpoint), source, 2)
+    got = sorted(tuple(r) for r in streaming.current_counts(spark, checkpoint).select("word", "count").collect())
     want = sorted(tuple(r) for r in words.word_count(spark.read.parquet(src)).collect())
     assert got == want
 
 
-@pytest.mark.parametrize("slice_records", [None, 3])
-def test_split_by_key_appends_each_record_once(spark, sf0001, scratch, slice_records):
+@pytest.mark.parametrize("segment_records", [1_000_000, 3])
+def test_split_by_key_appends_each_record_once(spark, sf0001, scratch, segment_records):
     src = os.path.join(scratch, "records")
     split_table(os.path.join(sf0001, "key_records.parquet"), src, 3)
     schema = spark.read.parquet(src).schema
@@ -64,7 +61,7 @@ def test_split_by_key_appends_each_record_once(spark, sf0001, scratch, slice_rec
         return streaming.folder_stream(spark, src, schema, n)
 
     def start(df):
-        return streaming.start_split_by_key(df, out, state, cp, slice_records=slice_records)
+        return streaming.start_split_by_key(df, out, state, cp, segment_records=segment_records)
 
     run_in_two_goes(spark, start, source, 1)
     result = {r["k"]: r for r in streaming.split_by_key_result(spark, state).collect()}
@@ -74,16 +71,15 @@ def test_split_by_key_appends_each_record_once(spark, sf0001, scratch, slice_rec
     for k, row in batch.items():
         assert result[k]["record_count"] == row["rows"]
         assert result[k]["size_bytes"] == row["size_bytes"]
-    # the streamed files hold exactly the batch files' lines
-    from partweave.sinks.named_files import stored_name_fn
-    name = stored_name_fn()
-    for k in list(batch)[:20]:
-        with open(os.path.join(out, name(k)), "rb") as a, open(os.path.join(scratch, "b", name(k)), "rb") as b:
+    # joined segments hold exactly the batch files' lines
+    joined = {r["k"]: r["file_name"] for r in streaming.join_segments(spark, state, os.path.join(scratch, "joined")).collect()}
+    assert joined == {k: r["file_name"] for k, r in batch.items()}
+    for name in joined.values():
+        with open(os.path.join(scratch, "joined", name), "rb") as a, open(os.path.join(scratch, "b", name), "rb") as b:
             assert sorted(a.read().split(b"\n")) == sorted(b.read().split(b"\n"))
 
 
-@pytest.mark.parametrize("slice_bytes", [None, 60])
-def test_merge_stream_matches_batch_reassembly(spark, sf0001, scratch, slice_bytes):
+def test_merge_stream_matches_batch_reassembly(spark, sf0001, scratch):
     src = os.path.join(scratch, "files")
     split_table(os.path.join(sf0001, "part_files.parquet"), src, 3)
     schema = spark.read.parquet(src).schema
@@ -93,33 +89,14 @@ def test_merge_stream_matches_batch_reassembly(spark, sf0001, scratch, slice_byt
         return streaming.folder_stream(spark, src, schema, n)
 
     def start(df):
-        return streaming.start_merge_parts(df, out, state, cp, slice_bytes=slice_bytes)
+        return streaming.start_merge_parts(df, out, state, cp)
 
     run_in_two_goes(spark, start, source, 1)
     got = sorted(tuple(r) for r in streaming.merge_parts_result(spark, state).collect())
     batch = jobs.reassemble_parts(spark.read.parquet(src), os.path.join(scratch, "b"), os.path.join(scratch, "q"))
     want = sorted(tuple(r) for r in batch.select("file_name", "part_count", "size_bytes", "md5").collect())
     assert got == want
+    aside = sorted(r["path"] for r in streaming.misnamed_parts(spark, state).collect())
+    assert aside == sorted(r["path"] for r in spark.read.parquet(os.path.join(scratch, "q")).collect())
     with open(os.path.join(out, want[0][0]), "rb") as fh:
         assert len(fh.read()) == want[0][2]
-
-
-def test_compacted_results_equal_full_history(spark, sf0001, scratch):
-    src = os.path.join(scratch, "lines")
-    split_table(os.path.join(sf0001, "text_lines.parquet"), src, 3)
-    schema = spark.read.parquet(src).schema
-    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
-    # two batches, a snapshot, then the rest of the stream
-    q = streaming.start_versioned(streaming.word_count_updates(streaming.folder_stream(spark, src, schema, 1)),
-                                  out, cp, available_now=True)
-    while len(q.recentProgress) < 2 and q.isActive:
-        q.awaitTermination(0.5)
-    q.stop()
-    epoch = streaming.compact_versions(spark, out, ["word"], ["n"])
-    assert os.path.exists(os.path.join(out, "_snapshots", f"epoch={epoch}", "_SUCCESS"))
-    q = streaming.start_versioned(streaming.word_count_updates(streaming.folder_stream(spark, src, schema)),
-                                  out, cp, available_now=True)
-    q.awaitTermination()
-    got = sorted(tuple(r) for r in streaming.latest_rows(spark, out, ["word"], ["n"]).collect())
-    want = sorted(tuple(r) for r in words.word_count(spark.read.parquet(src)).collect())
-    assert got == want
