@@ -101,17 +101,24 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
-    """(id, root, depth) of every message with a parent; each turn doubles the steps taken upwards."""
-    up = stored(parents.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth")), "threads")
+    """(id, root, depth) of every message with a parent.
+
+    Each turn doubles the steps taken upwards. Messages that have reached their root are done
+    and only looked up, so a few long conversations do not cost the others further turns.
+    """
+    climbing, done = parents.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth")), None
     while True:
-        above = up.select(F.col("id").alias("root"), F.col("root").alias("top"), F.col("depth").alias("more"))
-        joined = up.join(above, "root", "left")
-        longer = stored(joined.select("id", F.coalesce("top", "root").alias("root"),
-                                      (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                                      F.col("top").isNotNull().alias("moved")), "threads")
-        up = longer.drop("moved")
-        if longer.where("moved").isEmpty():
-            return up
+        known = climbing if done is None else climbing.unionByName(done)
+        above = known.select(F.col("id").alias("root"), F.col("root").alias("top"), F.col("depth").alias("more"))
+        longer = stored(climbing.join(above, "root", "left")
+                        .select("id", F.coalesce("top", "root").alias("root"),
+                                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+                                F.col("top").isNotNull().alias("moved")), "threads")
+        arrived = longer.where("NOT moved").drop("moved")
+        done = arrived if done is None else done.unionByName(arrived)
+        climbing = longer.where("moved").drop("moved")
+        if climbing.isEmpty():
+            return done
 
 
 def build_conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text",
