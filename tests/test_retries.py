@@ -67,14 +67,14 @@ def test_retried_task_publishes_each_file_once():
     assert report["files"] == ["_SUCCESS"] + [f"g{g:03d}" for g in range(30)]
 
 
-def test_split_recovers_from_a_stop_while_sizes_were_written(spark, scratch):
-    """A sizes table without its marker is incomplete and is made again."""
-    from partweave.streaming.jobs import split_by_key_batch
+def test_a_repeated_batch_of_the_split_counts_once(spark, scratch):
+    """A batch that was stopped after writing files runs again with the same number."""
+    from partweave.streaming.jobs import join_segments, split_by_key_batch
     state, out = os.path.join(scratch, "state"), os.path.join(scratch, "out")
-    os.makedirs(out)
-    cut_short = os.path.join(state, "applied", "epoch=0")
-    spark.createDataFrame([("a", 0)], "k string, size_before long").write.parquet(cut_short)
-    os.remove(os.path.join(cut_short, "_SUCCESS"))
     records = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "record_id long, k string, body string")
-    split_by_key_batch(state, out)(records, 0)
-    assert {name: open(os.path.join(out, name)).read() for name in ("a", "b")} == {"a": "x\n", "b": "y\n"}
+    later = spark.createDataFrame([(3, "a", "z")], "record_id long, k string, body string")
+    for batch, number in ((records, 0), (records, 0), (later, 1), (later, 1)):
+        split_by_key_batch(state, out)(batch, number)
+    joined = os.path.join(scratch, "joined")
+    join_segments(spark, state, joined)
+    assert {name: open(os.path.join(joined, name)).read() for name in ("a", "b")} == {"a": "x\nz\n", "b": "y\n"}
