@@ -291,6 +291,8 @@ def _join_slices(manifest: DataFrame, keys: Sequence[str], staging: str, file_te
     """
     group = [k for k in keys if k not in ("slice", "whole")]
     cut = manifest.where(~F.col("whole"))
+    if cut.isEmpty():
+        return manifest
     cut = cut.repartitionById(join_by[1], join_by[0]) if join_by else cut.repartition(*group)
     cut = cut.sortWithinPartitions(*group, "slice")
     fn = _assemble_fn(len(keys), keys.index("slice"), staging, file_terminator, write)
