@@ -17,6 +17,8 @@ the bytes of a file are produced where they are written and never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,15 +84,15 @@ def line_slices(files: DataFrame, slice_lines: int = SLICE_LINES) -> DataFrame:
                       F.least(low + slice_lines, first + lines).alias("high")).withColumn("high", F.col("high") - 1)
 
 
-def number_lines(slices: DataFrame) -> DataFrame:
-    """Expand spread slices into their lines, in order, within each partition."""
-    lines = slices.select("spec_id", "file_name", "slice", "whole", "repeats_per_line",
+def number_lines(slices: DataFrame, keys: Sequence[str] = ("spec_id", "file_name")) -> DataFrame:
+    """Expand spread slices of the files that ``keys`` name into their lines, in order, within each partition."""
+    lines = slices.select(*keys, "slice", "whole", "repeats_per_line",
                           F.explode_outer(count_up(F.col("low"), F.col("high"))).alias("number"))
     line = number_line(F.col("number"), F.col("repeats_per_line"))
-    return lines.select("spec_id", "file_name", "slice", "whole",
+    return lines.select(*keys, "slice", "whole",
                         F.when(F.col("number").isNull(), "").otherwise(line).alias("payload"))
 
 
-def label_contents(files: DataFrame) -> DataFrame:
+def label_contents(files: DataFrame, keys: Sequence[str] = ("spec_id", "file_name")) -> DataFrame:
     """Content of each ``labels`` file: its stem and one LF."""
-    return files.select("spec_id", "file_name", F.concat("stem", F.lit("\n")).alias("payload"))
+    return files.select(*keys, F.concat("stem", F.lit("\n")).alias("payload"))

@@ -30,8 +30,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partweave.functions.names import MERGED_SUFFIX
 from partweave.operators import skew
 from partweave.operators.files import valid_files
+from partweave.operators.running import running_totals
 from partweave.sinks.named_files import digest_slices
 
 MODES = ("by_part", "by_content", "all")
@@ -80,6 +82,23 @@ def sliced_merge_rows(files: DataFrame, mode: str, *, utf16_order: bool = False,
     return skew.assign_slices(data, bounds, "chunk", order[0]), order, "part" if mode == "by_part" else "path"
 
 
+def merged_source_map(files: DataFrame, suffix: str = MERGED_SUFFIX) -> DataFrame:
+    """Where each kept part lies in the merged file of its chunk, in part order.
+
+    One row per part: file_name, part, path, start_byte (from 0), size_bytes, start_line (1
+    plus the line ends before it). Contents are measured where they are read; only sizes travel.
+    """
+    body = F.coalesce("content", F.lit(""))
+    length = F.octet_length(body).cast("long")
+    measured = files.select("path", length.alias("length"), (length - F.octet_length(F.replace(body, F.lit("\n"), F.lit("")))).alias("ends"))
+    kept = (valid_files(measured, ["length", "ends"], distinct=False).groupBy("chunk", "part")
+            .agg(F.min(F.struct("file_name", "path", "length", "ends")).alias("w"))
+            .select("chunk", "part", "w.path", "w.length", "w.ends"))
+    return running_totals(kept, ["chunk"], ["part"], ["length", "ends"]).select(
+        F.concat("chunk", F.lit(suffix)).alias("file_name"), "part", "path", F.col("length_before").alias("start_byte"),
+        F.col("length").alias("size_bytes"), (F.col("ends_before") + 1).alias("start_line"))
+
+
 def group_parts(files: DataFrame) -> DataFrame:
     """Per chunk: file_count and the part id of every file, sorted as text.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partweave.functions.text import code_points, space_tokens, utf16_units
+from partweave.session import store_table
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -129,6 +130,28 @@ def word_weights_by_file(lines: DataFrame) -> DataFrame:
     return per_file.join(holders, "word").crossJoin(F.broadcast(files)).select("path", "word", "n", "file_count", weight.alias("weight"))
 
 
+def word_pairs(lines: DataFrame, threshold: int) -> DataFrame:
+    """Neighbouring words that meet more often than chance: first, second, n, lift.
+
+    ``lift`` is how many times more often a pair occurs (n) than if its words were drawn
+    independently. Pairs seen fewer than ``threshold`` times, or with a lift of 1 or less, are
+    left out. Spaces between words do not matter; pairs do not cross lines.
+    """
+    words = F.filter(space_tokens("line"), lambda w: w != "")
+    later = F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0)))
+    pairs = (distinct_lines(lines).where("line IS NOT NULL").select(words.alias("words"))
+             .select(F.explode(F.zip_with(later, F.col("words"), lambda second, first: F.struct(first.alias("first"), second.alias("second")))).alias("pair"))
+             .where("pair.second IS NOT NULL"))  # the last word has no neighbour
+    counts = store_table(pairs.groupBy("pair.first", "pair.second").agg(F.count("*").alias("n")), "pairs")
+    firsts = counts.groupBy("first").agg(F.sum("n").alias("f"))
+    seconds = counts.groupBy("second").agg(F.sum("n").alias("s"))
+    joined = (counts.where(F.col("n") >= threshold).join(firsts, "first").join(seconds, "second")
+              .crossJoin(F.broadcast(counts.agg(F.sum("n").alias("total")))))
+    exact = {c: F.col(c).cast("decimal(18,0)") for c in ("n", "total", "f", "s")}  # products of counts pass 64 bits
+    return (joined.where(exact["n"] * exact["total"] > exact["f"] * exact["s"])
+            .select("first", "second", "n", (F.col("n").cast("double") * F.col("total") / (F.col("f").cast("double") * F.col("s"))).alias("lift")))
+
+
 def threshold_sweep(counts: DataFrame, max_threshold: int = 10) -> DataFrame:
     """For t in 1..max_threshold: surviving_words, char_kinds and char_total.
 

@@ -23,7 +23,7 @@ from partweave.functions.text import text_lines as split_lines
 from partweave.functions.text import code_points, utf16_unit_count
 from partweave.operators import approx, audit, generate, keys, merge, placement, words
 from partweave.operators.files import distinct_paths, valid_files, visible_files
-from partweave.plans import jobs
+from partweave.plans import file_sets, jobs
 from partweave.session import ensure_checkpoint_dir, new_work_dir
 from partweave.sinks.named_files import stream_digest, write_named_files
 from partweave.sources import tables
@@ -34,6 +34,8 @@ MERGED_OUTPUT_PREFIX = "hdfs://nn-1.example:8020/out/merged/"
 UTF16_OUTPUT_PREFIX = "hdfs://nn-1.example:8020/out/utf16/"
 # Threshold the word-character report uses unless told otherwise.
 DEFAULT_THRESHOLD = 3
+# Sizes that parts of cut texts, packs and sorted files keep to unless told otherwise.
+PART_BYTES, PACK_BYTES, SORTED_FILE_BYTES = 8192, 65536, 65536
 
 
 def _pf(spark, data_dir):
@@ -143,6 +145,11 @@ def concat_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("chunk", F.col("rows").alias("file_count"), "size_bytes", "md5")
 
 
+def merged_source_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part file behind every byte range and line of the merged files."""
+    return merge.merged_source_map(_pf(spark, data_dir))
+
+
 def merge_mode_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunks whose content-order and part-order merges differ, with both md5s."""
     return merge.merge_mode_diff(_pf(spark, data_dir))
@@ -322,6 +329,34 @@ def split_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("k", "file_name", F.col("rows").alias("record_count"), "size_bytes", "md5")
 
 
+def cut_texts_into_parts_job(spark: SparkSession, data_dir: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Each text file cut at line ends into numbered part files, which the merge jobs can join again."""
+    return file_sets.cut_texts(_tl(spark, data_dir), new_work_dir(spark, "cut"), new_work_dir(spark, "cut-names"), part_bytes)
+
+
+def sort_records_job(spark: SparkSession, data_dir: str, file_bytes: int = SORTED_FILE_BYTES) -> DataFrame:
+    """All records as one series of text files sorted by key, and where each key lies in it."""
+    return file_sets.sort_records(_kr(spark, data_dir), new_work_dir(spark, "sorted"), new_work_dir(spark, "sorted-index"), file_bytes)
+
+
+def pack_small_files_job(spark: SparkSession, data_dir: str, pack_bytes: int = PACK_BYTES) -> DataFrame:
+    """The stored output files packed into few large ones, each read back through the index."""
+    return file_sets.pack_files(tables.read_table(spark, data_dir, "written_files"), new_work_dir(spark, "packs"),
+                                new_work_dir(spark, "pack-index"), new_work_dir(spark, "not-packed"), pack_bytes)
+
+
+def publish_intact_outputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest undamaged copy of every output file of all runs, gathered in one folder."""
+    return file_sets.publish_intact(tables.read_table(spark, data_dir, "write_manifests"), tables.read_table(spark, data_dir, "written_files"),
+                                    new_work_dir(spark, "published"), new_work_dir(spark, "lost"))
+
+
+def complete_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The promised part files that landed sets lack, generated so that each set can be merged."""
+    return file_sets.complete_deliveries(tables.gen_specs(spark, data_dir), tables.read_table(spark, data_dir, "spec_landings"),
+                                         new_work_dir(spark, "completed"))
+
+
 def generate_number_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered-line part files of every 'numbers' spec, each spec in its own folder."""
     return jobs.generate_number_parts(tables.gen_specs(spark, data_dir), new_work_dir(spark, "gen-numbers"))
@@ -634,6 +669,11 @@ def word_weights_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_weights_by_file(_tl(spark, data_dir))
 
 
+def word_pairs(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Words that stand side by side more often than chance."""
+    return words.word_pairs(_tl(spark, data_dir), threshold)
+
+
 def duplicated_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text files delivered with repeated lines, and how many copies."""
     return words.duplicated_lines_by_file(_tl(spark, data_dir))

@@ -505,6 +505,65 @@ SELECT * FROM (
 WHERE problem IS NOT NULL"""
 
 
+# The missing promised files with their bytes; a repeated part id counts where it stands first.
+COMPLETE_DELIVERIES_JOB_SQL = r"""
+WITH m AS (SELECT * FROM (""" + CHUNK_SPEC_COVERAGE_SQL + r""") WHERE problem = 'missing' AND part IS NOT NULL),
+j AS (SELECT m.*, layout, extension, lines_per_part AS l, repeats_per_line AS r, list_position(part_ids, part) - 1 AS k
+      FROM m JOIN gen_specs s USING (spec_id)
+      WHERE layout = 'labels' OR (layout = 'numbers' AND lines_per_part IS NOT NULL AND repeats_per_line IS NOT NULL)),
+t AS (SELECT *, CASE WHEN layout = 'labels' THEN chunk || '_' || part || chr(10) ELSE
+        coalesce(array_to_string(list_transform(range(k * l + 1, (k + 1) * l + 1), lambda n:
+                     array_to_string(list_transform(range(r), lambda i: CAST(n AS VARCHAR)), ' ') || chr(10)), ''), '') END AS t FROM j)
+SELECT spec_id, delivery_id, chunk || '_' || part || coalesce(extension, '') AS file_name, CAST(strlen(t) AS BIGINT) AS size_bytes, md5(t) AS md5 FROM t"""
+
+CUT_TEXTS_INTO_PARTS_JOB_SQL = r"""
+WITH d AS (SELECT path, line_no, any_value(line) || chr(10) AS t FROM text_lines WHERE line IS NOT NULL GROUP BY ALL),
+b AS (SELECT *, coalesce(sum(strlen(t)) OVER (PARTITION BY path ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) // 8192 AS cell FROM d),
+n AS (SELECT *, dense_rank() OVER (PARTITION BY path ORDER BY cell) AS number FROM b),
+w AS (SELECT *, max(number) OVER (PARTITION BY path) AS last FROM n),
+p AS (SELECT path, lpad(CAST(number AS VARCHAR), CAST(length(CAST(last AS VARCHAR)) AS INTEGER), '0') AS part, count(*) AS line_count,
+             string_agg(t, '' ORDER BY line_no) AS t FROM w GROUP BY ALL)
+SELECT path, part, sha1(path) || '_' || part || '.txt' AS file_name, line_count, CAST(strlen(t) AS BIGINT) AS size_bytes, md5(t) AS md5 FROM p"""
+
+SORT_RECORDS_JOB_SQL = """
+WITH r AS (SELECT record_id, any_value(k) AS k, any_value(body) || chr(10) AS t FROM key_records WHERE body IS NOT NULL GROUP BY record_id),
+g AS (SELECT k, count(*) AS record_count, string_agg(t, '' ORDER BY record_id) AS t FROM r GROUP BY k)
+SELECT k, CAST(coalesce(sum(strlen(t)) OVER (ORDER BY k NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS start_byte,
+       record_count, CAST(strlen(t) AS BIGINT) AS size_bytes, md5(t) AS md5 FROM g"""
+
+PUBLISH_INTACT_OUTPUTS_JOB_SQL = r"""
+WITH v AS (SELECT *, regexp_extract(path, '[^/]*$') AS file_name FROM (""" + MERGED_OUTPUT_VERIFY_SQL + r""") WHERE state <> 'unlisted'),
+n AS (SELECT * FROM v WHERE left(file_name, 1) NOT IN ('_', '.', '')),
+b AS (SELECT DISTINCT ON (file_name) file_name, path, run_id, size_bytes, md5 FROM n WHERE state = 'ok' ORDER BY file_name, run_id DESC, path)
+SELECT file_name, CASE WHEN b.path IS NULL THEN 'lost' ELSE 'published' END AS state, b.path, b.run_id,
+       count(*) FILTER (b.path IS NULL OR n.run_id > b.run_id) AS skipped_count, b.size_bytes, b.md5
+FROM n LEFT JOIN b USING (file_name) GROUP BY ALL"""
+
+MERGED_SOURCE_MAP_SQL = FILES_CTE + r"""
+SELECT chunk || '_abc.log' AS file_name, part, path,
+       CAST(coalesce(sum(strlen(content)) OVER earlier, 0) AS BIGINT) AS start_byte, CAST(strlen(content) AS BIGINT) AS size_bytes,
+       CAST(1 + coalesce(sum(strlen(content) - strlen(replace(content, chr(10), ''))) OVER earlier, 0) AS BIGINT) AS start_line
+FROM winners WINDOW earlier AS (PARTITION BY chunk ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+WORD_PAIRS_SQL = LINES_CTE + r"""
+, t AS (SELECT path, line_no, token, lead(token) OVER (PARTITION BY path, line_no ORDER BY token_pos) AS later FROM tokens WHERE token <> ''),
+p AS (SELECT token AS first, later AS second, count(*) AS n FROM t WHERE later IS NOT NULL GROUP BY ALL),
+j AS (SELECT *, sum(n) OVER (PARTITION BY first) AS f, sum(n) OVER (PARTITION BY second) AS s, sum(n) OVER () AS total FROM p)
+SELECT first, second, n, CAST(n * total AS DOUBLE) / CAST(f * s AS DOUBLE) AS lift FROM j WHERE n >= 3 AND n * total > f * s"""
+
+STREAM_COMPLETE_CHUNKS_SQL = r"""
+WITH names AS (SELECT spec_id, delivery_id, modified_at, regexp_extract(path, '[^/\\]*$') AS name FROM spec_landings),
+cut AS (SELECT *, string_split(regexp_replace(name, '_+$', ''), '_') AS fields FROM names WHERE left(name, 1) NOT IN ('_', '.')),
+f AS (SELECT spec_id, delivery_id, fields[1] AS chunk, regexp_replace(fields[2], '\.[^.]*$', '') AS part, min(modified_at) AS landed_at
+      FROM cut WHERE len(fields) = 2 GROUP BY ALL),
+p AS (SELECT DISTINCT spec_id, CAST(chunk AS VARCHAR) AS chunk, unnest(part_ids) AS part
+      FROM (SELECT spec_id, part_ids, unnest(range(1, chunk_count + 1)) AS chunk FROM gen_specs)),
+d AS (SELECT DISTINCT spec_id, delivery_id FROM spec_landings)
+SELECT spec_id, delivery_id, chunk, max(landed_at) AS completed_at
+FROM d JOIN p USING (spec_id) LEFT JOIN f USING (spec_id, delivery_id, chunk, part)
+WHERE part IS NOT NULL GROUP BY ALL HAVING count(*) = count(landed_at)"""
+
+
 def reference_sql() -> dict[str, str]:
     """All reference queries by query name."""
     return {name[:-4].lower(): value for name, value in globals().items()

@@ -129,6 +129,32 @@ def read_ranges(ranges: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return ranges.mapInArrow(run, T.StructType([*ranges.schema.fields, T.StructField("data", T.BinaryType())]))
 
 
+def range_digests(ranges: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``ranges`` (path, start, length) with the ``md5`` of the bytes in each, read block by block."""
+    storage = storage_fn()
+
+    def run(batches):
+        import hashlib
+
+        import pyarrow as pa
+        for batch in batches:
+            digests = []
+            for path, at, left in zip(*(batch.column(c).to_pylist() for c in ("path", "start", "length"))):
+                filesystem, name = storage(path)
+                digest = hashlib.md5()
+                with filesystem.open_input_file(name) as file:
+                    while left:
+                        data = file.read_at(min(left, block_bytes), at)
+                        if not data:
+                            raise OSError(f"{path} ends before byte {at + left}")
+                        digest.update(data)
+                        at, left = at + len(data), left - len(data)
+                digests.append(digest.hexdigest())
+            yield batch.append_column("md5", pa.array(digests, pa.string()))
+
+    return ranges.mapInArrow(run, T.StructType([*ranges.schema.fields, T.StructField("md5", T.StringType())]))
+
+
 def file_content(path: Column | str, unpack: bool = False) -> Column:
     """All bytes of the file at ``path``, which must be fewer than 2 GB.
 

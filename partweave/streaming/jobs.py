@@ -129,6 +129,26 @@ def key_counts_watermarked(records: DataFrame, lateness: str = DEFAULT_LATENESS)
                     "record_count"))
 
 
+def landed_part_updates(landings: DataFrame) -> DataFrame:
+    """The earliest file of each part of each delivery; repeated rows change nothing."""
+    named = with_parse(with_file_name(landings).where(~is_hidden("file_name"))).where("valid")
+    return named.groupBy("spec_id", "delivery_id", "chunk", "part").agg(F.min("modified_at").alias("landed_at"))
+
+
+def complete_chunks(specs: DataFrame, landed: DataFrame) -> DataFrame:
+    """Chunks whose promised parts have all landed: spec_id, delivery_id, chunk, completed_at.
+
+    ``landed`` has one row per part (spec_id, delivery_id, chunk, part, landed_at).
+    """
+    promised = specs.select("spec_id", "chunk_count", F.array_distinct(F.array_compact("part_ids")).alias("promised"))
+    number = F.col("chunk").try_cast("int")
+    asked = number.between(1, F.col("chunk_count")) & (number.cast("string") == F.col("chunk")) & F.array_contains("promised", F.col("part"))
+    return (landed.join(promised, "spec_id").where(asked)
+            .groupBy("spec_id", "delivery_id", "chunk", F.size("promised").alias("parts"))
+            .agg(F.count("*").alias("there"), F.max("landed_at").alias("completed_at"))
+            .where("there = parts").select("spec_id", "delivery_id", "chunk", "completed_at"))
+
+
 # ---------------------------------------------------------------- merge
 
 
@@ -258,6 +278,17 @@ def stream_key_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         "k", F.col("window.start").alias("window_start"), F.col("count").alias("record_count"))
 
 
+def stream_complete_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chunks that can be merged, as their last promised part has landed.
+
+    Spark's state store holds the parts seen so far; the list is read from it after any batch.
+    """
+    checkpoint = new_work_dir(spark, "stream-landed")
+    _run(start_counts(landed_part_updates(table_stream(spark, data_dir, "spec_landings")), checkpoint))
+    landed = current_counts(spark, checkpoint).withColumnRenamed("min", "landed_at")
+    return complete_chunks(read_table(spark, data_dir, "gen_specs"), landed)
+
+
 def stream_key_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed hourly per-key counts (hours still open at the end are not reported)."""
     out = new_work_dir(spark, "stream-key-closed")
