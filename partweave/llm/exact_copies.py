@@ -8,7 +8,8 @@ open go on to the next digit, so most texts are looked at once and only copies a
 read to their end.
 
 A group is named by the largest row key in it, found by an aggregation that starts
-before the shuffle, so a group of any size never sits in one task.
+before the shuffle. Rows of groups that hold a large share of all rows are dealt over many
+tasks when they learn that name, so a group of any size never sits in one task.
 """
 
 from __future__ import annotations
@@ -20,20 +21,36 @@ from partweave.llm.scratch import numbered, stored
 
 #: Bytes in the opening digit, and how many times longer each digit is than the one before.
 OPENING_BYTES, GROWTH = 48, 64
+#: A group with more than this share of all rows is large, and into how many tasks its rows go.
+LARGE_SHARE, SPREAD = 1 / 256, 64
+
+
+def _tell_groups(rows: DataFrame, shared: DataFrame, large_size: float) -> DataFrame:
+    """Join ``rows`` with the groups of their digits, the rows of large groups spread over many tasks.
+
+    Large groups are known by a hash, which only says where rows go; there are at most
+    ``1 / LARGE_SHARE`` of them.
+    """
+    place = F.xxhash64("within", "digit")
+    large = [r[0] for r in shared.where(F.col("size") > large_size).select(place).distinct().collect()]
+    is_large = place.isin(large) if large else F.lit(False)
+    dealt = rows.withColumn("deal", F.when(is_large, F.pmod("key.at", F.lit(SPREAD)).cast("int")).otherwise(0))
+    every = F.when(is_large, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    return dealt.join(shared.withColumn("deal", F.explode(every)), ["within", "digit", "deal"])
 
 
 def copy_groups(rows: DataFrame, text_col: str = "text") -> DataFrame:
     """``key``, ``group`` (the largest key) and ``size`` of each row of ``numbered`` documents that has exact copies."""
     body = F.encode(F.coalesce(F.col("row")[text_col], F.lit("")), "UTF-8")
-    length = OPENING_BYTES
+    length, large_size = OPENING_BYTES, rows.count() * LARGE_SHARE
     rows = rows.select("key", F.length(body).alias("within"), body.alias("rest"))
     groups = None
     while True:
         rows = rows.select("key", "within", F.substring("rest", 1, length).alias("digit"),
                            F.expr(f"substring(rest, {length + 1})").alias("rest"))
-        shared = (rows.groupBy("within", "digit").agg(F.max("key").alias("group"), F.count("*").alias("size"))
-                  .where("size > 1"))
-        found = stored(rows.join(shared, ["within", "digit"]).select("key", "group", "size", "rest"), "copies")
+        shared = stored(rows.groupBy("within", "digit").agg(F.max("key").alias("group"), F.count("*").alias("size"))
+                        .where("size > 1"), "groups")
+        found = stored(_tell_groups(rows, shared, large_size).select("key", "group", "size", "rest"), "copies")
         ended = found.where(F.length("rest") == 0).drop("rest")
         groups = ended if groups is None else groups.unionByName(ended)
         rows = found.where(F.length("rest") > 0).select("key", F.col("group").alias("within"), "rest")

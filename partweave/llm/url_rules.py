@@ -21,19 +21,27 @@ from pyspark.sql.types import StringType
 
 from partweave.llm.workers import ship_package
 
-#: Terms that mark an address as unwanted on their own: sites for adults, gambling and stolen software.
+#: Terms that mark an address as unwanted on their own: sites for adults, gambling, stolen software, forged papers,
+#: servers of adverts and farms of linked spam.
 #: Each entry lists the forms of one term. Names that hold a term inside a longer word are listed whole.
 STRICT_TERMS = (
-    "bdsm", "camgirl camgirls", "casino casinos casinoonline onlinecasino onlinecasinos livecasino", "creampie creampies",
-    "deepthroat", "fetish", "gangbang", "hentai", "keygen keygens", "milf milfs", "porn porno pornos porns freeporn gayporn "
-    "pornhd pornhub pornsite pornsites pornstar pornstars porntube pornvideo pornvideos redporn youporn", "redtube xhamster xnxx xvideos",
-    "sexcam sexcams sexchat sexshop sextube sexvideo sexvideos freesex livesex", "sportsbook sportsbooks bet365 freebet freebets sportsbet",
-    "warez", "xxx xxxvideo xxxvideos")
-#: Terms that are harmless alone: adult themes, gambling, pills, loans and piracy. Luring words count as one term.
+    "adserver adservers adtrack ad-track ads-track adtracker ad-tracker ads-tracker popunder popunders", "bdsm", "blowjob blowjobs", "camgirl camgirls", "casino casinos casinoonline onlinecasino onlinecasinos livecasino spielcasino",
+    "creampie creampies", "cumshot cumshots", "deepthroat", "fakeid fakeids", "fetish fetisch", "gangbang", "hentai", "keygen keygens",
+    "linkfarm linkfarms link-farm link-farms spamfarm spam-farm spam-farms", "milf milfs", "nulled", "onlyfans", "porn porno pornos porns freeporn gayporn pornhd pornhub pornographie pornografia pornsite "
+    "pornsites pornstar pornstars porntube pornvideo pornvideos redporn youporn", "redtube xhamster xnxx xvideos",
+    "sexcam sexcams sexchat sexkontakte sexshop sextreffen sextube sexvideo sexvideos freesex livesex",
+    "spielautomat spielautomaten tragamonedas tragaperras", "sportsbook sportsbooks bet365 freebet freebets sportsbet sportwetten",
+    "warez", "xrated", "xxx xxxvideo xxxvideos")
+#: Terms that are harmless alone: adult themes, gambling, pills, loans and piracy.
+#: Forms in other languages belong to the same term, and luring words are one term.
 SOFT_TERMS = (
-    "adult adults", "babe babes", "bet bets betting", "bingo", "buy cheap free hot", "cialis", "crack cracked cracks", "dating",
-    "erotic erotica", "escort escorts", "girl girls", "jackpot jackpots", "loan loans", "naked", "nude nudes", "payday",
-    "pill pills", "poker", "replica replicas", "roulette", "sex sexy", "slot slots", "torrent torrents", "viagra", "webcam webcams")
+    "adult adults erwachsene adulte adultes adultos", "babe babes",
+    "bet bets betting wette wetten apuesta apuestas", "bingo", "buy cheap free hot billig gratis gratuit gratuite gratuits kostenlos barato",
+    "cialis", "crack cracked cracks", "dating rencontre rencontres", "erotic erotica erotik erotique erotico", "escort escorts",
+    "girl girls", "jackpot jackpots", "kamagra", "loan loans kredit kredite prestamo prestamos",
+    "naked nackt nackte desnuda desnudas", "nude nudes", "payday", "pill pills pillen pilule pilules pastilla pastillas",
+    "poker", "replica replicas", "roulette ruleta", "sex sexe sexo sexy", "slot slots",
+    "torrent torrents", "viagra", "webcam webcams")
 #: Different soft terms that together reject an address.
 SOFT_HITS = 2
 

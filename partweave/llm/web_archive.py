@@ -3,10 +3,9 @@
 Each capture is three records: the request, the response (or, for a payload that an
 earlier capture already holds, a revisit that refers to it) and metadata. Request and
 metadata name the response in ``WARC-Concurrent-To``. Archives are text files written
-by Spark itself, so a task that is repeated leaves no double and any storage that
-Spark reaches will do.
+by Spark itself, so a task that is repeated leaves no double.
 
-Reading parses records by their stated length, then assembles transactions: records
+Reading streams each archive, whatever its size, and parses records by their stated length; it then assembles transactions: records
 are joined through their concurrent-to identifiers, whichever side names the other.
 """
 
@@ -25,9 +24,10 @@ from pyspark.sql import functions as F
 
 from partweave.llm.scratch import numbered, stored
 from partweave.llm.workers import ship_package
+from partweave.sources.byte_ranges import storage_fn
 
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-#: Captures in one archive file. A file is read as one value, so it must stay well below 2 GB.
+#: Captures in one archive file, which one task reads.
 CAPTURES_PER_FILE = 4000
 #: Payload after which the reader passes records on.
 BATCH_BYTES = 8 << 20
@@ -124,26 +124,31 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     """One row per record of the archives (plain or gzip) in ``folder``; see ``RECORD`` for the columns.
 
     A revisit has the digest it states and no payload length of its own. ``payloads=False``
-    leaves the payloads themselves out. A damaged archive fails the read.
+    leaves the payloads themselves out. A damaged archive fails the read. Spark lists the
+    files; the tasks open them with ``pyarrow.fs`` (local or shared folders, HDFS, S3, GCS).
     """
     ship_package(spark)
     schema = RECORD if payloads else RECORD.removesuffix(", payload binary")
     names = [c.split(" ", 1)[0] for c in schema.replace("map<string,string>", "map").split(", ")]
 
+    storage = storage_fn()
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch.column(0):
-                raw = pa.BufferReader(content.as_buffer())
-                stream = gzip.GzipFile(fileobj=raw) if content.as_buffer()[:2].to_pybytes() == b"\x1f\x8b" else raw
-                held, size = [], 0
-                for record in parse_records(io.BufferedReader(stream)):
-                    held.append([record[n] for n in names])
-                    size += len(record["payload"])
-                    if size > BATCH_BYTES or len(held) == 5000:
+            for uri in batch.column(0).to_pylist():
+                filesystem, path = storage(uri)
+                with filesystem.open_input_stream(path, compression=None) as file:
+                    raw = io.BufferedReader(file, 1 << 20)
+                    stream = io.BufferedReader(gzip.GzipFile(fileobj=raw), 1 << 20) if raw.peek(2)[:2] == b"\x1f\x8b" else raw
+                    held, size = [], 0
+                    for record in parse_records(stream):
+                        held.append([record[n] for n in names])
+                        size += len(record["payload"])
+                        if size > BATCH_BYTES or len(held) == 5000:
+                            yield pa.RecordBatch.from_arrays(columns(held), names=names)
+                            held, size = [], 0
+                    if held:
                         yield pa.RecordBatch.from_arrays(columns(held), names=names)
-                        held, size = [], 0
-                if held:
-                    yield pa.RecordBatch.from_arrays(columns(held), names=names)
 
     def columns(rows: list[list]) -> list[pa.Array]:
         special = {"concurrent_to": pa.list_(pa.string()), "payload_bytes": pa.int64(), "payload": pa.binary(),
@@ -151,7 +156,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
         return [pa.array([list(v.items()) if n == "fields" else v for v in column], special.get(n, pa.string()))
                 for n, column in zip(names, zip(*rows))]
 
-    return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(parse, schema)
+    return spark.read.format("binaryFile").load(folder).select("path").mapInArrow(parse, schema)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
