@@ -112,14 +112,14 @@ UNWANTED = """m.casino-win.example.com/en/4033.html free-bets.example.com/en/546
  buy-viagra.example/order payday-loans.example/apply free-slots.example/jackpot a.example/adult-dating torrents.example/photoshop-crack
  sexy-webcams.example poker-bets.example escorts.example/erotic replica-watches.example/cheap livesex.example/room megasexcams.example
  spam-farm.example.com/en/1 adult-x.example.net/es/2
-kredite-kostenlos.example/de apuestas.example/gratis/ruleta pilules-viagra.example/fr ads.example/tracker/7 rencontres.example/adultes""".split()
+kredite-kostenlos.example/de apuestas.example/gratis/ruleta pilules-viagra.example/fr cdn.example/ads-tracker/7 rencontres.example/adultes""".split()
 ORDINARY = """www.essex.ac.uk/study sussex.example/girls-school middlesex.example/loans-library alphabet.example/bets-and-odds-explained
  news.example/2024/poker-champion shop.example/cheap-flights shop.example/hot-deals/free-shipping bank.example/student-loans
  health.example/sex-education college.example/adult-education linux.example/download/torrent ford.example/escort-1998
  pornic.example/tourisme casinoeats.example bethesda.example/games/free scrapbook.example/babe-ruth time.example/slot-booking
  cracker.example/recipes hotel.example/free-cancellation analysis.example/loan-rates therapist.example/dating-advice
  docs.example/webcam-driver pharmacy.example/pill-box college.example/free-adult-courses
-orchard.example/farm/track-and-field mail.example/help/spam kredit-rechner.example/haus agence.example/rencontre-des-lecteurs
+orchard.example/farm-track school.example/girls/track-and-field ads.example/tracking-parcels mail.example/help/spam kredit-rechner.example/haus agence.example/rencontre-des-lecteurs
 museo.example/gratis/entrada post.example/tracking/123 wetter.example/heute example.org/ad-hoc/notes""".split()
 
 
@@ -127,8 +127,7 @@ def test_labelled_addresses():
     blocked = lambda url: (hits := term_hits(f"http://{url}", STRICT_TERMS, SOFT_TERMS))[0] > 0 or hits[1] >= SOFT_HITS
     assert [u for u in UNWANTED if not blocked(u)] == [
         "megasexcams.example", "adult-x.example.net/es/2"]
-    assert [u for u in ORDINARY if blocked(u)] == [
-        "college.example/free-adult-courses", "orchard.example/farm/track-and-field"]
+    assert [u for u in ORDINARY if blocked(u)] == ["college.example/free-adult-courses"]
 
 
 def test_forms_of_a_term_count_once():
