@@ -36,7 +36,8 @@ def _tell_groups(rows: DataFrame, shared: DataFrame, large_size: float) -> DataF
     is_large = place.isin(large) if large else F.lit(False)
     dealt = rows.withColumn("deal", F.when(is_large, F.pmod("key.at", F.lit(SPREAD)).cast("int")).otherwise(0))
     every = F.when(is_large, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
-    return dealt.join(shared.withColumn("deal", F.explode(every)), ["within", "digit", "deal"])
+    # named, so that small inputs take the same path as large ones
+    return dealt.join(shared.withColumn("deal", F.explode(every)).hint("merge"), ["within", "digit", "deal"])
 
 
 def copy_groups(rows: DataFrame, text_col: str = "text") -> DataFrame:
