@@ -11,8 +11,10 @@ out most pairs: by the triangle inequality two fingerprints are at least as far
 apart as their distances to any pivot differ. Only the pairs that pass every pivot
 are compared bit by bit. What a bucket gives back is a tree of links, not its pairs.
 
-Equal fingerprints are compared once. A bucket with more members than a task should
-hold is cut into slices, and each pair of slices becomes a piece of work of its own.
+Equal fingerprints are compared once. A bucket with more members than can be compared at
+once is split by further bits: what its members do not yet agree in is cut into blocks again,
+by the same rule. Should one of the finer buckets still be that large, it is cut into slices,
+and each pair of slices becomes a piece of work of its own.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partweave.llm.connected import component_roots
@@ -33,6 +35,8 @@ from partweave.llm.workers import ship_package
 HASH_SEED = 42
 #: Cut of the 64 bits for up to 3 differing bits: two of five blocks agree, 25 bits or more.
 BLOCKS = 5
+#: Cut of the other bits in a full bucket: three of six blocks agree, some 19 bits more.
+FINER_BLOCKS = 6
 #: Members of a bucket that are compared at once.
 SLICE = 2048
 PIVOTS = 16
@@ -114,21 +118,45 @@ def bucket_links(bucket: np.ndarray, fps: np.ndarray, most_bits: int) -> tuple[n
         step += 1
 
 
-def near_links(fps: DataFrame, most_bits: int) -> DataFrame:
+def agreeing_masks(bits: int, blocks: int, most_bits: int) -> list[int]:
+    """Masks within ``bits``: numbers that differ in at most ``most_bits`` of these are equal under one of them."""
+    places = [1 << i for i in range(64) if bits >> i & 1]
+    edges = [i * len(places) // blocks for i in range(blocks + 1)]
+    cut = [sum(places[lo:hi]) for lo, hi in zip(edges, edges[1:])]
+    return [sum(c) for c in combinations(cut, blocks - most_bits)]
+
+
+def _masks(masks: list[int]) -> Column:
+    return F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in masks])
+
+
+def _in_buckets(fps: DataFrame, masks: Column) -> DataFrame:
+    """(fp, mask, value): every fingerprint in a bucket for each of the masks."""
+    return fps.select("fp", F.explode(masks).alias("mask")).withColumn("value", F.col("fp").bitwiseAND(F.col("mask")))
+
+
+def _shared(rows: DataFrame) -> DataFrame:
+    """(mask, value, n): buckets with more than one member."""
+    return rows.groupBy("mask", "value").agg(F.count("*").alias("n")).where("n > 1")
+
+
+def near_links(fps: DataFrame, most_bits: int, slice_size: int = SLICE) -> DataFrame:
     """Links (a, b) between the distinct fingerprints ``fp`` that connect all within ``most_bits``."""
-    size = -(-64 // BLOCKS)
-    blocks = [((1 << min(64, lo + size)) - (1 << lo)) for lo in range(0, 64, size)]
-    masks = [sum(c) for c in combinations(blocks, len(blocks) - most_bits)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    buckets = F.explode(F.array(*[F.struct(F.lit(i).alias("t"), F.col("fp").bitwiseAND(F.lit(m)).alias("v"))
-                                  for i, m in enumerate(signed)])).alias("bucket")
-    rows = fps.select("fp", buckets)
-    sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices"),
-                                       F.count("*").alias("n")).where("n > 1").drop("n")
+    every, bucket = (1 << 64) - 1, ["mask", "value"]
+    masks = agreeing_masks(every, BLOCKS, most_bits)
+    finer = F.map_from_arrays(_masks(masks), F.array(*[
+        _masks([m | f for f in agreeing_masks(every ^ m, FINER_BLOCKS, most_bits)]) for m in masks]))
+    rows = _in_buckets(fps, _masks(masks))
+    shared = stored(_shared(rows), "buckets")
+    whole = rows.join(shared.where(F.col("n") <= slice_size), bucket).select(
+        "fp", *bucket, F.lit(0).alias("lo"), F.lit(0).alias("hi"))
+    split = _in_buckets(rows.join(shared.where(F.col("n") > slice_size), bucket), finer[F.col("mask")])
+    slices = _shared(split).select(*bucket, F.ceil(F.col("n") / slice_size).cast("int").alias("slices"))
     own = F.pmod(F.xxhash64("fp"), "slices").cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    work = (rows.join(sizes, "bucket").withColumn("own", own).withColumn("other", other)
-            .select("fp", "bucket.t", "bucket.v", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi")))
+    cut = (split.join(slices, bucket).withColumn("own", own).withColumn("other", other)
+           .select("fp", *bucket, F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi")))
+    keys = [*bucket, "lo", "hi"]
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Batches are sorted by bucket; the last bucket of a batch may go on in the next."""
@@ -143,16 +171,15 @@ def near_links(fps: DataFrame, most_bits: int) -> DataFrame:
             yield links(held, numbered(held))
 
     def numbered(rows: pd.DataFrame) -> np.ndarray:
-        keys = rows[["t", "v", "lo", "hi"]].to_numpy()
-        return np.concatenate([[0], np.cumsum((keys[1:] != keys[:-1]).any(1))]) if len(keys) else np.zeros(0, int)
+        places = rows[keys].to_numpy()
+        return np.concatenate([[0], np.cumsum((places[1:] != places[:-1]).any(1))]) if len(places) else np.zeros(0, int)
 
     def links(rows: pd.DataFrame, number: np.ndarray) -> pd.DataFrame:
         fp = rows["fp"].to_numpy()
         a, b = bucket_links(number, fp.view(np.uint64), most_bits)
         return pd.DataFrame({"a": fp[a], "b": fp[b]})
 
-    keys = ["t", "v", "lo", "hi"]
-    return work.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(link, "a long, b long")
+    return whole.unionByName(cut).repartition(*keys).sortWithinPartitions(*keys).mapInPandas(link, "a long, b long")
 
 
 def _grouped(rows: DataFrame, shingle: int, most_bits: int) -> DataFrame:
@@ -160,7 +187,7 @@ def _grouped(rows: DataFrame, shingle: int, most_bits: int) -> DataFrame:
     if not 0 <= most_bits < BLOCKS:
         raise ValueError(f"most_bits must be from 0 to {BLOCKS - 1}")
     rows = stored(add_fingerprints(rows, shingle), "fingerprints")
-    distinct = rows.groupBy("fp").agg(F.min("key").alias("first"))
+    distinct = stored(rows.groupBy("fp").agg(F.min("key").alias("first")), "fingerprints")
     roots = component_roots(near_links(distinct, most_bits))
     named = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root"))

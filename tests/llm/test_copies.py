@@ -10,7 +10,7 @@ import xxhash
 
 from partweave.llm.connected import component_roots
 from partweave.llm.exact_copies import drop_copies, mark_copies
-from partweave.llm.near_copies import drop_near_copies, near_copy_groups
+from partweave.llm.near_copies import agreeing_masks, drop_near_copies, near_copy_groups, near_links
 from partweave.llm.quality_rules import drop_low_quality
 from partweave.session import session_conf
 
@@ -89,6 +89,29 @@ def test_near_copies(store):
     assert {r.doc_id for r in drop_near_copies(docs).collect()} == set(expected.values())
 
 
+@pytest.mark.parametrize("slice_size", [4, 40, 2048])
+def test_links_in_full_buckets(spark, slice_size):
+    """Fingerprints that share many bits, so that buckets are split by further bits, and finer ones into slices."""
+    r = random.Random(slice_size)
+    centres = [r.getrandbits(64) & ~0xFFFFF for _ in range(4)]
+    prints = sorted({r.choice(centres) ^ r.getrandbits(20) for _ in range(250)}
+                    | {c ^ sum(1 << b for b in r.sample(range(64), 3)) for c in centres for _ in range(30)})
+    expected = components(prints, [(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 3])
+    fps = spark.createDataFrame([(p - (p >> 63 << 64),) for p in prints], "fp long")
+    links = [(r.a % 2**64, r.b % 2**64) for r in near_links(fps, 3, slice_size).collect()]
+    assert all((a ^ b).bit_count() <= 3 for a, b in links)
+    assert components(prints, links) == expected
+
+
+def test_masks_cover_every_choice_of_bits():
+    r = random.Random(5)
+    for blocks, most_bits in ((5, 3), (6, 3), (5, 0), (6, 4)):
+        masks = agreeing_masks(2**64 - 1, blocks, most_bits)
+        for _ in range(500):
+            changed = sum(1 << b for b in r.sample(range(64), most_bits))
+            assert any(not changed & m for m in masks)
+
+
 def test_near_copies_of_odd_rows(odd_docs, no_docs):
     rows = near_copy_groups(odd_docs).collect()
     assert len(rows) == odd_docs.count()
