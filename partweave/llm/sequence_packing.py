@@ -6,8 +6,8 @@ have room: it moves a piece, or swaps one for one, two for one or one for two, w
 that fills the fuller sequence further. Each step raises the sum of squared fills, so
 room gathers in ever fewer sequences until they are empty and drop out.
 
-Tokenising is spread over the texts and packing over groups of pieces. A group holds
-tens of thousands of pieces, so what it loses to its last sequence does not count.
+Tokenising is spread over the texts and packing over groups of pieces. The emptiest
+sequence of each group is taken apart again, and its pieces are packed with those of other groups.
 """
 
 from __future__ import annotations
@@ -240,7 +240,7 @@ def pack(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 def pack_texts(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id",
-               text_col: str = "text") -> DataFrame:
+               text_col: str = "text", group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Where every piece of every text lies: id, ``piece``, ``start``, ``length``, ``ids_crc32``,
     ``sequence_id`` and ``offset``.
 
@@ -248,21 +248,31 @@ def pack_texts(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_i
     packed like others; other columns are ignored. No text is left out.
     """
     pieces = stored(cut_into_pieces(docs, tokenizer_file, capacity, end_id, id_col, text_col), "pieces")
-    full, open_ = pieces.where(F.col("length") == capacity), pieces.where(F.col("length") < capacity)
-    groups = max(1, -(-open_.count() // GROUP_PIECES))
+    full, rest = pieces.where(F.col("length") == capacity), pieces.where(F.col("length") < capacity)
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["length", "id", "piece", "ids_crc32"], ignore_index=True)
-        number = int(group["group"].iloc[0]) if len(group) else 0
+        first = int(group["group"].iloc[0]) << 32 if len(group) else 0
         lengths = group["length"].tolist()
         sequence, offset = np.zeros(len(group), np.int64), np.zeros(len(group), np.int64)
-        for at, items in enumerate(pack(lengths, capacity)):
-            sequence[items] = (number << 32) + at
+        packed = pack(lengths, capacity)
+        fills = [sum(lengths[i] for i in items) for items in packed]
+        for at, items in enumerate(packed):
+            sequence[items] = first + at
             offset[items] = np.cumsum([0, *(lengths[i] for i in items[:-1])])
-        return group.drop(columns="group").assign(sequence_id=sequence, offset=offset)
-
-    schema = f"id {docs.schema[id_col].dataType.simpleString()}, {PIECES}, sequence_id long, offset long"
-    placed = (open_.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-              .groupBy("group").applyInPandas(place, schema))
-    alone = full.select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    return placed.unionByName(alone).withColumnRenamed("id", id_col)
+        emptiest = sequence == first + int(np.argmin(fills)) if fills and min(fills) < capacity else np.zeros(len(group), bool)
+        return group.drop(columns="group").assign(sequence_id=sequence, offset=offset, emptiest=emptiest)
+
+    schema = f"id {docs.schema[id_col].dataType.simpleString()}, {PIECES}, sequence_id long, offset long, emptiest boolean"
+    out = full.select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    used, before = 0, None  # numbers of groups so far
+    while True:
+        groups = max(1, -(-rest.count() // group_pieces))
+        number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)) + used
+        placed = rest.withColumn("group", number).groupBy("group").applyInPandas(place, schema)
+        if groups in (1, before):  # nothing to combine, or no fewer pieces than last time
+            return out.unionByName(placed.drop("emptiest")).withColumnRenamed("id", id_col)
+        placed = stored(placed, "placed")
+        out = out.unionByName(placed.where("NOT emptiest").drop("emptiest"))
+        rest = placed.where("emptiest").select(*pieces.columns)
+        used, before = used + groups, groups

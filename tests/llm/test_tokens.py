@@ -71,6 +71,22 @@ def test_packing_covers_every_token_once(odd_docs, no_docs, tokenizer_dir):
     assert pack_texts(no_docs, path).count() == 0
 
 
+def test_groups_share_their_last_sequences(store, tokenizer_dir):
+    docs = store([(i, "word " * (i % 29)) for i in range(600)], "doc_id long, text string")
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    for group_pieces, slack in ((10_000, 0), (90, 2), (3, 60)):
+        rows = pack_texts(docs, path, capacity=64, group_pieces=group_pieces).collect()
+        assert sorted(r.doc_id for r in rows) == [*range(600)]
+        placed = {}
+        for r in rows:
+            placed.setdefault(r.sequence_id, []).append((r.offset, r.length))
+        for places in placed.values():
+            places.sort()
+            assert [o for o, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))]
+            assert sum(n for _, n in places) <= 64
+        assert len(placed) <= -(-sum(r.length for r in rows) // 64) + slack
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_search_keeps_pieces_and_saves_sequences(seed):
     r = random.Random(seed)
