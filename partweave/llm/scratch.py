@@ -2,20 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import contextlib
+from collections.abc import Iterator
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partweave.session import new_work_dir
 
 
+_PASSING: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextlib.contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the tables that operators store within the block once it ends.
+
+    Write results inside the block: they are read from those tables. Yields the list of
+    folders to remove, to which the caller may add others that it made itself.
+    """
+    folders: list[str] = []
+    token = _PASSING.set(folders)
+    try:
+        yield folders
+    finally:
+        _PASSING.reset(token)
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and read it back.
 
     Later steps then neither repeat the work nor lose it with an executor. The
     folders stay until the cluster clears its checkpoint folder, since results that
-    are read later may still need them.
+    are read later may still need them; within ``passing_tables`` they go when its block ends.
     """
     path = new_work_dir(df.sparkSession, label)
+    if (passing := _PASSING.get()) is not None:
+        passing.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
