@@ -14,6 +14,7 @@ from partweave.llm.near_copies import drop_near_copies
 from partweave.llm.private_spans import fit_classifier, mask_private_spans
 from partweave.llm.quality_rules import drop_low_quality
 from partweave.llm.queries import table, vocabulary
+from partweave.llm.scratch import passing_tables
 from partweave.llm.sequence_packing import pack_texts
 from partweave.session import new_work_dir
 
@@ -54,10 +55,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each writes Parquet that the next one reads."""
-    docs = table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``; each writes Parquet that the next one reads.
+
+    What a stage read and stored on its way is removed once its result is written.
+    """
+    docs, read = table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
         path = new_work_dir(spark, "corpus")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        with passing_tables(spark) as passing:
+            stage(spark, docs, sf_dir).write.parquet(path)
+            passing += read
+        docs, read = spark.read.parquet(path), [path]
     return docs
