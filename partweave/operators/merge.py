@@ -18,8 +18,9 @@ Chunks heavier than a slice are cut into ranges of their order (see
   first row of every part -- its winner -- and skips the rest, so winners need no
   aggregation: contents are shuffled once.
 - ``all`` sorts by (file name, path) and skips copies of a path, also in one shuffle.
-- ``by_content`` picks winners per (chunk, part) first, then sorts them by content and
-  skips repeated contents: two shuffles.
+- ``by_content`` finds the files that lose their part by names alone, leaves them out where
+  files are read, then sorts contents and skips repeated ones. Contents are shuffled once, unless
+  the list of losing files is too long for Spark to broadcast.
 
 The concatenation itself is the streaming pass of :mod:`partweave.sinks.named_files`, so
 no chunk is ever held as one value.
@@ -34,6 +35,7 @@ from partweave.functions.names import MERGED_SUFFIX
 from partweave.operators import skew
 from partweave.operators.files import valid_files
 from partweave.operators.running import running_totals
+from partweave.session import store_table
 from partweave.sinks.named_files import digest_slices
 
 MODES = ("by_part", "by_content", "all")
@@ -60,6 +62,15 @@ def dedup_parts(files: DataFrame) -> DataFrame:
     return part_winners(data).select("chunk", "part", "path", "content", "file_count")
 
 
+def losing_files(files: DataFrame) -> DataFrame:
+    """``path`` of every valid file whose part another file wins; reads names only."""
+    names = valid_files(files, [])
+    contested = (names.groupBy("chunk", "part")
+                 .agg(F.min(F.struct("file_name", "path")).alias("w"), F.count("*").alias("n")).where("n > 1")
+                 .select("chunk", "part", F.col("w.path").alias("winner")))
+    return names.join(contested, ["chunk", "part"]).where("path != winner").select("path")
+
+
 # Sort order within a chunk of the merge modes that go by names.
 BY_PART_ORDER = ["part", "file_name", "path"]
 ALL_ORDER = ["file_name", "path"]
@@ -74,7 +85,8 @@ def sliced_merge_rows(files: DataFrame, mode: str, *, utf16_order: bool = False,
         body = F.encode("content", "UTF-16BE") if utf16_order else F.col("content").cast("binary")
         bounds = skew.plan_text_slices(data.select("chunk", body.alias("body"), "size_bytes"),
                                        "chunk", "body", "size_bytes", slice_weight=slice_bytes)
-        rows = skew.assign_slices(part_winners(data), bounds, "chunk", body)
+        winners = data.join(store_table(losing_files(files), "losing-files"), "path", "left_anti")
+        rows = skew.assign_slices(winners, bounds, "chunk", body)
         return rows, [body if utf16_order else "content"], "content"
     order = BY_PART_ORDER if mode == "by_part" else ALL_ORDER
     sizes = valid_files(files, ["size_bytes"]).select("chunk", order[0], "size_bytes")

@@ -34,6 +34,14 @@ def test_part_order_merge_shuffles_contents_once_and_sorts_them_once(spark, sf00
     assert not any("Aggregate" in step for step in held)  # winners come from the sorted stream
 
 
+@pytest.mark.parametrize("mode", ["by_content", "all"])
+def test_other_merges_shuffle_contents_once(spark, sf001, mode):
+    rows, order, mark = merge.sliced_merge_rows(spark.read.parquet(f"{sf001}/part_files.parquet"), mode)
+    plan = plan_of(named_files._prepare(rows, ["chunk", "slice", "whole"], order, "content", b"", None, False, mark))
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    assert sum("content" in columns for columns in shuffled) == 1
+
+
 def test_counts_use_hash_aggregation_with_map_side_combine(spark, sf001):
     plan = plan_of(queries.word_count(spark, sf001))
     assert "SortAggregate" not in plan
