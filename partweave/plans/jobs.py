@@ -379,10 +379,12 @@ def write_chunks(files: DataFrame, chunks: DataFrame, out_dir: str) -> DataFrame
     """
     chosen = valid_files(files, ["content", "size_bytes"], distinct=False).join(chunks.select("chunk"), "chunk", "left_semi")
     rows, order, distinct_on = sliced_merge_rows(chosen, "by_part")
-    return write_named_files(rows.withColumn("file_name", F.concat("chunk", F.lit(MERGED_SUFFIX))), out_dir,
-                             "file_name", "content", order, keys=["file_name", "chunk"], distinct_on=distinct_on,
-                             file_terminator=b"\n", folder_exists="ok", file_exists="replace",
-                             publish_success=False, sliced=True)
+    # the parts' own file_name decides which of them wins
+    manifest = write_named_files(rows.withColumn("out_name", F.concat("chunk", F.lit(MERGED_SUFFIX))), out_dir,
+                                 "out_name", "content", order, keys=["out_name", "chunk"], distinct_on=distinct_on,
+                                 file_terminator=b"\n", folder_exists="ok", file_exists="replace",
+                                 publish_success=False, sliced=True)
+    return manifest.withColumnRenamed("out_name", "file_name")
 
 
 def resume_reassembly(files: DataFrame, out_dir: str, plan: DataFrame) -> DataFrame:

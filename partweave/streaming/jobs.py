@@ -52,12 +52,13 @@ DEFAULT_LATENESS = "2 hours"
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table in a data folder (``<name>.parquet``)."""
+    """Stream one table of a data folder, whether ``<name>.parquet`` is a file or a folder of files."""
     schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema).option("basePath", data_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # a stream accepts no plain path of a single file, but does accept a pattern that matches one
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}[.]parquet")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None):

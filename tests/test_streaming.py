@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -100,3 +102,31 @@ def test_merge_stream_matches_batch_reassembly(spark, sf0001, scratch):
     assert aside == sorted(r["path"] for r in spark.read.parquet(os.path.join(scratch, "q")).collect())
     with open(os.path.join(out, want[0][0]), "rb") as fh:
         assert len(fh.read()) == want[0][2]
+
+
+# ---------------------------------------------------------------- tables stored as folders of files
+
+
+def at(day: int, hour: int, minute: int = 0) -> dt.datetime:
+    return dt.datetime(2026, 3, day, hour, minute, tzinfo=dt.UTC)
+
+
+def store_in_pieces(folder: str, name: str, columns: list[tuple], rows: list[tuple]) -> None:
+    """Write ``<name>.parquet`` as a folder that holds one file for each row."""
+    schema = pa.schema(columns)
+    os.makedirs(os.path.join(folder, f"{name}.parquet"))
+    for i, row in enumerate(rows):
+        piece = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True))], schema)
+        pq.write_table(piece, os.path.join(folder, f"{name}.parquet", f"part-{i:03d}.parquet"))
+
+
+TIME = pa.timestamp("us", tz="UTC")
+PART_FILES = [("path", pa.string()), ("content", pa.string()), ("size_bytes", pa.int64()), ("modified_at", TIME)]
+
+
+def test_arrivals_of_a_table_in_several_files(spark, scratch):
+    store_in_pieces(scratch, "part_files", PART_FILES, [
+        ("/in/1_a.txt", "ab", 2, at(1, 5, 10)), ("/in/1_b.txt", "c", 1, at(1, 5, 50)), ("/in/1_a.txt", "ab", 2, at(1, 5, 10)),
+        ("/in/_hidden.txt", "d", 1, at(1, 5)), ("/in/2_a.txt", None, 7, at(2, 0))])
+    got = streaming.stream_arrivals_hourly(spark, scratch).selectExpr("date_format(window_start, 'd H')", "file_count", "size_bytes")
+    assert sorted(tuple(r) for r in got.collect()) == [("1 5", 2, 3), ("2 0", 1, 7)]
