@@ -129,6 +129,28 @@ def read_ranges(ranges: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return ranges.mapInArrow(run, T.StructType([*ranges.schema.fields, T.StructField("data", T.BinaryType())]))
 
 
+def read_lines(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``files`` with one row for each line of the file at ``path``: its bytes without the line feed, in column ``line``.
+
+    A task holds about ``block_bytes`` of lines at a time, however long the file is.
+    """
+    storage = storage_fn()
+
+    def run(batches):
+        import io
+
+        import pyarrow as pa
+        for batch in batches:
+            for i, path in enumerate(batch.column("path").to_pylist()):
+                filesystem, name = storage(path)
+                with filesystem.open_input_file(name) as file, io.BufferedReader(file, 1 << 20) as reader:
+                    while lines := reader.readlines(block_bytes):
+                        rows = batch.take(pa.array([i] * len(lines)))
+                        yield rows.append_column("line", pa.array([x.removesuffix(b"\n") for x in lines], pa.binary()))
+
+    return files.mapInArrow(run, T.StructType([*files.schema.fields, T.StructField("line", T.BinaryType())]))
+
+
 def range_digests(ranges: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``ranges`` (path, start, length) with the ``md5`` of the bytes in each, read block by block."""
     storage = storage_fn()

@@ -35,7 +35,7 @@ from partweave.operators.files import with_file_name, with_parse
 from partweave.plans.jobs import join_files, write_chunks
 from partweave.session import new_work_dir, store_table
 from partweave.sinks.named_files import digest_slices, storable_name, write_named_files
-from partweave.sources.byte_ranges import file_content
+from partweave.sources.byte_ranges import read_lines
 from partweave.sources.files import TASK_BYTES
 from partweave.sources.tables import read_table
 
@@ -239,9 +239,8 @@ def split_by_key_result(spark: SparkSession, state_dir: str) -> DataFrame:
     segments = spark.read.parquet(f"{state_dir}/segments")
     tasks = segments.agg(F.sum("size_bytes")).first()[0] or 0
     segments = segments.repartition(tasks // TASK_BYTES + spark.sparkContext.defaultParallelism, "path")
-    text = F.substring(file_content("path"), 1, F.col("size_bytes").cast("int") - 1).cast("string")  # without the last line end
-    lines = segments.select("k", F.explode(F.split(text, "\n", -1)).alias("body"))
-    lines = store_table(lines, "lines").withColumn("raw", F.col("body").cast("binary"))
+    lines = store_table(read_lines(segments.select("k", "path")).select("k", F.col("line").alias("raw")), "lines")
+    lines = lines.withColumn("body", F.col("raw").cast("string"))
     bounds = skew.plan_text_slices(lines.select("k", "raw", (F.length("raw") + 1).alias("size")), "k", "raw", "size")
     digest = digest_slices(skew.assign_slices(lines, bounds, "k", "raw"), "k", "body", ["body"], row_terminator=b"\n")
     return digest.select("k", F.col("rows").alias("record_count"), "size_bytes", F.col("md5").alias("lines_md5"))

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from partweave.operators.file_words import count_file_words, range_words_fn
-from partweave.sources.byte_ranges import byte_ranges, list_files, read_ranges
+from partweave.sources.byte_ranges import byte_ranges, list_files, read_lines, read_ranges
 
 
 def whole_count(data: bytes) -> Counter:
@@ -67,6 +67,15 @@ def test_ranges_give_back_every_byte(spark, folder):
     assert back == {f"file:{root}/{name}": data for name, data in files.items()}
 
 
+@pytest.mark.parametrize("block_bytes", [1, 300, 1 << 20])
+def test_lines_come_whole_from_files_longer_than_a_block(spark, folder, block_bytes):
+    root, files = folder
+    back = {}
+    for row in read_lines(list_files(spark, root, recursive=True).select("path"), block_bytes).collect():
+        back.setdefault(row["path"], []).append(row["line"])
+    assert back == {f"file:{root}/{name}": (data + b"\n" * (data[-1:] != b"\n")).split(b"\n")[:-1] for name, data in files.items() if data}
+
+
 @pytest.mark.parametrize("range_bytes", [1, 7, 1 << 20])
 def test_words_of_files(spark, folder, range_bytes):
     root, files = folder

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 import pyarrow as pa
@@ -130,3 +131,14 @@ def test_arrivals_of_a_table_in_several_files(spark, scratch):
         ("/in/_hidden.txt", "d", 1, at(1, 5)), ("/in/2_a.txt", None, 7, at(2, 0))])
     got = streaming.stream_arrivals_hourly(spark, scratch).selectExpr("date_format(window_start, 'd H')", "file_count", "size_bytes")
     assert sorted(tuple(r) for r in got.collect()) == [("1 5", 2, 3), ("2 0", 1, 7)]
+
+
+KEY_RECORDS = [("record_id", pa.int64()), ("k", pa.string()), ("body", pa.string()), ("logged_at", TIME)]
+RECORDS = [(1, "A", "x", at(1, 5, 10)), (2, "A", "b", at(1, 5, 50)), (3, "a", "", at(1, 5)), (1, "A", "x", at(1, 5, 10)), (4, None, "y", at(1, 5)),
+           (5, "A", None, at(2, 0)), (6, "..", "z", at(2, 0))]
+
+
+def test_split_of_a_table_in_several_files(spark, scratch):
+    store_in_pieces(scratch, "key_records", KEY_RECORDS, RECORDS)
+    got = sorted(tuple(r) for r in streaming.stream_split_by_key(spark, scratch).collect())
+    assert got == [("A", 2, 4, hashlib.md5(b"b\nx\n").hexdigest()), ("a", 1, 1, hashlib.md5(b"\n").hexdigest())]
