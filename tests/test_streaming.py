@@ -133,6 +133,16 @@ def test_arrivals_of_a_table_in_several_files(spark, scratch):
     assert sorted(tuple(r) for r in got.collect()) == [("1 5", 2, 3), ("2 0", 1, 7)]
 
 
+def test_complete_chunks_of_a_table_in_several_files(spark, scratch):
+    specs = [("spec_id", pa.int64()), ("chunk_count", pa.int32()), ("part_ids", pa.list_(pa.string()))]
+    landings = [("path", pa.string()), ("delivery_id", pa.int64()), ("spec_id", pa.int64()), ("size_bytes", pa.int64()), ("modified_at", TIME)]
+    store_in_pieces(scratch, "gen_specs", specs, [(1, 2, ["a", "b"])])
+    store_in_pieces(scratch, "spec_landings", landings, [
+        ("/in/1_a.txt", 5, 1, 2, at(1, 7)), ("/in/2_a.txt", 5, 1, 2, at(1, 8)), ("/in/1_b.txt", 5, 1, 2, at(1, 9)), ("/in/retry/1_b.txt", 5, 1, 2, at(1, 6))])
+    got = streaming.stream_complete_chunks(spark, scratch).selectExpr("spec_id", "delivery_id", "chunk", "date_format(completed_at, 'd H')")
+    assert [tuple(r) for r in got.collect()] == [(1, 5, "1", "1 7")]
+
+
 KEY_RECORDS = [("record_id", pa.int64()), ("k", pa.string()), ("body", pa.string()), ("logged_at", TIME)]
 RECORDS = [(1, "A", "x", at(1, 5, 10)), (2, "A", "b", at(1, 5, 50)), (3, "a", "", at(1, 5)), (1, "A", "x", at(1, 5, 10)), (4, None, "y", at(1, 5)),
            (5, "A", None, at(2, 0)), (6, "..", "z", at(2, 0))]
