@@ -148,6 +148,12 @@ RECORDS = [(1, "A", "x", at(1, 5, 10)), (2, "A", "b", at(1, 5, 50)), (3, "a", ""
            (5, "A", None, at(2, 0)), (6, "..", "z", at(2, 0))]
 
 
+def test_key_counts_of_a_table_in_several_files(spark, scratch):
+    store_in_pieces(scratch, "key_records", KEY_RECORDS, RECORDS)
+    got = streaming.stream_key_counts_hourly(spark, scratch).selectExpr("k", "date_format(window_start, 'd H')", "record_count")
+    assert sorted(tuple(r) for r in got.collect()) == [("..", "2 0", 1), ("A", "1 5", 2), ("A", "2 0", 1), ("a", "1 5", 1)]
+
+
 def test_split_of_a_table_in_several_files(spark, scratch):
     store_in_pieces(scratch, "key_records", KEY_RECORDS, RECORDS)
     got = sorted(tuple(r) for r in streaming.stream_split_by_key(spark, scratch).collect())
