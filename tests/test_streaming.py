@@ -154,6 +154,14 @@ def test_key_counts_of_a_table_in_several_files(spark, scratch):
     assert sorted(tuple(r) for r in got.collect()) == [("..", "2 0", 1), ("A", "1 5", 2), ("A", "2 0", 1), ("a", "1 5", 1)]
 
 
+def test_merge_of_a_table_in_several_files(spark, scratch):
+    store_in_pieces(scratch, "part_files", PART_FILES, [
+        ("/in/1_b.txt", "late", 4, at(1, 6)), ("/in/1_a.txt", "ab", 2, at(1, 5)), ("/in/1_b.log", "c", 1, at(1, 5)), ("/in/1_a.txt", "ab", 2, at(1, 5)),
+        ("/in/notes.txt", "d", 1, at(1, 5)), ("/in/2_a.txt", "é", 2, at(2, 0))])
+    got = sorted(tuple(r) for r in streaming.stream_merge_parts(spark, scratch).collect())
+    assert got == [("1_abc.log", 2, 4, hashlib.md5(b"abc\n").hexdigest()), ("2_abc.log", 1, 3, hashlib.md5("é\n".encode()).hexdigest())]
+
+
 def test_split_of_a_table_in_several_files(spark, scratch):
     store_in_pieces(scratch, "key_records", KEY_RECORDS, RECORDS)
     got = sorted(tuple(r) for r in streaming.stream_split_by_key(spark, scratch).collect())
