@@ -166,3 +166,9 @@ def test_split_of_a_table_in_several_files(spark, scratch):
     store_in_pieces(scratch, "key_records", KEY_RECORDS, RECORDS)
     got = sorted(tuple(r) for r in streaming.stream_split_by_key(spark, scratch).collect())
     assert got == [("A", 2, 4, hashlib.md5(b"b\nx\n").hexdigest()), ("a", 1, 1, hashlib.md5(b"\n").hexdigest())]
+
+
+def test_word_count_of_a_table_in_several_files(spark, scratch):
+    store_in_pieces(scratch, "text_lines", [("path", pa.string()), ("line_no", pa.int64()), ("line", pa.string())], [
+        ("/in/a", 1, "b a  b"), ("/in/a", 2, ""), ("/in/b", 1, "a"), ("/in/a", 1, "b a  b"), ("/in/b", 2, None)])
+    assert sorted(tuple(r) for r in streaming.stream_word_count(spark, scratch).collect()) == [("", 2), ("a", 2), ("b", 2)]
