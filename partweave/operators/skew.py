@@ -72,17 +72,22 @@ def slice_bounds(weights: DataFrame, group: str, order: str, weight: str, slice_
 
 
 def plan_text_slices(texts: DataFrame, group: str, body: str, weight: str, *,
-                     slice_weight: int | None = None, minimum: int = DEFAULT_SLICE_WEIGHT) -> DataFrame:
+                     slice_weight: int | None = None, minimum: int = DEFAULT_SLICE_WEIGHT,
+                     group_weights: DataFrame | None = None) -> DataFrame:
     """As :func:`plan_slices`, for groups ordered by a whole text ``body`` (BINARY).
 
     Texts are weighed by their leading bytes. Where more than a slice shares them, those
     texts alone are weighed again by longer ones, down to their ends if need be, so only
     equal texts are sure to stay together. Texts of light groups are not read.
+
+    ``group_weights`` holds the same weights in fewer rows (group, weight), such as the sizes
+    of the files that the texts come from; without it, ``texts`` is read twice to add them up.
     """
     ensure_checkpoint_dir(texts.sparkSession)
-    total = texts.agg(F.sum(weight)).first()[0]
+    weights = texts if group_weights is None else group_weights
+    total = weights.agg(F.sum(weight)).first()[0]
     chosen = slice_weight or _slice_weight(total, minimum, MAX_SLICES)
-    rows = texts.join(F.broadcast(_heavy_groups(texts, group, weight, chosen)), group, "left_semi")
+    rows = texts.join(F.broadcast(_heavy_groups(weights, group, weight, chosen)), group, "left_semi")
     length, weighed = LEAD_BYTES, None
     while True:
         rows = rows.select(group, body, weight, F.substring(body, 1, length).alias("lead"))

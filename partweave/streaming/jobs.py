@@ -238,10 +238,11 @@ def split_by_key_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """Per safe key: record_count, size_bytes and lines_md5 (md5 of its sorted lines). Runs when called."""
     segments = spark.read.parquet(f"{state_dir}/segments")
     tasks = segments.agg(F.sum("size_bytes")).first()[0] or 0
-    segments = segments.repartition(tasks // TASK_BYTES + spark.sparkContext.defaultParallelism, "path")
-    lines = store_table(read_lines(segments.select("k", "path")).select("k", F.col("line").alias("raw")), "lines")
+    files = segments.select("k", "path").repartition(tasks // TASK_BYTES + spark.sparkContext.defaultParallelism, "path")
+    lines = store_table(read_lines(files).select("k", F.col("line").alias("raw")), "lines")
     lines = lines.withColumn("body", F.col("raw").cast("string"))
-    bounds = skew.plan_text_slices(lines.select("k", "raw", (F.length("raw") + 1).alias("size")), "k", "raw", "size")
+    bounds = skew.plan_text_slices(lines.select("k", "raw", (F.length("raw") + 1).alias("size")), "k", "raw", "size",
+                                   group_weights=segments.select("k", F.col("size_bytes").alias("size")))
     digest = digest_slices(skew.assign_slices(lines, bounds, "k", "raw"), "k", "body", ["body"], row_terminator=b"\n")
     return digest.select("k", F.col("rows").alias("record_count"), "size_bytes", F.col("md5").alias("lines_md5"))
 

@@ -168,6 +168,23 @@ def test_split_of_a_table_in_several_files(spark, scratch):
     assert got == [("A", 2, 4, hashlib.md5(b"b\nx\n").hexdigest()), ("a", 1, 1, hashlib.md5(b"\n").hexdigest())]
 
 
+def test_split_result_reads_each_line_once(spark, scratch, monkeypatch):
+    store_in_pieces(scratch, "key_records", KEY_RECORDS, [
+        (1, "a", "x", at(1, 0)), (2, "a", "", at(1, 0)), (3, "b", None, at(1, 0)), (4, None, "z", at(1, 0)),
+        (5, "b", "w", at(1, 0)), (5, "b", "w", at(1, 0))])
+    read, store = spark.sparkContext.accumulator(0), streaming.store_table
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(streaming, "store_table", lambda df, label: store(df, label).mapInArrow(count, df.schema))
+    got = sorted(tuple(r) for r in streaming.stream_split_by_key(spark, scratch).collect())
+    assert got == [("a", 2, 3, hashlib.md5(b"\nx\n").hexdigest()), ("b", 1, 2, hashlib.md5(b"w\n").hexdigest())]
+    assert read.value == 3
+
+
 def test_word_count_of_a_table_in_several_files(spark, scratch):
     store_in_pieces(scratch, "text_lines", [("path", pa.string()), ("line_no", pa.int64()), ("line", pa.string())], [
         ("/in/a", 1, "b a  b"), ("/in/a", 2, ""), ("/in/b", 1, "a"), ("/in/a", 1, "b a  b"), ("/in/b", 2, None)])
