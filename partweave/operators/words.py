@@ -121,9 +121,11 @@ def word_weights_by_file(lines: DataFrame) -> DataFrame:
 
     ``weight`` is n times the logarithm of all files with words over those with this word:
     0 for a word that every file holds. A word in many files is counted once for each, so
-    the join that brings the counts back can be split where a word is hot.
+    the join that brings the counts back can be split where a word is hot. The words of each
+    file are counted when this is called and stored, as the result takes them in three places.
     """
-    per_file = tokenize(lines).where("token != ''").groupBy("path", F.col("token").alias("word")).agg(F.count("*").alias("n"))
+    words = tokenize(lines).where("token != ''").select("path", F.col("token").alias("word"))
+    per_file = store_table(words.groupBy("path", "word").agg(F.count("*").alias("n")), "file-words")
     holders = per_file.groupBy("word").agg(F.count("*").alias("file_count"))
     files = per_file.agg(F.count_distinct("path").alias("files"))
     weight = F.col("n") * F.log(F.col("files") / F.col("file_count"))

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from partweave.operators import merge
+from partweave.operators import merge, words
 from partweave.plans import queries
 from partweave.sinks import named_files
 
@@ -49,6 +49,15 @@ def test_counts_use_hash_aggregation_with_map_side_combine(spark, sf001):
     assert plan.count("HashAggregate") >= 4  # partial and final for both
 
 
+def test_word_weights_count_the_words_of_each_file_once(spark):
+    rows = [("/a", 1, "x  y x "), ("/a", 1, "x  y x "), ("/a", 2, None), ("/b", 1, "x"), ("/b", None, "z"), ("/b", None, "z z"),
+            ("/c", 1, ""), ("/c", 2, "  ")]
+    weights = words.word_weights_by_file(spark.createDataFrame(rows, "path string, line_no long, line string"))
+    assert "Generate" not in plan_of(weights)  # lines are not split again for the result
+    got = sorted((r.path, r.word, r.n, r.file_count, round(r.weight, 6)) for r in weights.collect())
+    assert got == [("/a", "x", 2, 2, 0), ("/a", "y", 1, 1, 0.693147), ("/b", "x", 1, 2, 0), ("/b", "z", 3, 1, 2.079442)]
+
+
 @pytest.mark.parametrize("name", ["chunk_inventory", "late_parts", "group_parts", "parse_part_name",
                                   "numeric_order_risk", "incomplete_letter_chunks", "approx_part_size_quantiles"])
 def test_metadata_queries_never_read_contents(spark, sf001, name):
