word_count_by_file: keep neighbouring lines together so that words add up before their shuffle

Symptom: The query shuffled far more than it read.
Evidence: Removing copies dealt the lines of each file out to all tasks, so hardly any words could be added up before the shuffle by file and word: it moved 2380799 rows and 56 MB.
Fix: Lines are dealt out by file and block of 1000 lines, and copies are removed there. A long file still spreads over many tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 358 -> 236 s, shuffle 1.07 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 445 -> 419 MB; at 6 GB of input CPU 1517 -> 863 s, shuffle 6.24 -> 4.85 GB, spill 3.38 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 1124 -> 906 MB; with hot keys, at 1 GB of input CPU 328 -> 274 s, shuffle 1.07 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 445 -> 419 MB.

@@ -17,11 +17,22 @@ from pyspark.sql import functions as F
 from partweave.functions.text import code_points, space_tokens, utf16_units
 from partweave.session import store_table
 
+#: Neighbouring lines of a file that stay together where words are counted by file.
+BLOCK_LINES = 1_000
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
+
+def distinct_lines(lines: DataFrame, by_file: bool = False) -> DataFrame:
     """One row per (path, line_no); copies of a line are equal rows, so ``distinct``
-    removes them with a keys-only hash aggregation (map-side first)."""
-    return lines.select("path", "line_no", "line").distinct()
+    removes them with a keys-only hash aggregation (map-side first).
+
+    ``by_file`` keeps each block of neighbouring lines in one partition, so that the words of
+    a file are added up before they are shuffled; a long file still spreads over many tasks.
+    """
+    rows = lines.select("path", "line_no", "line")
+    if not by_file:
+        return rows.distinct()
+    blocks = rows.withColumn("block", F.floor(F.col("line_no") / BLOCK_LINES))
+    return blocks.repartition("path", "block").distinct().drop("block")
 
 
 def tokenize(lines: DataFrame, dedup: bool = True) -> DataFrame:
@@ -106,7 +117,7 @@ def word_count_by_file(lines: DataFrame) -> DataFrame:
     row when it has none) and marks itself once, so lines, tokens and distinct
     words come from one (path, word) aggregation and one per-path aggregation.
     """
-    data = distinct_lines(lines)
+    data = distinct_lines(lines, by_file=True)
     tokens = data.select("path", F.posexplode_outer(space_tokens("line")).alias("pos", "word"))
     marked = tokens.withColumn("first", (F.col("pos").isNull() | (F.col("pos") == 0)).cast("long"))
     per_word = marked.groupBy("path", "word").agg(F.count("word").alias("n"), F.sum("first").alias("lines"))

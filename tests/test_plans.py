@@ -7,9 +7,11 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from partweave.operators import merge, words
 from partweave.plans import queries
+from partweave.session import session_conf
 from partweave.sinks import named_files
 
 
@@ -49,6 +51,25 @@ def test_counts_use_hash_aggregation_with_map_side_combine(spark, sf001):
     assert plan.count("HashAggregate") >= 4  # partial and final for both
 
 
+def test_words_of_a_file_are_added_up_before_their_shuffle(spark):
+    rows = [("/a", 1, "x  y x "), ("/a", 1, "x  y x "), ("/a", 20_000, "x z"), ("/a", 2, None), ("/b", None, "z"), ("/b", None, "z z"),
+            ("/b", None, "z"), ("/c", 1, ""), ("/c", 2, "  "), ("/d", 1, None)]
+    counts = words.word_count_by_file(spark.createDataFrame(rows, "path string, line_no long, line string"))
+    plan = plan_of(counts)
+    assert re.search(r"hashpartitioning\(path#\d+, block#\d+", plan)
+    assert exchanges(plan) == 3  # lines, words by file, files
+    assert sorted(tuple(r) for r in counts.collect()) == [("/a", 3, 6, 4), ("/b", 2, 3, 1), ("/c", 2, 1, 1), ("/d", 1, 0, 0)]
+
+
+def test_short_files_stay_together_and_long_ones_spread(spark):
+    lines = spark.range(2000).selectExpr("if(id < 1000, 'long', concat('short-', id % 20)) AS path", "if(id < 1000, id * 1000, id) AS line_no", "'x' AS line")
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        places = words.distinct_lines(lines, by_file=True).select("path", F.spark_partition_id()).distinct().groupBy("path").count().collect()
+    places = dict(tuple(r) for r in places)
+    assert places.pop("long") > 1
+    assert len(places) == 20 and set(places.values()) == {1}
+
+
 def test_word_weights_count_the_words_of_each_file_once(spark):
     rows = [("/a", 1, "x  y x "), ("/a", 1, "x  y x "), ("/a", 2, None), ("/b", 1, "x"), ("/b", None, "z"), ("/b", None, "z z"),
             ("/c", 1, ""), ("/c", 2, "  ")]
