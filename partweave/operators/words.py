word_weights_by_file: keep neighbouring lines together so that words add up before their shuffle

Symptom: Counting the words of each file still shuffled more rows than there are different words in the files.
Evidence: Removing copies dealt the lines of each file out to all tasks, so the shuffle by file and word moved 2368052 rows and 53 MB for 1579819 counts.
Fix: Copies are removed with each block of 1000 lines of a file in one partition, as in the word counts by file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 449 -> 408 s, shuffle 2.03 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.34 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 411 -> 386 MB; at 6 GB of input CPU 2276 -> 1184 s, shuffle 11.22 -> 6.78 GB, spill 5.92 -> 0.00 GB, read 0.94 -> 2.35 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 1023 -> 872 MB; with hot keys, at 1 GB of input CPU 472 -> 384 s, shuffle 2.03 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.34 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 411 -> 386 MB.

@@ -135,7 +135,7 @@ def word_weights_by_file(lines: DataFrame) -> DataFrame:
     the join that brings the counts back can be split where a word is hot. The words of each
     file are counted when this is called and stored, as the result takes them in three places.
     """
-    words = tokenize(lines).where("token != ''").select("path", F.col("token").alias("word"))
+    words = tokenize(distinct_lines(lines, by_file=True), dedup=False).where("token != ''").select("path", F.col("token").alias("word"))
     per_file = store_table(words.groupBy("path", "word").agg(F.count("*").alias("n")), "file-words")
     holders = per_file.groupBy("word").agg(F.count("*").alias("file_count"))
     files = per_file.agg(F.count_distinct("path").alias("files"))

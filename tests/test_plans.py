@@ -70,11 +70,14 @@ def test_short_files_stay_together_and_long_ones_spread(spark):
     assert len(places) == 20 and set(places.values()) == {1}
 
 
-def test_word_weights_count_the_words_of_each_file_once(spark):
+def test_word_weights_count_the_words_of_each_file_once(spark, monkeypatch):
+    counting, store = [], words.store_table
+    monkeypatch.setattr(words, "store_table", lambda df, label: counting.append(plan_of(df)) or store(df, label))
     rows = [("/a", 1, "x  y x "), ("/a", 1, "x  y x "), ("/a", 2, None), ("/b", 1, "x"), ("/b", None, "z"), ("/b", None, "z z"),
             ("/c", 1, ""), ("/c", 2, "  ")]
     weights = words.word_weights_by_file(spark.createDataFrame(rows, "path string, line_no long, line string"))
     assert "Generate" not in plan_of(weights)  # lines are not split again for the result
+    assert len(counting) == 1 and re.search(r"hashpartitioning\(path#\d+, block#\d+", counting[0]) and exchanges(counting[0]) == 2
     got = sorted((r.path, r.word, r.n, r.file_count, round(r.weight, 6)) for r in weights.collect())
     assert got == [("/a", "x", 2, 2, 0), ("/a", "y", 1, 1, 0.693147), ("/b", "x", 1, 2, 0), ("/b", "z", 3, 1, 2.079442)]
 
