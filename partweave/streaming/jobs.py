@@ -224,7 +224,7 @@ def split_by_key_batch(state_dir: str, out_dir: str, segment_records: int = SEGM
 def start_split_by_key(records: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
                        available_now: bool = True, segment_records: int = SEGMENT_RECORDS) -> StreamingQuery:
     """Start the streaming per-key split of a stream of keyed records."""
-    return start(records.dropDuplicates(["record_id"]).writeStream.foreachBatch(
+    return start(records.select("record_id", "k", "body").dropDuplicates(["record_id"]).writeStream.foreachBatch(
         split_by_key_batch(state_dir, out_dir, segment_records)), checkpoint, available_now)
 
 

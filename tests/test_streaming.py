@@ -168,6 +168,15 @@ def test_split_of_a_table_in_several_files(spark, scratch):
     assert got == [("A", 2, 4, hashlib.md5(b"b\nx\n").hexdigest()), ("a", 1, 1, hashlib.md5(b"\n").hexdigest())]
 
 
+def test_split_reads_only_the_columns_it_writes(spark, scratch, capsys):
+    store_in_pieces(scratch, "key_records", KEY_RECORDS, [(1, "a", "x", at(1, 0)), (1, "a", "x", at(1, 0))])
+    out, state, checkpoint = (os.path.join(scratch, x) for x in ("out", "state", "checkpoint"))
+    query = streaming.start_split_by_key(streaming.table_stream(spark, scratch, "key_records"), out, state, checkpoint)
+    query.awaitTermination()
+    query.explain()
+    assert "ReadSchema: struct<record_id:bigint,k:string,body:string>" in capsys.readouterr().out
+
+
 def test_split_result_reads_each_line_once(spark, scratch, monkeypatch):
     store_in_pieces(scratch, "key_records", KEY_RECORDS, [
         (1, "a", "x", at(1, 0)), (2, "a", "", at(1, 0)), (3, "b", None, at(1, 0)), (4, None, "z", at(1, 0)),
